@@ -1,0 +1,30 @@
+"""A join that splits its hot keys."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SHARD = 10_000
+
+# Only the largest keys are split. Any other holds less than one part in this many of all rows.
+_MAX_HOT_KEYS = 50_000
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has one row per ``key`` with the number of its rows in ``size``.
+
+    The rows of a large key are dealt into shards by ``spread_by``, and its lookup row is repeated for each.
+    Small keys are not repeated. The list of large keys is all that is broadcast.
+    """
+    hot = (
+        lookup.where(f"{size} > {rows_per_shard}")
+        .selectExpr(key, f"int(ceil({size} / {rows_per_shard})) AS shards")
+        .orderBy(F.desc("shards"), key)
+        .limit(_MAX_HOT_KEYS)
+    )
+    dealt = rows.join(F.broadcast(hot), key, "left").selectExpr(
+        "* EXCEPT (shards)", f"int(pmod(xxhash64({spread_by}), coalesce(shards, 1))) AS shard"
+    )
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, int(({size} - 1) div {rows_per_shard}))) AS shard")
+    return dealt.join(repeated.hint("merge"), [key, "shard"]).drop("shard")
