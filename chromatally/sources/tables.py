@@ -54,8 +54,12 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder = escape_glob(data_dir)
+    if folder != data_dir:
+        # Under a path with brackets or stars, the usual lookup hands a batch of n files over n times.
+        reader = reader.option("recursiveFileLookup", True)
     # A stream's plain path has to be a folder; written as a pattern, it may be a single file as well.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def text_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:

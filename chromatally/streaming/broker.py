@@ -45,7 +45,7 @@ class ColourResponder(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = from_messages(stream, SCHEMAS["raster_events"], "value").selectExpr(
-            "coalesce(string(event_id), md5(value)) AS message_id",
+            "coalesce(string(event_id), md5(value), '') AS message_id",
             "* EXCEPT (value, folder, received_at, pixels)",
             f"IF(event_id IS NULL OR image_path IS NULL, 'malformed', {EVENT_FAULT}) AS reason",
             "IF(reason IS NULL AND event_type = 'put', pixels, NULL) AS pixels",
