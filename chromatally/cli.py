@@ -1,49 +1,33 @@
-"""The command line: ``analyse`` a directory of images, or draw ``sample-cards`` to try it on."""
+"""The command line. The session takes its master and resources from ``spark-submit``."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from chromatally import catalogue
 from chromatally.functions.paths import DEFAULT_PATTERN
+from chromatally.operators.audit import reconcile
 from chromatally.operators.cards import NOISE_PERCENT
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS
 from chromatally.plans.cards import draw_cards, sample_recipes, save_cards
-from chromatally.plans.coverage import format_report, run_coverage_job
+from chromatally.plans.coverage import find_files, format_report, load, run_coverage_job
+from chromatally.plans.resumable import DEFAULT_INSTALMENTS, ResumableCoverage
+from chromatally.session import start_session
+from chromatally.sources.files import stream_directory
+from chromatally.streaming.archive import FileIngest
 
+Command = Callable[[SparkSession, Namespace], int]
 
-def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """Read a command line. The result's ``command(spark, options)`` runs it and returns the exit status."""
-    parser = argparse.ArgumentParser("chromatally", description="Colour statistics for image collections.")
-    commands = parser.add_subparsers(required=True)
-
-    analyse = commands.add_parser("analyse", help="count the colours of a directory of images")
-    analyse.set_defaults(command=_analyse)
-    option = analyse.add_argument
-    option("input_path", help="a directory of images, or a .parquet table of image files")
-    option("output_path", nargs="?", help="where to write the result tables; without it they are not stored")
-    option("--top-colours", type=int, default=DEFAULT_TOP_COLOURS, metavar="N", help="rows in the report")
-    option("--file-pattern", default=DEFAULT_PATTERN, help="names to take besides PNG, GIF, BMP and .jpeg files")
-    option(
-        "--reduce-colours",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="floor channels to multiples of 16 (the default), or count exact colours",
-    )
-    option("--list-images", action="store_true", help="also print each image's pixels, or why it failed")
+SUCCESS, FAILURE, UNFINISHED = 0, 1, 3
 
-    samples = commands.add_parser("sample-cards", help="draw five test cards with known colours")
-    samples.set_defaults(command=_draw_samples)
-    option = samples.add_argument
-    option("folder", help="where to put the files")
-    option("--format", choices=("jpg", "png", "bmp"), default="jpg")
-    option("--noise-percent", type=int, default=NOISE_PERCENT, metavar="N", help="pixels to give random colours")
-    option("--seed", type=int, default=0)
-    return parser.parse_args(arguments)
+_INPUT_HELP = "a directory of images, or a .parquet table of image files"
 
 
-def _analyse(spark: SparkSession, options: argparse.Namespace) -> int:
+def analyse(spark: SparkSession, options: Namespace) -> int:
+    """Count the colours of a directory of images."""
     run = run_coverage_job(
         spark,
         options.input_path,
@@ -53,26 +37,144 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> int:
         options.file_pattern,
     )
     if not run.files_found:
-        return 1
+        return FAILURE
     if options.list_images:
-        for table in (run.tables.per_image_stats, run.tables.failed_images):
-            for row in table.toLocalIterator():
-                print(*row, sep="\t")
+        _print_rows(run.tables.per_image_stats)
+        _print_rows(run.tables.failed_images)
     print(format_report(run.top_colours))
-    return 0
+    return SUCCESS
+
+
+def resume(spark: SparkSession, options: Namespace) -> int:
+    """Count colours in instalments, continuing where an earlier call stopped."""
+    files = find_files(spark, options.input_path, options.file_pattern)
+    job = ResumableCoverage(spark, options.output_path, options.reduce_colours)
+    return SUCCESS if job.run(files, options.instalments, options.stop_after) else UNFINISHED
+
+
+def watch(spark: SparkSession, options: Namespace) -> int:
+    """Add the images that have arrived in a directory to the stored results."""
+    job = FileIngest(spark, options.output_path, options.file_pattern)
+    arrivals = stream_directory(spark, options.directory)
+    if options.every:
+        job.start(arrivals, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(arrivals).show(truncate=False)
+    return SUCCESS
 
 
-def _draw_samples(spark: SparkSession, options: argparse.Namespace) -> int:
+def verify(spark: SparkSession, options: Namespace) -> int:
+    """Check that the stored tables of an analysis agree with each other."""
+    checks = sorted(reconcile(load(spark, options.output_path)).collect())
+    for check in checks:
+        print(f"{check.subject}: {check.mismatches} of {check.checked} disagree")
+    return FAILURE if any(check.mismatches for check in checks) else SUCCESS
+
+
+def sample_cards(spark: SparkSession, options: Namespace) -> int:
+    """Draw five test cards with known colours."""
     drawn = draw_cards(sample_recipes(spark), options.noise_percent, options.seed)
     saved = save_cards(drawn, options.folder, options.format)
     print(*sorted(row.image_path for row in saved.collect()), sep="\n")
-    return 0
+    return SUCCESS
+
+
+def job(spark: SparkSession, options: Namespace) -> int:
+    """Run one of the jobs over the archive's tables and show the first rows of its answer."""
+    catalogue.run_job(spark, options.name, options.data_dir, options.output_path).show(options.show, truncate=60)
+    return SUCCESS
+
+
+def _print_rows(table: DataFrame) -> None:
+    for row in table.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _job_list() -> str:
+    lines = []
+    for topic, jobs in catalogue.TOPICS.items():
+        lines += ["", f"{topic}:", *(f"  {each.__name__:28} {catalogue.purpose(each)}" for each in jobs)]
+    return "\n".join(lines)
+
+
+def _add_pattern(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--file-pattern",
+        default=DEFAULT_PATTERN,
+        help="names to take besides .png, .jpeg, .gif and .bmp files (default: %(default)s)",
+    )
+
+
+def _add_quantising(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--reduce-colours",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="floor channels to multiples of 16 (the default), or count exact colours",
+    )
+
+
+def parse(arguments: Sequence[str] | None = None) -> Namespace:
+    """Read a command line. The result's ``command(spark, options)`` runs it and returns the exit status."""
+    root = ArgumentParser("chromatally", description="Colour statistics for image collections.")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(command: Command, epilog: str | None = None) -> ArgumentParser:
+        parser = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        parser.set_defaults(command=command)
+        return parser
+
+    parser = add_command(analyse)
+    parser.add_argument("input_path", help=_INPUT_HELP)
+    parser.add_argument("output_path", nargs="?", help="where to write the result tables; without it, none is stored")
+    parser.add_argument("--top-colours", type=int, default=DEFAULT_TOP_COLOURS, metavar="N", help="rows in the report")
+    parser.add_argument("--list-images", action="store_true", help="also print each image's pixels, or why it failed")
+    _add_pattern(parser)
+    _add_quantising(parser)
+
+    parser = add_command(resume, f"The exit status is {UNFINISHED} while files are left.")
+    parser.add_argument("input_path", help=_INPUT_HELP)
+    parser.add_argument("output_path", help="where progress is kept and the result tables are written")
+    parser.add_argument(
+        "--instalments", type=int, default=DEFAULT_INSTALMENTS, metavar="N", help="parts to cut the remaining work into"
+    )
+    parser.add_argument("--stop-after", type=int, metavar="N", help="instalments to do in this call")
+    _add_pattern(parser)
+    _add_quantising(parser)
+
+    parser = add_command(watch)
+    parser.add_argument("directory", help="where whole image files are moved to")
+    parser.add_argument("output_path", help="where progress and results are kept")
+    parser.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
+    _add_pattern(parser)
+
+    parser = add_command(verify)
+    parser.add_argument("output_path", help="where an analysis wrote its tables")
+
+    parser = add_command(sample_cards)
+    parser.add_argument("folder", help="where to put the files")
+    parser.add_argument("--format", choices=("jpg", "png", "bmp"), default="jpg")
+    parser.add_argument("--noise-percent", type=int, default=NOISE_PERCENT, metavar="N", help="share of random pixels")
+    parser.add_argument("--seed", type=int, default=0)
+
+    parser = add_command(job, _job_list())
+    parser.add_argument("name", choices=catalogue.JOBS, metavar="name", help="one of the jobs below")
+    parser.add_argument("data_dir", help="the folder that holds the input tables as NAME.parquet")
+    parser.add_argument("output_path", nargs="?", help="where to store the job's tables and its whole answer")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    return root.parse_args(arguments)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command in a session that takes its master and resources from ``spark-submit``."""
+    """Run a command and return its exit status."""
     options = parse(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("chromatally").setLevel(logging.INFO)
-    with SparkSession.builder.appName("chromatally").config("spark.ui.enabled", False).getOrCreate() as spark:
+    with start_session() as spark:
         return options.command(spark, options)

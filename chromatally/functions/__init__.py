@@ -1,5 +1 @@
-"""Row-level building blocks.
-
-Most take and return Spark SQL text, for ``selectExpr``, ``where`` and ``F.expr``. The same helper then
-serves DataFrame code and ``spark.sql``, and a long formula reaches the JVM in one call.
-"""
+"""Row-level building blocks. Like ``pyspark.sql.functions``, they take columns or their names and return columns."""

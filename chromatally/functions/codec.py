@@ -1,60 +1,70 @@
 """SQL functions that decode and encode images inside the executors' JVMs.
 
-Spark's ``image`` source uses the same codecs, but it cannot decode a binary column, and it passes a JPEG that
-was cut short as whole. ``ImageCodec.java`` offers them as strict functions instead. The class is compiled once
-per application, which takes a JDK where the job is submitted, unless a ready jar came with ``--jars``.
+Spark's ``image`` source uses the same codecs, but it cannot decode a binary column, and it passes a JPEG that was
+cut short as whole. ``ImageCodec.java`` offers them as strict functions instead. It is compiled once per application
+by Janino, which comes with Spark, and shipped as a jar. No machine needs a JDK or an imaging library.
 """
 
 import functools
-import subprocess
-from pathlib import Path
+import io
+import zipfile
+from importlib import resources
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from chromatally.functions.colour import check_step
+from chromatally.functions.columns import ColumnOrName
+from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.sources import hadoop
 from chromatally.workspace import scratch_path
 
-_SOURCE = Path(__file__).with_name("ImageCodec.java")
+# Each SQL function's class within ImageCodec, and the type of its result.
+_FUNCTIONS = {
+    "chromatally_decode": ("Decode", "struct<height:int,width:int,rgb_pixels:binary>"),
+    "chromatally_count": ("Count", f"struct<total_pixels:int,histogram:{HISTOGRAM_TYPE}>"),
+    "chromatally_encode": ("Encode", "binary"),
+}
 
 
-def decode_image(spark: SparkSession, content: str, file_format: str, channel_order: str) -> str:
-    """The first frame as ``(height, width, pixels)`` in ``"RGB"`` or ``"BGR"`` order; null if it is damaged."""
+def decode_image(spark: SparkSession, content: ColumnOrName, file_format: ColumnOrName) -> Column:
+    """The first frame of a file as ``(height, width, rgb_pixels)``; null if the file is damaged."""
     register_codecs(spark)
-    return f"chromatally_decode({content}, {file_format}, '{channel_order}')"
+    return F.call_udf("chromatally_decode", content, file_format)
 
 
-def encode_image(spark: SparkSession, height: str, width: str, rgb_pixels: str, file_format: str) -> str:
-    """The bytes of an image file. JPEG uses quality 75 with 4:2:0 chroma."""
+def count_image(spark: SparkSession, content: ColumnOrName, file_format: ColumnOrName, step: int) -> Column:
+    """The first frame as ``(total_pixels, histogram)``, quantised by ``step``; null if the file is damaged."""
     register_codecs(spark)
-    return f"chromatally_encode({height}, {width}, {rgb_pixels}, {file_format})"
+    return F.call_udf("chromatally_count", content, file_format, F.lit(check_step(step)))
+
+
+def encode_image(
+    spark: SparkSession, height: ColumnOrName, width: ColumnOrName, rgb_pixels: ColumnOrName, file_format: str
+) -> Column:
+    """The bytes of a ``jpg``, ``png`` or ``bmp`` file. JPEG uses quality 75 with 4:2:0 chroma."""
+    register_codecs(spark)
+    return F.call_udf("chromatally_encode", height, width, rgb_pixels, F.lit(file_format))
 
 
 @functools.cache
 def register_codecs(spark: SparkSession) -> None:
-    """Make ``chromatally_decode`` and ``chromatally_encode`` callable in the session."""
-    try:
-        _register(spark)
-    except AnalysisException:
-        jar = scratch_path(spark, "image-codec") + ".jar"
-        hadoop.write_bytes(spark, jar, _compile(spark))
-        spark.sql(f"ADD JAR '{hadoop.as_uri(spark, jar)}'")
-        _register(spark)
-
-
-def _register(spark: SparkSession) -> None:
-    raster = "struct<height:int,width:int,pixels:binary>"
-    spark.udf.registerJavaFunction("chromatally_decode", "chromatally.ImageCodec$Decode", raster)
-    spark.udf.registerJavaFunction("chromatally_encode", "chromatally.ImageCodec$Encode", "binary")
-
-
-def _compile(spark: SparkSession) -> bytes:
-    setting = spark._jvm.java.lang.System.getProperty
-    java = Path(setting("java.home"), "bin", "java")
-    build = subprocess.run([java, "-cp", setting("java.class.path"), _SOURCE], capture_output=True)
-    if build.returncode:
-        raise RuntimeError(
-            f"Could not compile {_SOURCE.name}. Install a JDK, or pass a ready jar with --jars.\n"
-            + build.stderr.decode(errors="replace")
-        )
-    return build.stdout
+    """Make ``chromatally_decode``, ``chromatally_count`` and ``chromatally_encode`` callable in the session."""
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(resources.files(__package__).joinpath("ImageCodec.java").read_text("utf-8"))
+    jar = scratch_path(spark, "image-codec") + ".jar"
+    hadoop.write_bytes(spark, jar, _as_jar(compiler))
+    spark.sql(f'ADD JAR "{hadoop.as_uri(spark, jar)}"')
+    for name, (member, result_type) in _FUNCTIONS.items():
+        function = compiler.getClassLoader().loadClass(f"chromatally.ImageCodec${member}").newInstance()
+        returns = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(result_type)
+        spark._jsparkSession.udf().register(name, function, returns)
+
+
+def _as_jar(compiler: JavaObject) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as jar:
+        for name, bytecode in compiler.getBytecodes().items():
+            jar.writestr(name.replace(".", "/") + ".class", bytecode)
+    return content.getvalue()

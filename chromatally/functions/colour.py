@@ -3,8 +3,14 @@
 Jobs group and shuffle these four bytes and spell them out last. Packed colours sort as their hex forms do.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chromatally.functions.columns import ColumnOrName, as_column, quotient
+
 EXACT = 1
 QUANTISED = 16
+STEPS = (1, 2, 4, 8, 16, 32, 64, 128)
 
 CHANNELS = ("red", "green", "blue")
 
@@ -14,51 +20,65 @@ def quantising_step(reduce_colours: bool) -> int:
     return QUANTISED if reduce_colours else EXACT
 
 
+def check_step(step: int) -> int:
+    """``step`` itself, if it is one that channels can be floored by."""
+    if step not in STEPS:
+        raise ValueError(f"The quantising step must be a power of two from 1 to 128, not {step}.")
+    return step
+
+
 def step_mask(step: int) -> int:
     """The bits that remain when every channel is floored to a multiple of ``step``."""
-    if step not in (1, 2, 4, 8, 16, 32, 64, 128):
-        raise ValueError(f"The quantising step must be a power of two from 1 to 128, not {step}.")
-    return (256 - step) * 0x010101
+    return (256 - check_step(step)) * 0x010101
 
 
-def quantise(colour: str, step: int | str = QUANTISED) -> str:
-    """``colour`` with every channel floored to a multiple of ``step``, a power of two."""
-    return f"({colour} & ((256 - {step}) * {0x010101}))"
+def quantise(colour: ColumnOrName, step: int = QUANTISED) -> Column:
+    """``colour`` with every channel floored to a multiple of ``step``."""
+    return as_column(colour).bitwiseAND(step_mask(step))
 
 
-def channels(colour: str) -> tuple[str, str, str]:
+def channels(colour: ColumnOrName) -> tuple[Column, Column, Column]:
     """The red, green and blue levels of ``colour``."""
-    return f"shiftright({colour}, 16)", f"(shiftright({colour}, 8) & 255)", f"({colour} & 255)"
+    colour = as_column(colour)
+    return F.shiftright(colour, 16), F.shiftright(colour, 8).bitwiseAND(255), colour.bitwiseAND(255)
 
 
-def grid_cell(colour: str, step: int = QUANTISED) -> str:
+def grid_cell(colour: ColumnOrName, step: int = QUANTISED) -> Column:
     """The position, from 0, of ``colour`` among all colours that quantising by ``step`` leaves."""
     side = 256 // step
-    red, green, blue = (f"({level} div {step})" for level in channels(colour))
-    return f"int({red} * {side * side} + {green} * {side} + {blue})"
+    red, green, blue = (quotient(level, step) for level in channels(colour))
+    return ((red * side + green) * side + blue).cast("int")
 
 
-def squared_distance(colour: str, other: str) -> str:
-    """The squared Euclidean distance between two colours."""
-    gaps = (f"({a} - {b})" for a, b in zip(channels(colour), channels(other)))
-    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+def channel_gaps(colour: ColumnOrName, other: ColumnOrName) -> list[Column]:
+    """By how much the red, green and blue of ``colour`` exceed those of ``other``."""
+    return [level - other_level for level, other_level in zip(channels(colour), channels(other))]
 
 
-def hex_colour(colour: str = "colour") -> str:
-    """``colour`` as lower-case ``#rrggbb``."""
-    return f"concat('#', lower(lpad(hex({colour}), 6, '0')))"
+def squared_length(gaps: list[Column]) -> Column:
+    """The squared Euclidean distance that the gaps in three channels amount to."""
+    red, green, blue = gaps
+    return red * red + green * green + blue * blue
 
 
-def rgb_text(colour: str = "colour") -> str:
-    """``colour`` as decimal ``(r,g,b)``."""
-    red, green, blue = channels(colour)
-    return f"concat('(', {red}, ',', {green}, ',', {blue}, ')')"
+def hex_colour(colour: ColumnOrName = "colour") -> Column:
+    """``colour`` as lower-case ``#rrggbb``, named ``hex_colour``."""
+    return F.concat(F.lit("#"), *_spell_levels(colour, "02x")).alias("hex_colour")
 
 
-def parse_colour(text: str) -> str:
-    """The colour written as ``#RRGGBB`` in either case; null for any other text."""
-    return rf"IF({text} RLIKE r'\A#[0-9a-fA-F]{{6}}\z', int(conv(substr({text}, 2), 16, 10)), NULL)"
+def rgb_text(colour: ColumnOrName = "colour") -> Column:
+    """``colour`` as decimal ``(r,g,b)``, named ``rgb``."""
+    red, green, blue = _spell_levels(colour, "d")
+    return F.concat(F.lit("("), red, F.lit(","), green, F.lit(","), blue, F.lit(")")).alias("rgb")
+
 
+def _spell_levels(colour: ColumnOrName, number_format: str) -> list[Column]:
+    """The three levels as text. Looking them up in a constant array takes under half the time of formatting."""
+    texts = F.split(F.lit(" ".join(format(level, number_format) for level in range(256))), " ")
+    return [F.get(texts, level) for level in channels(colour)]
 
-HEX_COLOUR = f"{hex_colour()} AS hex_colour"
-RGB = f"{rgb_text()} AS rgb"
+
+def parse_colour(text: ColumnOrName) -> Column:
+    """The colour written as ``#RRGGBB`` in either case; null for any other text."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A#[0-9a-fA-F]{6}\z"), F.conv(text.substr(2, 6), 16, 10).cast("int"))

@@ -1,33 +1,51 @@
 """Expressions over a histogram: a map from colour to pixel count, in ascending order of colour."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chromatally.functions.columns import ColumnOrName, array_sum, as_column
+
 HISTOGRAM_TYPE = "map<int,int>"
 
 
-def top_colour(histogram: str = "histogram") -> str:
+def counted_pixels(histogram: ColumnOrName = "histogram") -> Column:
+    """The pixels of all colours together."""
+    return array_sum(F.map_values(histogram))
+
+
+def top_colour(histogram: ColumnOrName = "histogram") -> Column:
     """The colour with most pixels, the smallest among equals; null for an empty histogram."""
-    counts = f"map_values({histogram})"
-    return f"get(map_keys({histogram}), int(array_position({counts}, array_max({counts}))) - 1)"
+    counts = F.map_values(histogram)
+    return F.get(F.map_keys(histogram), F.array_position(counts, F.array_max(counts)).cast("int") - 1)
 
 
-def leading_colours(count: int, histogram: str = "histogram") -> str:
+def leading_colours(count: int, histogram: ColumnOrName = "histogram") -> Column:
     """The first ``count`` entries, as ``(colour, pixel_count)``, by falling pixel count and then colour."""
-    sortable = f"transform(map_entries({histogram}), entry -> struct(-entry.value AS lack, entry.key AS colour))"
-    return f"""transform(slice(sort_array({sortable}), 1, {max(count, 0)}),
-                         entry -> struct(entry.colour AS colour, -entry.lack AS pixel_count))"""
+    sortable = F.transform(
+        F.map_entries(histogram), lambda entry: F.struct((-entry.value).alias("negated"), entry.key.alias("colour"))
+    )
+    return F.transform(
+        F.slice(F.sort_array(sortable), 1, max(count, 0)),
+        lambda entry: F.struct(entry.colour.alias("colour"), (-entry.negated).alias("pixel_count")),
+    )
+
+
+def colours_covering(
+    percent: int, histogram: ColumnOrName = "histogram", total: ColumnOrName = "total_pixels"
+) -> Column:
+    """The fewest colours that together cover ``percent`` of ``total`` pixels."""
+    goal = as_column(total).cast("bigint") * percent
 
+    def take(taken: Column, pixels: Column) -> Column:
+        one_more = F.struct((taken.pixels + pixels).alias("pixels"), (taken.colours + 1).alias("colours"))
+        return F.when(taken.pixels * 100 >= goal, taken).otherwise(one_more)
 
-def colours_covering(percent: int, histogram: str = "histogram", total: str = "total_pixels") -> str:
-    """The fewest colours that together cover ``percent`` of ``total`` pixels."""
-    return f"""aggregate(
-        sort_array(map_values({histogram}), false),
-        struct(0L AS pixels, 0 AS colours),
-        (taken, pixels) -> IF(taken.pixels * 100 >= {total} * {percent}L,
-                              taken,
-                              struct(taken.pixels + pixels AS pixels, taken.colours + 1 AS colours)),
-        taken -> taken.colours)"""
+    nothing = F.struct(F.lit(0).cast("bigint").alias("pixels"), F.lit(0).alias("colours"))
+    return F.aggregate(F.sort_array(F.map_values(histogram), asc=False), nothing, take).colours
 
 
-def entropy_bits(histogram: str = "histogram", total: str = "total_pixels") -> str:
+def entropy_bits(histogram: ColumnOrName = "histogram", total: ColumnOrName = "total_pixels") -> Column:
     """The Shannon entropy of the colours' shares."""
-    return f"""aggregate(map_values({histogram}), 0D,
-                         (bits, pixels) -> bits + pixels / {total} * log2({total} / pixels))"""
+    total = as_column(total)
+    bits = F.transform(F.map_values(histogram), lambda pixels: pixels / total * F.log2(total / pixels))
+    return array_sum(bits, "double")

@@ -1,6 +1,13 @@
 """File names, and the shell patterns that select them."""
 
+import operator
 import re
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chromatally.functions.columns import ColumnOrName, as_column
 
 DEFAULT_PATTERN = "*.jpg"
 
@@ -12,21 +19,22 @@ _CLASS_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 _PLAIN_ENDING = re.compile(r"\*(\.\w+)", re.ASCII)
 
 
-def file_name(path: str = "image_path") -> str:
+def file_name(path: ColumnOrName = "image_path") -> Column:
     """What follows the last slash of ``path``."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def extension(name: str) -> str:
+def extension(name: ColumnOrName) -> Column:
     """What follows the last dot of ``name``; empty without a dot."""
-    return f"IF(contains({name}, '.'), substring_index({name}, '.', -1), '')"
+    return F.when(as_column(name).contains("."), F.substring_index(name, ".", -1)).otherwise("")
 
 
-def enclosing_directories(folder: str) -> str:
+def enclosing_directories(folder: ColumnOrName) -> Column:
     """An array of ``folder`` and every non-empty beginning of it that stops just before a slash."""
-    depths = f"sequence(1, size(split({folder}, '/')))"
-    return f"""filter(transform({depths}, depth -> substring_index({folder}, '/', depth)),
-                      directory -> directory <> '' OR directory = {folder})"""
+    folder = as_column(folder)
+    depths = F.sequence(F.lit(1), F.size(F.split(folder, "/")))
+    beginnings = F.transform(depths, lambda depth: F.call_function("substring_index", folder, F.lit("/"), depth))
+    return F.filter(beginnings, lambda directory: (directory != "") | (directory == folder))
 
 
 def shell_pattern_regex(pattern: str) -> str:
@@ -65,17 +73,19 @@ def _literal(character: str) -> str:
     return character if character.isascii() and character.isalnum() else rf"\x{{{ord(character):x}}}"
 
 
-def matches_any(name: str, *patterns: str) -> str:
-    """Whether ``name`` matches one of the shell ``patterns``."""
+def matches_any(name: ColumnOrName, *patterns: str) -> Column:
+    """Whether ``name`` matches one of the shell ``patterns``. Plain endings such as ``*.png`` need no regex."""
+    name = as_column(name)
+    is_visible = ~name.startswith(".")
     tests = []
     for pattern in dict.fromkeys(patterns):
         if ending := _PLAIN_ENDING.fullmatch(pattern):
-            tests.append(f"(endswith({name}, '{ending[1]}') AND NOT startswith({name}, '.'))")
+            tests.append(name.endswith(ending[1]) & is_visible)
         else:
-            tests.append(f"{name} RLIKE r'{shell_pattern_regex(pattern)}'")
-    return "(" + " OR ".join(tests) + ")"
+            tests.append(name.rlike(shell_pattern_regex(pattern)))
+    return reduce(operator.or_, tests)
 
 
-def is_listed(file_pattern: str = DEFAULT_PATTERN) -> str:
+def is_listed(file_pattern: str = DEFAULT_PATTERN) -> Column:
     """Whether a run with ``file_pattern`` takes ``image_path``. As one test, it cannot list a file twice."""
     return matches_any(file_name(), file_pattern, *ALWAYS_LISTED)

@@ -137,8 +137,8 @@ class Pixels(NamedTuple):
         return cls(rows, offsets, words & 0xFFFFFF, data[3::4] if n_channels == 4 else None)
 
     def column(self, name: str) -> np.ndarray:
-        """A numeric column of the rasters, with one value per image."""
-        return self.rows[name].to_numpy()
+        """A column of the rasters that has no nulls, with one value per image."""
+        return self.rows[name].to_numpy(zero_copy_only=False)
 
     def per_pixel(self, values: np.ndarray) -> np.ndarray:
         """Repeat one value per image for each of that image's pixels."""

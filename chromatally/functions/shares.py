@@ -1,49 +1,63 @@
 """Percentages, and an ordering of fractions that floating point cannot upset."""
 
+from decimal import Decimal
 
-def percentage(part: str, whole: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chromatally.functions.columns import ColumnOrName, as_column, quotient
+
+
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole * 100``, in that order; null when ``whole`` is zero."""
-    return f"(try_divide({part}, {whole}) * 100)"
+    return F.try_divide(part, whole) * 100
+
+
+def reaches_percent(part: ColumnOrName, whole: ColumnOrName, percent: int) -> Column:
+    """Whether ``part`` is at least ``percent`` of ``whole``, decided in whole numbers."""
+    return as_column(part).cast("bigint") * 100 >= as_column(whole).cast("bigint") * percent
 
 
-def percentage_text(value: str) -> str:
+def percentage_text(value: ColumnOrName) -> Column:
     """A non-negative double with one decimal and a percent sign, exactly as Python's ``.1f`` prints it.
 
-    Spark's own formatting works on the shortest decimal form, so it treats 0.15, which is stored slightly
-    lower, as a half. Here ten times the value is split into the exact products by 8 and by 2, which shows
-    on which side of an apparent half the value really lies.
+    Spark's own formatting works on the shortest decimal form, so it treats 0.15, which is stored slightly lower, as a
+    half. Here ten times the value is split into the exact products by 8 and by 2, which shows on which side of an
+    apparent half the value really lies.
     """
-    tenths = f"({value} * 10)"
-    residue = f"({value} * 8 - {tenths} + {value} * 2)"
-    nearest = f"""IF({tenths} - floor({tenths}) = 0.5D AND {residue} <> 0,
-                     floor({tenths}) + int({residue} > 0),
-                     bigint(rint({tenths})))"""
-    return f"concat({nearest} * 0.1BD, '%')"
+    value = as_column(value)
+    tenths = value * 10
+    residue = value * 8 - tenths + value * 2
+    only_looks_like_half = (tenths - F.floor(tenths) == 0.5) & (residue != 0)
+    by_residue = F.floor(tenths) + (residue > 0).cast("int")
+    nearest = F.when(only_looks_like_half, by_residue).otherwise(F.rint(tenths).cast("bigint"))
+    return F.concat((nearest * Decimal("0.1")).cast("string"), F.lit("%"))
 
 
-def fraction_digits(numerator: str, denominator: str, denominator_bits: int) -> list[str]:
+def fraction_digits(numerator: ColumnOrName, denominator: ColumnOrName, denominator_bits: int) -> list[Column]:
     """Integers that, compared in turn, order non-negative fractions exactly.
 
-    Two different fractions whose denominators fit in ``denominator_bits`` part within twice as many binary
-    places, so long division to that depth separates them, while equal fractions stay tied.
+    Two different fractions whose denominators fit in ``denominator_bits`` differ within twice as many binary places,
+    so long division to that depth separates them, while equal fractions stay tied.
     """
     if denominator_bits <= 31:
-        remainder, digit_bits = f"bigint({numerator})", 31
+        number_type, digit_bits = "bigint", 31
     else:
-        remainder, digit_bits = f"CAST({numerator} AS decimal(38, 0))", min(62, 126 - denominator_bits)
-    digits = [f"({remainder} div {denominator})"]
+        number_type, digit_bits = "decimal(38,0)", min(62, 126 - denominator_bits)
+    remainder, denominator = as_column(numerator).cast(number_type), as_column(denominator)
+    digits = [quotient(remainder, denominator)]
     for _ in range(0, 2 * denominator_bits, digit_bits):
-        remainder = f"(mod({remainder}, {denominator}) * {1 << digit_bits}L)"
-        digits.append(f"({remainder} div {denominator})")
+        remainder = remainder % denominator * (1 << digit_bits)
+        digits.append(quotient(remainder, denominator))
     return digits
 
 
-def share_order(pixels: str, total_pixels: str) -> str:
+def share_order(pixels: ColumnOrName, total_pixels: ColumnOrName) -> Column:
     """A single integer that orders shares of images exactly."""
     whole, high, low = fraction_digits(pixels, total_pixels, denominator_bits=31)
-    return f"(shiftleft({whole}, 62) + shiftleft({high}, 31) + {low})"
+    return F.shiftleft(whole, 62) + F.shiftleft(high, 31) + low
 
 
-def falling(digits: list[str]) -> str:
-    """An ORDER BY list that puts the greatest fraction first."""
-    return ", ".join(f"{digit} DESC" for digit in digits)
+def falling(digits: list[Column]) -> list[Column]:
+    """A sort order that puts the greatest fraction first."""
+    return [digit.desc() for digit in digits]

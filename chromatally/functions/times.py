@@ -1,25 +1,31 @@
-"""UTC calendar arithmetic that does not depend on the session's time zone."""
+"""UTC calendar arithmetic that does not depend on the session's time zone. Durations are in microseconds."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chromatally.functions.columns import ColumnOrName, quotient
 
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def period_start(instant: str, length: int) -> str:
-    """The start of the period of ``length`` microseconds, counted from the epoch, that holds ``instant``."""
-    return f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {length}L))"
+def period_start(instant: ColumnOrName, length: int) -> Column:
+    """The start of the period of the given ``length``, counted from the epoch, that holds ``instant``."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, length))
 
 
-def micros_between(start: str, end: str) -> str:
-    """The microseconds from ``start`` to ``end``."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from ``start`` to ``end``."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of ``instant``."""
-    return f"date_from_unix_date(int(unix_micros({period_start(instant, DAY)}) div {DAY}L))"
+    return F.date_from_unix_date(quotient(F.unix_micros(period_start(instant, DAY)), DAY).cast("int"))
 
 
-def utc_week(instant: str) -> str:
+def utc_week(instant: ColumnOrName) -> Column:
     """The Monday that starts the UTC week of ``instant``."""
-    return f"date_sub({utc_day(instant)}, weekday({utc_day(instant)}))"
+    return F.trunc(utc_day(instant), "week")

@@ -1,53 +1,65 @@
-"""The rules that decide which files, rasters and feed events can be used."""
+"""The rules that decide which files, rasters and feed events can be used. The first fault that applies is named."""
 
-# The bytes that each supported format starts with, in hex.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The bytes that each supported format starts with.
 SIGNATURES = {
-    "FFD8FF": "jpeg",
-    "89504E470D0A1A0A": "png",
-    "474946383761": "gif",
-    "474946383961": "gif",
-    "424D": "bmp",
+    b"\xff\xd8\xff": "jpeg",
+    b"\x89PNG\r\n\x1a\n": "png",
+    b"GIF87a": "gif",
+    b"GIF89a": "gif",
+    b"BM": "bmp",
 }
 
-_BY_SIGNATURE = " ".join(
-    f"WHEN substring(image_bytes, 1, {len(start) // 2}) = X'{start}' THEN '{name}'"
-    for start, name in SIGNATURES.items()
-)
+LOSSLESS_FORMATS = ("png", "gif", "bmp")
 
-# What ``image_bytes`` holds, judged by its content alone.
-FILE_FORMAT = f"""CASE
-    WHEN image_bytes IS NULL THEN 'unreadable'
-    WHEN length(image_bytes) = 0 THEN 'empty'
-    {_BY_SIGNATURE}
-    ELSE 'unknown'
-END"""
+RASTER_COLUMNS = ("height", "width", "n_channels", "pixels")
 
-IS_LOSSLESS = f"{FILE_FORMAT} IN ('png', 'gif', 'bmp')"
 
-# Why a file of a given ``file_format`` is not worth decoding, or null. A PNG's 25th byte is its bit depth.
-FILE_FAULT = """CASE
-    WHEN file_format IN ('unreadable', 'empty') THEN file_format
-    WHEN file_format = 'unknown' THEN 'unknown_format'
-    WHEN file_format = 'png' AND substring(image_bytes, 25, 1) = X'10' THEN 'unsupported'
-END"""
+def file_format() -> Column:
+    """What ``image_bytes`` holds, judged by its content alone: a format, ``unreadable``, ``empty`` or ``unknown``."""
+    content = F.col("image_bytes")
+    found = F.when(content.isNull(), "unreadable").when(F.length(content) == 0, "empty")
+    for signature, name in SIGNATURES.items():
+        found = found.when(content.substr(1, len(signature)) == signature, name)
+    return found.otherwise("unknown")
+
+
+def file_fault() -> Column:
+    """Why a file of a given ``file_format`` is not worth decoding, or null. A PNG's 25th byte is its bit depth."""
+    return F.expr(
+        """CASE
+            WHEN file_format IN ('unreadable', 'empty') THEN file_format
+            WHEN file_format = 'unknown' THEN 'unknown_format'
+            WHEN file_format = 'png' AND substring(image_bytes, 25, 1) = X'10' THEN 'unsupported'
+        END"""
+    )
+
+
+def raster_fault() -> Column:
+    """Why a raster does not match its declared size and layout (grey, BGR or BGRA bytes), or null."""
+    return F.expr(
+        """CASE
+            WHEN height IS NULL OR width IS NULL OR n_channels IS NULL OR pixels IS NULL THEN 'missing'
+            WHEN height = -1 THEN 'undecoded'
+            WHEN height < 1 OR width < 1 THEN 'bad_size'
+            WHEN n_channels NOT IN (1, 3, 4) THEN 'bad_channels'
+            WHEN NOT (length(pixels) <=> try_multiply(bigint(height) * width, n_channels)) THEN 'bad_length'
+        END"""
+    )
+
+
+def is_valid_raster() -> Column:
+    """Whether a raster has no fault. The plain comparisons are spelt out again so that they reach the file scan."""
+    return F.expr("height > 0 AND width > 0 AND n_channels IN (1, 3, 4)") & raster_fault().isNull()
 
-RASTER_COLUMNS = ("height", "width", "n_channels", "pixels")
 
-# Why a raster does not match its declared size and layout, or null.
-RASTER_FAULT = """CASE
-    WHEN height IS NULL OR width IS NULL OR n_channels IS NULL OR pixels IS NULL THEN 'missing'
-    WHEN height = -1 THEN 'undecoded'
-    WHEN height < 1 OR width < 1 THEN 'bad_size'
-    WHEN n_channels NOT IN (1, 3, 4) THEN 'bad_channels'
-    WHEN NOT (length(pixels) <=> try_multiply(bigint(height) * width, n_channels)) THEN 'bad_length'
-END"""
-
-# The plain comparisons are implied by the last one; they are spelt out so that they reach the file scan.
-IS_VALID_RASTER = f"(height > 0 AND width > 0 AND n_channels IN (1, 3, 4) AND {RASTER_FAULT} IS NULL)"
-
-# Why an event of the upload feed cannot be applied, or null.
-EVENT_FAULT = f"""CASE
-    WHEN event_time IS NULL THEN 'no_event_time'
-    WHEN event_type = 'put' THEN {RASTER_FAULT}
-    WHEN NOT (event_type <=> 'delete') THEN 'unknown_type'
-END"""
+def event_fault() -> Column:
+    """Why an event of the upload feed cannot be applied, or null."""
+    event_type = F.col("event_type")
+    return (
+        F.when(F.isnull("event_time"), "no_event_time")
+        .when(event_type == "put", raster_fault())
+        .when(~event_type.eqNullSafe("delete"), "unknown_type")
+    )

@@ -1,36 +1,30 @@
-"""Grouping, and shares of a total that stay inside the plan."""
+"""Shares of a total that stay inside the plan, so that no figure has to be collected and no input is read twice."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chromatally.functions.columns import sums
 from chromatally.functions.shares import percentage
 
 
-def summarise(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group by the SQL expressions ``by`` and compute the SQL ``aggregates``."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
-
-
 def with_overall(totals: DataFrame, *measures: str) -> DataFrame:
     """Add ``overall``, a struct with the sum of each of ``measures`` over all rows.
 
-    The sums are a scalar subquery. When ``measures`` names every aggregate of ``totals``, the subquery reads
-    the shuffle that ``totals`` needs anyway and nothing is computed twice.
+    The sums are a scalar subquery. When ``measures`` names every aggregate of ``totals``, the subquery reads the
+    shuffle that ``totals`` needs anyway and nothing is computed twice.
     """
-    sums = ", ".join(f"sum({measure}) AS {measure}" for measure in measures)
-    return totals.withColumn("overall", totals.selectExpr(f"struct({sums})").scalar())
+    return totals.withColumn("overall", totals.select(F.struct(*sums(*measures))).scalar())
 
 
 def with_coverage(totals: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``coverage_percentage``: each row's share of ``count`` in its group ``by``, or in all rows.
 
-    ``totals`` is already summed per colour, so a group is no larger than the colour space, however many
-    images went into it.
+    ``totals`` is already summed per colour, so a group is no larger than the colour space, however many images went
+    into it.
     """
     if by:
-        whole = f"sum({count}) OVER (PARTITION BY {', '.join(by)})"
-        return totals.selectExpr("*", f"{percentage(count, whole)} AS coverage_percentage")
+        return totals.withColumn("coverage_percentage", percentage(count, F.sum(count).over(Window.partitionBy(*by))))
     share = percentage(count, f"overall.{count}")
-    return with_overall(totals, count).selectExpr("* EXCEPT (overall)", f"{share} AS coverage_percentage")
+    return with_overall(totals, count).withColumn("coverage_percentage", share).drop("overall")

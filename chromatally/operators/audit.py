@@ -1,61 +1,99 @@
 """Accounts of what lies in the archive and of what became of it in a run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromatally.functions.paths import DEFAULT_PATTERN, extension, file_name, is_listed
-from chromatally.functions.validity import FILE_FORMAT
-from chromatally.operators.aggregates import summarise
-from chromatally.operators.decoding import file_outcomes
+from chromatally.functions.validity import file_format
+from chromatally.operators.coverage import ColourTables
+from chromatally.operators.decoding import count_file_colours, file_outcomes
 
 
 def format_inventory(files: DataFrame, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Distinct files and their bytes for each pair of extension and real format."""
-    described = files.selectExpr("image_path", "byte_length", f"{FILE_FORMAT} AS file_format").distinct()
-    return summarise(
-        described,
-        [f"{extension(file_name())} AS extension", "file_format"],
-        "count(*) AS files",
-        f"count_if({is_listed(file_pattern)}) AS listed_files",
-        "sum(byte_length) AS total_bytes",
-        "max(byte_length) AS largest_bytes",
+    described = files.select("image_path", "byte_length", file_format().alias("file_format")).distinct()
+    return described.groupBy(extension(file_name()).alias("extension"), "file_format").agg(
+        F.count("*").alias("files"),
+        F.count_if(is_listed(file_pattern)).alias("listed_files"),
+        F.sum("byte_length").alias("total_bytes"),
+        F.max("byte_length").alias("largest_bytes"),
     )
 
 
 def folder_summary(files: DataFrame, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Files seen, listed, failed and decoded per folder, and for all of them under a null folder."""
-    marked = files.selectExpr(
-        "image_path",
-        "folder",
-        f"{is_listed(file_pattern)} AS listed",
-        "IF(listed, image_bytes, NULL) AS image_bytes",
+    listed = F.col("listed")
+    marked = files.withColumn("listed", is_listed(file_pattern))
+    outcomes = file_outcomes(marked.withColumn("image_bytes", F.when(listed, F.col("image_bytes"))), "folder", "listed")
+    distinct = outcomes.groupBy("image_path", "folder", "listed", "total_pixels").count()
+    folders = distinct.groupBy("folder").agg(
+        F.sum("count").alias("deliveries"),
+        F.count("*").alias("files_seen"),
+        F.count_if(listed).alias("files_listed"),
+        F.count_if(listed & F.isnull("total_pixels")).alias("files_failed"),
+        F.count("total_pixels").alias("files_decoded"),
+        F.zeroifnull(F.sum("total_pixels")).alias("total_pixels"),
     )
-    distinct = summarise(
-        file_outcomes(marked, "folder", "listed"),
-        ["image_path", "folder", "listed", "total_pixels"],
-        "count(*) AS deliveries",
+    total = folders.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in folders.columns if name != "folder"))
+    return folders.unionByName(total, allowMissingColumns=True)
+
+
+def size_profile(files: DataFrame) -> DataFrame:
+    """Decodable files by format and size, with the bytes that they take and the detailed rows that they give.
+
+    A size class runs from ``pixels_from``, a power of ten, up to the next one.
+    """
+    counted = count_file_colours(files, "file_format", "byte_length").where(F.isnull("reason"))
+    images = counted.withColumn("colours", F.size("histogram")).drop("histogram").distinct()
+    size_class = F.rpad(F.lit("1"), F.length(F.col("total_pixels").cast("string")), "0").cast("bigint")
+    return images.groupBy("file_format", size_class.alias("pixels_from")).agg(
+        F.count("*").alias("files"),
+        F.sum("byte_length").alias("total_bytes"),
+        F.sum("total_pixels").alias("total_pixels"),
+        F.max("total_pixels").cast("bigint").alias("largest_image"),
+        F.sum("colours").alias("detailed_rows"),
     )
-    counts = {
-        "deliveries": "sum(deliveries)",
-        "files_seen": "count(*)",
-        "files_listed": "count_if(listed)",
-        "files_failed": "count_if(listed AND total_pixels IS NULL)",
-        "files_decoded": "count(total_pixels)",
-        "total_pixels": "coalesce(sum(total_pixels), 0)",
-    }
-    folders = summarise(distinct, ["folder"], *(f"{count} AS {name}" for name, count in counts.items()))
-    total = folders.selectExpr("NULL AS folder", *(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
-    return folders.unionByName(total)
 
 
 def partition_summary(files: DataFrame) -> DataFrame:
     """The work that each decoding task did, repeated deliveries included, to show how even the load is."""
-    tagged = files.selectExpr("*", "spark_partition_id() AS partition_id", "length(image_bytes) AS bytes_read")
-    return summarise(
-        file_outcomes(tagged, "partition_id", "bytes_read"),
-        ["partition_id"],
-        "count(*) AS deliveries",
-        "count(reason) AS failures",
-        "coalesce(sum(bytes_read), 0) AS bytes_read",
-        "coalesce(sum(total_pixels), 0) AS pixels_decoded",
-        "max(total_pixels) AS largest_image",
+    tagged = files.withColumns({"partition_id": F.spark_partition_id(), "bytes_read": F.length("image_bytes")})
+    return (
+        file_outcomes(tagged, "partition_id", "bytes_read")
+        .groupBy("partition_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count("reason").alias("failures"),
+            F.zeroifnull(F.sum("bytes_read")).alias("bytes_read"),
+            F.zeroifnull(F.sum("total_pixels")).alias("pixels_decoded"),
+            F.max("total_pixels").alias("largest_image"),
+        )
+    )
+
+
+def reconcile(tables: ColourTables) -> DataFrame:
+    """Recount the per-image and the global table of one analysis from its detailed table.
+
+    The result has a row for the ``subject`` images and one for colours: how many were ``checked``, how many are
+    ``mismatches``, the first of those as an ``example``, and the pixels that each side adds up to. A row that is
+    missing or repeated is a mismatch, and so is an image that is both counted and failed.
+    """
+    failures = tables.failed_images.select("image_path")
+    images = tables.per_image_stats.unionByName(failures, allowMissingColumns=True)
+    by_image = _recount("images", tables.detailed_colours, images, "image_path", "pixel_count")
+    by_colour = _recount("colours", tables.detailed_colours, tables.global_colours, "hex_colour", "total_pixel_count")
+    return by_image.unionByName(by_colour)
+
+
+def _recount(subject: str, detailed: DataFrame, totals: DataFrame, key: str, pixels: str) -> DataFrame:
+    stated = totals.groupBy(key).agg(F.count("*").alias("rows"), F.sum(pixels).alias("stated"))
+    recounted = detailed.groupBy(key).agg(F.sum("pixel_count").alias("recounted"))
+    disagrees = ~F.col("stated").eqNullSafe(F.col("recounted")) | ~F.col("rows").eqNullSafe(1)
+    return stated.join(recounted, key, "full").agg(
+        F.lit(subject).alias("subject"),
+        F.count("*").alias("checked"),
+        F.count_if(disagrees).alias("mismatches"),
+        F.min(F.when(disagrees, F.col(key))).alias("example"),
+        F.zeroifnull(F.sum("stated")).alias("stated_pixels"),
+        F.zeroifnull(F.sum("recounted")).alias("recounted_pixels"),
     )

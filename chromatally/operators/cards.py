@@ -5,12 +5,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chromatally.functions.colour import HEX_COLOUR, parse_colour, quantise, squared_distance
-from chromatally.functions.pixels import channel_levels, chunks_of
+from chromatally.functions.colour import channel_gaps, hex_colour, parse_colour, quantise, squared_length
+from chromatally.functions.columns import quotient
+from chromatally.functions.pixels import chunks_of
 from chromatally.functions.shares import percentage
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.histograms import colour_rows
 
 # What a recipe gets for a null size or null bands. A band is its colour and its share of the height.
@@ -27,61 +29,64 @@ _PIXELS_PER_BATCH = 1 << 22
 
 def check_recipes(recipes: DataFrame) -> DataFrame:
     """The recipes with their defaults filled in, and a ``reason`` on those that cannot be drawn."""
-    default_bands = ", ".join(
-        f"struct('{colour}' AS colour, {share}D AS height_share)" for colour, share in DEFAULT_BANDS
+    default_bands = [
+        F.struct(F.lit(colour).alias("colour"), F.lit(share).alias("height_share")) for colour, share in DEFAULT_BANDS
+    ]
+    reason = (
+        F.when((F.least("width", "height") < 1) | (F.greatest("width", "height") > MAX_SIDE), "bad_size")
+        .when(F.size("bands") == 0, "no_bands")
+        .when(F.exists("bands.colour", lambda text: parse_colour(text).isNull()), "bad_colour")
+        .when(F.exists("bands.height_share", lambda share: share.isNull() | ~share.between(0, 1)), "bad_share")
     )
-    reason = f"""CASE
-        WHEN least(width, height) < 1 OR greatest(width, height) > {MAX_SIDE} THEN 'bad_size'
-        WHEN size(bands) = 0 THEN 'no_bands'
-        WHEN exists(bands, band -> {parse_colour("band.colour")} IS NULL) THEN 'bad_colour'
-        WHEN exists(bands, band -> (band.height_share BETWEEN 0 AND 1) IS NOT TRUE) THEN 'bad_share'
-    END"""
-    return recipes.selectExpr(
+    return recipes.select(
         "recipe_id",
-        f"coalesce(width, {DEFAULT_WIDTH}) AS width",
-        f"coalesce(height, {DEFAULT_HEIGHT}) AS height",
-        f"coalesce(bands, array({default_bands})) AS bands",
-    ).selectExpr("*", f"{reason} AS reason")
+        F.coalesce("width", F.lit(DEFAULT_WIDTH)).alias("width"),
+        F.coalesce("height", F.lit(DEFAULT_HEIGHT)).alias("height"),
+        F.coalesce("bands", F.array(*default_bands)).alias("bands"),
+    ).withColumn("reason", reason)
 
 
 def skipped_recipes(recipes: DataFrame) -> DataFrame:
     """The recipes that cannot be drawn, and why."""
-    return check_recipes(recipes).where("reason IS NOT NULL").selectExpr("recipe_id", "reason")
+    return check_recipes(recipes).where(F.isnotnull("reason")).select("recipe_id", "reason")
 
 
 def lay_out(recipes: DataFrame) -> DataFrame:
-    """One card per usable recipe: its size, and its bands as ``colours``, ``shares`` and row ``edges``.
+    """One card per usable recipe: its size, and its ``bands`` as ``colour, share, first_row, band_rows``.
 
     Bands stack from the top and are cut at the bottom. The last one also takes any rows that are left.
     """
-    edges = """aggregate(
-        slice(bands.height_share, 1, size(bands) - 1),
-        array(0),
-        (edges, share) -> edges || array(least(height, element_at(edges, -1) + int(floor(height * share)))),
-        edges -> edges || array(height))"""
+    height, edges = F.col("height"), F.col("edges")
+
+    def add_edge(found: Column, share: Column) -> Column:
+        return F.array_append(found, F.least(height, F.element_at(found, -1) + F.floor(height * share).cast("int")))
+
+    def place(band: Column, position: Column) -> Column:
+        end = F.when(position == F.size("bands") - 1, height).otherwise(edges[position + 1])
+        return F.struct(
+            parse_colour(band.colour).alias("colour"),
+            band.height_share.alias("share"),
+            edges[position].alias("first_row"),
+            (end - edges[position]).alias("band_rows"),
+        )
+
     return (
         check_recipes(recipes)
-        .where("reason IS NULL")
-        .selectExpr(
-            "recipe_id",
-            "width",
-            "height",
-            f"transform(bands, band -> {parse_colour('band.colour')}) AS colours",
-            "bands.height_share AS shares",
-            f"{edges} AS edges",
-        )
+        .where(F.isnull("reason"))
+        .withColumn("edges", F.aggregate("bands.height_share", F.array(F.lit(0)), add_edge))
+        .select("recipe_id", "width", "height", F.transform("bands", place).alias("bands"))
     )
 
 
 def band_table(cards: DataFrame) -> DataFrame:
     """One row per band, with the rows and pixels that it covers."""
-    return cards.selectExpr("*", "posexplode(colours) AS (position, colour)").selectExpr(
+    return cards.select("recipe_id", "width", F.posexplode_outer("bands").alias("position", "band")).select(
         "recipe_id",
-        "position + 1 AS band",
-        HEX_COLOUR,
-        "edges[position] AS first_row",
-        "edges[position + 1] - first_row AS band_rows",
-        "bigint(band_rows) * width AS pixel_count",
+        (F.col("position") + 1).alias("band"),
+        hex_colour("band.colour"),
+        "band.first_row",
+        "band.band_rows",
+        (F.col("band.band_rows") * F.col("width")).cast("bigint").alias("pixel_count"),
     )
 
 
@@ -92,10 +97,9 @@ def draw(cards: DataFrame, total_pixels: int, noise_percent: int = 0, seed: int
     the tasks are sized by the ``total_pixels`` to be drawn.
     """
     tasks = max(cards.sparkSession.sparkContext.defaultParallelism, total_pixels // _PIXELS_PER_TASK)
-    orders = cards.repartition(tasks, "recipe_id").selectExpr(
-        "*", f"bigint(width) * height * {noise_percent} div 100 AS noise_draws"
-    )
-    schema = orders.selectExpr("*", "binary(NULL) AS rgb_pixels").schema
+    noise_draws = quotient(F.col("width").cast("bigint") * F.col("height") * noise_percent, 100)
+    orders = cards.repartition(tasks, "recipe_id").withColumn("noise_draws", noise_draws)
+    schema = StructType([*orders.schema, StructField("rgb_pixels", BinaryType())])
     return orders.mapInArrow(partial(_draw_batches, seed=seed), schema)
 
 
@@ -109,40 +113,63 @@ def _draw_batches(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
 
 
 def _draw_card(card: dict, seed: int) -> bytes:
-    bands = channel_levels(np.array(card["colours"])).T.astype(np.uint8)
-    pixels = np.repeat(bands, np.diff(card["edges"]) * card["width"], axis=0)
+    clean = bytearray().join(
+        band["colour"].to_bytes(3, "big") * (band["band_rows"] * card["width"]) for band in card["bands"]
+    )
+    pixels = np.frombuffer(clean, np.uint8).reshape(-1, 3)
     if draws := card["noise_draws"]:
         random = np.random.default_rng([seed % 2**64, card["recipe_id"] % 2**64])
         pixels[random.integers(len(pixels), size=draws)] = random.integers(256, size=(draws, 3))
     return pixels.tobytes()
 
 
-def compare_with_orders(cards: DataFrame) -> DataFrame:
+def compare_with_orders(cards: DataFrame, measured: DataFrame) -> DataFrame:
     """Per card and quantised band colour, the ordered, drawn and measured coverage.
 
-    ``cards`` carry the histogram that was measured from their files. ``measured_percentage`` counts pixels of
-    that very colour, as the coverage job would. A lossy format can push a whole band over a quantising edge,
-    so ``nearest_percentage`` gives every pixel to the closest band colour, and ``deviation`` compares that
-    with what was drawn.
+    ``measured`` has each card's ``bands`` and the histogram of its file. ``measured_percentage`` counts pixels of that
+    very colour, as the coverage job would. A lossy format can push a whole band over a quantising edge, so
+    ``nearest_percentage`` gives every pixel to the closest band colour, and ``deviation`` compares that with what was
+    drawn.
     """
-    bands = f"""transform(colours, (colour, i) -> struct(
-        {quantise("colour")} AS colour, shares[i] AS share,
-        (edges[i + 1] - edges[i]) * (total_pixels div array_max(edges)) AS drawn, 0 AS measured, 0 AS nearest))"""
-    closest = f"""array_min(transform(filter(bands, band -> band.drawn > 0), band -> struct(
-        {squared_distance("found.key", "band.colour")} AS distance, band.colour AS colour))).colour"""
-    found = f"""transform(map_entries(histogram), found -> struct(
-        {closest} AS colour, 0D AS share, 0 AS drawn, 0 AS measured, found.value AS nearest))"""
-    exact = """transform(array_distinct(bands.colour), colour -> struct(
-        colour AS colour, 0D AS share, 0 AS drawn, coalesce(histogram[colour], 0) AS measured, 0 AS nearest))"""
-    terms = cards.selectExpr("*", f"{bands} AS bands").selectExpr(
-        "recipe_id", "total_pixels", f"inline(concat(bands, {exact}, {found}))"
+    ordered = cards.select("recipe_id", "width", "height", F.inline_outer("bands")).select(
+        "recipe_id",
+        quantise("colour").alias("colour"),
+        "share",
+        (F.col("band_rows") * F.col("width")).alias("drawn"),
+        (F.col("height") * F.col("width")).alias("total_pixels"),
+    )
+    percentages = (
+        percentage(F.zeroifnull(F.sum(pixels)), F.max("total_pixels")).alias(f"{pixels}_percentage")
+        for pixels in ("drawn", "measured", "nearest")
+    )
+    return (
+        ordered.unionByName(_credit_to_bands(measured), allowMissingColumns=True)
+        .groupBy("recipe_id", hex_colour())
+        .agg((F.sum("share") * 100).alias("ordered_percentage"), *percentages)
+        .withColumn("deviation", F.col("nearest_percentage") - F.col("drawn_percentage"))
+    )
+
+
+def _credit_to_bands(measured: DataFrame) -> DataFrame:
+    """Each found colour's pixels, as ``nearest`` for the closest drawn band and as ``measured`` for an equal band."""
+    drawn_bands = F.filter("bands", lambda band: band.band_rows > 0)
+    cards = measured.withColumns(
+        {
+            "ordered_colours": F.transform("bands", lambda band: quantise(band.colour)),
+            "drawn_colours": F.transform(drawn_bands, lambda band: quantise(band.colour)),
+        }
+    )
+    by_distance = F.transform(
+        "drawn_colours", lambda band: F.struct(squared_length(channel_gaps("colour", band)), band.alias("colour"))
+    )
+    pixels, none = F.col("pixel_count"), F.lit(0)
+    credits = F.array(
+        F.struct(F.array_min(by_distance).colour.alias("colour"), none.alias("measured"), pixels.alias("nearest")),
+        F.struct("colour", pixels.alias("measured"), none.alias("nearest")),
+    )
+    return (
+        colour_rows(cards, "recipe_id", "ordered_colours", "drawn_colours")
+        .select("recipe_id", "ordered_colours", F.inline(credits))
+        .where(F.array_contains("ordered_colours", F.col("colour")))
+        .drop("ordered_colours")
     )
-    return summarise(
-        terms,
-        ["recipe_id", HEX_COLOUR],
-        "sum(share) * 100 AS ordered_percentage",
-        *(
-            f"{percentage(f'sum({pixels})', 'max(total_pixels)')} AS {pixels}_percentage"
-            for pixels in ("drawn", "measured", "nearest")
-        ),
-    ).selectExpr("*", "nearest_percentage - drawn_percentage AS deviation")

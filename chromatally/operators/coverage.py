@@ -1,14 +1,18 @@
-"""The result tables of a colour analysis, derived from one histogram per image."""
+"""The result tables of a colour analysis, derived from one histogram per image.
+
+``images`` always has a row per distinct image with ``image_path``, ``total_pixels`` and ``histogram``. Where an image
+could not be counted, the last two are null and ``reason`` says why.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import HEX_COLOUR, RGB, hex_colour, rgb_text
+from chromatally.functions.colour import hex_colour, rgb_text
 from chromatally.functions.shares import percentage, percentage_text
-from chromatally.operators.aggregates import summarise, with_coverage
+from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.histograms import colour_rows
 from chromatally.operators.ranking import ordered_slices, running_values
 
@@ -16,15 +20,7 @@ DEFAULT_TOP_COLOURS = 10
 
 DETAILED_SCHEMA = "image_path string, hex_colour string, rgb string, pixel_count int"
 GLOBAL_SCHEMA = "hex_colour string, rgb string, total_pixel_count bigint, coverage_percentage double"
-
-# An image's whole result as one nested value.
 IMAGE_DATA_TYPE = "struct<colours:array<struct<hex_colour:string,rgb:string,pixel_count:int>>,total_pixels:int>"
-IMAGE_DATA = f"""struct(
-    transform(map_entries(histogram), entry -> struct(
-        {hex_colour("entry.key")} AS hex_colour, {rgb_text("entry.key")} AS rgb, entry.value AS pixel_count
-    )) AS colours,
-    total_pixels
-)"""
 
 
 class ColourTables(NamedTuple):
@@ -39,7 +35,7 @@ class ColourTables(NamedTuple):
 def colour_tables(images: DataFrame, by: Sequence[str] = ()) -> ColourTables:
     """All result tables of analysed ``images``, with separate totals and shares for each group ``by``."""
     return ColourTables(
-        by_falling_coverage(global_colours(images, by), by),
+        sorted_global_colours(images, by),
         per_image_stats(images, *by),
         detailed_colours(images, *by),
         failed_images(images, *by),
@@ -48,30 +44,42 @@ def colour_tables(images: DataFrame, by: Sequence[str] = ()) -> ColourTables:
 
 def detailed_colours(images: DataFrame, *keep: str) -> DataFrame:
     """One row per image and colour in it."""
-    rows = colour_rows(images, *keep, "image_path")
-    return rows.selectExpr(*keep, "image_path", HEX_COLOUR, RGB, "pixel_count")
+    return colour_rows(images, *keep, "image_path").select(*keep, "image_path", hex_colour(), rgb_text(), "pixel_count")
 
 
 def per_image_stats(images: DataFrame, *keep: str) -> DataFrame:
     """The number of pixels counted in each image."""
-    counted = images.where("total_pixels IS NOT NULL")
-    return counted.selectExpr(*keep, "image_path", "bigint(total_pixels) AS pixel_count")
+    counted = images.where(F.isnotnull("total_pixels"))
+    return counted.select(*keep, "image_path", F.col("total_pixels").cast("bigint").alias("pixel_count"))
 
 
 def failed_images(images: DataFrame, *keep: str) -> DataFrame:
     """The images that could not be counted, and why."""
-    return images.where("reason IS NOT NULL").selectExpr(*keep, "image_path", "reason")
+    return images.where(F.isnotnull("reason")).select(*keep, "image_path", "reason")
+
+
+def image_data() -> Column:
+    """An image's colours, in ascending order, and its pixel total as one value of ``IMAGE_DATA_TYPE``."""
+    colours = F.transform(
+        F.map_entries("histogram"),
+        lambda entry: F.struct(hex_colour(entry.key), rgb_text(entry.key), entry.value.alias("pixel_count")),
+    )
+    return F.struct(colours.alias("colours"), "total_pixels")
 
 
 def nested_results(images: DataFrame) -> DataFrame:
-    """Each image's colours and pixel total as one nested value, ``image_data``."""
-    return images.selectExpr("image_path", f"{IMAGE_DATA} AS image_data")
+    """Each image's whole result as one nested value, ``image_data``."""
+    return images.select("image_path", image_data().alias("image_data"))
+
 
+def colour_totals(images: DataFrame, /, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """``total_pixel_count`` and any ``extra`` aggregates per group and packed ``colour``.
 
-def colour_totals(images: DataFrame, by: Sequence[str] = (), *extra: str) -> DataFrame:
-    """``total_pixel_count`` and any ``extra`` aggregates per group and packed ``colour``."""
-    rows = colour_rows(images, *by)
-    return summarise(rows, [*by, "colour"], "sum(pixel_count) AS total_pixel_count", *extra)
+    Every task sums its own images first, so it sends no more rows per group than there are colours.
+    """
+    aggregates = {"total_pixel_count": F.sum("pixel_count"), **extra}
+    groups = colour_rows(images, *by).groupBy(*by, "colour")
+    return groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
 def global_colours(images: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,42 +87,53 @@ def global_colours(images: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return labelled_coverage(colour_totals(images, by), by)
 
 
+def sorted_global_colours(images: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`global_colours` in the order in which it is stored: by falling coverage, ties to the smaller colour."""
+    shares = with_coverage(colour_totals(images, by), "total_pixel_count", by)
+    return _spell_out(shares.orderBy(*by, F.desc("total_pixel_count"), "colour"), by)
+
+
 def labelled_coverage(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn ``total_pixel_count`` per group and packed colour into a global colour table."""
-    shares = with_coverage(totals, "total_pixel_count", by)
-    return shares.selectExpr(*by, HEX_COLOUR, RGB, "total_pixel_count", "coverage_percentage")
+    return _spell_out(with_coverage(totals, "total_pixel_count", by), by)
+
 
+def _spell_out(shares: DataFrame, by: Sequence[str]) -> DataFrame:
+    return shares.select(*by, hex_colour(), rgb_text(), "total_pixel_count", "coverage_percentage")
 
-def by_falling_coverage(colours: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A global colour table in the order in which it is stored. Ties go to the smaller colour."""
-    return colours.orderBy(*by, F.desc("total_pixel_count"), "hex_colour")
+
+def commonest_colour(colour: str, pixels: str) -> Column:
+    """An aggregate over rows of one ``colour`` each: the one with most ``pixels``, the smallest among equals."""
+    return F.min_by(colour, F.struct(F.negate(pixels), colour))
 
 
 def top_colours_report(colours: DataFrame, count: int = DEFAULT_TOP_COLOURS) -> DataFrame:
-    """The first ``count`` rows of a global colour table, ranked and with the coverage as text."""
-    leaders = by_falling_coverage(colours).limit(max(count, 0))
-    entry = "struct(-total_pixel_count AS lack, hex_colour, rgb, total_pixel_count, coverage_percentage)"
-    ranked = leaders.selectExpr(f"posexplode(sort_array(collect_list({entry}))) AS (position, entry)")
-    return ranked.selectExpr(
-        "position + 1 AS colour_rank",
-        "entry.* EXCEPT (lack)",
-        f"{percentage_text('entry.coverage_percentage')} AS coverage_text",
+    """The first ``count`` rows of a global colour table, ranked and with the coverage as text.
+
+    Each task passes on only its own leaders, and just the ``count`` winners are gathered to be numbered.
+    """
+    leaders = colours.orderBy(F.desc("total_pixel_count"), "hex_colour").limit(max(count, 0))
+    entry = F.struct(
+        F.negate("total_pixel_count").alias("sort_key"), "hex_colour", "rgb", "total_pixel_count", "coverage_percentage"
     )
+    ranked = leaders.select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("position", "entry"))
+    return ranked.select(
+        (F.col("position") + 1).alias("colour_rank"),
+        "entry.*",
+        percentage_text("entry.coverage_percentage").alias("coverage_text"),
+    ).drop("sort_key")
 
 
 def colour_ranking(images: DataFrame) -> DataFrame:
-    """Every colour with its rank and the running share of all pixels, even if there are 16.7 million."""
-    order = ["-total_pixel_count", "colour"]
-    totals = ordered_slices(colour_totals(images), order=order)
-    ranked = running_values(
-        totals, order=order, sums={"colour_rank": "1", "running_pixels": "total_pixel_count"}
-    )
-    everything = totals.selectExpr("sum(total_pixel_count)").scalar()
-    return ranked.withColumn("all_pixels", everything).selectExpr(
-        HEX_COLOUR,
-        RGB,
+    """Every colour with its rank and the running share of all pixels, in parallel even if there are 16.7 million."""
+    order = [F.negate("total_pixel_count"), "colour"]
+    totals = ordered_slices(colour_totals(images), order)
+    ranked = running_values(totals, order, sums={"colour_rank": F.lit(1), "running_pixels": "total_pixel_count"})
+    return ranked.withColumn("all_pixels", totals.select(F.sum("total_pixel_count")).scalar()).select(
+        hex_colour(),
+        rgb_text(),
         "total_pixel_count",
-        f"{percentage('total_pixel_count', 'all_pixels')} AS coverage_percentage",
+        percentage("total_pixel_count", "all_pixels").alias("coverage_percentage"),
         "colour_rank",
-        f"{percentage('running_pixels', 'all_pixels')} AS cumulative_percentage",
+        percentage("running_pixels", "all_pixels").alias("cumulative_percentage"),
     )

@@ -1,54 +1,64 @@
-"""From encoded files to rasters. A bad file becomes a row with a reason and never stops a job."""
+"""From encoded files to rasters or histograms. A bad file becomes a row with a reason and never stops a job.
 
-from pyspark.sql import DataFrame
+Files are decoded by content, whatever their names. The first frame is taken, alpha is dropped, and grey and palettes
+are expanded. A failed file has one of the reasons ``unreadable``, ``empty``, ``unknown_format``, ``unsupported``
+(a 16-bit PNG) and ``damaged``.
+"""
 
-from chromatally.functions.codec import decode_image
-from chromatally.functions.colour import QUANTISED
-from chromatally.functions.validity import FILE_FAULT, FILE_FORMAT, RASTER_COLUMNS
-from chromatally.operators.histograms import count_colours, drop_copies
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chromatally.functions.codec import count_image, decode_image
+from chromatally.functions.colour import QUANTISED
+from chromatally.functions.validity import file_fault, file_format
+from chromatally.operators.histograms import drop_copies
 
-def decode_files(files: DataFrame, *keep: str, channel_order: str = "BGR") -> DataFrame:
-    """Decode ``image_bytes`` by content to ``image_path``, ``keep``, ``reason`` and a three-channel raster.
 
-    The first frame is taken, alpha is dropped, and grey and palettes are expanded. ``keep`` may name
-    ``file_format``. A failed file has no pixels and one of the reasons ``unreadable``, ``empty``,
-    ``unknown_format``, ``unsupported`` (a 16-bit PNG) and ``damaged``.
-    """
-    decoded = decode_image(files.sparkSession, "image_bytes", "file_format", channel_order)
+def _apply_codec(files: DataFrame, keep: Sequence[str], call: Column, fields: Sequence[str]) -> DataFrame:
+    """``image_path``, ``keep``, ``reason`` and the ``fields`` of the struct that the codec ``call`` returns."""
+    reason = F.coalesce("fault", F.when(F.isnull(fields[0]), "damaged"))
     return (
-        files.drop(*RASTER_COLUMNS)
-        .selectExpr("*", f"{FILE_FORMAT} AS file_format", f"{FILE_FAULT} AS fault")
+        files.withColumn("file_format", file_format())
+        .withColumn("fault", file_fault())
         # Filters cannot sink through a generator, so none of them can get a file decoded a second time.
-        .selectExpr("*", f"inline_outer(IF(fault IS NULL, array({decoded}), NULL))")
-        .selectExpr(
-            "image_path",
-            *keep,
-            "coalesce(fault, IF(height IS NULL, 'damaged', NULL)) AS reason",
-            "height",
-            "width",
-            "3 AS n_channels",
-            "pixels",
-        )
+        .select("image_path", *keep, "fault", F.inline_outer(F.when(F.isnull("fault"), F.array(call))))
+        .select("image_path", *keep, reason.alias("reason"), *fields)
     )
 
 
+def decode_files(files: DataFrame, *keep: str) -> DataFrame:
+    """``image_path``, ``keep``, ``reason``, ``height``, ``width`` and ``rgb_pixels`` for each row of ``files``.
+
+    ``keep`` may name ``file_format``.
+    """
+    decoded = decode_image(files.sparkSession, "image_bytes", "file_format")
+    return _apply_codec(files, keep, decoded, ["height", "width", "rgb_pixels"])
+
+
+def count_file_colours(files: DataFrame, *keep: str, step: int = QUANTISED) -> DataFrame:
+    """``image_path``, ``keep``, ``reason``, ``total_pixels`` and ``histogram`` for each row of ``files``.
+
+    Decoding and counting are one call within the scan's generated code, so the pixels, which are many times the size
+    of their file, never become a column. This works on streams as well.
+    """
+    counted = count_image(files.sparkSession, "image_bytes", "file_format", step)
+    return _apply_codec(files, keep, counted, ["total_pixels", "histogram"])
+
+
 def analyse_files(files: DataFrame, *keep: str, step: int = QUANTISED) -> DataFrame:
-    """``image_path``, ``keep``, ``reason``, ``total_pixels`` and ``histogram`` of each distinct file."""
-    return drop_copies(count_colours(decode_files(files, *keep), step))
+    """Like :func:`count_file_colours`, with one row for each distinct file."""
+    return drop_copies(count_file_colours(files, *keep, step=step))
 
 
 def file_outcomes(files: DataFrame, *keep: str) -> DataFrame:
     """``image_path``, ``keep``, ``reason`` and ``total_pixels`` per row, for jobs that need no colours."""
     decoded = decode_files(files, *keep)
-    return decoded.selectExpr("image_path", *keep, "reason", "height * width AS total_pixels")
+    return decoded.select("image_path", *keep, "reason", (F.col("height") * F.col("width")).alias("total_pixels"))
 
 
 def rgb_images(files: DataFrame) -> DataFrame:
     """Each distinct decodable file as an RGB raster. Copies are dropped while they are still compressed."""
     distinct = drop_copies(files.select("image_path", "image_bytes"))
-    return (
-        decode_files(distinct, "file_format", channel_order="RGB")
-        .where("reason IS NULL")
-        .selectExpr("image_path", "file_format", "height", "width", "pixels AS rgb_pixels")
-    )
+    return decode_files(distinct, "file_format").where(F.isnull("reason")).drop("reason")

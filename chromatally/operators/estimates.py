@@ -6,14 +6,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import EXACT, HEX_COLOUR, QUANTISED, step_mask
+from chromatally.functions.colour import EXACT, QUANTISED, hex_colour, step_mask
+from chromatally.functions.columns import sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, Tally
 from chromatally.functions.shares import percentage
-from chromatally.operators.aggregates import summarise, with_coverage, with_overall
+from chromatally.operators.aggregates import with_coverage, with_overall
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import colour_rows, count_colours, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.histograms import (
+    colour_rows,
+    count_colours,
+    drop_copies,
+    is_first_colour,
+    measure_rasters,
+    valid_rasters,
+)
 
 
 def distinct_colours(rasters: DataFrame, precision: int = 15) -> DataFrame:
@@ -23,28 +32,22 @@ def distinct_colours(rasters: DataFrame, precision: int = 15) -> DataFrame:
     default. Repeated deliveries cannot disturb a sketch, so the colours are sketched in the scanning task and
     never shuffled. Only each image's first colour keeps its path, to count the image once.
     """
-    entries = colour_rows(count_colours(valid_rasters(rasters, "folder"), EXACT), "*")
-    parts = summarise(
-        entries,
-        ["folder", "IF(position = 0, image_path, NULL) AS image_path"],
-        "max(IF(position = 0, total_pixels, 0)) AS total_pixels",
-        f"hll_sketch_agg(colour, {precision}) AS sketch",
-    )
-    folders = summarise(
-        parts,
-        ["folder"],
-        "count(image_path) AS images",
-        "sum(total_pixels) AS total_pixels",
-        "hll_union_agg(sketch) AS sketch",
+    images = count_colours(valid_rasters(rasters, "folder"), EXACT)
+    parts = (
+        colour_rows(images, "folder", "image_path", "total_pixels")
+        .groupBy("folder", F.when(is_first_colour(), F.col("image_path")).alias("image_path"))
+        .agg(
+            F.max(F.when(is_first_colour(), F.col("total_pixels"))).alias("total_pixels"),
+            F.hll_sketch_agg("colour", precision).alias("sketch"),
+        )
     )
-    archive = folders.selectExpr(
-        "NULL AS folder",
-        "coalesce(sum(images), 0) AS images",
-        "coalesce(sum(total_pixels), 0) AS total_pixels",
-        "hll_union_agg(sketch) AS sketch",
+    pooled = F.zeroifnull(F.sum("total_pixels")).alias("total_pixels"), F.hll_union_agg("sketch").alias("sketch")
+    folders = parts.groupBy("folder").agg(F.count("image_path").alias("images"), *pooled)
+    archive = folders.agg(F.zeroifnull(F.sum("images")).alias("images"), *pooled)
+    estimate = F.when(F.col("images") > 0, F.hll_sketch_estimate("sketch")).otherwise(0)
+    return folders.unionByName(archive, allowMissingColumns=True).select(
+        "folder", "images", "total_pixels", estimate.alias("estimated_colours")
     )
-    estimate = "IF(images = 0, 0, hll_sketch_estimate(sketch)) AS estimated_colours"
-    return folders.unionByName(archive).selectExpr("* EXCEPT (sketch)", estimate)
 
 
 def heavy_colours(rasters: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -63,11 +66,11 @@ def heavy_colours(rasters: DataFrame, min_share: float = 0.001) -> DataFrame:
         .drop("image_path")
         .mapInArrow(partial(_pool_notable_colours, negligible=negligible), "colour int, pixels bigint")
     )
-    totals = summarise(pooled, ["colour"], "sum(pixels) AS pixels")
-    return (
-        with_overall(totals, "pixels")
-        .where(f"IF(colour IS NULL, 0, pixels) / overall.pixels >= {min_share / 2}D")
-        .selectExpr(HEX_COLOUR, "pixels AS estimated_pixels", "overall.pixels AS total_pixels")
+    totals = with_overall(pooled.groupBy("colour").agg(*sums("pixels")), "pixels")
+    # A plain filter on the colour would sink below the shuffle, which the overall sum could then no longer share.
+    named_pixels = F.when(F.isnotnull("colour"), F.col("pixels")).otherwise(0)
+    return totals.where(named_pixels / F.col("overall.pixels") >= min_share / 2).select(
+        hex_colour(), F.col("pixels").alias("estimated_pixels"), F.col("overall.pixels").alias("total_pixels")
     )
 
 
@@ -95,16 +98,14 @@ def _pool_notable_colours(batches: Iterator[pa.RecordBatch], negligible: float)
 
 def coverage_quantiles(images: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000) -> DataFrame:
     """Quantiles of each colour's coverage over the images that have it, off by ``1 / accuracy`` in rank."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    coverage = percentage("pixel_count", "total_pixels")
-    colours = summarise(
-        colour_rows(images, "total_pixels"),
-        ["colour"],
-        "count(*) AS images",
-        f"percentile_approx({coverage}, array({fractions}), {accuracy}) AS quantiles",
+    coverage, fractions = percentage("pixel_count", "total_pixels"), [percent / 100 for percent in percents]
+    colours = (
+        colour_rows(images, "total_pixels")
+        .groupBy("colour")
+        .agg(F.count("*").alias("images"), F.percentile_approx(coverage, fractions, accuracy).alias("quantiles"))
     )
-    named = (f"quantiles[{position}] AS p{percent}" for position, percent in enumerate(percents))
-    return colours.selectExpr(HEX_COLOUR, "images", *named)
+    named = (F.get("quantiles", position).alias(f"p{percent}") for position, percent in enumerate(percents))
+    return colours.select(hex_colour(), "images", *named)
 
 
 def sampled_coverage(rasters: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -115,12 +116,13 @@ def sampled_coverage(rasters: DataFrame, fraction: float = 0.1, seed: int = 0) -
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}.")
-    salted = valid_rasters(rasters, f"xxhash64(image_path, {seed}L) AS salt")
+    salted = valid_rasters(rasters, F.xxhash64("image_path", F.lit(seed).cast("bigint")).alias("salt"))
     images = measure_rasters(salted, partial(_count_sample, fraction), f"histogram {HISTOGRAM_TYPE}")
-    return with_coverage(colour_totals(drop_copies(images.drop("salt"))), "total_pixel_count").selectExpr(
-        HEX_COLOUR,
-        "total_pixel_count AS sampled_pixels",
-        f"bigint(rint(total_pixel_count / {fraction}D)) AS estimated_pixels",
+    sampled = F.col("total_pixel_count")
+    return with_coverage(colour_totals(drop_copies(images.drop("salt"))), "total_pixel_count").select(
+        hex_colour(),
+        sampled.alias("sampled_pixels"),
+        F.rint(sampled / fraction).cast("bigint").alias("estimated_pixels"),
         "coverage_percentage",
     )
 

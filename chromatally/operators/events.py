@@ -1,14 +1,16 @@
 """The feed of uploads and removals. Events count in order of ``event_time`` and then ``event_id``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import hex_colour
 from chromatally.functions.histogram import top_colour
-from chromatally.functions.validity import EVENT_FAULT
-from chromatally.operators.aggregates import summarise
+from chromatally.functions.validity import RASTER_COLUMNS, event_fault
 from chromatally.operators.histograms import count_colours, drop_copies, valid_rasters
 from chromatally.operators.ranking import ordered_slices, running_values
 
+EVENT_ORDER = ("event_time", "event_id")
+
 REJECTED_SCHEMA = (
     "event_id bigint, image_path string, folder string, event_type string, "
     "event_time timestamp, received_at timestamp, reason string"
@@ -17,57 +19,54 @@ REJECTED_SCHEMA = (
 
 def event_histograms(events: DataFrame) -> DataFrame:
     """The usable events, a put with the histogram of its image and a delete with none. Copies may remain."""
-    usable = events.where(f"{EVENT_FAULT} IS NULL").selectExpr(
-        "event_id",
-        "event_time",
-        "image_path",
-        "folder",
-        "height",
-        "width",
-        "n_channels",
-        "IF(event_type = 'put', pixels, NULL) AS pixels",
+    usable = (
+        events.where(event_fault().isNull())
+        .withColumn("pixels", F.when(F.col("event_type") == "put", F.col("pixels")))
+        .select("event_id", "event_time", "image_path", "folder", *RASTER_COLUMNS)
     )
     return count_colours(usable, key="event_id")
 
 
 def put_histograms(events: DataFrame) -> DataFrame:
     """Like :func:`event_histograms`, without the deletes."""
-    return event_histograms(events.where("event_type = 'put'"))
+    return event_histograms(events.where(F.col("event_type") == "put"))
 
 
 def rejected_events(events: DataFrame) -> DataFrame:
     """Each distinct event that cannot be applied, with the reason."""
-    judged = events.selectExpr("* EXCEPT (height, width, n_channels, pixels)", f"{EVENT_FAULT} AS reason")
-    return judged.where("reason IS NOT NULL").distinct()
+    return events.withColumn("reason", event_fault()).where(F.isnotnull("reason")).drop(*RASTER_COLUMNS).distinct()
 
 
 def last_events(events: DataFrame) -> DataFrame:
     """The last event of each image. Tasks pick theirs first, so a busy image is no hot spot, also in a stream."""
-    others = ", ".join(name for name in events.columns if name != "image_path")
-    last = summarise(events, ["image_path"], f"max_by(struct({others}), struct(event_time, event_id)) AS last")
-    return last.selectExpr("image_path", "last.*")
+    event = F.struct(*(name for name in events.columns if name != "image_path"))
+    last = events.groupBy("image_path").agg(F.max_by(event, F.struct(*EVENT_ORDER)).alias("last"))
+    return last.select("image_path", "last.*")
 
 
 def version_history(rasters: DataFrame, events: DataFrame) -> DataFrame:
-    """Every version of every image with its period of validity: the archived one, then one for each put."""
-    version = ("image_path", "bigint(total_pixels) AS pixel_count", f"{top_colour()} AS colour")
-    archived = drop_copies(count_colours(valid_rasters(rasters)).selectExpr(*version))
-    later = drop_copies(event_histograms(events).selectExpr(*version, "event_id", "event_time"), "event_id")
+    """Every version of every image with its period of validity: the archived one, then one for each put.
+
+    A delete only ends a version. The history of a much-changed image is numbered in several tasks.
+    """
+    version = ("image_path", F.col("total_pixels").cast("bigint").alias("pixel_count"), top_colour().alias("colour"))
+    archived = drop_copies(count_colours(valid_rasters(rasters)).select(*version))
+    later = drop_copies(event_histograms(events).select(*version, *EVENT_ORDER), "event_id")
+    is_version = F.isnotnull("pixel_count")
     # The archived version has no event_time, which puts it first.
-    order = ["event_time", "event_id"]
     timeline = running_values(
-        ordered_slices(later.unionByName(archived, allowMissingColumns=True), order, by=["image_path"]),
-        order,
+        ordered_slices(later.unionByName(archived, allowMissingColumns=True), EVENT_ORDER, by=["image_path"]),
+        EVENT_ORDER,
         by=["image_path"],
-        sums={"version_number": "int(pixel_count IS NOT NULL)"},
+        sums={"version_number": is_version.cast("int")},
         following={"valid_to": "event_time"},
     )
-    return timeline.where("pixel_count IS NOT NULL").selectExpr(
+    return timeline.where(is_version).select(
         "image_path",
         "version_number",
         "event_id",
-        "event_time AS valid_from",
+        F.col("event_time").alias("valid_from"),
         "valid_to",
         "pixel_count",
-        f"{hex_colour()} AS top_colour",
+        hex_colour().alias("top_colour"),
     )

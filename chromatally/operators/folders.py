@@ -1,173 +1,140 @@
-"""Colour statistics per folder.
+"""Quantised colours per folder.
 
-Images are summed per folder and colour before anything is gathered by folder alone. However many images a
-folder holds, it is then at most 4096 rows.
+Images are summed per folder and colour before anything is gathered by folder alone. However many images a folder
+holds, it is then at most 4096 rows.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import CHANNELS, EXACT, HEX_COLOUR, grid_cell, hex_colour
-from chromatally.functions.histogram import HISTOGRAM_TYPE
+from chromatally.functions.colour import grid_cell, hex_colour
+from chromatally.functions.columns import sums
 from chromatally.functions.paths import enclosing_directories
-from chromatally.functions.pixels import Pixels, Tally, channel_levels
-from chromatally.functions.shares import falling, fraction_digits, percentage
-from chromatally.operators.aggregates import summarise, with_coverage, with_overall
-from chromatally.operators.coverage import colour_totals, global_colours
-from chromatally.operators.histograms import drop_copies, measure_rasters, valid_rasters
+from chromatally.functions.shares import falling, fraction_digits, percentage, reaches_percent
+from chromatally.operators.aggregates import with_overall
+from chromatally.operators.coverage import colour_totals, commonest_colour, global_colours
+from chromatally.operators.histograms import is_first_colour
 from chromatally.operators.ranking import top_per_group
 from chromatally.operators.skew import ROWS_PER_SHARD, join_salted
 
-HUE_SECTORS = 12
-
-# A pixel whose channels are closer together than this has no hue to speak of.
-NEUTRAL_SPREAD = 16
-
 
 def ranked_colours(images: DataFrame) -> DataFrame:
     """Every folder's own global colour table, with ranks."""
-    rank = "row_number() OVER (PARTITION BY folder ORDER BY total_pixel_count DESC, hex_colour)"
-    return global_colours(images, ["folder"]).selectExpr("*", f"{rank} AS colour_rank")
+    by_coverage = Window.partitionBy("folder").orderBy(F.desc("total_pixel_count"), "hex_colour")
+    return global_colours(images, ["folder"]).withColumn("colour_rank", F.row_number().over(by_coverage))
 
 
 def tree_rollup(images: DataFrame) -> DataFrame:
     """Image, pixel and colour totals of every directory, including all that lies below it."""
-    folders = colour_totals(images, ["folder"], "count_if(position = 0) AS images")
-    directories = summarise(
-        folders.selectExpr("*", f"explode({enclosing_directories('folder')}) AS directory"),
-        ["directory", "colour"],
-        "sum(total_pixel_count) AS pixels",
-        "sum(images) AS images",
-        "sum(IF(directory = folder, images, 0)) AS own_images",
+    is_own = F.col("directory") == F.col("folder")
+    directories = (
+        colour_totals(images, ["folder"], images=F.count_if(is_first_colour()))
+        .withColumn("directory", F.explode(enclosing_directories("folder")))
+        .groupBy("directory", "colour")
+        .agg(
+            F.sum("total_pixel_count").alias("pixels"),
+            F.sum("images").alias("images"),
+            F.sum(F.when(is_own, F.col("images")).otherwise(0)).alias("own_images"),
+        )
     )
-    return summarise(
-        directories,
-        ["directory"],
-        "sum(images) AS images",
-        "sum(own_images) AS own_images",
-        "sum(pixels) AS total_pixels",
-        "count(*) AS colours",
-        f"{hex_colour('min_by(colour, struct(-pixels, colour))')} AS top_colour",
-        f"{percentage('max(pixels)', 'sum(pixels)')} AS top_coverage_percentage",
+    return directories.groupBy("directory").agg(
+        *sums("images", "own_images"),
+        F.sum("pixels").alias("total_pixels"),
+        F.count("*").alias("colours"),
+        hex_colour(commonest_colour("colour", "pixels")).alias("top_colour"),
+        percentage(F.max("pixels"), F.sum("pixels")).alias("top_coverage_percentage"),
     )
 
 
 def signature_colours(images: DataFrame, count: int = 5, min_percent: int = 1) -> DataFrame:
     """The colours of at least ``min_percent`` of a folder whose share most exceeds their share of the archive."""
     folders = colour_totals(images, ["folder"])
-    archive = with_overall(summarise(folders, ["colour"], "sum(total_pixel_count) AS everywhere"), "everywhere")
+    archive = with_overall(folders.groupBy("colour").agg(F.sum("total_pixel_count").alias("everywhere")), "everywhere")
     candidates = (
-        folders.selectExpr("*", "sum(total_pixel_count) OVER (PARTITION BY folder) AS folder_pixels")
-        .where(f"total_pixel_count * 100 >= folder_pixels * {min_percent}")
-        .join(archive.hint("broadcast"), "colour")
+        folders.withColumn("folder_pixels", F.sum("total_pixel_count").over(Window.partitionBy("folder")))
+        .where(reaches_percent("total_pixel_count", "folder_pixels", min_percent))
+        # One row for each of at most 4096 colours.
+        .join(F.broadcast(archive), "colour")
     )
     # Within a folder, lift is proportional to the part of a colour's pixels that lie in that folder.
     by_lift = falling(fraction_digits("total_pixel_count", "everywhere", denominator_bits=62))
-    return top_per_group(candidates, "folder", f"{by_lift}, colour", count, "lift_rank").selectExpr(
+    in_folder = percentage("total_pixel_count", "folder_pixels")
+    in_archive = percentage("everywhere", "overall.everywhere")
+    return top_per_group(candidates, "folder", [*by_lift, "colour"], count, "lift_rank").select(
         "folder",
         "lift_rank",
-        HEX_COLOUR,
-        f"{percentage('total_pixel_count', 'folder_pixels')} AS folder_percentage",
-        f"{percentage('everywhere', 'overall.everywhere')} AS global_percentage",
-        "folder_percentage / global_percentage AS lift",
-    )
-
-
-def _pooled_colours(images: DataFrame) -> DataFrame:
-    """One row per folder, with its pixels per quantised colour in an array that is indexed by grid cell."""
-    cells = summarise(
-        colour_totals(images, ["folder"], "count_if(position = 0) AS images"),
-        ["folder"],
-        "sum(images) AS images",
-        "sum(total_pixel_count) AS folder_pixels",
-        f"sort_array(collect_list(struct({grid_cell('colour')} AS cell, total_pixel_count AS pixels))) AS cells",
+        hex_colour(),
+        in_folder.alias("folder_percentage"),
+        in_archive.alias("global_percentage"),
+        (in_folder / in_archive).alias("lift"),
     )
-    gap = "array_repeat(0L, entry.cell - coalesce(get(cells, i - 1).cell, -1) - 1)"
-    pool = f"flatten(transform(cells, (entry, i) -> concat({gap}, array(entry.pixels))))"
-    return cells.selectExpr("* EXCEPT (cells)", f"{pool} AS pool")
 
 
 def colour_outliers(images: DataFrame, count: int = 3, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """The images of each folder whose colours overlap least with those of all its other images.
 
-    An image is compared with its folder's totals less its own, so no pairs of images are formed. The overlap
-    sums the smaller of two shares for each colour: ``own`` gathers the image's pixels where its share is the
-    smaller one, and ``others`` the pixels of the rest of the folder everywhere else.
+    An image is compared with its folder's totals less its own, so no pairs of images are formed, and a large folder
+    is split into shards. The overlap sums the smaller of the two shares over all colours. It is kept as an exact
+    fraction, so that ties really are ties.
     """
-    pools = _pooled_colours(images).where("images > 1")
-    paired = join_salted(images, pools, "folder", "images", "image_path", rows_per_shard).selectExpr(
+    pools = _pooled_colours(images).where(F.col("images") > 1)
+    paired = join_salted(images, pools, "folder", "images", "image_path", rows_per_shard)
+    own_total, rest_total = F.col("total_pixels"), F.col("folder_pixels") - F.col("total_pixels")
+    overlaps = paired.withColumn("shared", _smaller_sides(own_total, rest_total)).select(
         "folder",
         "image_path",
-        "total_pixels",
-        "folder_pixels - total_pixels AS rest_pixels",
-        f"""transform(map_entries(histogram), entry -> struct(
-            entry.value AS own, pool[{grid_cell("entry.key")}] - entry.value AS others)) AS colours""",
+        (_product(F.col("shared.own"), rest_total) + _product(own_total, F.col("shared.rest"))).alias("numerator"),
+        _product(own_total, rest_total).alias("denominator"),
     )
-    # Decimals are only needed for the rare product that overflows 64 bits.
-    own_is_smaller = """coalesce(
-        try_multiply(colour.own, rest_pixels) <= try_multiply(colour.others, total_pixels),
-        decimal(colour.own) * rest_pixels <= colour.others * decimal(total_pixels))"""
-    shared = f"""aggregate(colours, struct(0L AS own, 0L AS others), (sums, colour) -> IF(
-        {own_is_smaller},
-        struct(sums.own + colour.own AS own, sums.others AS others),
-        struct(sums.own AS own, sums.others + colour.others AS others)))"""
-    overlaps = paired.selectExpr("*", f"{shared} AS shared").selectExpr(
-        "folder",
-        "image_path",
-        "decimal(shared.own) * rest_pixels + shared.others * decimal(total_pixels) AS numerator",
-        "decimal(total_pixels) * rest_pixels AS denominator",
-    )
-    by_overlap = ", ".join(fraction_digits("numerator", "denominator", denominator_bits=84))
-    return top_per_group(overlaps, "folder", f"{by_overlap}, image_path", count, "outlier_rank").selectExpr(
-        "folder", "outlier_rank", "image_path", "double(numerator) / double(denominator) AS overlap"
+    by_overlap = fraction_digits("numerator", "denominator", denominator_bits=84)
+    overlap = F.col("numerator").cast("double") / F.col("denominator").cast("double")
+    outliers = top_per_group(overlaps, "folder", [*by_overlap, "image_path"], count, "outlier_rank")
+    return outliers.select("folder", "outlier_rank", "image_path", overlap.alias("overlap"))
+
+
+def _pooled_colours(images: DataFrame) -> DataFrame:
+    """One row per folder, with its pixels per quantised colour in ``pool``, an array indexed by grid cell."""
+    cell = F.struct(grid_cell("colour").alias("cell"), F.col("total_pixel_count").alias("pixels"))
+    folders = (
+        colour_totals(images, ["folder"], images=F.count_if(is_first_colour()))
+        .groupBy("folder")
+        .agg(
+            F.sum("images").alias("images"),
+            F.sum("total_pixel_count").alias("folder_pixels"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
+        )
     )
 
+    def after_unused_cells(entry: Column, position: Column) -> Column:
+        first_unused = F.zeroifnull(F.get("cells", position - 1).cell + 1)
+        return F.array_append(F.array_repeat(F.lit(0).cast("bigint"), entry.cell - first_unused), entry.pixels)
 
-def _count_levels(pixels: Pixels) -> list[pa.Array]:
-    colours = pixels.histogram(EXACT)
-    per_channel = [colours.regroup(levels, 256) for levels in channel_levels(colours.keys)]
-    return [Tally.from_dense(np.hstack(per_channel)).to_arrow()]
+    return folders.withColumn("pool", F.flatten(F.transform("cells", after_unused_cells))).drop("cells")
 
 
-def channel_histograms(rasters: DataFrame) -> DataFrame:
-    """Each folder's pixels at every red, green and blue level, with the running share up to that level."""
-    images = measure_rasters(valid_rasters(rasters, "folder"), _count_levels, f"levels {HISTOGRAM_TYPE}")
-    entries = drop_copies(images).selectExpr("folder", "explode(levels)")
-    levels = summarise(entries, ["folder", "key"], "sum(value) AS pixel_count").selectExpr(
-        "folder", f"array{CHANNELS}[shiftright(key, 8)] AS channel", "key & 255 AS channel_level", "pixel_count"
-    )
-    running = "sum(pixel_count) OVER (PARTITION BY folder, channel ORDER BY channel_level)"
-    whole = "sum(pixel_count) OVER (PARTITION BY folder, channel)"
-    return levels.selectExpr("*", f"{percentage(running, whole)} AS cumulative_percentage")
-
-
-def _count_hues(pixels: Pixels) -> list[pa.Array]:
-    """Pixels and summed brightness per image: first of the neutral tones, then of each hue sector."""
-    colours = pixels.histogram(EXACT)
-    red, green, blue = levels = channel_levels(colours.keys)
-    brightness = levels.max(axis=0)
-    spread = brightness - levels.min(axis=0)
-    # The hue, in sixths of the circle and times the spread, is a whole number.
-    sixths = np.select(
-        [brightness == red, brightness == green], [green - blue, 2 * spread + blue - red], 4 * spread + red - green
-    )
-    sector = sixths * HUE_SECTORS // np.maximum(6 * spread, 1) % HUE_SECTORS
-    slot = np.where(spread < NEUTRAL_SPREAD, 0, sector + 1)
-    sums = (colours.regroup(slot, HUE_SECTORS + 1, weights) for weights in (1, brightness))
-    return [pa.FixedSizeListArray.from_arrays(matrix.ravel(), HUE_SECTORS + 1) for matrix in sums]
-
-
-def hue_coverage(rasters: DataFrame) -> DataFrame:
-    """Each folder's pixels and mean brightness per hue sector. Neutral tones have ``hue_start`` -1."""
-    schema = "counts array<int>, brightness array<bigint>"
-    images = drop_copies(measure_rasters(valid_rasters(rasters, "folder"), _count_hues, schema))
-    sectors = summarise(
-        images.selectExpr("folder", "brightness", "posexplode(counts) AS (slot, pixels)").where("pixels > 0"),
-        ["folder", f"IF(slot = 0, -1, (slot - 1) * {360 // HUE_SECTORS}) AS hue_start"],
-        "sum(pixels) AS pixel_count",
-        "sum(brightness[slot]) / sum(pixels) AS mean_brightness",
-    )
-    return with_coverage(sectors, "pixel_count", ["folder"]).selectExpr(
-        "folder", "hue_start", "pixel_count", "coverage_percentage", "mean_brightness"
+def _smaller_sides(own_total: Column, rest_total: Column) -> Column:
+    """``own``: an image's pixels of the colours where its share is the smaller; ``rest``: its folder's elsewhere."""
+
+    def add(sides: Column, colour: Column) -> Column:
+        # Decimals are only needed for the rare product that overflows 64 bits.
+        own_is_smaller = F.coalesce(
+            F.try_multiply(colour.own, rest_total) <= F.try_multiply(own_total, colour.rest),
+            _product(colour.own, rest_total) <= _product(own_total, colour.rest),
+        )
+        more_own, more_rest = _sides(sides.own + colour.own, sides.rest), _sides(sides.own, sides.rest + colour.rest)
+        return F.when(own_is_smaller, more_own).otherwise(more_rest)
+
+    colours = F.transform(
+        F.map_entries("histogram"), lambda entry: _sides(entry.value, F.get("pool", grid_cell(entry.key)) - entry.value)
     )
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(colours, _sides(zero, zero), add)
+
+
+def _sides(own: Column, rest: Column) -> Column:
+    return F.struct(own.alias("own"), rest.alias("rest"))
+
+
+def _product(image_pixels: Column, folder_pixels: Column) -> Column:
+    """The exact product of a count within one image and a count within a whole folder."""
+    return image_pixels.cast("decimal(10,0)") * folder_pixels

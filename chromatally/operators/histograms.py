@@ -9,15 +9,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from chromatally.functions.colour import QUANTISED, step_mask
+from chromatally.functions.colour import QUANTISED, check_step
+from chromatally.functions.columns import ColumnOrName
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, chunks_of
-from chromatally.functions.validity import IS_VALID_RASTER, RASTER_COLUMNS, RASTER_FAULT
+from chromatally.functions.validity import RASTER_COLUMNS, is_valid_raster, raster_fault
 
 Measure = Callable[[Pixels], Sequence[pa.Array | np.ndarray]]
 
@@ -25,22 +26,15 @@ Measure = Callable[[Pixels], Sequence[pa.Array | np.ndarray]]
 _PIXELS_PER_CHUNK = 1 << 18
 
 
-def valid_rasters(rasters: DataFrame, *keep: str, key: str = "image_path") -> DataFrame:
+def valid_rasters(rasters: DataFrame, *keep: ColumnOrName, key: str = "image_path") -> DataFrame:
     """The rasters that match their declared size, narrowed to their key, their pixels and ``keep``."""
-    return rasters.where(IS_VALID_RASTER).selectExpr(key, *keep, *RASTER_COLUMNS)
+    return rasters.where(is_valid_raster()).select(key, *keep, *RASTER_COLUMNS)
 
 
-def checked_rasters(rasters: DataFrame, *keep: str) -> DataFrame:
+def checked_rasters(rasters: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """All rasters, the invalid ones with a ``reason`` and without their pixels."""
-    return rasters.selectExpr(
-        "image_path",
-        *keep,
-        f"{RASTER_FAULT} AS reason",
-        "height",
-        "width",
-        "n_channels",
-        "IF(reason IS NULL, pixels, NULL) AS pixels",
-    )
+    judged = rasters.select("image_path", *keep, raster_fault().alias("reason"), *RASTER_COLUMNS)
+    return judged.withColumn("pixels", F.when(F.isnull("reason"), F.col("pixels")))
 
 
 def measure_rasters(rasters: DataFrame, measure: Measure, schema: str, key: str = "image_path") -> DataFrame:
@@ -91,7 +85,7 @@ def _uniform_chunks(batch: pa.RecordBatch, positions: np.ndarray) -> Iterator[tu
 
 def count_colours(rasters: DataFrame, step: int = QUANTISED, key: str = "image_path") -> DataFrame:
     """Replace each raster by ``total_pixels`` and its ``histogram``, with colours quantised by ``step``."""
-    step_mask(step)
+    check_step(step)
     return measure_rasters(
         rasters, lambda pixels: [pixels.histogram(step).to_arrow()], f"histogram {HISTOGRAM_TYPE}", key
     )
@@ -104,19 +98,20 @@ def drop_copies(rows: DataFrame, key: str = "image_path") -> DataFrame:
     travel as one value: every branch of a plan then asks for the same shuffle, and Spark runs it, and the
     pixel work below it, only once.
     """
-    others = ", ".join(name for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(F.expr(f"first(struct({others})) AS copy")).selectExpr(key, "copy.*")
+    others = F.struct(*(name for name in rows.columns if name != key))
+    return rows.groupBy(key).agg(F.first(others).alias("copy")).select(key, "copy.*")
 
 
-def image_histograms(rasters: DataFrame, *keep: str, step: int = QUANTISED) -> DataFrame:
+def image_histograms(rasters: DataFrame, *keep: ColumnOrName, step: int = QUANTISED) -> DataFrame:
     """``image_path``, ``keep``, ``total_pixels`` and ``histogram`` of each distinct valid raster."""
     return drop_copies(count_colours(valid_rasters(rasters, *keep), step))
 
 
-def colour_rows(images: DataFrame, *keep: str) -> DataFrame:
-    """One row of ``position, colour, pixel_count`` per histogram entry.
+def colour_rows(images: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """One row of ``keep``, ``position``, ``colour`` and ``pixel_count`` per histogram entry."""
+    return images.select(*keep, F.posexplode("histogram").alias("position", "colour", "pixel_count"))
 
-    Each image has exactly one row at position 0, so ``count_if(position = 0)`` counts images in the same
-    aggregation that sums their pixels.
-    """
-    return images.selectExpr(*keep, "posexplode(histogram) AS (position, colour, pixel_count)")
+
+def is_first_colour() -> Column:
+    """True in exactly one of each image's :func:`colour_rows`, so that images can be counted as pixels are summed."""
+    return F.col("position") == 0

@@ -3,9 +3,17 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import CHANNELS, EXACT, HEX_COLOUR, QUANTISED, RGB, hex_colour, step_mask
-from chromatally.functions.histogram import HISTOGRAM_TYPE, colours_covering, entropy_bits, leading_colours, top_colour
+from chromatally.functions.colour import CHANNELS, EXACT, QUANTISED, hex_colour, rgb_text, step_mask
+from chromatally.functions.histogram import (
+    HISTOGRAM_TYPE,
+    colours_covering,
+    counted_pixels,
+    entropy_bits,
+    leading_colours,
+    top_colour,
+)
 from chromatally.functions.pixels import Pixels, Tally, channel_levels
 from chromatally.functions.shares import percentage
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS
@@ -15,64 +23,80 @@ from chromatally.operators.histograms import count_colours, drop_copies, measure
 def dominant_colours(rasters: DataFrame, count: int = DEFAULT_TOP_COLOURS) -> DataFrame:
     """The ``count`` quantised colours with most pixels in every image."""
     images = count_colours(valid_rasters(rasters))
-    leaders = drop_copies(images.selectExpr("image_path", "total_pixels", f"{leading_colours(count)} AS leaders"))
-    return (
-        leaders.selectExpr("image_path", "total_pixels", "posexplode(leaders) AS (position, entry)")
-        .selectExpr("*", "entry.*")
-        .selectExpr(
-            "image_path",
-            "position + 1 AS colour_rank",
-            HEX_COLOUR,
-            RGB,
-            "pixel_count",
-            f"{percentage('pixel_count', 'total_pixels')} AS coverage_percentage",
-        )
+    leaders = drop_copies(images.select("image_path", "total_pixels", leading_colours(count).alias("leaders")))
+    return leaders.select("image_path", "total_pixels", F.posexplode("leaders").alias("position", "entry")).select(
+        "image_path",
+        (F.col("position") + 1).alias("colour_rank"),
+        hex_colour("entry.colour"),
+        rgb_text("entry.colour"),
+        "entry.pixel_count",
+        percentage("entry.pixel_count", "total_pixels").alias("coverage_percentage"),
     )
 
 
-def _count_variety(pixels: Pixels) -> list:
-    exact = pixels.histogram(EXACT)
-    level_sums = np.add.reduceat(channel_levels(exact.keys) * exact.counts, exact.offsets[:-1], axis=1)
-    return [*level_sums, np.diff(exact.offsets), pixels.histogram(QUANTISED).to_arrow()]
-
-
 def colour_summaries(rasters: DataFrame) -> DataFrame:
     """Every image's mean colour and four measures of how varied its colours are."""
     schema = f"red bigint, green bigint, blue bigint, exact_colours int, histogram {HISTOGRAM_TYPE}"
-    summaries = measure_rasters(valid_rasters(rasters), _count_variety, schema).selectExpr(
+    total_pixels = F.col("total_pixels")
+    summaries = measure_rasters(valid_rasters(rasters), _count_variety, schema).select(
         "image_path",
-        "bigint(total_pixels) AS pixel_count",
-        *(f"{channel} / total_pixels AS mean_{channel}" for channel in CHANNELS),
+        total_pixels.cast("bigint").alias("pixel_count"),
+        *((F.col(channel) / total_pixels).alias(f"mean_{channel}") for channel in CHANNELS),
         "exact_colours",
-        "size(histogram) AS colours",
-        f"{colours_covering(90)} AS colours_for_90",
-        f"{entropy_bits()} AS entropy_bits",
+        F.size("histogram").alias("colours"),
+        colours_covering(90).alias("colours_for_90"),
+        entropy_bits().alias("entropy_bits"),
     )
     return drop_copies(summaries)
 
 
-def _count_border(pixels: Pixels) -> list[pa.Array]:
-    row, column = pixels.positions()
-    last_row, last_column = (pixels.per_pixel(pixels.column(side) - 1) for side in ("height", "width"))
-    border = np.flatnonzero((row == 0) | (row == last_row) | (column == 0) | (column == last_column))
-    on_border = Tally.of(pixels.colours[border] & step_mask(QUANTISED), np.searchsorted(border, pixels.offsets))
-    return [pixels.histogram(QUANTISED).to_arrow(), on_border.to_arrow()]
+def _count_variety(pixels: Pixels) -> list[pa.Array | np.ndarray]:
+    """The sums of the three channels, the number of exact colours and the quantised histogram."""
+    exact = pixels.histogram(EXACT)
+    level_sums = np.add.reduceat(channel_levels(exact.keys) * exact.counts, exact.offsets[:-1], axis=1)
+    return [*level_sums, np.diff(exact.offsets), pixels.histogram(QUANTISED).to_arrow()]
 
 
-def foregrounds(rasters: DataFrame) -> DataFrame:
-    """Every image's backdrop, the commonest colour of its border, and the size and colour of what is left."""
+def _without_backdrops(rasters: DataFrame) -> DataFrame:
+    """Each image's ``backdrop``, the commonest colour of its border, and the ``histogram`` of its other colours."""
     schema = f"histogram {HISTOGRAM_TYPE}, border {HISTOGRAM_TYPE}"
-    separated = measure_rasters(valid_rasters(rasters), _count_border, schema).selectExpr(
-        "*",
-        f"{top_colour('border')} AS backdrop",
-        "map_filter(histogram, (colour, pixels) -> colour <> backdrop) AS subject",
+    return (
+        measure_rasters(rasters, _count_border, schema)
+        .withColumn("backdrop", top_colour("border"))
+        .withColumn("histogram", F.map_filter("histogram", lambda colour, _: colour != F.col("backdrop")))
+        .drop("border")
+    )
+
+
+def subject_histograms(rasters: DataFrame, *keep: str) -> DataFrame:
+    """One histogram per distinct image that leaves out its backdrop, for coverage tables of the subjects alone."""
+    return drop_copies(_without_backdrops(valid_rasters(rasters, *keep)))
+
+
+def foregrounds(rasters: DataFrame) -> DataFrame:
+    """Every image's backdrop, and the size and leading colour of what is left without it."""
+    described = _without_backdrops(valid_rasters(rasters)).select(
+        "image_path",
+        "total_pixels",
+        "backdrop",
+        counted_pixels().alias("foreground_pixels"),
+        top_colour().alias("subject"),
+        F.zeroifnull(F.array_max(F.map_values("histogram"))).cast("bigint").alias("subject_pixels"),
     )
-    described = separated.selectExpr(
+    return drop_copies(described).select(
         "image_path",
-        f"{hex_colour('backdrop')} AS backdrop_colour",
-        "bigint(total_pixels - histogram[backdrop]) AS foreground_pixels",
-        f"{percentage('foreground_pixels', 'total_pixels')} AS foreground_percentage",
-        f"{hex_colour(top_colour('subject'))} AS subject_colour",
-        "coalesce(array_max(map_values(subject)), 0L) AS subject_pixels",
+        hex_colour("backdrop").alias("backdrop_colour"),
+        "foreground_pixels",
+        percentage("foreground_pixels", "total_pixels").alias("foreground_percentage"),
+        hex_colour("subject").alias("subject_colour"),
+        "subject_pixels",
     )
-    return drop_copies(described)
+
+
+def _count_border(pixels: Pixels) -> list[pa.Array]:
+    """The quantised histograms of the whole image and of its outermost rows and columns."""
+    row, column = pixels.positions()
+    last_row, last_column = (pixels.per_pixel(pixels.column(side) - 1) for side in ("height", "width"))
+    border = np.flatnonzero((row == 0) | (row == last_row) | (column == 0) | (column == last_column))
+    on_border = Tally.of(pixels.colours[border] & step_mask(QUANTISED), np.searchsorted(border, pixels.offsets))
+    return [pixels.histogram(QUANTISED).to_arrow(), on_border.to_arrow()]

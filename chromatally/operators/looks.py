@@ -1,14 +1,17 @@
-"""Models of an image's overall look: its pixel shares in a grid of 4 × 4 × 4 colours."""
+"""Models of an image's overall look: its pixel shares in a grid of 4 × 4 × 4 colours.
+
+The clustering does not use ``pyspark.ml.clustering.KMeans``, which cannot start from given centres. Picking the best
+of several starts on a sample first leaves only a few passes over all images.
+"""
 
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.histograms import image_histograms
 from chromatally.operators.matrices import add_up, as_lists, score_images, share_matrix
 from chromatally.workspace import materialise, materialise_measured
@@ -21,9 +24,6 @@ _SEEDING_SAMPLE = 1024
 _SEEDING_ATTEMPTS = 10
 _MAX_ITERATIONS = 100
 
-# A hash of an image's colour shares. Images whose histograms differ only in scale have the same one.
-_LOOK = "xxhash64(map_keys(histogram), transform(map_values(histogram), pixels -> pixels / total_pixels))"
-
 _MEMBER_SCHEMA = "cluster_id int, squared_distance double"
 
 
@@ -74,11 +74,17 @@ def assign_clusters(rasters: DataFrame, means: DataFrame) -> DataFrame:
     return score_images(images, partial(_membership, matrix, matrix), _MEMBER_SCHEMA)
 
 
+def _look() -> Column:
+    """A hash of an image's colour shares. Images whose histograms differ only in scale have the same one."""
+    shares = F.transform(F.map_values("histogram"), lambda pixels: pixels / F.col("total_pixels"))
+    return F.xxhash64(F.map_keys("histogram"), shares).alias("look")
+
+
 def _sample_looks(images: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of distinct looks, each with the number of images that it stands for."""
-    looks = summarise(images, [f"{_LOOK} AS look"], "count(*) AS images", "first(histogram) AS histogram")
-    chance = f"((shiftrightunsigned(xxhash64(look, {seed}), 11) + 1) / {2**53})"
-    ranked = looks.selectExpr("*", f"images / {chance} AS priority").orderBy(F.desc("priority"))
+    looks = images.groupBy(_look()).agg(F.count("*").alias("images"), F.first("histogram").alias("histogram"))
+    chance = (F.shiftrightunsigned(F.xxhash64("look", F.lit(seed)), 11) + 1) / 2**53
+    ranked = looks.withColumn("priority", F.col("images") / chance).orderBy(F.desc("priority"))
     sample = ranked.limit(_SEEDING_SAMPLE).toArrow().combine_chunks()
     if not len(sample):
         return np.zeros((0, DIMENSIONS)), np.zeros(0)
@@ -136,8 +142,7 @@ def _membership(centres: np.ndarray, means: np.ndarray, images: pa.RecordBatch)
 def principal_components(rasters: DataFrame, count: int = 5) -> Components:
     """The ``count`` directions in which the images' looks vary most; none unless two looks differ."""
     images, seen = materialise_measured(
-        image_histograms(rasters, step=LOOK_STEP).selectExpr("*", f"{_LOOK} AS look"),
-        "min(look) < max(look) AS varied",
+        image_histograms(rasters, step=LOOK_STEP).select("*", _look()), varied=F.min("look") < F.max("look")
     )
     mean, variances, axes = np.zeros(DIMENSIONS), np.zeros(0), np.zeros((0, DIMENSIONS))
     if seen["varied"]:

@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import EXACT, HEX_COLOUR, QUANTISED, quantise
+from chromatally.functions.colour import EXACT, QUANTISED, hex_colour, quantise
 from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_colours, pack_levels
 from chromatally.functions.shares import percentage
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.coverage import colour_totals
 from chromatally.operators.histograms import drop_copies, image_histograms, measure_rasters, valid_rasters
 from chromatally.operators.matrices import add_up
@@ -34,15 +33,15 @@ def global_palette(rasters: DataFrame, size: int = 10, max_iterations: int = 20)
     """One palette for the whole archive, with each entry's pixels, coverage and squared error.
 
     The pixels are read once. The iterations go over the archive's exact colour totals, which are at most 16.7
-    million however large it is, packed in one block per quantised colour.
+    million however large it is, packed in one block of at most 4096 per quantised colour.
     """
     blocks = materialise(
-        summarise(
-            colour_totals(image_histograms(rasters, step=EXACT)),
-            [f"{quantise('colour')} AS block"],
-            "sum(total_pixel_count) AS pixels",
-            "collect_list(colour) AS colours",
-            "collect_list(total_pixel_count) AS counts",
+        colour_totals(image_histograms(rasters, step=EXACT))
+        .groupBy(quantise("colour").alias("block"))
+        .agg(
+            F.sum("total_pixel_count").alias("pixels"),
+            F.collect_list("colour").alias("colours"),
+            F.collect_list("total_pixel_count").alias("counts"),
         )
     )
     seeds = blocks.orderBy(F.desc("pixels"), "block").select("block").limit(size).collect()
@@ -62,9 +61,9 @@ def global_palette(rasters: DataFrame, size: int = 10, max_iterations: int = 20)
             "squared_error": sums[4],
         }
     )
-    coverage = percentage("pixel_count", f"{sums[3].sum()}L")
-    return rasters.sparkSession.createDataFrame(palette).selectExpr(
-        "centre", HEX_COLOUR, "pixel_count", f"{coverage} AS coverage_percentage", "squared_error"
+    coverage = percentage("pixel_count", F.lit(int(sums[3].sum())))
+    return rasters.sparkSession.createDataFrame(palette).select(
+        "centre", hex_colour(), "pixel_count", coverage.alias("coverage_percentage"), "squared_error"
     )
 
 
@@ -83,8 +82,11 @@ def image_palettes(rasters: DataFrame, size: int = 5, max_iterations: int = 10)
     """A palette for every image, with the pixels that each entry stands for."""
     fit = partial(_fit_palettes, size=size, max_iterations=max_iterations)
     palettes = drop_copies(measure_rasters(valid_rasters(rasters), fit, "colours array<int>, counts array<bigint>"))
-    return palettes.selectExpr("image_path", "counts", "posexplode(colours) AS (position, colour)").selectExpr(
-        "image_path", "position + 1 AS centre", HEX_COLOUR, "counts[position] AS pixel_count"
+    return palettes.select("image_path", "counts", F.posexplode("colours").alias("position", "colour")).select(
+        "image_path",
+        (F.col("position") + 1).alias("centre"),
+        hex_colour(),
+        F.get("counts", "position").alias("pixel_count"),
     )
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.validity import RASTER_FAULT
-from chromatally.operators.aggregates import summarise
+from chromatally.functions.validity import raster_fault
 from chromatally.operators.histograms import drop_copies
 from chromatally.workspace import materialise_measured
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+_ROW_OVERHEAD_BYTES = 64
+
 
 def first_deliveries(scan: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """One row per ``image_path`` of a Parquet ``scan``, if possible without shuffling its pixels.
@@ -18,23 +19,19 @@ def first_deliveries(scan: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_B
     at most ``max_broadcast_bytes``, the scanning tasks use it to skip the other copies. Otherwise whole rows
     are shuffled.
     """
-    placed = scan.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS place")
-    paths = summarise(placed, ["image_path"], "min(place) AS first_place", "count(*) AS copies")
+    placed = scan.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    paths = placed.groupBy("image_path").agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
+    row_bytes = F.octet_length("image_path") + F.octet_length("first_place.file_path") + _ROW_OVERHEAD_BYTES
     repeated, size = materialise_measured(
-        paths.where("copies > 1").drop("copies"),
-        "coalesce(sum(octet_length(image_path) + octet_length(first_place.file_path) + 64), 0) AS bytes",
+        paths.where(F.col("copies") > 1).drop("copies"), bytes=F.zeroifnull(F.sum(row_bytes))
     )
     if size["bytes"] > max_broadcast_bytes:
         return drop_copies(scan)
-    marked = placed.join(F.broadcast(repeated), "image_path", "left")
-    return marked.where("first_place IS NULL OR first_place = place").drop("place", "first_place")
+    is_first = F.isnull("first_place") | (F.col("first_place") == F.col("place"))
+    return placed.join(F.broadcast(repeated), "image_path", "left").where(is_first).drop("place", "first_place")
 
 
 def with_verdict(rasters: DataFrame) -> DataFrame:
     """Add ``actual_bytes``, the ``reason`` why a raster is invalid, and the ``verdict`` that follows."""
-    return rasters.selectExpr(
-        "*",
-        "bigint(length(pixels)) AS actual_bytes",
-        f"{RASTER_FAULT} AS reason",
-        "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict",
-    )
+    judged = rasters.withColumns({"actual_bytes": F.length("pixels").cast("bigint"), "reason": raster_fault()})
+    return judged.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))

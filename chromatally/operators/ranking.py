@@ -2,74 +2,71 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chromatally.operators.aggregates import summarise
+from chromatally.functions.columns import ColumnOrName
 from chromatally.workspace import materialise
 
 
-def top_per_group(rows: DataFrame, by: str, order: str, count: int, rank: str) -> DataFrame:
+def top_per_group(rows: DataFrame, by: str, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies a constant bound on a row number before the shuffle too, so a large group arrives as at most
     ``count`` rows from each task.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS {rank}")
-    return numbered.where(f"{rank} <= {count}")
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(by).orderBy(*order)))
+    return numbered.where(F.col(rank) <= count)
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Cut ``rows``, ascending in ``by`` and ``order``, into runs of similar size, numbered in ``slice``.
+def ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Cut ``rows``, ascending in ``by`` and ``order``, into stretches of similar size, numbered in ``slice``.
 
-    A large group spreads over many slices. Spark picks the cuts from a sample, so the result is materialised
-    to give every later use the same ones.
+    A large group spreads over many slices. Spark picks the cuts from a sample, so the result is materialised to give
+    every later use the same ones.
     """
-    ranged = rows.repartitionByRange(*map(F.expr, [*by, *order]))
-    return materialise(ranged.selectExpr("*", "spark_partition_id() AS slice"))
+    return materialise(rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def running_values(
     slices: DataFrame,
-    order: Sequence[str],
-    sums: Mapping[str, str],
+    order: Sequence[ColumnOrName],
+    sums: Mapping[str, ColumnOrName],
     by: Sequence[str] = (),
-    following: Mapping[str, str] | None = None,
+    following: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
     """Window functions over :func:`ordered_slices`, without ever gathering a group in one task.
 
-    ``sums`` and ``following`` map new column names to expressions: the former get the running sum within the
-    group, the latter the value in the group's next row, which may be null only in a group's first row.
+    ``sums`` and ``following`` map new column names to values: the former get the running sum within the group, the
+    latter the value in the group's next row, which may be null only in a group's first row.
 
-    Each slice is windowed on its own and then corrected by what the group's other slices hold. At most two
-    groups reach out of any slice, so the corrections are at most two rows per slice and can be broadcast.
+    Each slice is windowed on its own and then corrected by what the group's other slices hold. At most two groups
+    reach out of any slice, so the corrections are at most two rows per slice and can be broadcast.
     """
     following = following or {}
     piece = [*by, "slice"]
-    ordering = ", ".join(order)
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    across = f"{group} ORDER BY slice"
-    within = f"PARTITION BY {', '.join(piece)} ORDER BY {ordering}"
+    group = Window.partitionBy(*by)
+    across_slices = group.orderBy("slice")
+    within_slice = Window.partitionBy(*piece).orderBy(*order)
+    so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    pieces = summarise(
-        slices,
-        piece,
-        *(f"sum({value}) AS {name}" for name, value in sums.items()),
-        *(f"min_by({value}, struct({ordering})) AS {name}" for name, value in following.items()),
+    pieces = slices.groupBy(*piece).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.min_by(value, F.struct(*order)).alias(name) for name, value in following.items()),
     )
-    corrections = pieces.selectExpr(
+    corrections = pieces.select(
         *piece,
-        f"count(*) OVER ({group}) > 1 AS is_split",
-        *(f"sum({name}) OVER ({across}) - {name} AS {name}_before" for name in sums),
-        *(f"lead({name}) OVER ({across}) AS {name}_after" for name in following),
+        (F.count("*").over(group) > 1).alias("is_split"),
+        *((F.sum(name).over(across_slices) - F.col(name)).alias(f"{name}_before") for name in sums),
+        *(F.lead(name).over(across_slices).alias(f"{name}_after") for name in following),
     ).where("is_split")
-    local = slices.selectExpr(
+    local = slices.select(
         "*",
-        *(f"sum({value}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in sums.items()),
-        *(f"lead({value}) OVER ({within}) AS {name}" for name, value in following.items()),
+        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
+        *(F.lead(value).over(within_slice).alias(name) for name, value in following.items()),
     )
-    return local.join(F.broadcast(corrections), piece, "left").selectExpr(
+    return local.join(F.broadcast(corrections), piece, "left").select(
         *(name for name in slices.columns if name != "slice"),
-        *(f"{name} + coalesce({name}_before, 0) AS {name}" for name in sums),
-        *(f"coalesce({name}, {name}_after) AS {name}" for name in following),
+        *((F.col(name) + F.zeroifnull(f"{name}_before")).alias(name) for name in sums),
+        *(F.coalesce(name, f"{name}_after").alias(name) for name in following),
     )

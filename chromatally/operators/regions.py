@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import HEX_COLOUR, QUANTISED, step_mask
+from chromatally.functions.colour import QUANTISED, hex_colour, step_mask
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels
 from chromatally.operators.histograms import colour_rows, drop_copies, measure_rasters, valid_rasters
@@ -16,8 +17,8 @@ def colour_regions(rasters: DataFrame) -> DataFrame:
     """Per image and colour: its regions of side-by-side pixels, the largest one's size and those of one pixel."""
     schema = f"histogram {HISTOGRAM_TYPE}, " + ", ".join(f"{name} array<int>" for name in _MEASURES)
     images = drop_copies(measure_rasters(valid_rasters(rasters), _measure_regions, schema))
-    return colour_rows(images, "image_path", *_MEASURES).selectExpr(
-        "image_path", HEX_COLOUR, "pixel_count", *(f"{name}[position] AS {name}" for name in _MEASURES)
+    return colour_rows(images, "image_path", *_MEASURES).select(
+        "image_path", hex_colour(), "pixel_count", *(F.get(name, "position").alias(name) for name in _MEASURES)
     )
 
 

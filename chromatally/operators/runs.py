@@ -1,151 +1,164 @@
 """Saved runs: the arguments of many analyses, served together in one pass over the archive.
 
-The requests are joined on the folder without a hint, so Spark broadcasts them only while they are small.
+A run takes the files that lie directly in its folder and match its pattern or one of the endings that are always
+listed. The requests are joined on the folder without a hint, so Spark broadcasts them only while they are small.
 """
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import EXACT, HEX_COLOUR, QUANTISED, RGB, step_mask
+from chromatally.functions.colour import QUANTISED, hex_colour, rgb_text
+from chromatally.functions.columns import quotient, sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.paths import ALWAYS_LISTED, DEFAULT_PATTERN, file_name, matches_any, shell_pattern_regex
-from chromatally.functions.pixels import Pixels, Tally
+from chromatally.functions.pixels import Pixels, Tally, offsets_of
 from chromatally.functions.shares import percentage
-from chromatally.operators.aggregates import summarise, with_overall
-from chromatally.operators.coverage import DEFAULT_TOP_COLOURS
+from chromatally.operators.aggregates import with_overall
+from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
 from chromatally.operators.histograms import count_colours, drop_copies, measure_rasters, valid_rasters
 
 # The task count suggested for a run: one per ten files, and never fewer than eight.
 FILES_PER_PARTITION = 10
 MIN_PARTITIONS = 8
 
-_BY_OWN_PATTERN = f"{file_name()} RLIKE run.name_regex"
-_IS_TAKEN = f"({matches_any(file_name(), *ALWAYS_LISTED)} OR {_BY_OWN_PATTERN})"
+MAX_FILTER_FOLDERS = 2_000
 
 
-def _name_regexes(patterns: pa.Array) -> pa.Array:
-    return pa.array(map(shell_pattern_regex, patterns.to_pylist()), pa.string())
+def _resolve(requests: DataFrame) -> DataFrame:
+    """Each request with its defaults filled in: ``run_id, folder, name_regex, top_colours, is_exact``."""
 
+    @F.arrow_udf("string")
+    def as_regex(patterns: pa.Array) -> pa.Array:
+        return pa.array(map(shell_pattern_regex, patterns.to_pylist()), pa.string())
 
-def _resolve(requests: DataFrame) -> DataFrame:
-    """Each request as its ``folder`` and a ``run`` struct with the defaults filled in."""
-    pattern = F.expr(f"coalesce(file_pattern, '{DEFAULT_PATTERN}')")
-    return requests.withColumn("name_regex", F.arrow_udf(_name_regexes, "string")(pattern)).selectExpr(
-        "trim(TRAILING '/' FROM input_path) AS folder",
-        f"""struct(
-            run_id,
-            name_regex,
-            coalesce(top_colours, {DEFAULT_TOP_COLOURS}) AS top_colours,
-            IF(reduce_colours IS FALSE, {step_mask(EXACT)}, {step_mask(QUANTISED)}) AS mask
-        ) AS run""",
+    return requests.select(
+        "run_id",
+        F.rtrim("input_path", F.lit("/")).alias("folder"),
+        as_regex(F.coalesce("file_pattern", F.lit(DEFAULT_PATTERN))).alias("name_regex"),
+        F.coalesce("top_colours", F.lit(DEFAULT_TOP_COLOURS)).alias("top_colours"),
+        F.col("reduce_colours").eqNullSafe(False).alias("is_exact"),
     )
 
 
+def _matches_own_pattern() -> Column:
+    return F.rlike(file_name(), "name_regex")
+
+
+def _per_run(images: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each row of ``images`` once for every run that takes it."""
+    return images.join(runs, "folder").where(matches_any(file_name(), *ALWAYS_LISTED) | _matches_own_pattern())
+
+
 def files_of_runs(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The files that each run takes, each once, judged by folder and name without touching content."""
-    return (
-        files.select("folder", "image_path", "byte_length")
-        .distinct()
-        .join(_resolve(requests), "folder")
-        .where(_IS_TAKEN)
-        .selectExpr("run.run_id", "image_path", "byte_length", f"{_BY_OWN_PATTERN} AS by_user_pattern")
-    )
+    taken = _per_run(files.select("folder", "image_path", "byte_length").distinct(), _resolve(requests))
+    return taken.select("run_id", "image_path", "byte_length", _matches_own_pattern().alias("by_user_pattern"))
 
 
 def check_inputs(requests: DataFrame, files: DataFrame) -> DataFrame:
     """For every run, how much input it has, whether it would write and how many tasks it calls for."""
-    found = summarise(files_of_runs(requests, files), ["run_id"], "count(*) AS files", "sum(byte_length) AS bytes")
-    return requests.join(found, "run_id", "left").selectExpr(
+    taken = files_of_runs(requests, files)
+    found = taken.groupBy("run_id").agg(F.count("*").alias("files"), F.sum("byte_length").alias("bytes"))
+    has_files = F.isnotnull("files")
+    outcome = F.when(~has_files, "no_images").when(F.col("output_path") != "", "write").otherwise("report_only")
+    partitions = F.greatest(F.lit(MIN_PARTITIONS), quotient("files", FILES_PER_PARTITION))
+    return requests.join(found, "run_id", "left").select(
         "run_id",
-        "coalesce(files, 0) AS files_found",
-        "coalesce(bytes, 0) AS total_bytes",
-        """CASE WHEN files IS NULL THEN 'no_images'
-                WHEN output_path <> '' THEN 'write'
-                ELSE 'report_only' END AS outcome""",
-        f"IF(files > 0, greatest({MIN_PARTITIONS}, files div {FILES_PER_PARTITION}), NULL) AS target_partitions",
+        F.zeroifnull("files").alias("files_found"),
+        F.zeroifnull("bytes").alias("total_bytes"),
+        outcome.alias("outcome"),
+        F.when(has_files, partitions).alias("target_partitions"),
     )
 
 
-def _taken_rasters(requests: DataFrame, rasters: DataFrame) -> DataFrame:
-    """The valid rasters that some run takes, with those ``runs`` in an array so that no pixels are repeated."""
-    waiting = summarise(_resolve(requests), ["folder"], "collect_list(run) AS waiting")
-    settings = "struct(run.run_id AS run_id, run.top_colours AS top_colours, run.mask AS mask)"
-    return (
-        valid_rasters(rasters, "folder")
-        .join(waiting, "folder")
-        .selectExpr(
-            "* EXCEPT (folder, waiting)",
-            f"transform(filter(waiting, run -> {_IS_TAKEN}), run -> {settings}) AS runs",
-        )
-        .where("size(runs) > 0")
-    )
-
+def _requested_rasters(rasters: DataFrame, runs: DataFrame, max_folders: int) -> DataFrame:
+    """The valid rasters that the runs may take, and in ``wants_exact`` whether one may need their exact colours.
 
-def images_of_runs(requests: DataFrame, rasters: DataFrame) -> DataFrame:
-    """The quantised histogram of each image for each run that takes it. An image is counted only once."""
-    images = drop_copies(count_colours(_taken_rasters(requests, rasters)))
-    return images.selectExpr("explode(runs.run_id) AS run_id", "* EXCEPT (runs)")
+    Up to ``max_folders`` folders become a filter, which reaches the scan. With more, all rasters are counted. Either
+    way the runs are only joined to histograms, never to pixels.
+    """
+    folders = runs.groupBy("folder").agg(F.bool_or("is_exact").alias("is_exact"))
+    wanted = folders.orderBy(F.desc("is_exact")).take(max_folders + 1)
+    if len(wanted) > max_folders:
+        wants_exact = F.lit(wanted[0].is_exact)
+    else:
+        rasters = rasters.where(F.col("folder").isin([row.folder for row in wanted]))
+        wants_exact = F.col("folder").isin([row.folder for row in wanted if row.is_exact])
+    return valid_rasters(rasters, "folder", wants_exact.alias("wants_exact"))
 
 
-def _finest_histogram(pixels: Pixels) -> list[pa.Array]:
-    masks = pixels.per_pixel(pixels.column("finest_mask"))
-    return [Tally.of(pixels.colours & masks, pixels.offsets).to_arrow()]
+def images_of_runs(requests: DataFrame, rasters: DataFrame, max_folders: int = MAX_FILTER_FOLDERS) -> DataFrame:
+    """The quantised histogram of each image for each run that takes it. An image is counted only once."""
+    runs = _resolve(requests)
+    images = drop_copies(count_colours(_requested_rasters(rasters, runs, max_folders).drop("wants_exact")))
+    return _per_run(images, runs).select("run_id", "image_path", "total_pixels", "histogram")
 
 
-def top_colours_of_runs(requests: DataFrame, rasters: DataFrame) -> DataFrame:
+def top_colours_of_runs(requests: DataFrame, rasters: DataFrame, max_folders: int = MAX_FILTER_FOLDERS) -> DataFrame:
     """Each run's top colours, by its own folder, pattern, quantising switch and count.
 
-    An image is counted once, in exact colours only if one of its runs wants them. A run's colours, up to 16.7
-    million, are first ranked in 256 separate heats, and only the leaders of each heat meet.
+    An image is read once, and counted in exact colours only if a run on its folder wants them.
     """
-    taken = _taken_rasters(requests.where("top_colours IS NULL OR top_colours > 0"), rasters)
-    taken = taken.selectExpr("*", "array_max(runs.mask) AS finest_mask")
-    images = drop_copies(measure_rasters(taken, _finest_histogram, f"histogram {HISTOGRAM_TYPE}"))
-    entries = images.selectExpr("histogram", "inline(runs)").selectExpr("* EXCEPT (histogram)", "explode(histogram)")
-    totals = summarise(
-        entries, ["run_id", "top_colours", "key & mask AS colour"], "sum(value) AS total_pixel_count"
-    ).selectExpr("*", "shiftright(colour, 16) AS heat")
-    order = "ORDER BY total_pixel_count DESC, colour"
-    leaders = totals.selectExpr(
-        "*",
-        f"row_number() OVER (PARTITION BY run_id, heat {order}) AS heat_rank",
-        "sum(total_pixel_count) OVER (PARTITION BY run_id, heat) AS heat_pixels",
-    ).where("heat_rank <= top_colours")
-    ranked = leaders.selectExpr(
-        "*",
-        f"row_number() OVER (PARTITION BY run_id {order}) AS colour_rank",
-        "sum(IF(heat_rank = 1, heat_pixels, 0)) OVER (PARTITION BY run_id) AS run_pixels",
-    )
-    return ranked.where("colour_rank <= top_colours").selectExpr(
+    runs = _resolve(requests).where(F.col("top_colours") > 0)
+    schema = f"quantised {HISTOGRAM_TYPE}, exact {HISTOGRAM_TYPE}"
+    images = drop_copies(measure_rasters(_requested_rasters(rasters, runs, max_folders), _count_as_wanted, schema))
+    histogram = F.when(F.col("is_exact"), F.col("exact")).otherwise(F.col("quantised"))
+    totals = colour_totals(_per_run(images, runs).withColumn("histogram", histogram), ["run_id", "top_colours"])
+    return _leaders(totals).select(
         "run_id",
         "colour_rank",
-        HEX_COLOUR,
-        RGB,
+        hex_colour(),
+        rgb_text(),
         "total_pixel_count",
-        f"{percentage('total_pixel_count', 'run_pixels')} AS coverage_percentage",
+        percentage("total_pixel_count", "run_pixels").alias("coverage_percentage"),
+    )
+
+
+def _count_as_wanted(pixels: Pixels) -> list[pa.Array]:
+    """Each image's quantised histogram, and its exact one, which stays empty unless ``wants_exact``."""
+    wanted = pixels.column("wants_exact")
+    exact = Tally.of(pixels.colours[pixels.per_pixel(wanted)], offsets_of(np.diff(pixels.offsets) * wanted))
+    return [pixels.histogram(QUANTISED).to_arrow(), exact.to_arrow()]
+
+
+def _leaders(totals: DataFrame) -> DataFrame:
+    """Each run's first ``top_colours`` colours, with their ``colour_rank`` and the whole run's ``run_pixels``.
+
+    A run can have 16.7 million colours. They are first ranked in 256 shards, one per red level, and only the leaders
+    of each shard meet.
+    """
+    order = F.desc("total_pixel_count"), "colour"
+    shard, run = Window.partitionBy("run_id", "red"), Window.partitionBy("run_id")
+    shard_leaders = (
+        totals.withColumn("red", F.shiftright("colour", 16))
+        .withColumn("shard_rank", F.row_number().over(shard.orderBy(*order)))
+        .withColumn("shard_pixels", F.sum("total_pixel_count").over(shard))
+        .where(F.col("shard_rank") <= F.col("top_colours"))
+    )
+    return (
+        shard_leaders.withColumn("colour_rank", F.row_number().over(run.orderBy(*order)))
+        .withColumn("run_pixels", F.sum(F.when(F.col("shard_rank") == 1, F.col("shard_pixels"))).over(run))
+        .where(F.col("colour_rank") <= F.col("top_colours"))
     )
 
 
 def combine_runs(detailed: DataFrame) -> DataFrame:
     """One global table from the detailed rows of overlapping runs, counting no image twice."""
-    images = summarise(
-        detailed.select("image_path", "hex_colour", "pixel_count").distinct(),
-        ["hex_colour"],
-        "sum(pixel_count) AS total_pixel_count",
-        "count(*) AS images",
+    images = (
+        detailed.select("image_path", "hex_colour", "pixel_count")
+        .distinct()
+        .groupBy("hex_colour")
+        .agg(F.sum("pixel_count").alias("total_pixel_count"), F.count("*").alias("images"))
     )
-    runs = summarise(detailed, ["hex_colour"], "count(DISTINCT run_id) AS runs")
+    runs = detailed.groupBy("hex_colour").agg(F.count_distinct("run_id").alias("runs"))
     measures = ("total_pixel_count", "images", "runs")
-    totals = summarise(
-        images.unionByName(runs, allowMissingColumns=True),
-        ["hex_colour"],
-        *(f"sum({measure}) AS {measure}" for measure in measures),
-    )
-    return with_overall(totals, *measures).selectExpr(
+    totals = images.unionByName(runs, allowMissingColumns=True).groupBy("hex_colour").agg(*sums(*measures))
+    return with_overall(totals, *measures).select(
         "hex_colour",
         "total_pixel_count",
-        f"{percentage('total_pixel_count', 'overall.total_pixel_count')} AS coverage_percentage",
+        percentage("total_pixel_count", "overall.total_pixel_count").alias("coverage_percentage"),
         "images",
         "runs",
     )

@@ -1,40 +1,35 @@
 """Sessions of upload activity per folder.
 
-A session is ``folder, session_start, session_end, puts`` and its pixels per colour. Sessions can be merged
-with further ones, so a late put extends or joins those that are already stored.
+A session is ``folder, session_start, session_end, puts`` and its pixels per colour. Sessions can be merged with
+further ones, so a late put extends or joins those that are already stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import hex_colour
-from chromatally.functions.histogram import top_colour
+from chromatally.functions.histogram import counted_pixels, top_colour
 from chromatally.functions.times import micros_between, period_start
-from chromatally.operators.aggregates import summarise
-from chromatally.operators.histograms import colour_rows
+from chromatally.operators.histograms import colour_rows, is_first_colour
 
-SESSION_SCHEMA = (
-    "folder string, session_start timestamp, session_end timestamp, puts bigint, histogram map<int,bigint>"
-)
+SESSION_SCHEMA = "folder string, session_start timestamp, session_end timestamp, puts bigint, histogram map<int,bigint>"
 
 
 def _pool(sessions: DataFrame, group: str) -> DataFrame:
-    """Make one session of those with the same folder and ``group``, summing per colour first."""
-    colours = summarise(
-        colour_rows(sessions, "folder", group, "session_start", "session_end", "puts"),
-        ["folder", group, "colour"],
-        "min(session_start) AS session_start",
-        "max(session_end) AS session_end",
-        "sum(IF(position = 0, puts, 0)) AS puts",
-        "sum(pixel_count) AS pixels",
+    """Make one session of those with the same folder and ``group``. Summed per colour, it is at most 4096 rows."""
+    period = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    colours = (
+        colour_rows(sessions, "folder", group, "session_start", "session_end", "puts")
+        .groupBy("folder", group, "colour")
+        .agg(
+            *period,
+            F.sum(F.when(is_first_colour(), F.col("puts"))).alias("puts"),
+            F.sum("pixel_count").alias("pixels"),
+        )
     )
-    return summarise(
-        colours,
-        ["folder", group],
-        "min(session_start) AS session_start",
-        "max(session_end) AS session_end",
-        "sum(puts) AS puts",
-        "map_from_entries(sort_array(collect_list(struct(colour, pixels)))) AS histogram",
-    ).drop(group)
+    histogram = F.map_from_entries(F.sort_array(F.collect_list(F.struct("colour", "pixels"))))
+    pooled = colours.groupBy("folder", group).agg(*period, F.sum("puts").alias("puts"), histogram.alias("histogram"))
+    return pooled.drop(group)
 
 
 def short_sessions(puts: DataFrame, gap: int) -> DataFrame:
@@ -42,12 +37,12 @@ def short_sessions(puts: DataFrame, gap: int) -> DataFrame:
 
     This leaves even the busiest folder only one row per period.
     """
-    singles = puts.selectExpr(
+    singles = puts.select(
         "folder",
-        f"{period_start('event_time', gap)} AS period",
-        "event_time AS session_start",
-        "event_time AS session_end",
-        "1L AS puts",
+        period_start("event_time", gap).alias("period"),
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"),
+        F.lit(1).alias("puts"),
         "histogram",
     )
     return _pool(singles, "period")
@@ -55,21 +50,21 @@ def short_sessions(puts: DataFrame, gap: int) -> DataFrame:
 
 def merge_sessions(sessions: DataFrame, gap: int) -> DataFrame:
     """Join a folder's sessions wherever they overlap or are at most ``gap`` microseconds apart."""
-    so_far = "PARTITION BY folder ORDER BY session_start ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    pause = micros_between(f"max(session_end) OVER ({so_far} 1 PRECEDING)", "session_start")
-    numbered = sessions.selectExpr("*", f"{pause} > {gap}L AS after_pause").selectExpr(
-        "*", f"count_if(after_pause) OVER ({so_far} CURRENT ROW) AS session"
-    )
-    return _pool(numbered, "session")
+    in_time = Window.partitionBy("folder").orderBy("session_start")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = micros_between(F.max("session_end").over(earlier), "session_start")
+    marked = sessions.withColumn("after_pause", pause > gap)
+    return _pool(marked.withColumn("session", F.count_if("after_pause").over(so_far)), "session")
 
 
 def describe_sessions(sessions: DataFrame) -> DataFrame:
     """Each session's period, volume and leading colour."""
-    return sessions.selectExpr(
+    return sessions.select(
         "folder",
         "session_start",
         "session_end",
         "puts",
-        "aggregate(map_values(histogram), 0L, (sum, pixels) -> sum + pixels) AS total_pixels",
-        f"{hex_colour(top_colour())} AS top_colour",
+        counted_pixels().alias("total_pixels"),
+        hex_colour(top_colour()).alias("top_colour"),
     )

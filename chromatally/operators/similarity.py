@@ -6,12 +6,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import QUANTISED
+from chromatally.functions.columns import array_sum
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Tally, grid_cells, offsets_of
 from chromatally.functions.shares import falling, fraction_digits
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.histograms import colour_rows
 from chromatally.operators.ranking import top_per_group
 from chromatally.workspace import materialise
@@ -25,6 +26,9 @@ _IMAGES_PER_BLOCK = 256
 # Min-hashes seldom agree below this overlap, so images without better matches get a second search.
 _FAINT_OVERLAP = 0.25
 
+# With the overlap negated, the plain order of these structs puts the best match first.
+_MATCHES_SCHEMA = "image_path string NOT NULL, matches array<struct<negated_overlap:double,similar_path:string>>"
+
 
 def closest_to_probes(images: DataFrame, probes: DataFrame, count: int = 10) -> DataFrame:
     """For each probe histogram, exactly the ``count`` images that overlap it most.
@@ -32,19 +36,22 @@ def closest_to_probes(images: DataFrame, probes: DataFrame, count: int = 10) ->
     Only colours that a probe and an image share ever meet. The join has no hint, so Spark broadcasts the
     probes while they are small and shuffles by colour beyond that.
     """
-    wanted = probes.selectExpr(
-        "probe_id", "bigint(total_pixels) AS probe_total", "explode(histogram) AS (colour, probe_count)"
+    wanted = probes.select(
+        "probe_id", F.col("total_pixels").alias("probe_total"), F.explode("histogram").alias("colour", "probe_count")
     )
-    pairs = summarise(
-        colour_rows(images, "image_path", "total_pixels").join(wanted, "colour"),
-        ["image_path", "total_pixels", "probe_id", "probe_total"],
-        "sum(least(pixel_count * probe_total, bigint(probe_count) * total_pixels)) AS shared",
-        "int(count(*)) AS shared_colours",
+    # Both shares are brought to the denominator image_total × probe_total.
+    image_total, probe_total = (F.col(name).cast("bigint") for name in ("total_pixels", "probe_total"))
+    smaller = F.least(F.col("pixel_count") * probe_total, F.col("probe_count") * image_total)
+    pairs = (
+        colour_rows(images, "image_path", "total_pixels")
+        .join(wanted, "colour")
+        .groupBy("image_path", "total_pixels", "probe_id", "probe_total")
+        .agg(F.sum(smaller).alias("shared"), F.count("*").cast("int").alias("shared_colours"))
     )
     by_overlap = falling(fraction_digits("shared", "total_pixels", denominator_bits=31))
-    return top_per_group(pairs, "probe_id", f"{by_overlap}, image_path", count, "match_rank").selectExpr(
-        "probe_id", "match_rank", "image_path", "shared / (probe_total * total_pixels) AS overlap", "shared_colours"
-    )
+    overlap = F.col("shared") / (image_total * probe_total)
+    best = top_per_group(pairs, "probe_id", [*by_overlap, "image_path"], count, "match_rank")
+    return best.select("probe_id", "match_rank", "image_path", overlap.alias("overlap"), "shared_colours")
 
 
 def nearest_neighbours(
@@ -65,30 +72,40 @@ def nearest_neighbours(
     signed = materialise(
         images.select("image_path", "total_pixels", "histogram").mapInArrow(sign, f"{schema}, hashes binary")
     )
-    start = f"ordering * {_HASHES_PER_ORDERING * _HASH_BYTES} + 1"
+    # Each ordering starts at its own hashes and uses the following ones to break ties.
+    start = F.col("ordering") * (_HASHES_PER_ORDERING * _HASH_BYTES) + 1
     place = ["ordering", "sort_key", "image_path"]
     nearby = (
-        signed.selectExpr("*", f"explode(sequence(0, {orderings - 1})) AS ordering")
-        .selectExpr("* EXCEPT (hashes)", f"substring(hashes || hashes, {start}, {_SORT_KEY_BYTES}) AS sort_key")
+        signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
+        .withColumn("sort_key", F.substring(F.concat("hashes", "hashes"), start, _SORT_KEY_BYTES))
+        .drop("hashes")
         .repartitionByRange(*place)
         .sortWithinPartitions(*place)
         .drop("ordering", "sort_key")
-        .mapInArrow(
-            partial(_compare_nearby, count=count, reach=reach),
-            "image_path string NOT NULL, matches array<struct<lack:double,similar_path:string>>",
-        )
+        .mapInArrow(partial(_compare_nearby, count=count, reach=reach), _MATCHES_SCHEMA)
     )
-    best = f"slice(sort_array(array_distinct(flatten(collect_list(matches)))), 1, {count}) AS matches"
-    found = summarise(nearby, ["image_path"], best)
-    lonely = found.where(f"size(matches) < {count} OR -array_max(matches.lack) < {_FAINT_OVERLAP}")
-    further = _compare_with_richest(signed.drop("hashes"), lonely.select("image_path"), count)
+    found = _best_matches(nearby, count)
+    faintest = -F.array_max("matches.negated_overlap")
+    lonely = found.where((F.size("matches") < count) | (faintest < _FAINT_OVERLAP)).select("image_path")
+    further = _compare_with_richest(signed.drop("hashes"), lonely, count)
     return (
-        summarise(found.unionByName(further), ["image_path"], best)
-        .selectExpr("image_path", "posexplode(matches) AS (position, match)")
-        .selectExpr("image_path", "position + 1 AS match_rank", "match.similar_path", "-match.lack AS overlap")
+        _best_matches(found.unionByName(further), count)
+        .select("image_path", F.posexplode("matches").alias("position", "match"))
+        .select(
+            "image_path",
+            (F.col("position") + 1).alias("match_rank"),
+            "match.similar_path",
+            F.negate("match.negated_overlap").alias("overlap"),
+        )
     )
 
 
+def _best_matches(lists: DataFrame, count: int) -> DataFrame:
+    """Merge each image's lists of matches, of which there is a fixed number, into the best ``count``."""
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches"))))
+    return lists.groupBy("image_path").agg(F.slice(merged, 1, count).alias("matches"))
+
+
 def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Consistent weighted samples of each image's colour shares (Ioffe, 2010), two bytes each."""
     random = np.random.default_rng(seed)
@@ -108,7 +125,7 @@ def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -
 
 
 def _compare_nearby(batches: Iterator[pa.RecordBatch], count: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Each row's best matches among the ``reach`` rows on either side, with the overlap negated for sorting."""
+    """Each row's best matches among the ``reach`` rows on either side."""
     distances = np.concatenate([np.arange(1, reach + 1), -np.arange(1, reach + 1)])
     for batch in batches:
         ahead = _overlaps_ahead(batch, reach)
@@ -121,7 +138,7 @@ def _compare_nearby(batches: Iterator[pa.RecordBatch], count: int, reach: int) -
         overlaps, partners = (np.take_along_axis(values, best, axis=1) for values in (overlaps, partners))
         matched = overlaps > 0
         matches = pa.StructArray.from_arrays(
-            [-overlaps[matched], batch["image_path"].take(partners[matched])], ["lack", "similar_path"]
+            [-overlaps[matched], batch["image_path"].take(partners[matched])], ["negated_overlap", "similar_path"]
         )
         lists = pa.ListArray.from_arrays(offsets_of(matched.sum(axis=1)), matches)
         yield pa.record_batch({"image_path": batch["image_path"], "matches": lists})
@@ -149,29 +166,30 @@ def _overlaps_ahead(batch: pa.RecordBatch, reach: int) -> np.ndarray:
 
 def _compare_with_richest(images: DataFrame, lonely: DataFrame, count: int) -> DataFrame:
     """Matches for the ``lonely`` images among those with the greatest share of one of their colours."""
-    shares = colour_rows(images, "image_path", "total_pixels").selectExpr(
-        "colour", "image_path AS similar_path", "pixel_count / total_pixels AS their_share"
+    share = F.col("pixel_count") / F.col("total_pixels")
+    shares = colour_rows(images, "image_path", "total_pixels").select(
+        "colour", F.col("image_path").alias("similar_path"), share.alias("their_share")
     )
     # At most count + 1 rows for each of 4096 colours.
-    richest = top_per_group(shares, "colour", "their_share DESC, similar_path", count + 1, "place")
+    richest = top_per_group(shares, "colour", [F.desc("their_share"), "similar_path"], count + 1, "place")
     seekers = images.join(lonely.hint("merge"), "image_path", "left_semi")
-    prospects = summarise(
+    prospects = (
         colour_rows(seekers, "image_path", "total_pixels")
-        .join(richest.hint("broadcast"), "colour")
-        .where("image_path <> similar_path"),
-        ["image_path", "similar_path"],
-        "sum(least(pixel_count / total_pixels, their_share)) AS at_least",
+        .join(F.broadcast(richest), "colour")
+        .where(F.col("image_path") != F.col("similar_path"))
+        .groupBy("image_path", "similar_path")
+        .agg(F.sum(F.least(share, "their_share")).alias("at_least"))
+    )
+    own_total, their_total = (F.col(name).cast("bigint") for name in ("total_pixels", "their_total"))
+    smaller = F.map_zip_with(
+        "histogram",
+        "their_histogram",
+        lambda _, own, theirs: F.least(F.zeroifnull(own) * their_total, F.zeroifnull(theirs) * own_total),
     )
-    theirs = images.toDF("similar_path", "their_total", "their_histogram")
-    smaller = """map_zip_with(histogram, their_histogram, (colour, own, their) -> least(
-        coalesce(own, 0L) * their_total, coalesce(their, 0L) * total_pixels))"""
-    shared = f"aggregate(map_values({smaller}), 0L, (sum, part) -> sum + part)"
+    overlap = array_sum(F.map_values(smaller)) / (own_total * their_total)
     return (
-        top_per_group(prospects, "image_path", "at_least DESC, similar_path", 2 * count, "place")
+        top_per_group(prospects, "image_path", [F.desc("at_least"), "similar_path"], 2 * count, "place")
         .join(images.hint("merge"), "image_path")
-        .join(theirs.hint("merge"), "similar_path")
-        .selectExpr(
-            "image_path",
-            f"array(struct(-{shared} / (bigint(total_pixels) * their_total) AS lack, similar_path)) AS matches",
-        )
+        .join(images.toDF("similar_path", "their_total", "their_histogram").hint("merge"), "similar_path")
+        .select("image_path", F.array(F.struct((-overlap).alias("negated_overlap"), "similar_path")).alias("matches"))
     )

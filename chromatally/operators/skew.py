@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chromatally.functions.columns import quotient
+
 ROWS_PER_SHARD = 10_000
 
-# Only the largest keys are split. Any other holds less than one part in this many of all rows.
+# This bounds the list of keys to split. Any further key holds under one part in this many of all rows and joins whole.
 _MAX_HOT_KEYS = 50_000
 
 
@@ -14,17 +16,15 @@ def join_salted(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per ``key`` with the number of its rows in ``size``.
 
-    The rows of a large key are dealt into shards by ``spread_by``, and its lookup row is repeated for each.
-    Small keys are not repeated. The list of large keys is all that is broadcast.
+    The rows of a large key are dealt into shards by ``spread_by``, and its lookup row is repeated for each. Small
+    keys are not repeated. The list of large keys is all that is broadcast.
     """
-    hot = (
-        lookup.where(f"{size} > {rows_per_shard}")
-        .selectExpr(key, f"int(ceil({size} / {rows_per_shard})) AS shards")
-        .orderBy(F.desc("shards"), key)
-        .limit(_MAX_HOT_KEYS)
-    )
-    dealt = rows.join(F.broadcast(hot), key, "left").selectExpr(
-        "* EXCEPT (shards)", f"int(pmod(xxhash64({spread_by}), coalesce(shards, 1))) AS shard"
+    shards = (quotient(F.col(size) - 1, rows_per_shard) + 1).cast("int")
+    hot = lookup.where(shards > 1).select(key, shards.alias("shards")).orderBy(F.desc("shards"), key)
+    dealt = (
+        rows.join(F.broadcast(hot.limit(_MAX_HOT_KEYS)), key, "left")
+        .withColumn("shard", F.zeroifnull(F.pmod(F.xxhash64(spread_by), "shards")).cast("int"))
+        .drop("shards")
     )
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, int(({size} - 1) div {rows_per_shard}))) AS shard")
+    repeated = lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(repeated.hint("merge"), [key, "shard"]).drop("shard")

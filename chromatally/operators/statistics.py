@@ -2,44 +2,55 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from chromatally.functions.colour import EXACT, HEX_COLOUR, QUANTISED, hex_colour, quantise, squared_distance, step_mask
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chromatally.functions.colour import (
+    EXACT,
+    QUANTISED,
+    STEPS,
+    channel_gaps,
+    hex_colour,
+    quantise,
+    squared_length,
+    step_mask,
+)
+from chromatally.functions.columns import sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, Tally
-from chromatally.functions.shares import percentage, share_order
-from chromatally.operators.aggregates import summarise, with_overall
-from chromatally.operators.coverage import colour_totals
+from chromatally.functions.shares import percentage, reaches_percent, share_order
+from chromatally.operators.aggregates import with_overall
+from chromatally.operators.coverage import colour_totals, commonest_colour
 from chromatally.operators.histograms import colour_rows, drop_copies, measure_rasters, valid_rasters
 
-STEPS = (1, 2, 4, 8, 16, 32, 64, 128)
+
+def _number_of(images: DataFrame) -> Column:
+    """A subquery that counts ``images``. As it names a measured column, it shares their shuffle and reads no pixels."""
+    return images.select(F.count("total_pixels")).scalar()
 
 
 def prevalence(images: DataFrame) -> DataFrame:
     """How many images have each quantised colour, its mean coverage and the image that it covers most.
 
-    The peak is found as a number and then looked up among at most 4096 broadcast rows, which spares sorting
-    all entries by path.
+    The peak is found as a number and then looked up among at most 4096 broadcast rows, which spares sorting all
+    entries by path.
     """
-    entries = colour_rows(images, "image_path", "total_pixels").selectExpr(
-        "*",
-        f"{percentage('pixel_count', 'total_pixels')} AS coverage",
-        f"{share_order('pixel_count', 'total_pixels')} AS share",
+    entries = colour_rows(images, "image_path", "total_pixels").withColumns(
+        {"coverage": percentage("pixel_count", "total_pixels"), "share": share_order("pixel_count", "total_pixels")}
     )
-    colours = summarise(
-        entries, ["colour"], "count(*) AS images", "sum(coverage) AS coverage_sum", "max(share) AS share"
+    colours = entries.groupBy("colour").agg(
+        F.count("*").alias("images"), F.sum("coverage").alias("coverage_sum"), F.max("share").alias("share")
     )
-    peaks = summarise(
-        entries.join(colours.hint("broadcast"), ["colour", "share"]),
-        ["colour", "images", "coverage_sum"],
-        "max(coverage) AS peak_coverage",
-        "min(image_path) AS peak_image",
+    peaks = (
+        entries.join(F.broadcast(colours), ["colour", "share"])
+        .groupBy("colour", "images", "coverage_sum")
+        .agg(F.max("coverage").alias("peak_coverage"), F.min("image_path").alias("peak_image"))
     )
-    return peaks.withColumn("all_images", images.selectExpr("count(total_pixels)").scalar()).selectExpr(
-        HEX_COLOUR,
+    return peaks.withColumn("all_images", _number_of(images)).select(
+        hex_colour(),
         "images",
-        f"{percentage('images', 'all_images')} AS image_percentage",
-        "coverage_sum / all_images AS mean_coverage",
+        percentage("images", "all_images").alias("image_percentage"),
+        (F.col("coverage_sum") / F.col("all_images")).alias("mean_coverage"),
         "peak_coverage",
         "peak_image",
     )
@@ -48,44 +59,35 @@ def prevalence(images: DataFrame) -> DataFrame:
 def cooccurrence(images: DataFrame, min_percent: int = 5) -> DataFrame:
     """How often two quantised colours are both prominent in an image, and the lift over chance.
 
-    A prominent colour covers ``min_percent`` of an image, so at 5% an image has at most 20 of them. Images
-    with the same prominent colours are counted together before any pair is formed.
+    A prominent colour covers ``min_percent`` of an image, so at 5% an image has at most 20 of them. Images with the
+    same prominent colours are counted together before any pair is formed.
     """
-    prominent = f"map_filter(histogram, (colour, pixels) -> pixels * 100L >= total_pixels * {min_percent}L)"
-    looks = summarise(images, [f"map_keys({prominent}) AS colours"], "count(*) AS images")
-    singles = summarise(
-        looks.selectExpr("images", "explode(colours) AS colour"), ["colour"], "sum(images) AS images"
-    ).hint("broadcast")
-    pairs = summarise(
-        looks.selectExpr("*", "posexplode(colours) AS (position, a)").selectExpr(
-            "images", "a", "explode(slice(colours, position + 2, size(colours))) AS b"
-        ),
-        ["a", "b"],
-        "sum(images) AS images_both",
+    prominent = F.map_filter("histogram", lambda _, pixels: reaches_percent(pixels, "total_pixels", min_percent))
+    looks = images.groupBy(F.map_keys(prominent).alias("colours")).agg(F.count("*").alias("images"))
+    # One row for each of at most 4096 colours.
+    singles = F.broadcast(looks.withColumn("colour", F.explode("colours")).groupBy("colour").agg(*sums("images")))
+    greater_colours = F.slice("colours", F.col("position") + 2, F.size("colours"))
+    pairs = (
+        looks.select("images", "colours", F.posexplode("colours").alias("position", "a"))
+        .withColumn("b", F.explode(greater_colours))
+        .groupBy("a", "b")
+        .agg(F.sum("images").alias("images_both"))
     )
+    both, first, second = (F.col(name).cast("double") for name in ("images_both", "images_a", "images_b"))
     return (
         pairs.join(singles.toDF("a", "images_a"), "a")
         .join(singles.toDF("b", "images_b"), "b")
-        .withColumn("all_images", images.selectExpr("count(total_pixels)").scalar())
-        .selectExpr(
-            f"{hex_colour('a')} AS colour_a",
-            f"{hex_colour('b')} AS colour_b",
+        .select(
+            hex_colour("a").alias("colour_a"),
+            hex_colour("b").alias("colour_b"),
             "images_both",
             "images_a",
             "images_b",
-            "double(images_both) * all_images / (double(images_a) * images_b) AS lift",
+            (both * _number_of(images) / (first * second)).alias("lift"),
         )
     )
 
 
-def _count_at_every_step(pixels: Pixels) -> list[pa.Array]:
-    tallies = [pixels.histogram(EXACT)]
-    for step in STEPS[1:]:
-        tallies.append(Tally.of(tallies[-1].keys & step_mask(step), tallies[-1].offsets))
-    distinct = np.column_stack([np.diff(tally.offsets) for tally in tallies])
-    return [tallies[0].to_arrow(), pa.FixedSizeListArray.from_arrays(distinct.ravel(), len(STEPS))]
-
-
 def quantisation_sweep(rasters: DataFrame) -> DataFrame:
     """For every quantising step, the colours and detailed rows that it leaves and the error that it causes.
 
@@ -93,57 +95,70 @@ def quantisation_sweep(rasters: DataFrame) -> DataFrame:
     """
     schema = f"histogram {HISTOGRAM_TYPE}, colours_by_step array<int>"
     images = drop_copies(measure_rasters(valid_rasters(rasters), _count_at_every_step, schema))
-    floored = colour_totals(images).selectExpr("*", f"explode(array{STEPS}) AS step")
-    colours = summarise(
-        floored.selectExpr("*", f"{quantise('colour', 'step')} AS floored"),
-        ["step", "floored"],
-        "sum(total_pixel_count) AS pixels",
-        f"sum(double(total_pixel_count) * {squared_distance('colour', 'floored')}) AS loss",
+    at_every_step = F.array(*(quantise("colour", step) for step in STEPS))
+    loss = F.col("total_pixel_count").cast("double") * squared_length(channel_gaps("colour", "floored"))
+    colours = (
+        colour_totals(images)
+        .select("*", F.posexplode(at_every_step).alias("step_number", "floored"))
+        .groupBy("step_number", "floored")
+        .agg(F.sum("total_pixel_count").alias("pixels"), F.sum(loss).alias("loss"))
     )
-    steps = summarise(
-        colours,
-        ["step"],
-        "count(*) AS colours",
-        f"{hex_colour('min_by(floored, struct(-pixels, floored))')} AS top_colour",
-        f"{percentage('max(pixels)', 'sum(pixels)')} AS top_coverage_percentage",
-        "sum(loss) / (3 * sum(pixels)) AS mean_squared_error",
+    steps = colours.groupBy("step_number").agg(
+        F.count("*").alias("colours"),
+        hex_colour(commonest_colour("floored", "pixels")).alias("top_colour"),
+        percentage(F.max("pixels"), F.sum("pixels")).alias("top_coverage_percentage"),
+        (F.sum("loss") / (F.sum("pixels") * 3)).alias("mean_squared_error"),
     )
-    rows = summarise(
-        images.selectExpr("posexplode(colours_by_step) AS (position, colours)"),
-        [f"array{STEPS}[position] AS step"],
-        "sum(colours) AS detailed_rows",
+    # One row per step.
+    table_sizes = (
+        images.select(F.posexplode("colours_by_step").alias("step_number", "detailed_rows"))
+        .groupBy("step_number")
+        .agg(*sums("detailed_rows"))
     )
-    return steps.join(rows.hint("broadcast"), "step").selectExpr(
-        "step", "colours", "detailed_rows", "top_colour", "top_coverage_percentage", "mean_squared_error"
+    return steps.join(F.broadcast(table_sizes), "step_number").select(
+        F.get(F.lit(list(STEPS)), "step_number").alias("step"),
+        "colours",
+        "detailed_rows",
+        "top_colour",
+        "top_coverage_percentage",
+        "mean_squared_error",
     )
 
 
-def _count_opacity(pixels: Pixels) -> list[pa.Array]:
-    """The quantised histogram, and the summed opacity of each of its entries."""
-    colours = pixels.histogram(QUANTISED)
-    if pixels.opacity is None:
-        opacity = colours.counts * 255
-    else:
-        owners = pixels.per_pixel(np.arange(colours.images))
-        entries = colours.find(owners, pixels.colours & step_mask(QUANTISED))
-        opacity = np.bincount(entries, pixels.opacity).astype(np.int64)
-    return [colours.to_arrow(), colours.lists_of(opacity)]
+def _count_at_every_step(pixels: Pixels) -> list[pa.Array]:
+    """The exact histogram, and how many colours each step leaves of it."""
+    tallies = [pixels.histogram(EXACT)]
+    for step in STEPS[1:]:
+        tallies.append(Tally.of(tallies[-1].keys & step_mask(step), tallies[-1].offsets))
+    distinct = np.column_stack([np.diff(tally.offsets) for tally in tallies])
+    return [tallies[0].to_arrow(), pa.FixedSizeListArray.from_arrays(distinct.ravel(), len(STEPS))]
 
 
 def alpha_weighted_coverage(rasters: DataFrame) -> DataFrame:
     """Each quantised colour's share of all pixels beside its share of all opacity, which is what a viewer sees."""
     schema = f"histogram {HISTOGRAM_TYPE}, opacity array<bigint>"
     images = drop_copies(measure_rasters(valid_rasters(rasters), _count_opacity, schema))
-    totals = summarise(
-        colour_rows(images, "opacity"),
-        ["colour"],
-        "sum(pixel_count) AS total_pixel_count",
-        "sum(opacity[position]) AS opacity_sum",
+    totals = (
+        colour_rows(images, "opacity")
+        .groupBy("colour")
+        .agg(F.sum("pixel_count").alias("total_pixel_count"), F.sum(F.get("opacity", "position")).alias("opacity_sum"))
     )
-    return with_overall(totals, "total_pixel_count", "opacity_sum").selectExpr(
-        HEX_COLOUR,
+    return with_overall(totals, "total_pixel_count", "opacity_sum").select(
+        hex_colour(),
         "total_pixel_count",
-        f"{percentage('total_pixel_count', 'overall.total_pixel_count')} AS coverage_percentage",
+        percentage("total_pixel_count", "overall.total_pixel_count").alias("coverage_percentage"),
         "opacity_sum",
-        f"{percentage('opacity_sum', 'overall.opacity_sum')} AS visible_percentage",
+        percentage("opacity_sum", "overall.opacity_sum").alias("visible_percentage"),
     )
+
+
+def _count_opacity(pixels: Pixels) -> list[pa.Array]:
+    """The quantised histogram, and the summed opacity of each of its entries."""
+    colours = pixels.histogram(QUANTISED)
+    if pixels.opacity is None:
+        opacity = colours.counts * 255
+    else:
+        owners = pixels.per_pixel(np.arange(colours.images))
+        entries = colours.find(owners, pixels.colours & step_mask(QUANTISED))
+        opacity = np.bincount(entries, pixels.opacity).astype(np.int64)
+    return [colours.to_arrow(), colours.lists_of(opacity)]

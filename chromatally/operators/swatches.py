@@ -10,12 +10,23 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
-
-from chromatally.functions.colour import EXACT, QUANTISED, channels, grid_cell, parse_colour, quantise, squared_distance
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from chromatally.functions.colour import (
+    EXACT,
+    QUANTISED,
+    channel_gaps,
+    channels,
+    grid_cell,
+    parse_colour,
+    quantise,
+    squared_length,
+)
+from chromatally.functions.columns import quotient, sums
 from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_colours
-from chromatally.functions.shares import percentage, share_order
-from chromatally.operators.aggregates import summarise, with_coverage
+from chromatally.functions.shares import percentage, reaches_percent, share_order
+from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import colour_totals
 from chromatally.operators.histograms import colour_rows, drop_copies, image_histograms, measure_rasters, valid_rasters
 from chromatally.operators.ranking import top_per_group
@@ -28,8 +39,8 @@ _COUNTS_SCHEMA = "counts map<bigint,int>"
 
 def usable_swatches(swatches: DataFrame) -> DataFrame:
     """The swatches that have a chart and a well-formed colour, which becomes the packed ``target``."""
-    parsed = swatches.selectExpr("swatch_id", "chart", "swatch_name", f"{parse_colour('colour')} AS target")
-    return parsed.where("chart IS NOT NULL AND target IS NOT NULL")
+    parsed = swatches.select("swatch_id", "chart", "swatch_name", parse_colour("colour").alias("target"))
+    return parsed.dropna(subset=["chart", "target"])
 
 
 def _short_list(usable: DataFrame, limit: int) -> list[Row] | None:
@@ -53,9 +64,9 @@ def chart_coverage(rasters: DataFrame, swatches: DataFrame, max_in_task: int = M
         assigned = _nearest_by_grid(colour_totals(image_histograms(rasters, step=EXACT)), usable)
     else:
         images = measure_rasters(valid_rasters(rasters), partial(_count_nearest, short_list), _COUNTS_SCHEMA)
-        assigned = drop_copies(images).selectExpr("explode(counts) AS (swatch_id, pixels)")
-    totals = usable.join(summarise(assigned, ["swatch_id"], "sum(pixels) AS pixels"), "swatch_id", "left")
-    named = totals.selectExpr("swatch_id", "chart", "swatch_name", "coalesce(pixels, 0) AS pixel_count")
+        assigned = drop_copies(images).select(F.explode("counts").alias("swatch_id", "pixels"))
+    totals = usable.join(assigned.groupBy("swatch_id").agg(*sums("pixels")), "swatch_id", "left")
+    named = totals.select("swatch_id", "chart", "swatch_name", F.zeroifnull("pixels").alias("pixel_count"))
     return with_coverage(named, "pixel_count", ["chart"])
 
 
@@ -69,30 +80,42 @@ def _count_nearest(swatches: list[Row], pixels: Pixels) -> list[pa.Array]:
     return _by_swatch(counts, swatches, colours.images)
 
 
-def _cell_gaps(usable: DataFrame) -> DataFrame:
-    """Each swatch with each grid ``cell``, and per channel the least and greatest gap between the two."""
-    corners = [f"int(pmod(cell div {_GRID_SIDE**power}, {_GRID_SIDE}) * {QUANTISED})" for power in (2, 1, 0)]
-    bounds = [(level, low, f"({low} + {QUANTISED - 1})") for level, low in zip(channels("target"), corners)]
-    least = ", ".join(f"greatest({low} - {level}, {level} - {high}, 0)" for level, low, high in bounds)
-    greatest = ", ".join(f"greatest({level} - {low}, {high} - {level})" for level, low, high in bounds)
-    cells = usable.selectExpr("swatch_id", "chart", "target", f"explode(sequence(0, {_GRID_SIDE**3 - 1})) AS cell")
-    return cells.selectExpr("*", f"array({least}) AS least_gaps", f"array({greatest}) AS greatest_gaps")
+def _cell_distances(usable: DataFrame) -> DataFrame:
+    """Each swatch with each of the 4096 grid cells, and how far the cell's colours are from it.
+
+    ``nearest`` and ``farthest`` bound their squared distance; each is off by ``channel_gap`` or more in some channel.
+    """
+    cell = F.explode(F.sequence(F.lit(0), F.lit(_GRID_SIDE**3 - 1)))
+    least, greatest = [], []
+    for level, power in zip(channels("target"), (2, 1, 0)):
+        low = quotient("cell", _GRID_SIDE**power) % _GRID_SIDE * QUANTISED
+        high = low + QUANTISED - 1
+        least.append(F.greatest(low - level, level - high, F.lit(0)))
+        greatest.append(F.greatest(level - low, high - level))
+    return usable.select("swatch_id", "chart", "target", cell.alias("cell")).withColumns(
+        {"nearest": squared_length(least), "farthest": squared_length(greatest), "channel_gap": F.greatest(*least)}
+    )
 
 
 def _nearest_by_grid(colours: DataFrame, usable: DataFrame) -> DataFrame:
     """Assign colour totals to swatches, trying in each cell only those that can win somewhere in it."""
-    length = "aggregate({}, 0, (sum, gap) -> sum + gap * gap)".format
-    contenders = (
-        _cell_gaps(usable)
-        .selectExpr("*", f"min({length('greatest_gaps')}) OVER (PARTITION BY chart, cell) AS to_beat")
-        .where(f"{length('least_gaps')} <= to_beat")
+    # Of equal swatches only the first can win, so a cell's contenders are bounded by the colours around it.
+    distinct = usable.groupBy("chart", "target").agg(F.min("swatch_id").alias("swatch_id"))
+    cells = (
+        _cell_distances(distinct)
+        .withColumn("to_beat", F.min("farthest").over(Window.partitionBy("chart", "cell")))
+        .where(F.col("nearest") <= F.col("to_beat"))
+        .groupBy("chart", "cell")
+        .agg(F.collect_list(F.struct("target", "swatch_id")).alias("contenders"))
+    )
+    by_distance = F.transform(
+        "contenders",
+        lambda swatch: F.struct(squared_length(channel_gaps("colour", swatch.target)), swatch.swatch_id.alias("id")),
     )
-    cells = summarise(contenders, ["chart", "cell"], "collect_list(struct(target, swatch_id)) AS contenders")
-    by_distance = f"transform(contenders, s -> struct({squared_distance('colour', 's.target')}, s.swatch_id AS id))"
     return (
-        colours.selectExpr("*", f"{grid_cell('colour')} AS cell")
+        colours.withColumn("cell", grid_cell("colour"))
         .join(cells.hint("merge"), "cell")
-        .selectExpr(f"array_min({by_distance}).id AS swatch_id", "total_pixel_count AS pixels")
+        .select(F.array_min(by_distance).id.alias("swatch_id"), F.col("total_pixel_count").alias("pixels"))
     )
 
 
@@ -107,14 +130,14 @@ def best_covered_images(
     else:
         measure = partial(_count_matches, short_list, tolerance)
         images = drop_copies(measure_rasters(valid_rasters(rasters), measure, _COUNTS_SCHEMA))
-        matches = images.selectExpr("image_path", "total_pixels", "explode(counts) AS (swatch_id, pixels)")
-    order = f"{share_order('pixels', 'total_pixels')} DESC, image_path"
-    return top_per_group(matches, "swatch_id", order, count, "match_rank").selectExpr(
+        matches = images.select("image_path", "total_pixels", F.explode("counts").alias("swatch_id", "pixels"))
+    by_share = [share_order("pixels", "total_pixels").desc(), "image_path"]
+    return top_per_group(matches, "swatch_id", by_share, count, "match_rank").select(
         "swatch_id",
         "match_rank",
         "image_path",
-        "bigint(pixels) AS matching_pixels",
-        f"{percentage('pixels', 'total_pixels')} AS coverage_percentage",
+        F.col("pixels").cast("bigint").alias("matching_pixels"),
+        percentage("pixels", "total_pixels").alias("coverage_percentage"),
     )
 
 
@@ -132,28 +155,28 @@ def _count_matches(swatches: list[Row], tolerance: int, pixels: Pixels) -> list[
 
 def _matches_by_grid(images: DataFrame, usable: DataFrame, tolerance: int) -> DataFrame:
     """Count matching pixels by joining each exact colour to the swatches that reach into its cell."""
-    reach = _cell_gaps(usable).where(f"array_max(least_gaps) <= {tolerance}").select("cell", "swatch_id", "target")
-    gaps = ", ".join(f"abs({level} - {aim})" for level, aim in zip(channels("colour"), channels("target")))
-    close = (
+    in_reach = _cell_distances(usable).where(F.col("channel_gap") <= tolerance).select("cell", "swatch_id", "target")
+    return (
         colour_rows(images, "image_path", "total_pixels")
-        .selectExpr("*", f"{grid_cell('colour')} AS cell")
-        .join(reach, "cell")
-        .where(f"greatest({gaps}) <= {tolerance}")
+        .withColumn("cell", grid_cell("colour"))
+        .join(in_reach, "cell")
+        .where(F.greatest(*map(F.abs, channel_gaps("colour", "target"))) <= tolerance)
+        .groupBy("image_path", "total_pixels", "swatch_id")
+        .agg(F.sum("pixel_count").alias("pixels"))
     )
-    return summarise(close, ["image_path", "total_pixels", "swatch_id"], "sum(pixel_count) AS pixels")
 
 
 def prominent_swatches(images: DataFrame, swatches: DataFrame, *keep: str, min_percent: int = 10) -> DataFrame:
     """The swatches whose quantised colour covers ``min_percent`` of an image. This works on streams as well."""
-    targets = usable_swatches(swatches).selectExpr("swatch_id", f"{quantise('target')} AS colour")
+    targets = usable_swatches(swatches).select("swatch_id", quantise("target").alias("colour"))
     return (
         colour_rows(images, *keep, "total_pixels")
-        .where(f"pixel_count * 100L >= total_pixels * {min_percent}L")
+        .where(reaches_percent("pixel_count", "total_pixels", min_percent))
         .join(targets, "colour")
-        .selectExpr(
+        .select(
             *keep,
             "swatch_id",
-            "bigint(pixel_count) AS pixel_count",
-            f"{percentage('pixel_count', 'total_pixels')} AS coverage_percentage",
+            F.col("pixel_count").cast("bigint"),
+            percentage("pixel_count", "total_pixels").alias("coverage_percentage"),
         )
     )

@@ -1,57 +1,75 @@
 """How colours change over time, by the UTC calendar. Images without ``captured_at`` are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import HEX_COLOUR
+from chromatally.functions.colour import hex_colour
+from chromatally.functions.columns import array_sum
 from chromatally.functions.shares import percentage
 from chromatally.functions.times import utc_day, utc_week
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import image_histograms
+from chromatally.operators.histograms import image_histograms, is_first_colour
 
 
 def weekly_drift(rasters: DataFrame) -> DataFrame:
-    """Per folder and week, the overlap of its colours with those of the folder's previous week with images."""
-    dated = rasters.where("captured_at IS NOT NULL")
-    images = image_histograms(dated, "folder", f"{utc_week('captured_at')} AS week_start")
-    weeks = summarise(
-        colour_totals(images, ["folder", "week_start"], "count_if(position = 0) AS images"),
-        ["folder", "week_start"],
-        "sum(images) AS images",
-        "sum(total_pixel_count) AS total_pixels",
-        "map_from_entries(collect_list(struct(colour, total_pixel_count))) AS colours",
+    """Per folder and week, the overlap of its colours with those of the folder's previous week with images.
+
+    The overlap sums the smaller of the two pixel shares over all colours, so 1 means no drift. A folder is one row of
+    at most 4096 colours per week by the time its weeks are compared.
+    """
+    dated = rasters.where(F.isnotnull("captured_at"))
+    images = image_histograms(dated, "folder", utc_week("captured_at").alias("week_start"))
+    weeks = (
+        colour_totals(images, ["folder", "week_start"], images=F.count_if(is_first_colour()))
+        .groupBy("folder", "week_start")
+        .agg(
+            F.sum("images").alias("images"),
+            F.sum("total_pixel_count").alias("total_pixels"),
+            F.map_from_entries(F.collect_list(F.struct("colour", "total_pixel_count"))).alias("colours"),
+        )
+    )
+    by_week = Window.partitionBy("folder").orderBy("week_start")
+    paired = weeks.withColumn("previous", F.lag(F.struct("week_start", "total_pixels", "colours")).over(by_week))
+    smaller_shares = F.map_zip_with(
+        "colours",
+        "previous.colours",
+        lambda _, now, earlier: F.least(
+            F.zeroifnull(now) / F.col("total_pixels"), F.zeroifnull(earlier) / F.col("previous.total_pixels")
+        ),
     )
-    previous = "lag(struct(week_start, total_pixels, colours)) OVER (PARTITION BY folder ORDER BY week_start)"
-    smaller_shares = """map_zip_with(colours, previous.colours, (colour, now, earlier) -> least(
-        coalesce(now, 0) / total_pixels, coalesce(earlier, 0) / previous.total_pixels))"""
-    return weeks.selectExpr("*", f"{previous} AS previous").selectExpr(
+    # Adding up doubles may overshoot 1 in the last digit.
+    overlap = F.least(array_sum(F.map_values(smaller_shares), "double"), F.lit(1.0))
+    return paired.select(
         "folder",
         "week_start",
         "images",
         "total_pixels",
-        "previous.week_start AS previous_week",
-        f"aggregate(map_values({smaller_shares}), 0D, (sum, share) -> least(sum + share, 1D)) AS overlap",
+        F.col("previous.week_start").alias("previous_week"),
+        F.when(F.isnotnull("previous"), overlap).alias("overlap"),
     )
 
 
 def daily_trend(rasters: DataFrame, days: int = 7) -> DataFrame:
     """Each colour's coverage on every day that has it, and over the ``days`` up to that day.
 
-    A day's totals are credited to each day whose period they fall in. That also carries the colours which a
-    day lacks into its divisor.
+    A day's totals are credited to each day whose period they fall in. That also carries the colours which a day
+    lacks into its divisor.
     """
-    images = image_histograms(rasters.where("captured_at IS NOT NULL"), f"{utc_day('captured_at')} AS day")
-    periods = summarise(
-        colour_totals(images, ["day"]).selectExpr("*", f"explode(sequence(0, {days - 1})) AS age"),
-        ["date_add(day, age) AS capture_day", "colour"],
-        "sum(total_pixel_count) FILTER (WHERE age = 0) AS pixel_count",
-        "sum(total_pixel_count) AS recent",
+    images = image_histograms(rasters.where(F.isnotnull("captured_at")), utc_day("captured_at").alias("day"))
+    periods = (
+        colour_totals(images, ["day"])
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("day", "age").alias("capture_day"), "colour")
+        .agg(
+            F.sum(F.when(F.col("age") == 0, F.col("total_pixel_count"))).alias("pixel_count"),
+            F.sum("total_pixel_count").alias("recent"),
+        )
     )
-    day = "OVER (PARTITION BY capture_day)"
-    return periods.selectExpr(
+    day = Window.partitionBy("capture_day")
+    return periods.select(
         "capture_day",
-        HEX_COLOUR,
+        hex_colour(),
         "pixel_count",
-        f"{percentage('pixel_count', f'sum(pixel_count) {day}')} AS coverage_percentage",
-        f"{percentage('recent', f'sum(recent) {day}')} AS week_percentage",
-    ).where("pixel_count IS NOT NULL")
+        percentage("pixel_count", F.sum("pixel_count").over(day)).alias("coverage_percentage"),
+        percentage("recent", F.sum("recent").over(day)).alias("week_percentage"),
+    ).where(F.isnotnull("pixel_count"))

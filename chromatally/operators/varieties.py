@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import HEX_COLOUR
+from chromatally.functions.colour import hex_colour
 from chromatally.functions.shares import percentage
-from chromatally.operators.aggregates import summarise, with_coverage
+from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import colour_totals
 from chromatally.operators.histograms import image_histograms
 from chromatally.operators.matrices import add_up, as_lists, score_images, share_matrix
@@ -27,26 +28,30 @@ MAX_VARIETIES = 2_000
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """Each image's newest label, unless that one withdraws the variety."""
-    newest = summarise(labels, ["image_path"], "max(label_id) AS label_id", "max_by(variety, label_id) AS variety")
-    return newest.where("variety IS NOT NULL")
+    newest = labels.groupBy("image_path").agg(
+        F.max("label_id").alias("label_id"), F.max_by("variety", "label_id").alias("variety")
+    )
+    return newest.where(F.isnotnull("variety"))
 
 
 def colour_profiles(images: DataFrame, labels: DataFrame) -> DataFrame:
     """The colour table of each variety, with the number of its images that have each colour."""
     graded = images.join(current_labels(labels), "image_path")
-    totals = colour_totals(graded, ["variety"], "count(*) AS images")
-    return with_coverage(totals, "total_pixel_count", ["variety"]).selectExpr(
-        "variety", HEX_COLOUR, "images", "total_pixel_count", "coverage_percentage"
+    totals = colour_totals(graded, ["variety"], images=F.count("*"))
+    return with_coverage(totals, "total_pixel_count", ["variety"]).select(
+        "variety", hex_colour(), "images", "total_pixel_count", "coverage_percentage"
     )
 
 
 def examples(rasters: DataFrame, labels: DataFrame) -> DataFrame:
     """Every image's histogram, ``variety`` and ``image_role`` (train, held_out or unlabelled), materialised."""
-    role = f"""CASE WHEN variety IS NULL THEN 'unlabelled'
-                    WHEN pmod(label_id, {HELD_OUT_EVERY}) = 0 THEN 'held_out'
-                    ELSE 'train' END"""
+    role = (
+        F.when(F.isnull("variety"), "unlabelled")
+        .when(F.pmod("label_id", HELD_OUT_EVERY) == 0, "held_out")
+        .otherwise("train")
+    )
     images = image_histograms(rasters, step=FEATURE_STEP).join(current_labels(labels), "image_path", "left")
-    return materialise(images.selectExpr("* EXCEPT (label_id)", f"{role} AS image_role"))
+    return materialise(images.withColumn("image_role", role).drop("label_id"))
 
 
 def _features(images: pa.RecordBatch) -> np.ndarray:
@@ -63,7 +68,7 @@ class VarietyModel(NamedTuple):
     @classmethod
     def fit(cls, graded: DataFrame, penalty: float = 0.1) -> "VarietyModel":
         """Learn from those of :func:`examples` that are meant for training."""
-        training = graded.where("image_role = 'train'").select("variety", "histogram")
+        training = graded.where(F.col("image_role") == "train").select("variety", "histogram")
         found = training.select("variety").distinct().orderBy("variety").limit(MAX_VARIETIES + 1).collect()
         varieties = [row.variety for row in found]
         if len(varieties) > MAX_VARIETIES:
@@ -108,14 +113,11 @@ class VarietyModel(NamedTuple):
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """How many held-out images were told right, per variety and, under a null variety, overall."""
-    hits = predictions.where("image_role = 'held_out'").selectExpr(
-        "explode(array(variety, NULL)) AS graded", "variety <=> predicted_variety AS is_right"
-    )
-    return summarise(
-        hits,
-        ["graded AS variety"],
-        "count(*) AS images",
-        "count_if(is_right) AS correct",
-        f"{percentage('count_if(is_right)', 'count(*)')} AS accuracy_percentage",
+    """How many held-out images were predicted correctly, per variety and, under a null variety, overall."""
+    correct = F.count_if(F.col("variety") == F.col("predicted_variety"))
+    return (
+        predictions.where(F.col("image_role") == "held_out")
+        .rollup("variety")
+        .agg(F.count("*").alias("images"), correct.alias("correct"))
+        .withColumn("accuracy_percentage", percentage("correct", "images"))
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chromatally.operators import audit
-from chromatally.plans.coverage import listed_files
-from chromatally.sources.tables import read_table
+from chromatally.plans.coverage import listed_files, run_coverage_job
+from chromatally.sources.tables import read_table, spread_over_cores, table_path
+from chromatally.workspace import scratch_path
 
 
 def file_format_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +15,20 @@ def file_format_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files seen, listed, decoded and failed, and pixels counted, per folder and in total."""
-    return audit.folder_summary(read_table(spark, data_dir, "image_files"))
+    return audit.folder_summary(spread_over_cores(read_table(spark, data_dir, "image_files")))
+
+
+def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes, pixels and result rows by format and image size, for sizing executors and storage."""
+    return audit.size_profile(listed_files(spark, data_dir))
 
 
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, failures, bytes and pixels per decoding task, for tuning the size of the scan's splits."""
     return audit.partition_summary(listed_files(spark, data_dir))
+
+
+def result_reconciliation(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the coverage job, then check that its stored tables agree on every image and every colour."""
+    output_path = output_path or scratch_path(spark, "coverage")
+    return audit.reconcile(run_coverage_job(spark, table_path(data_dir, "image_files"), output_path).tables)

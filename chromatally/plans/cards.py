@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromatally.functions.codec import encode_image
-from chromatally.functions.colour import HEX_COLOUR
+from chromatally.functions.colour import hex_colour
 from chromatally.functions.shares import percentage
 from chromatally.operators import cards
-from chromatally.operators.aggregates import summarise
 from chromatally.operators.cards import NOISE_PERCENT
-from chromatally.operators.decoding import decode_files
-from chromatally.operators.histograms import colour_rows, count_colours
+from chromatally.operators.decoding import count_file_colours
+from chromatally.operators.histograms import colour_rows
 from chromatally.sources.files import read_files, write_files
 from chromatally.sources.tables import SCHEMAS, read_table
 from chromatally.workspace import scratch_path
@@ -37,13 +36,13 @@ def sample_recipes(spark: SparkSession) -> DataFrame:
 
 def review(recipes: DataFrame) -> int:
     """Report the recipes that will be skipped, and return the number of pixels in the others."""
-    outcomes = summarise(
-        cards.check_recipes(recipes),
-        ["reason"],
-        "count(*) AS recipes",
-        "min(recipe_id) AS example",
-        "sum(IF(reason IS NULL, width * height, 0)) AS pixels",
-    ).collect()
+    pixels = F.when(F.isnull("reason"), F.col("width") * F.col("height")).otherwise(0)
+    outcomes = (
+        cards.check_recipes(recipes)
+        .groupBy("reason")
+        .agg(F.count("*").alias("recipes"), F.min("recipe_id").alias("example"), F.sum(pixels).alias("pixels"))
+        .collect()
+    )
     for outcome in outcomes:
         if outcome.reason:
             log.warning("Skipping %d recipes (%s), such as %d", outcome.recipes, outcome.reason, outcome.example)
@@ -57,19 +56,16 @@ def draw_cards(recipes: DataFrame, noise_percent: int = 0, seed: int = 0) -> Dat
 
 def save_cards(drawn: DataFrame, folder: str, extension: str) -> DataFrame:
     """Store each card as ``image<recipe_id>.<extension>`` while the returned list of files is computed."""
-    content = encode_image(drawn.sparkSession, "height", "width", "rgb_pixels", "extension")
-    files = drawn.withColumns({"folder": F.lit(folder), "extension": F.lit(extension)}).selectExpr(
-        "* EXCEPT (rgb_pixels, folder, extension)",
-        "concat(folder, '/image', recipe_id, '.', extension) AS image_path",
-        f"{content} AS image_bytes",
-    )
-    return write_files(files)
+    content = encode_image(drawn.sparkSession, "height", "width", "rgb_pixels", extension)
+    path = F.concat(F.lit(f"{folder}/image"), "recipe_id", F.lit(f".{extension}"))
+    return write_files(drawn.withColumns({"image_path": path, "image_bytes": content}).drop("rgb_pixels"))
 
 
 def measure_cards(saved: DataFrame, *keep: str) -> DataFrame:
     """Read saved cards back and count their colours. A file that does not decode stops the check."""
-    measured = count_colours(decode_files(read_files(saved), *keep))
-    return measured.where("IF(reason IS NULL, true, raise_error(concat(image_path, ' is ', reason)))")
+    measured = count_file_colours(read_files(saved), *keep)
+    stop = F.raise_error(F.format_string("Cannot measure %s: %s", "image_path", "reason"))
+    return measured.where(F.when(F.isnull("reason"), True).otherwise(stop))
 
 
 def band_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,23 +83,23 @@ def skipped_band_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def noisy_band_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Every card as RGB pixels, one percent of them random. The same seed gives the same bytes."""
     drawn = draw_cards(read_table(spark, data_dir, "band_recipes"), NOISE_PERCENT, seed)
-    return drawn.selectExpr("recipe_id", "width", "height", "noise_draws", "rgb_pixels")
+    return drawn.select("recipe_id", "width", "height", "noise_draws", "rgb_pixels")
 
 
 def render_band_images(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store every card as a PNG file and count the colours of those files: a check with a known answer."""
     drawn = draw_cards(read_table(spark, data_dir, "band_recipes"))
     measured = measure_cards(save_cards(drawn, output_path or scratch_path(spark, "cards"), "png"), "recipe_id")
-    return colour_rows(measured, "recipe_id", "total_pixels").selectExpr(
+    return colour_rows(measured, "recipe_id", "total_pixels").select(
         "recipe_id",
-        HEX_COLOUR,
-        "bigint(pixel_count) AS pixel_count",
-        f"{percentage('pixel_count', 'total_pixels')} AS coverage_percentage",
+        hex_colour(),
+        F.col("pixel_count").cast("bigint"),
+        percentage("pixel_count", "total_pixels").alias("coverage_percentage"),
     )
 
 
 def jpeg_band_check(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = 0) -> DataFrame:
     """Store noisy cards as JPEG files, analyse them, and set the measured coverage beside the ordered shares."""
-    drawn = draw_cards(read_table(spark, data_dir, "band_recipes"), NOISE_PERCENT, seed)
-    saved = save_cards(drawn, output_path or scratch_path(spark, "cards"), "jpg")
-    return cards.compare_with_orders(measure_cards(saved, "recipe_id", "colours", "shares", "edges"))
+    recipes = read_table(spark, data_dir, "band_recipes")
+    saved = save_cards(draw_cards(recipes, NOISE_PERCENT, seed), output_path or scratch_path(spark, "cards"), "jpg")
+    return cards.compare_with_orders(cards.lay_out(recipes), measure_cards(saved, "recipe_id", "bands"))

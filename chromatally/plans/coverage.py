@@ -5,16 +5,18 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import EXACT, quantising_step
 from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
-from chromatally.functions.validity import IS_LOSSLESS
+from chromatally.functions.validity import LOSSLESS_FORMATS, file_format
 from chromatally.operators import coverage
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, ColourTables
-from chromatally.operators.decoding import analyse_files, file_outcomes, rgb_images
+from chromatally.operators.decoding import analyse_files, count_file_colours, file_outcomes, rgb_images
+from chromatally.operators.skew import join_salted
 from chromatally.sources.files import list_images, read_files
-from chromatally.sources.results import write_table, write_tables
-from chromatally.sources.tables import read_as, read_table, table_path, text_column
+from chromatally.sources.results import read_stored, write_table, write_tables
+from chromatally.sources.tables import read_as, read_table, spread_over_cores, table_path, text_column
 from chromatally.workspace import materialise, materialise_measured, scratch_path
 
 log = logging.getLogger(__name__)
@@ -49,12 +51,11 @@ def run_coverage_job(
         reduce_colours: whether to floor channels to multiples of 16, so that near shades count together.
         file_pattern: a shell pattern for names. PNG, GIF, BMP and ``.jpeg`` files are always taken.
     """
-    files = find_files(spark, input_path, file_pattern)
     images, found = materialise_measured(
-        analyse_files(files, step=quantising_step(reduce_colours)),
-        "count(*) AS files_found",
-        "count(reason) AS files_failed",
-        "coalesce(sum(total_pixels), 0) AS total_pixels",
+        analyse_found(find_files(spark, input_path, file_pattern), reduce_colours=reduce_colours),
+        files_found=F.count("*"),
+        files_failed=F.count("reason"),
+        total_pixels=F.zeroifnull(F.sum("total_pixels")),
     )
     tables = coverage.colour_tables(images)
     if not found["files_found"]:
@@ -68,10 +69,22 @@ def run_coverage_job(
 
 
 def find_files(spark: SparkSession, input_path: str, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """``image_path`` and ``image_bytes`` of the files that a run over a directory or file table takes."""
+    """The files that a run takes: rows of a file table, with ``image_bytes``, or the listing of a directory."""
     if input_path.rstrip("/").endswith(".parquet"):
-        return read_as(spark, input_path, "image_files").where(is_listed(file_pattern))
-    return read_files(list_images(text_column(spark, "location", [input_path]), file_pattern))
+        return spread_over_cores(read_as(spark, input_path, "image_files")).where(is_listed(file_pattern))
+    return list_images(text_column(spark, "location", [input_path]), file_pattern)
+
+
+def analyse_found(files: DataFrame, *keep: str, reduce_colours: bool = True) -> DataFrame:
+    """One histogram or failure for each of ``files``.
+
+    Rows of a file table may repeat. A listing names each file once, so its content is read, decoded and counted in
+    one stage, without a shuffle.
+    """
+    step = quantising_step(reduce_colours)
+    if "image_bytes" in files.columns:
+        return analyse_files(files, *keep, step=step)
+    return count_file_colours(read_files(files), *keep, step=step)
 
 
 def store(tables: ColourTables, output_path: str) -> ColourTables:
@@ -79,6 +92,11 @@ def store(tables: ColourTables, output_path: str) -> ColourTables:
     return ColourTables(**write_tables(tables._asdict(), output_path))
 
 
+def load(spark: SparkSession, output_path: str) -> ColourTables:
+    """The result tables that an earlier run stored."""
+    return ColourTables(*(read_stored(spark, output_path, name) for name in ColourTables._fields))
+
+
 def format_report(top_colours: DataFrame) -> str:
     """A top-colours report as a text table."""
     line = "{:>4}  {:<8} {:<14} {:>18} {:>9}".format
@@ -101,8 +119,8 @@ def analyse_paths(
     """
     if not isinstance(paths, DataFrame):
         paths = text_column(spark, "image_path", paths)
-    files = read_files(paths.select("image_path").where("image_path IS NOT NULL").distinct())
-    tables = coverage.colour_tables(materialise(analyse_files(files, step=quantising_step(reduce_colours))))
+    listing = paths.select("image_path").dropna().distinct()
+    tables = coverage.colour_tables(materialise(analyse_found(listing, reduce_colours=reduce_colours)))
     return store(tables, output_path) if output_path else tables
 
 
@@ -117,10 +135,11 @@ def analyse_directories(
     ``directories`` has each one's ``location`` and the name, ``folder``, to report it under. Besides the
     usual tables, ``empty_directories`` is written with the folders in which no image file was found.
     """
-    directories = directories.select("location", "folder").distinct()
+    without_final_slashes = F.regexp_replace("location", r"(?<=[^/:])/+\z", "")
+    directories = directories.select(without_final_slashes.alias("location"), "folder").distinct()
     cores = directories.sparkSession.sparkContext.defaultParallelism
     listing = list_images(directories.repartition(cores, "location"), file_pattern)
-    images = materialise(analyse_files(read_files(listing), "folder", step=quantising_step(reduce_colours)))
+    images = materialise(analyse_found(listing, "folder", reduce_colours=reduce_colours))
     tables = coverage.colour_tables(images, by=["folder"])._asdict()
     empty = directories.join(images.select("folder").distinct(), "folder", "left_anti")
     stored = write_tables({**tables, "empty_directories": empty}, output_path)
@@ -135,18 +154,16 @@ def analyse_path_lists(
 ) -> ColourTables:
     """Analyse lists of paths into a file table, with totals and shares per ``batch_id``.
 
-    A file is decoded once however many lists name it. A path without a file fails with the reason ``missing``.
+    A file is decoded once however many lists name it, and one that many lists name is shared out among tasks. A path
+    without a file fails with the reason ``missing``.
     """
-    wanted = path_lists.where("image_path IS NOT NULL")
-    named = files.join(wanted.select("image_path").distinct(), "image_path", "left_semi")
-    analysed = analyse_files(named, step=quantising_step(reduce_colours))
-    images = (
-        wanted.select("batch_id", "image_path")
-        .distinct()
-        .join(analysed, "image_path", "left")
-        .selectExpr("* EXCEPT (reason)", "IF(total_pixels IS NULL, coalesce(reason, 'missing'), NULL) AS reason")
-    )
-    tables = coverage.colour_tables(materialise(images), by=["batch_id"])
+    wanted = path_lists.select("batch_id", "image_path").where(F.isnotnull("image_path")).distinct()
+    paths = wanted.groupBy("image_path").count()
+    analysed = analyse_found(files.join(paths, "image_path", "left_semi"), reduce_colours=reduce_colours)
+    outcomes = paths.join(analysed, "image_path", "left")
+    images = join_salted(wanted, outcomes, "image_path", size="count", spread_by="batch_id").drop("count")
+    reason = F.when(F.isnull("total_pixels"), F.coalesce("reason", F.lit("missing")))
+    tables = coverage.colour_tables(materialise(images.withColumn("reason", reason)), by=["batch_id"])
     return store(tables, output_path) if output_path else tables
 
 
@@ -194,8 +211,8 @@ def failed_images(spark: SparkSession, data_dir: str, output_path: str | None =
 
 def lossless_exact_coverage(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store and return the global table of exact colours over PNG, GIF and BMP, whose levels are not lossy."""
-    images = analyse_files(listed_files(spark, data_dir).where(IS_LOSSLESS), step=EXACT)
-    colours = coverage.by_falling_coverage(coverage.global_colours(images))
+    images = analyse_files(listed_files(spark, data_dir).where(file_format().isin(*LOSSLESS_FORMATS)), step=EXACT)
+    colours = coverage.sorted_global_colours(images)
     return write_table(colours, output_path or scratch_path(spark, "coverage"), "global_colours")
 
 
@@ -206,12 +223,12 @@ def path_list_job(spark: SparkSession, data_dir: str, output_path: str | None =
         read_table(spark, data_dir, "image_files"),
         output_path or scratch_path(spark, "path-lists"),
     )
-    counted = tables.per_image_stats.selectExpr("batch_id", "image_path", "'ok' AS status", "pixel_count")
-    status = "IF(reason = 'missing', 'missing', 'failed') AS status"
-    others = tables.failed_images.selectExpr("batch_id", "image_path", status)
+    counted = tables.per_image_stats.select("batch_id", "image_path", F.lit("ok").alias("status"), "pixel_count")
+    status = F.when(F.col("reason") == "missing", "missing").otherwise("failed")
+    others = tables.failed_images.select("batch_id", "image_path", status.alias("status"))
     return counted.unionByName(others, allowMissingColumns=True)
 
 
 def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed file that decodes, as a uniform RGB raster for later analyses."""
-    return rgb_images(listed_files(spark, data_dir))
+    return rgb_images(read_table(spark, data_dir, "image_files").where(is_listed()))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromatally.operators import folders, trends
+from chromatally.operators import folders, tones, trends
+from chromatally.operators.images import subject_histograms
 from chromatally.plans.rasters import archive_histograms
 from chromatally.sources.tables import read_table
 
@@ -12,6 +13,11 @@ def folder_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.ranked_colours(archive_histograms(spark, data_dir, "folder"))
 
 
+def subject_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder's ranked colours without each photo's backdrop, which otherwise drowns the specimens."""
+    return folders.ranked_colours(subject_histograms(read_table(spark, data_dir, "rasters"), "folder"))
+
+
 def folder_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Image, pixel and colour totals rolled up the directory tree."""
     return folders.tree_rollup(archive_histograms(spark, data_dir, "folder"))
@@ -34,9 +40,9 @@ def folder_colour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's red, green and blue levels, to judge exposure, clipping and colour cast."""
-    return folders.channel_histograms(read_table(spark, data_dir, "rasters"))
+    return tones.channel_histograms(read_table(spark, data_dir, "rasters"))
 
 
 def hue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder by twelve hue sectors and neutral tones, so that shades of one hue count together."""
-    return folders.hue_coverage(read_table(spark, data_dir, "rasters"))
+    return tones.hue_coverage(read_table(spark, data_dir, "rasters"))

@@ -1,6 +1,6 @@
 """The results of the jobs in :mod:`chromatally.plans.folders`, stated in DuckDB SQL."""
 
-from chromatally.plans.shared_sql import HEX, IMAGES, RGB, TOP_COLOUR
+from chromatally.plans.shared_sql import BACKDROPS, HEX, IMAGES, RGB, TOP_COLOUR
 
 FOLDER_COLOUR_COVERAGE = f"""
 WITH {IMAGES}
@@ -10,6 +10,14 @@ SELECT folder, {HEX} AS hex_colour, {RGB} AS rgb, count(*) AS total_pixel_count,
 FROM image_pixels GROUP BY folder, colour
 """
 
+SUBJECT_COLOUR_COVERAGE = f"""
+WITH {IMAGES}, {BACKDROPS}
+SELECT folder, {HEX} AS hex_colour, {RGB} AS rgb, sum(n)::BIGINT AS total_pixel_count,
+       sum(n) / sum(sum(n)) OVER (PARTITION BY folder) * 100 AS coverage_percentage,
+       (row_number() OVER (PARTITION BY folder ORDER BY sum(n) DESC, colour))::INTEGER AS colour_rank
+FROM image_colours JOIN backdrops USING (image_path) WHERE {HEX} <> backdrop_colour GROUP BY folder, colour
+"""
+
 FOLDER_TREE_ROLLUP = f"""
 WITH {IMAGES},
 placed AS (

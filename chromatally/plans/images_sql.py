@@ -1,6 +1,6 @@
 """The results of the jobs in :mod:`chromatally.plans.images` that need no iteration, stated in DuckDB SQL."""
 
-from chromatally.plans.shared_sql import HEX, IMAGES, RGB, TOP_COLOUR
+from chromatally.plans.shared_sql import BACKDROPS, HEX, IMAGES, RGB, TOP_COLOUR
 
 IMAGE_TOP_COLOURS = f"""
 WITH {IMAGES}
@@ -25,11 +25,7 @@ SELECT * FROM means JOIN variety USING (image_path)
 """
 
 FOREGROUND_COLOURS = f"""
-WITH {IMAGES},
-borders AS (
-    SELECT image_path, colour, count(*) AS n FROM image_pixels
-    WHERE place // width IN (0, height - 1) OR place % width IN (0, width - 1) GROUP BY ALL),
-backdrops AS (SELECT image_path, {TOP_COLOUR} AS backdrop_colour FROM borders GROUP BY image_path),
+WITH {IMAGES}, {BACKDROPS},
 marked AS (SELECT *, {HEX} <> backdrop_colour AS in_front FROM image_colours JOIN backdrops USING (image_path))
 SELECT image_path, backdrop_colour, sum(IF(in_front, n, 0))::BIGINT AS foreground_pixels,
        sum(IF(in_front, n, 0)) / sum(n) * 100 AS foreground_percentage,

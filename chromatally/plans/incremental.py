@@ -9,15 +9,24 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import parse_colour
+from chromatally.functions.columns import sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.shares import percentage
 from chromatally.operators import coverage
-from chromatally.operators.aggregates import summarise, with_overall
+from chromatally.operators.aggregates import with_overall
 from chromatally.operators.coverage import DETAILED_SCHEMA, GLOBAL_SCHEMA
-from chromatally.operators.events import REJECTED_SCHEMA, event_histograms, last_events, rejected_events, version_history
-from chromatally.operators.histograms import image_histograms
+from chromatally.operators.events import (
+    EVENT_ORDER,
+    REJECTED_SCHEMA,
+    event_histograms,
+    last_events,
+    rejected_events,
+    version_history,
+)
+from chromatally.operators.histograms import colour_rows, image_histograms
 from chromatally.sources.batches import BatchLog, KeyedTable, Milestones
 from chromatally.sources.results import write_table
 from chromatally.sources.tables import read_table
@@ -50,13 +59,13 @@ class StoredArchive:
     def load(self, rasters: DataFrame) -> None:
         """Count the archive as version 0. This does nothing if it has been loaded before."""
         if self.version() is None:
-            changes = materialise(image_histograms(rasters, "folder")).selectExpr(
-                "*",
-                "timestamp(NULL) AS event_time",
-                "bigint(NULL) AS event_id",
-                f"CAST(NULL AS struct<folder:string,histogram:{HISTOGRAM_TYPE}>) AS old",
-            )
-            self._commit(0, changes)
+            nothing = F.lit(None)
+            without_past = {
+                "event_time": nothing.cast("timestamp"),
+                "event_id": nothing.cast("bigint"),
+                "old": nothing.cast(f"struct<folder:string,histogram:{HISTOGRAM_TYPE}>"),
+            }
+            self._commit(0, materialise(image_histograms(rasters, "folder")).withColumns(without_past))
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Let each image's last usable event take effect, and return the folders that this touched.
@@ -70,14 +79,15 @@ class StoredArchive:
         known = self._images.read(before=version).join(
             events.select("image_path").distinct(), "image_path", "left_semi"
         )
+        old = known.select("image_path", F.struct("folder", "histogram", *EVENT_ORDER).alias("old"))
         effective = (
             last_events(event_histograms(events))
-            .join(known.selectExpr("image_path", "struct(* EXCEPT (image_path)) AS old"), "image_path", "left")
-            .where("old.event_id IS NULL OR (event_time, event_id) > (old.event_time, old.event_id)")
+            .join(old, "image_path", "left")
+            .where(F.isnull("old.event_id") | (F.struct(*EVENT_ORDER) > F.struct("old.event_time", "old.event_id")))
         )
         (changes, found), _ = run_together(
             self.spark,
-            partial(materialise_measured, effective, "count(*) AS changes"),
+            partial(materialise_measured, effective, changes=F.count("*")),
             partial(self._set_aside, rejected_events(events)),
         )
         if found["changes"]:
@@ -120,7 +130,7 @@ class StoredArchive:
         self._applied.reach(version)
 
     def _update_detailed(self, version: int, changes: DataFrame) -> None:
-        self._detailed.replace(version, coverage.detailed_colours(changes), changes.where("histogram IS NULL"))
+        self._detailed.replace(version, coverage.detailed_colours(changes), changes.where(F.isnull("histogram")))
 
     def _update_global(self, version: int, changes: DataFrame) -> None:
         self._global.write(version, _adjusted(self._global.latest(before=version), changes))
@@ -133,19 +143,22 @@ class StoredArchive:
 
 def _touched_folders(changes: DataFrame) -> DataFrame:
     """The folders that the deciding events name, and those from which they take an image away."""
-    folders = "array_compact(array(folder, IF(old.histogram IS NULL, NULL, old.folder)))"
-    return changes.selectExpr(f"explode({folders}) AS folder").distinct()
+    folders = F.array("folder", F.when(F.isnotnull("old.histogram"), F.col("old.folder")))
+    return changes.select(F.explode(folders).alias("folder")).dropna().distinct()
 
 
 def _adjusted(stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A ``stored`` global table plus the new and less the old histograms. Colours that reach zero leave it."""
-    sides = changes.selectExpr("stack(2, folder, histogram, 1, old.folder, old.histogram, -1) AS (folder, histogram, sign)")
-    entries = sides.selectExpr(*by, "sign", "explode(histogram) AS (colour, pixels)")
-    terms = entries.selectExpr(*by, "colour", "sign * pixels AS pixels").unionByName(
-        stored.selectExpr(*by, f"{parse_colour('hex_colour')} AS colour", "total_pixel_count AS pixels")
+    added = F.struct("folder", "histogram", F.lit(1).alias("sign"))
+    removed = F.struct("old.folder", "old.histogram", F.lit(-1).alias("sign"))
+    entries = colour_rows(changes.select(F.inline(F.array(added, removed))), *by, "sign")
+    totals = (
+        entries.select(*by, "colour", (F.col("sign") * F.col("pixel_count")).alias("total_pixel_count"))
+        .unionByName(stored.select(*by, parse_colour("hex_colour").alias("colour"), "total_pixel_count"))
+        .groupBy(*by, "colour")
+        .agg(*sums("total_pixel_count"))
     )
-    totals = summarise(terms, [*by, "colour"], "sum(pixels) AS total_pixel_count")
-    return coverage.labelled_coverage(totals.where("total_pixel_count > 0"), by)
+    return coverage.labelled_coverage(totals.where(F.col("total_pixel_count") > 0), by)
 
 
 def _follow_feed(
@@ -165,33 +178,29 @@ def merge_image_changes(spark: SparkSession, data_dir: str, output_path: str | N
 def incremental_global_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the global table of ``rasters``, update it from the feed and show how each colour changed."""
     archive, _ = _follow_feed(spark, data_dir, output_path, "global_colours")
-    before = archive.global_colours(0).selectExpr("hex_colour", "total_pixel_count AS before", "0L AS after")
-    after = archive.global_colours().selectExpr("hex_colour", "0L AS before", "total_pixel_count AS after")
-    both = summarise(
-        before.unionByName(after), ["hex_colour"], "sum(before) AS pixels_before", "sum(after) AS pixels_after"
-    )
-    return with_overall(both, "pixels_before", "pixels_after").selectExpr(
-        "* EXCEPT (overall)",
-        "pixels_after - pixels_before AS pixel_change",
-        f"{percentage('pixels_after', 'overall.pixels_after')} AS coverage_percentage",
+    before = archive.global_colours(0).select("hex_colour", F.col("total_pixel_count").alias("pixels_before"))
+    after = archive.global_colours().select("hex_colour", F.col("total_pixel_count").alias("pixels_after"))
+    both = before.join(after, "hex_colour", "full").fillna(0)
+    return with_overall(both, "pixels_before", "pixels_after").select(
+        *both.columns,
+        (F.col("pixels_after") - F.col("pixels_before")).alias("pixel_change"),
+        percentage("pixels_after", "overall.pixels_after").alias("coverage_percentage"),
     )
 
 
 def refresh_changed_folders(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store a colour table per folder, replace those that the feed touches and sum up every folder."""
     archive, touched = _follow_feed(spark, data_dir, output_path, "folder_colours")
-    rows = (
+    return (
         archive.folder_colours()
-        .selectExpr("folder", "false AS touched", "total_pixel_count")
-        .unionByName(archive.folder_colours(0).selectExpr("folder", "false AS touched"), allowMissingColumns=True)
-        .unionByName(touched.selectExpr("folder", "true AS touched"), allowMissingColumns=True)
-    )
-    return summarise(
-        rows,
-        ["folder"],
-        "bool_or(touched) AS touched",
-        "count(total_pixel_count) AS colours",
-        "coalesce(sum(total_pixel_count), 0) AS total_pixels",
+        .unionByName(archive.folder_colours(0).select("folder"), allowMissingColumns=True)
+        .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(
+            (F.count("touched") > 0).alias("touched"),
+            F.count("total_pixel_count").alias("colours"),
+            F.zeroifnull(F.sum("total_pixel_count")).alias("total_pixels"),
+        )
     )
 
 

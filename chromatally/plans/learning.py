@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.operators import looks, varieties
 from chromatally.plans.rasters import archive_histograms
@@ -48,6 +49,6 @@ def variety_classifier(spark: SparkSession, data_dir: str, output_path: str | No
         partial(write_table, model.to_table(spark), output_path, "variety_model"),
     )
     accuracy = write_table(varieties.held_out_accuracy(predictions), output_path, "variety_accuracy")
-    if log.isEnabledFor(logging.INFO) and (overall := accuracy.where("variety IS NULL").first()):
-        log.info("%d of %d held-out images were told right", overall.correct, overall.images)
+    if log.isEnabledFor(logging.INFO) and (overall := accuracy.where(F.isnull("variety")).first()):
+        log.info("%d of %d held-out images were predicted correctly", overall.correct, overall.images)
     return predictions

@@ -1,6 +1,7 @@
 """The coverage job and its variants for images that arrive decoded, in the table ``rasters``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import EXACT, QUANTISED, quantising_step
 from chromatally.operators import coverage
@@ -35,7 +36,7 @@ def raster_quarantine(spark: SparkSession, data_dir: str, output_path: str | Non
     """Store each raster once, under ``verdict=accepted`` or ``verdict=quarantined``, and list the latter."""
     judged = with_verdict(first_deliveries(read_table(spark, data_dir, "rasters")))
     stored = write_table(judged, output_path or scratch_path(spark, "quarantine"), "rasters", "verdict")
-    return stored.where("verdict = 'quarantined'").selectExpr("image_path", "folder", "reason", "actual_bytes")
+    return stored.where(F.col("verdict") == "quarantined").select("image_path", "folder", "reason", "actual_bytes")
 
 
 def nested_colour_results(spark: SparkSession, data_dir: str) -> DataFrame:

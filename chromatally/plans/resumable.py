@@ -1,52 +1,62 @@
 """A coverage job that can be stopped at any moment and continued from what it has stored."""
 
 import logging
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.functions.colour import quantising_step
-from chromatally.functions.histogram import HISTOGRAM_TYPE
+from chromatally.functions.histogram import HISTOGRAM_TYPE, counted_pixels
 from chromatally.operators import coverage
-from chromatally.operators.decoding import analyse_files
-from chromatally.plans.coverage import listed_files, store
+from chromatally.plans.coverage import analyse_found, listed_files, store
 from chromatally.sources.batches import BatchLog, Milestones
 from chromatally.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
+DEFAULT_INSTALMENTS = 4
+
 _FINISHED_SCHEMA = f"image_path string, reason string, total_pixels int, histogram {HISTOGRAM_TYPE}"
 
-# Files are worked off in the order of this number, which is short enough to be exact as a double.
-_TURN = "shiftright(xxhash64(image_path), 12)"
+
+def _turn() -> Column:
+    """Files are worked off in the order of this non-negative number, which is short enough to be exact as a double."""
+    return F.shiftrightunsigned(F.xxhash64("image_path"), 12)
 
 
 class ResumableCoverage:
     """Analyses files in instalments. Each stores its files' colour counts and failures in one atomic batch.
 
-    The stored counts are the record of progress, so the two cannot disagree. Every instalment scans the input,
-    and a stop wastes at most one: choose their number by how much decoding may be lost.
+    The stored counts are the record of progress, so the two cannot disagree. A stop wastes at most one instalment:
+    choose their number by how much decoding may be lost. From a directory, an instalment reads only its own files. A
+    file table is scanned once per instalment, which costs little beside decoding as long as there are few.
     """
 
     def __init__(self, spark: SparkSession, output_path: str, reduce_colours: bool = True):
         self.output_path = output_path
-        self.step = quantising_step(reduce_colours)
-        self._finished = BatchLog(spark, f"{output_path}/progress/step_{self.step}/files", _FINISHED_SCHEMA)
-        self._published = Milestones(spark, f"{output_path}/progress/step_{self.step}/published")
+        self.reduce_colours = reduce_colours
+        progress = f"{output_path}/progress/step_{quantising_step(reduce_colours)}"
+        self._finished = BatchLog(spark, f"{progress}/files", _FINISHED_SCHEMA)
+        self._published = Milestones(spark, f"{progress}/published")
 
-    def run(self, files: DataFrame, instalments: int = 4, stop_after: int | None = None) -> bool:
+    def run(self, files: DataFrame, instalments: int = DEFAULT_INSTALMENTS, stop_after: int | None = None) -> bool:
         """Analyse those of ``files`` that are not finished yet, then write the result tables.
 
-        ``stop_after`` limits the instalments of this call, to fit a time slot. Returns whether all is done.
+        ``files`` come from :func:`~chromatally.plans.coverage.find_files`. ``stop_after`` limits the instalments of
+        this call, to fit a time slot. Returns whether all is done.
         """
+        if instalments < 1:
+            raise ValueError(f"There must be at least one instalment, not {instalments}.")
         ends = self._plan(files, instalments)
         batch = max(self._finished.batches(), default=0)
-        for done, (start, end) in enumerate(zip([-(2**52), *ends], ends)):
+        for done, (previous, end) in enumerate(pairwise([-1, *ends])):
             if done == stop_after:
                 log.info("Stopping with %d of %d instalments left", len(ends) - done, len(ends))
                 return False
             batch += 1
-            pending = self._unfinished(files, f"{_TURN} > {start}L AND {_TURN} <= {end}L")
-            self._finished.write(batch, analyse_files(pending, step=self.step))
+            pending = self._unfinished(files, _turn().between(previous + 1, end))
+            self._finished.write(batch, analyse_found(pending, reduce_colours=self.reduce_colours))
         if batch and self._published.last() != batch:
             store(coverage.colour_tables(self._finished.read()), self.output_path)
             self._published.reach(batch)
@@ -55,11 +65,11 @@ class ResumableCoverage:
     def _plan(self, files: DataFrame, instalments: int) -> list[int]:
         """The last turn of each instalment, such that they take about equal parts of the unfinished files."""
         paths = files.select("image_path").distinct().join(self._finished.read(), "image_path", "left_anti")
-        parts = ", ".join(f"{part / instalments}D" for part in range(1, instalments + 1))
-        ends, last = paths.selectExpr(f"percentile_approx({_TURN}, array({parts}))", f"max({_TURN})").first()
+        parts = [part / instalments for part in range(1, instalments + 1)]
+        ends, last = paths.agg(F.percentile_approx(_turn(), parts), F.max(_turn())).first()
         return sorted({*ends, last}) if ends else []
 
-    def _unfinished(self, files: DataFrame, in_turn: str) -> DataFrame:
+    def _unfinished(self, files: DataFrame, in_turn: Column) -> DataFrame:
         """The unfinished files of one instalment. Unless the input has grown, this needs no join."""
         finished = self._finished.read().select("image_path").where(in_turn)
         files = files.where(in_turn)
@@ -67,11 +77,8 @@ class ResumableCoverage:
 
     def statuses(self) -> DataFrame:
         """Every finished file, whether it was decoded, and the sum of its stored colour counts."""
-        return self._finished.read().selectExpr(
-            "image_path",
-            "IF(reason IS NULL, 'ok', 'failed') AS status",
-            "aggregate(map_values(histogram), 0L, (sum, pixels) -> sum + pixels) AS pixel_count",
-        )
+        status = F.when(F.isnull("reason"), "ok").otherwise("failed")
+        return self._finished.read().select("image_path", status.alias("status"), counted_pixels().alias("pixel_count"))
 
 
 def resume_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

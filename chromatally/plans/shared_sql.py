@@ -38,6 +38,12 @@ image_pixels AS {pixels_of("images")},
 image_colours AS (
     SELECT image_path, folder, captured_at, area, colour, count(*) AS n FROM image_pixels GROUP BY ALL)"""
 
+BACKDROPS = f"""
+borders AS (
+    SELECT image_path, colour, count(*) AS n FROM image_pixels
+    WHERE place // width IN (0, height - 1) OR place % width IN (0, width - 1) GROUP BY ALL),
+backdrops AS (SELECT image_path, {TOP_COLOUR} AS backdrop_colour FROM borders GROUP BY image_path)"""
+
 EVENTS = f"""
 usable AS MATERIALIZED (
     SELECT DISTINCT * FROM raster_events

@@ -36,7 +36,7 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch."""
-        writer = rows.selectExpr(*self.columns).write.mode("overwrite")
+        writer = rows.select(*self.columns).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -85,22 +85,22 @@ class KeyedTable:
         if len(batches) < 2:
             return rows
         changes = self._changes.read_numbered(batches[1:])
-        newest = changes.groupBy(*self.key).agg(F.expr("max(batch) AS batch"))
+        newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         if len(batches) > 2:
             changes = changes.join(newest, [*self.key, "batch"], "left_semi")
-        kept = rows.join(newest, self.key, "left_anti").selectExpr(*self._full.columns)
-        return kept.unionByName(changes.where("NOT removed").drop("removed", "batch"))
+        kept = rows.join(newest, self.key, "left_anti").select(*self._full.columns)
+        return kept.unionByName(changes.where(~F.col("removed")).drop("removed", "batch"))
 
     def together_with(self, rows: DataFrame, before: int) -> DataFrame:
         """``rows``, and in the same columns what the table held for their keys ``before`` a batch."""
         stored = self.read(before).join(rows.select(*self.key).distinct(), self.key, "left_semi")
-        return stored.selectExpr(*rows.columns).unionByName(rows)
+        return stored.select(*rows.columns).unionByName(rows)
 
     def replace(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their old rows in any case."""
-        changes = rows.selectExpr(*self._full.columns, "false AS removed")
+        changes = rows.select(*self._full.columns, F.lit(False).alias("removed"))
         if cleared is not None:
-            markers = cleared.selectExpr(*self.key, "true AS removed")
+            markers = cleared.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         earlier = self._in_force(before=batch)
         if not earlier:
@@ -109,7 +109,7 @@ class KeyedTable:
             self._changes.write(batch, changes)
         else:
             kept = self.read(before=batch).join(changes.select(*self.key).distinct(), self.key, "left_anti")
-            self._full.write(batch, kept.unionByName(rows.selectExpr(*self._full.columns)))
+            self._full.write(batch, kept.unionByName(rows.select(*self._full.columns)))
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a retry of the last batch needs, for a retention job to remove."""

@@ -14,13 +14,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
+from chromatally.functions.paths import DEFAULT_PATTERN, file_name, is_listed
+from chromatally.sources.hadoop import escape_glob, qualified
 from chromatally.workspace import materialise_measured
 
 _ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?P<host>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
@@ -104,10 +107,10 @@ def list_images(directories: DataFrame, file_pattern: str = DEFAULT_PATTERN) ->
 
 def balance(listing: DataFrame) -> DataFrame:
     """Freeze a listing and deal it out to tasks of about equal work. Only paths move, never content."""
-    size = "byte_length" if "byte_length" in listing.columns else _TYPICAL_FILE
-    listing, found = materialise_measured(listing, "count(*) AS files", f"sum({size} + {_OPEN_COST}L) AS work")
+    size = F.col("byte_length") if "byte_length" in listing.columns else F.lit(_TYPICAL_FILE)
+    listing, found = materialise_measured(listing, files=F.count("*"), work=F.zeroifnull(F.sum(size + _OPEN_COST)))
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    tasks = min(found["files"], max(cores, (found["work"] or 0) // _BYTES_PER_TASK))
+    tasks = min(found["files"], max(cores, found["work"] // _BYTES_PER_TASK))
     return listing.repartition(max(tasks, 1), "image_path")
 
 
@@ -140,5 +143,24 @@ def write_files(files: DataFrame) -> DataFrame:
                 storage.write(path, content.as_buffer())
             yield batch.drop_columns("image_bytes")
 
-    sized = files.drop("byte_length").selectExpr("*", "bigint(length(image_bytes)) AS byte_length")
+    sized = files.withColumn("byte_length", F.length("image_bytes").cast("bigint"))
     return sized.mapInArrow(write, sized.drop("image_bytes").schema)
+
+
+def stream_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """The files directly in ``directory``, as they arrive, in the columns of ``image_files``.
+
+    This is Spark's own file stream, which remembers what it has seen. It reads a file once, so files have to be moved
+    in whole, and it passes over empty files and names that start with an underscore.
+    """
+    folder = qualified(spark, directory)
+    # Without the recursive lookup, a path with brackets or stars has every batch of n files read n times.
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", escape_glob(directory) != directory)
+    files = reader.schema(_BINARY_FILE_SCHEMA).load(escape_glob(directory))
+    return files.where(F.col("path") == F.concat(F.lit(posixpath.join(folder, "")), file_name("path"))).select(
+        F.col("path").alias("image_path"),
+        F.lit(folder).alias("folder"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("byte_length"),
+        F.col("content").alias("image_bytes"),
+    )

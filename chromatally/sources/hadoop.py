@@ -1,12 +1,15 @@
 """The few file-system calls that the DataFrame API lacks, made through the session's Hadoop configuration."""
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PATH = "org.apache.hadoop.fs.Path"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +18,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, as Spark's file sources spell it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a complete, percent-encoded URI."""
     file_system, location = _locate(spark, path)
@@ -30,8 +39,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def estimate_row_groups(scan: DataFrame) -> int:
+    """About how many Parquet row groups ``scan`` reads, going by the footer of its first file."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return 0
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    first = getattr(spark._jvm, _PATH)(spark._jvm.java.net.URI(files[0]))
+    source = parquet.util.HadoopInputFile.fromPath(first, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return len(files) * reader.getRowGroups().size()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chromatally.sources.hadoop import escape_glob
 from chromatally.workspace import run_together
@@ -16,6 +16,11 @@ def write_table(rows: DataFrame, output_path: str, name: str, *partition_by: str
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def read_stored(spark: SparkSession, output_path: str, name: str) -> DataFrame:
+    """The table ``name`` as an earlier run wrote it."""
+    return spark.read.parquet(escape_glob(f"{output_path}/{name}"))
+
+
 def write_tables(tables: Mapping[str, DataFrame], output_path: str) -> dict[str, DataFrame]:
     """Write several tables side by side and return them as stored."""
     spark = next(iter(tables.values())).sparkSession

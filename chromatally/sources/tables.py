@@ -5,7 +5,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from chromatally.sources.hadoop import escape_glob
+from chromatally.sources.hadoop import escape_glob, estimate_row_groups
 
 _RASTER = "height int, width int, n_channels int, pixels binary"
 
@@ -47,9 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a Parquet ``scan`` out evenly if it has too few row groups to keep all cores busy.
+
+    One task reads a whole row group, and decoding a file costs far more than moving it. A table with enough row
+    groups, as any large one has, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if estimate_row_groups(scan) < cores else scan
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that picks up each of its Parquet files once."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

@@ -3,17 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chromatally.functions.colour import HEX_COLOUR, RGB
+from chromatally.functions.colour import hex_colour, rgb_text
+from chromatally.functions.columns import sums
+from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
 from chromatally.operators import coverage
-from chromatally.operators.aggregates import summarise, with_coverage
+from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import DETAILED_SCHEMA, GLOBAL_SCHEMA
-from chromatally.operators.decoding import decode_files
+from chromatally.operators.decoding import count_file_colours
 from chromatally.operators.histograms import count_colours, valid_rasters
-from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
 from chromatally.sources.batches import BatchLog, KeyedTable
 from chromatally.sources.tables import stream_table
-from chromatally.streaming.job import TableJob
+from chromatally.streaming.job import TableJob, first_arrivals
 from chromatally.workspace import run_together, scratch_path
 
 _FOLDER_SCHEMA = "folder string, files_decoded bigint, files_failed bigint, total_pixels bigint, newest_file timestamp"
@@ -30,8 +32,8 @@ class FileIngest(TableJob):
         self.folder_totals = KeyedTable(spark, f"{output_path}/folder_totals", _FOLDER_SCHEMA, ["folder"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_files(stream.where(is_listed(self.file_pattern)), "folder", "modified_at")
-        return count_colours(decoded).dropDuplicates(["image_path"])
+        images = count_file_colours(stream.where(is_listed(self.file_pattern)), "folder", "modified_at")
+        return first_arrivals(images, "image_path")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         run_together(
@@ -42,20 +44,16 @@ class FileIngest(TableJob):
         )
 
     def _add_to_totals(self, images: DataFrame, batch: int) -> None:
-        arrived = images.selectExpr(
-            "folder",
-            "int(reason IS NULL) AS files_decoded",
-            "int(reason IS NOT NULL) AS files_failed",
-            "coalesce(total_pixels, 0) AS total_pixels",
-            "modified_at AS newest_file",
+        arrived = images.groupBy("folder").agg(
+            F.count("total_pixels").alias("files_decoded"),
+            F.count("reason").alias("files_failed"),
+            F.zeroifnull(F.sum("total_pixels")).alias("total_pixels"),
+            F.max("modified_at").alias("newest_file"),
         )
-        totals = summarise(
-            self.folder_totals.together_with(arrived, before=batch),
-            ["folder"],
-            "sum(files_decoded) AS files_decoded",
-            "sum(files_failed) AS files_failed",
-            "sum(total_pixels) AS total_pixels",
-            "max(newest_file) AS newest_file",
+        totals = (
+            self.folder_totals.together_with(arrived, before=batch)
+            .groupBy("folder")
+            .agg(*sums("files_decoded", "files_failed", "total_pixels"), F.max("newest_file").alias("newest_file"))
         )
         self.folder_totals.replace(batch, totals)
 
@@ -74,10 +72,10 @@ class GlobalColours(TableJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         images = count_colours(valid_rasters(stream)).dropDuplicates(["image_path"])
-        return coverage.colour_totals(images, (), "count(*) AS images")
+        return coverage.colour_totals(images, images=F.count("*"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.global_colours.write(batch, with_coverage(rows, "total_pixel_count").selectExpr("*", HEX_COLOUR, RGB))
+        self.global_colours.write(batch, with_coverage(rows, "total_pixel_count").select("*", hex_colour(), rgb_text()))
 
     def result(self) -> DataFrame:
         return self.global_colours.latest()

@@ -5,10 +5,11 @@ with the pixels in Base64.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chromatally.functions.validity import EVENT_FAULT
-from chromatally.operators.coverage import IMAGE_DATA, IMAGE_DATA_TYPE
+from chromatally.functions.validity import event_fault
+from chromatally.operators.coverage import IMAGE_DATA_TYPE, image_data
 from chromatally.operators.histograms import count_colours
 from chromatally.sources.tables import SCHEMAS
 from chromatally.sources.topics import Topic
@@ -20,17 +21,19 @@ RESULT_SCHEMA = (
 )
 
 # Spark's default would cut timestamps to milliseconds.
-_JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", 'timeZone', 'UTC')"""
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def to_messages(rows: DataFrame) -> DataFrame:
     """Each row as a JSON message."""
-    return rows.selectExpr("binary(image_path) AS key", f"binary(to_json(struct(*), {_JSON_OPTIONS})) AS value")
+    body = F.to_json(F.struct("*"), _JSON_OPTIONS)
+    return rows.select(F.col("image_path").cast("binary").alias("key"), body.cast("binary").alias("value"))
 
 
 def from_messages(messages: DataFrame, schema: str, *keep: str) -> DataFrame:
     """The fields of JSON messages; null where a message lacks them or cannot be read."""
-    return messages.selectExpr(*keep, f"inline(array(from_json(string(value), '{schema}')))")
+    # Behind a generator, a message is parsed once however many of its fields are used.
+    return messages.select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), schema))))
 
 
 class ColourResponder(StreamJob):
@@ -44,23 +47,24 @@ class ColourResponder(StreamJob):
         self.results = results
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = from_messages(stream, SCHEMAS["raster_events"], "value").selectExpr(
-            "coalesce(string(event_id), md5(value), '') AS message_id",
-            "* EXCEPT (value, folder, received_at, pixels)",
-            f"IF(event_id IS NULL OR image_path IS NULL, 'malformed', {EVENT_FAULT}) AS reason",
-            "IF(reason IS NULL AND event_type = 'put', pixels, NULL) AS pixels",
+        is_malformed = F.isnull("event_id") | F.isnull("image_path")
+        status = (
+            F.when(F.isnotnull("reason"), "rejected")
+            .when(F.col("event_type") == "put", "analysed")
+            .otherwise("deleted")
         )
-        answers = count_colours(events, key="message_id").dropDuplicates(["message_id"])
-        results = answers.selectExpr(
-            "event_id",
-            "image_path",
-            "event_time",
-            """CASE WHEN reason IS NOT NULL THEN 'rejected'
-                    WHEN event_type = 'put' THEN 'analysed'
-                    ELSE 'deleted' END AS status""",
-            "reason",
-            f"IF(histogram IS NULL, NULL, {IMAGE_DATA}) AS image_data",
+        is_analysed = F.col("status") == "analysed"
+        events = (
+            from_messages(stream, SCHEMAS["raster_events"], "value")
+            .withColumn("message_id", F.coalesce(F.col("event_id").cast("string"), F.md5("value"), F.lit("")))
+            .withColumn("reason", F.when(is_malformed, "malformed").otherwise(event_fault()))
+            .withColumn("status", status)
+            .withColumn("pixels", F.when(is_analysed, F.col("pixels")))
+            .drop("value", "folder", "event_type", "received_at")
         )
+        answers = count_colours(events, key="message_id").dropDuplicates(["message_id"])
+        colours = F.when(is_analysed, image_data()).alias("image_data")
+        results = answers.select("event_id", "image_path", "event_time", "status", "reason", colours)
         return self.results.publisher(to_messages(results))
 
     def result(self) -> DataFrame:

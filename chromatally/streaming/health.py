@@ -3,24 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chromatally.functions.columns import sums
 from chromatally.functions.times import HOUR, micros_between, period_start
-from chromatally.functions.validity import EVENT_FAULT
-from chromatally.operators.aggregates import summarise
+from chromatally.functions.validity import event_fault
 from chromatally.sources.batches import BatchLog, KeyedTable
 from chromatally.sources.tables import SCHEMAS, stream_table
 from chromatally.streaming.job import TableJob, first_arrivals
 from chromatally.workspace import run_together, scratch_path
 
-# What each hourly figure counts. A row without an event_id stands for a delivery.
-_COUNTED = {
-    "deliveries": "event_id IS NULL",
-    "events": "event_id IS NOT NULL",
-    "puts": "reason IS NULL AND event_type = 'put'",
-    "deletes": "reason IS NULL AND event_type = 'delete'",
-    "rejected": "reason IS NOT NULL",
-    "late": f"{micros_between('event_time', 'received_at')} > {HOUR}L",
-}
+# An event is late if it is received more than this long after its event_time.
+LATE_AFTER = HOUR
+
+_FIGURES = ("deliveries", "events", "puts", "deletes", "rejected", "late")
 
 
 class FeedHealth(TableJob):
@@ -28,31 +24,31 @@ class FeedHealth(TableJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        schema = "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _COUNTED)
+        schema = "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _FIGURES)
         self.hours = KeyedTable(spark, f"{output_path}/feed_health", schema, ["hour_start"])
         self.quarantine = BatchLog(spark, f"{output_path}/quarantine", f"{SCHEMAS['raster_events']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = stream.selectExpr(
-            "* EXCEPT (pixels)", f"{EVENT_FAULT} AS reason", "IF(reason IS NULL, NULL, pixels) AS pixels"
-        )
-        return first_arrivals(judged, "event_id").unionByName(stream.select("received_at"), allowMissingColumns=True)
+        """Each event once, with its pixels only if it is rejected, and a row without an event for each delivery."""
+        judged = stream.withColumn("reason", event_fault())
+        events = first_arrivals(judged.withColumn("pixels", F.when(F.isnotnull("reason"), F.col("pixels"))), "event_id")
+        return events.unionByName(stream.select("received_at"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = summarise(
-            rows,
-            [f"{period_start('received_at', HOUR)} AS hour_start"],
-            *(f"count_if({condition}) AS {name}" for name, condition in _COUNTED.items()),
-        )
-        totals = summarise(
-            self.hours.together_with(arrived, before=batch),
-            ["hour_start"],
-            *(f"sum({name}) AS {name}" for name in _COUNTED),
+        is_usable, event_type = F.isnull("reason"), F.col("event_type")
+        arrived = rows.groupBy(period_start("received_at", HOUR).alias("hour_start")).agg(
+            F.count_if(F.isnull("event_id")).alias("deliveries"),
+            F.count("event_id").alias("events"),
+            F.count_if(is_usable & (event_type == "put")).alias("puts"),
+            F.count_if(is_usable & (event_type == "delete")).alias("deletes"),
+            F.count("reason").alias("rejected"),
+            F.count_if(micros_between("event_time", "received_at") > LATE_AFTER).alias("late"),
         )
+        totals = self.hours.together_with(arrived, before=batch).groupBy("hour_start").agg(*sums(*_FIGURES))
         run_together(
             self.spark,
             partial(self.hours.replace, batch, totals),
-            partial(self.quarantine.write, batch, rows.where(_COUNTED["rejected"])),
+            partial(self.quarantine.write, batch, rows.where(~is_usable)),
         )
 
     def result(self) -> DataFrame:

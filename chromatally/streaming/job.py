@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chromatally.operators.histograms import first_of_each
-from chromatally.workspace import default_settings
+from chromatally.workspace import default_settings, is_local
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream keeps the number of state partitions that it first started with, so a cluster needs room to grow.
+_MIN_CLUSTER_PARTITIONS = 200
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep state on disk, with a partition for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)),
+    }
 
 
 class StreamJob(ABC):
@@ -36,7 +44,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream``. ``trigger`` takes the arguments of Spark's, such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.output_path}/progress")
-        with default_settings(self.spark, _STATE_ON_DISK):
+        with default_settings(self.spark, _state_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Following the feed of uploads and removals, whose events may be repeated, late and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chromatally.functions.colour import HEX_COLOUR, hex_colour
+from chromatally.functions.colour import hex_colour
+from chromatally.functions.columns import sums
 from chromatally.functions.histogram import top_colour
 from chromatally.functions.times import HOUR, MINUTE, micros_between, period_start
 from chromatally.operators import sessions
-from chromatally.operators.aggregates import summarise, with_coverage
+from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
 from chromatally.operators.events import event_histograms, last_events, put_histograms
 from chromatally.operators.swatches import prominent_swatches
@@ -51,23 +53,24 @@ class WindowColours(TableJob):
         self.windows = KeyedTable(spark, f"{output_path}/window_colours", _WINDOW_SCHEMA, ["window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        step = f"{period_start('event_time', self.every_hours * HOUR)} AS step"
-        return put_histograms(stream).selectExpr("event_id", step, "histogram").dropDuplicates(["event_id"])
+        step = period_start("event_time", self.every_hours * HOUR).alias("step")
+        return put_histograms(stream).select("event_id", step, "histogram").dropDuplicates(["event_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        window = f"window(step, '{self.hours} hours', '{self.every_hours} hours').start AS window_start"
-        arrived = colour_totals(rows, ["step"]).selectExpr(window, HEX_COLOUR, "total_pixel_count")
-        totals = summarise(
-            self.windows.together_with(arrived, before=batch),
-            ["window_start", "hex_colour"],
-            "sum(total_pixel_count) AS total_pixel_count",
+        # Puts are summed per step before they are repeated for each window that holds the step.
+        window = F.window("step", f"{self.hours} hours", f"{self.every_hours} hours").start.alias("window_start")
+        arrived = colour_totals(rows, ["step"]).select(window, hex_colour(), "total_pixel_count")
+        totals = (
+            self.windows.together_with(arrived, before=batch)
+            .groupBy("window_start", "hex_colour")
+            .agg(*sums("total_pixel_count"))
         )
-        rank = "row_number() OVER (PARTITION BY window_start ORDER BY total_pixel_count DESC, hex_colour)"
+        by_coverage = Window.partitionBy("window_start").orderBy(F.desc("total_pixel_count"), "hex_colour")
         shares = with_coverage(totals, "total_pixel_count", ["window_start"])
-        self.windows.replace(batch, shares.selectExpr("*", f"{rank} AS colour_rank"))
+        self.windows.replace(batch, shares.withColumn("colour_rank", F.row_number().over(by_coverage)))
 
     def result(self) -> DataFrame:
-        return self.windows.read().where(f"colour_rank <= {self.top_colours}")
+        return self.windows.read().where(F.col("colour_rank") <= self.top_colours)
 
 
 class CurrentImages(TableJob):
@@ -83,18 +86,19 @@ class CurrentImages(TableJob):
         self.images = KeyedTable(spark, f"{output_path}/current_images", _CURRENT_SCHEMA, ["image_path"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        described = event_histograms(stream).selectExpr(
+        described = event_histograms(stream).select(
             "image_path",
             "event_id",
             "event_time",
-            "bigint(total_pixels) AS pixel_count",
-            "size(histogram) AS colours",
-            f"{hex_colour(top_colour())} AS top_colour",
+            F.col("total_pixels").cast("bigint").alias("pixel_count"),
+            F.size("histogram").alias("colours"),
+            top_colour().alias("top_colour"),
         )
-        return last_events(described)
+        return last_events(described).withColumn("top_colour", hex_colour("top_colour"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.images.replace(batch, rows.where("pixel_count IS NOT NULL"), cleared=rows.where("pixel_count IS NULL"))
+        is_delete = F.isnull("pixel_count")
+        self.images.replace(batch, rows.where(~is_delete), cleared=rows.where(is_delete))
 
     def result(self) -> DataFrame:
         return self.images.read()
@@ -117,12 +121,12 @@ class UploadSessions(TableJob):
         return put_histograms(stream).drop("image_path").dropDuplicates(["event_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        spans = summarise(rows, ["folder"], "min(event_time) AS earliest", "max(event_time) AS latest")
+        spans = rows.groupBy("folder").agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
         pauses = micros_between("session_end", "earliest"), micros_between("latest", "session_start")
         reopened = (
             self.sessions.read(before=batch)
             .join(spans, "folder")
-            .where(f"greatest({', '.join(pauses)}) <= {self.gap}L")
+            .where(F.greatest(*pauses) <= self.gap)
             .drop("earliest", "latest")
         )
         merged = sessions.merge_sessions(reopened.unionByName(sessions.short_sessions(rows, self.gap)), self.gap)

@@ -10,8 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,10 +47,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_measured(rows: DataFrame, *metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialise ``rows`` and, in the same pass, evaluate named aggregates such as ``count(*) AS files``."""
+def materialise_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise ``rows`` and, in the same pass, evaluate aggregates such as ``files=F.count("*")``."""
     observation = Observation()
-    stored = materialise(rows.observe(observation, *map(F.expr, metrics)))
+    stored = materialise(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
 
 
@@ -62,14 +61,20 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session's owner has not chosen, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, but only within the block."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)

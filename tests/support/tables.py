@@ -143,7 +143,8 @@ FAULTS = [
 ]
 
 _FOLDERS = ["/a", "/a", "/a/b", "/a/b/c d", "/A", "/a/", "//x", "", "rel/試料"]
-_NAMES = ["{}.jpg", "{}.png", "_{}.gif", ".{}.png", "{}.JPG", "é[{}].bmp", "😀{}", "{}.png ", "a\n{}.jpeg", "50%20#{}.jpg"]
+_NAMES = ["{}.jpg", "{}.png", "_{}.gif", ".{}.png", "{}.JPG", "é[{}].bmp"]
+_NAMES += ["😀{}", "{}.png ", "a\n{}.jpeg", "50%20#{}.jpg"]
 
 # Few colours, several of them on the edges of quantising bins, hue sectors and swatch tolerances, make for ties.
 _SHADES = [BLACK, WHITE, RED, GREEN, BLUE, 0x0F0F0F, 0x101010, 0x111111, 0x100000, 0xFE7F00, 0xFF0001, 0xF0F000]

@@ -9,6 +9,7 @@ import pytest
 from chromatally import cli
 from chromatally.plans import cards, cards_sql
 from tests.support import decoders, tables
+from tests.support.commands import run
 from tests.support.compare import run_sql
 
 # The percentage of all pixels that each quantised colour has in the five sample cards without noise.
@@ -22,11 +23,6 @@ SAMPLE_COVERAGE = {
 }
 
 
-def run(spark, *arguments):
-    options = cli.parse(list(map(str, arguments)))
-    return options.command(spark, options)
-
-
 def clean_cards(data_dir):
     bands = run_sql(cards_sql.BAND_LAYOUT, data_dir).to_pandas().sort_values("band")
     return {
@@ -100,7 +96,8 @@ def test_jpeg_sample_cards_keep_their_shares_within_two_points(spark, tmp_path):
 
 def test_the_jpeg_check_measures_the_stored_files(spark, awkward_dir, tmp_path):
     bands = cards.jpeg_band_check(spark, awkward_dir, str(tmp_path)).toPandas()
-    stored = {row.image.origin.rpartition("/")[2]: row.image for row in spark.read.load(str(tmp_path), "image").collect()}
+    decoded = spark.read.load(str(tmp_path), "image").collect()
+    stored = {row.image.origin.rpartition("/")[2]: row.image for row in decoded}
     assert set(bands.recipe_id) == set(clean_cards(awkward_dir))
     for recipe, card in bands.groupby("recipe_id"):
         levels = np.frombuffer(stored[f"image{recipe}.jpg"].data, np.uint8).reshape(-1, 3)[:, ::-1]

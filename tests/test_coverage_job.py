@@ -1,13 +1,14 @@
 """The coverage job and its variants, from file tables and from real directories."""
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from chromatally.operators.audit import reconcile
 from chromatally.plans import audit, coverage, rasters
 from chromatally.sources.tables import read_table
 from tests.support import tables
@@ -141,6 +142,36 @@ def test_folder_run_summary(spark, data_dir):
     same(audit.folder_run_summary(spark, data_dir), [(folder, *figures.tolist()) for folder, figures in sums.items()])
 
 
+def test_the_size_profile_sums_files_by_format_and_power_of_ten(spark, data_dir, file_histograms):
+    classes = defaultdict(list)
+    for path, counts in file_histograms.items():
+        file = listed_files(data_dir)[path]
+        size_class = 10 ** (len(str(area(file))) - 1)
+        classes[file["outcome"], size_class].append((file["byte_length"], area(file), len(counts)))
+    expected = []
+    for size_class, members in classes.items():
+        lengths, areas, colours = zip(*members)
+        expected.append((*size_class, len(members), sum(lengths), sum(areas), max(areas), sum(colours)))
+    same(audit.image_size_profile(spark, data_dir), expected)
+
+
+def test_the_tables_of_one_run_reconcile(spark, data_dir, file_histograms):
+    counts = sum(file_histograms.values(), Counter())
+    checked = {"images": len(listed_files(data_dir)), "colours": len(counts)}
+    expected = [(subject, number, 0, None, counts.total(), counts.total()) for subject, number in checked.items()]
+    same(audit.result_reconciliation(spark, data_dir), expected)
+
+
+def test_reconciling_finds_lost_repeated_and_contradictory_rows(spark, photos):
+    good = coverage.run_coverage_job(spark, str(photos)).tables
+    also_failed = good.per_image_stats.where("pixel_count = 3").selectExpr("image_path", "'damaged' AS reason")
+    spoilt = good._replace(
+        global_colours=good.global_colours.where("hex_colour <> '#f0f0f0'"),
+        failed_images=good.failed_images.union(also_failed).union(good.failed_images.where("reason = 'empty'")),
+    )
+    same(reconcile(spoilt), [("images", 5, 2, f"{photos}/a.jpg", 4, 4), ("colours", 2, 1, "#f0f0f0", 3, 4)])
+
+
 def test_the_partition_audit_covers_every_delivery(spark, awkward_dir):
     files = listed_files(awkward_dir)
     paths = tables.load_table(awkward_dir, "image_files")["image_path"].to_pylist()
@@ -190,7 +221,7 @@ def test_explicit_paths_are_taken_whatever_their_names(spark, photos):
 
 def test_each_directory_gets_its_own_shares(spark, photos, tmp_path):
     given = [(str(photos), "outer"), (str(photos / "inner.png"), "inner"), (str(tmp_path / "none"), "none")]
-    directories = spark.createDataFrame(given * 2, "location string, folder string")
+    directories = spark.createDataFrame([*given, *given, (f"{photos}//", "outer")], "location string, folder string")
     result = coverage.analyse_directories(directories, str(tmp_path / "out"))
     shares = result.global_colours.select("folder", "hex_colour", "coverage_percentage")
     same(shares, [("outer", "#f00000", 75.0), ("outer", "#f0f0f0", 25.0), ("inner", "#00f000", 100.0)])

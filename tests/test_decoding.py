@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from chromatally.functions.codec import encode_image
-from chromatally.operators.decoding import decode_files
+from chromatally.functions.colour import STEPS, step_mask
+from chromatally.operators.decoding import count_file_colours, decode_files
 from chromatally.plans import coverage
 from tests.support import decoders, tables
 from tests.support.encoders import bmp, gif, png, png_chunk
@@ -22,11 +23,11 @@ def noise(*shape, below=256):
 
 def decode_all(spark, contents):
     files = spark.createDataFrame(list(enumerate(contents)), "image_path int, image_bytes binary")
-    return sorted(decode_files(files, channel_order="RGB").collect())
+    return sorted(decode_files(files).collect())
 
 
 def levels_in(row):
-    return np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, 3)
+    return np.frombuffer(row.rgb_pixels, np.uint8).reshape(row.height, row.width, 3)
 
 
 def assert_decode_to(spark, cases):
@@ -37,7 +38,7 @@ def assert_decode_to(spark, cases):
 
 def encode(spark, levels, file_format):
     image = spark.createDataFrame([(*levels.shape[:2], levels.astype(np.uint8).tobytes())], "h int, w int, p binary")
-    return image.selectExpr(encode_image(spark, "h", "w", "p", f"'{file_format}'")).first()[0]
+    return image.select(encode_image(spark, "h", "w", "p", file_format)).first()[0]
 
 
 @pytest.fixture(scope="module")
@@ -97,12 +98,24 @@ def test_lossless_encoding_comes_back_unchanged(spark, file_format):
     assert_decode_to(spark, [(content, levels)])
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_small_and_large_files_are_counted_at_every_step(spark, step):
+    shades = np.array([0, 0xFFFFFF, *noise(3000, below=2**24)])
+    grids = [RANDOM.choice(shades, size) for size in [(1, 1), (3, 5), (40, 50), (800, 700)]]
+    rows = [(number, bmp(tables.levels_of(grid))) for number, grid in enumerate(grids)]
+    files = spark.createDataFrame(rows, "image_path int, image_bytes binary")
+    for row in count_file_colours(files, step=step).toArrow().to_pylist():
+        grid = grids[row["image_path"]]
+        assert row["total_pixels"] == grid.size
+        assert row["histogram"] == sorted(tables.histogram(grid, step_mask(step)).items())
+
+
 def test_an_embedded_colour_profile_is_not_applied(spark, jpeg):
     colour = spark._jvm.java.awt.color
     profile = b"ICC_PROFILE\0\1\1" + colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData()
     tagged = jpeg[:20] + b"\xff\xe2" + struct.pack(">H", len(profile) + 2) + profile + jpeg[20:]
     plain, with_profile = decode_all(spark, [jpeg, tagged])
-    assert with_profile.pixels == plain.pixels
+    assert with_profile.rgb_pixels == plain.rgb_pixels
 
 
 def test_a_file_cut_anywhere_is_damaged_exactly_if_pixels_are_lost(spark, jpeg):
@@ -144,12 +157,12 @@ def test_random_corruption_never_stops_the_job(spark, jpeg):
         content[noise(2, below=RANDOM.choice([60, len(whole)]))] = noise(2)
         spoilt.append(content.tobytes())
     for row in decode_all(spark, spoilt):
-        assert row.pixels is None if row.reason else len(row.pixels) == row.height * row.width * 3
+        assert row.rgb_pixels is None if row.reason else len(row.rgb_pixels) == row.height * row.width * 3
 
 
 def test_decoded_images_equal_a_literal_decode(spark, data_dir):
     expected = {path: file for path, file in tables.listed_files(data_dir).items() if tables.area(file)}
-    rows = coverage.decoded_images(spark, data_dir).withColumnRenamed("rgb_pixels", "pixels").collect()
+    rows = coverage.decoded_images(spark, data_dir).collect()
     assert sorted(row.image_path for row in rows) == sorted(expected)
     for row in rows:
         file = expected[row.image_path]

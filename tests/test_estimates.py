@@ -107,11 +107,13 @@ def assert_close_to_exact_neighbours(spark, data_dir):
 
     good = []
     for path, grid in images.items():
-        overlaps = sum(np.minimum(shares[colour], count / grid.size) for colour, count in tables.histogram(grid).items())
+        counts = tables.histogram(grid)
+        overlaps = sum(np.minimum(shares[colour], count / grid.size) for colour, count in counts.items())
         overlaps[number[path]] = 0
         best, rows = np.sort(overlaps[overlaps > 0])[::-1][:5], found[path]
         assert [row.match_rank for row in rows] == list(range(1, len(best) + 1))
-        assert [(-row.overlap, row.similar_path) for row in rows] == sorted({(-r.overlap, r.similar_path) for r in rows})
+        matches = [(-row.overlap, row.similar_path) for row in rows]
+        assert matches == sorted(set(matches))
         assert [row.overlap for row in rows] == pytest.approx([overlaps[number[row.similar_path]] for row in rows])
         good += [row.overlap >= 0.9 * exact for row, exact in zip(rows, best)]
     assert sum(good) >= 0.95 * len(good)

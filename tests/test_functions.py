@@ -9,19 +9,22 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chromatally.functions import colour, paths, shares, times
 from chromatally.functions.pixels import Tally
 
 
 def evaluate(spark, columns, *expressions):
-    result = spark.createDataFrame(pa.table(columns)).selectExpr(*expressions).toArrow()
+    numbered = (expression.alias(str(number)) for number, expression in enumerate(expressions))
+    result = spark.createDataFrame(pa.table(columns)).select(*numbered).toArrow()
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def test_colours_are_spelt_out_and_quantised(spark):
     floored = colour.hex_colour(colour.quantise("colour"))
-    assert evaluate(spark, {"colour": [0, 0x010A0F, 0x8B4513, 0xFFFFFF]}, colour.HEX_COLOUR, colour.RGB, floored) == [
+    column = {"colour": [0, 0x010A0F, 0x8B4513, 0xFFFFFF]}
+    assert evaluate(spark, column, colour.hex_colour(), colour.rgb_text(), floored) == [
         ("#000000", "(0,0,0)", "#000000"),
         ("#010a0f", "(1,10,15)", "#000000"),
         ("#8b4513", "(139,69,19)", "#804010"),
@@ -66,7 +69,7 @@ def test_shell_patterns_match_like_the_standard_library(spark):
     patterns = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(30_000)]
     names = ["".join(draw.choices("aab.[]!-^&\\+é😀\n", k=draw.randint(0, 3))) for _ in patterns]
     columns = {"name": names, "regex": [paths.shell_pattern_regex(pattern) for pattern in patterns]}
-    for name, pattern, (matched,) in zip(names, patterns, evaluate(spark, columns, "name RLIKE regex")):
+    for name, pattern, (matched,) in zip(names, patterns, evaluate(spark, columns, F.rlike("name", "regex"))):
         hidden = name.startswith(".") and not pattern.startswith(".")
         assert matched == (fnmatch.fnmatchcase(name, pattern) and not hidden), (name, pattern)
 
@@ -90,7 +93,7 @@ def test_enclosing_directories_are_not_normalised(spark):
 def test_days_and_weeks_are_those_of_utc(spark):
     moments = ["2025-03-02T23:59:59.999999+00:00", "2025-03-03T00:00:00+00:00", "1969-12-31T23:00:00+00:00"]
     column = {"moment": list(map(datetime.datetime.fromisoformat, moments))}
-    found = evaluate(spark, column, f"string({times.utc_day('moment')})", f"string({times.utc_week('moment')})")
+    found = evaluate(spark, column, times.utc_day("moment").cast("string"), times.utc_week("moment").cast("string"))
     assert found == [("2025-03-02", "2025-02-24"), ("2025-03-03", "2025-03-03"), ("1969-12-31", "1969-12-29")]
 
 

@@ -2,15 +2,29 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chromatally.operators import folders as folder_operators
+from chromatally.operators import runs as run_operators
 from chromatally.operators import swatches
 from chromatally.operators.quarantine import first_deliveries
 from chromatally.operators.ranking import ordered_slices, running_values
 from chromatally.operators.skew import join_salted
-from chromatally.plans import audit, colours, coverage, folders, folders_sql, rasters, runs, search, search_sql
-from chromatally.sources.tables import read_table
+from chromatally.plans import (
+    audit,
+    colours,
+    coverage,
+    folders,
+    folders_sql,
+    rasters,
+    runs,
+    runs_sql,
+    search,
+    search_sql,
+)
+from chromatally.sources.tables import read_table, spread_over_cores
 from tests.support import tables
 from tests.support.compare import assert_matches_sql
 from tests.test_stated_results import STATED
@@ -62,6 +76,32 @@ def test_a_filter_on_the_outcome_does_not_decode_again(spark, ordinary_dir):
     assert "".join(executed_steps(coverage.decoded_images(spark, ordinary_dir))).count("chromatally_decode") == 1
 
 
+def test_files_are_decoded_and_counted_once_and_without_python(spark, ordinary_dir):
+    plan = "".join(executed_steps(coverage.top_colours_report(spark, ordinary_dir)))
+    assert plan.count("chromatally_count") == 1
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, row_group_size in [("one", cores), ("many", 1)]:
+        pq.write_table(pa.table({"id": range(cores)}), tmp_path / name, row_group_size=row_group_size)
+    one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
+    assert spread_over_cores(one).rdd.getNumPartitions() == cores
+    assert spread_over_cores(many) is many
+
+
+def test_the_folders_of_saved_runs_reach_the_scan(spark, ordinary_dir, capsys):
+    runs.requested_top_colours(spark, ordinary_dir).explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(folder", capsys.readouterr().out)
+
+
+def test_runs_on_too_many_folders_for_a_filter_give_the_same(spark, data_dir):
+    requests, images = (read_table(spark, data_dir, name) for name in ("run_requests", "rasters"))
+    result = run_operators.top_colours_of_runs(requests, images, max_folders=1)
+    assert_matches_sql(result, runs_sql.REQUESTED_TOP_COLOURS, data_dir)
+
+
 def test_listing_does_not_read_content(spark, ordinary_dir):
     assert "image_bytes" not in "".join(executed_steps(runs.run_input_check(spark, ordinary_dir)))
 
@@ -73,7 +113,10 @@ def test_top_lists_are_cut_before_their_shuffle(spark, ordinary_dir, job):
 
 @pytest.mark.parametrize(
     "operator, sql",
-    [(swatches.chart_coverage, search_sql.SWATCH_COVERAGE), (swatches.best_covered_images, search_sql.SEARCH_BY_COLOUR)],
+    [
+        (swatches.chart_coverage, search_sql.SWATCH_COVERAGE),
+        (swatches.best_covered_images, search_sql.SEARCH_BY_COLOUR),
+    ],
     ids=["coverage", "search"],
 )
 def test_long_swatch_lists_are_joined_instead(spark, data_dir, operator, sql):
@@ -123,4 +166,5 @@ def test_running_values_cross_the_slices_of_a_hot_group(spark, scattered):
     assert slices.where("name = 7").select("slice").distinct().count() > 4
     found = running_values(slices, ["turn"], {"so_far": "amount"}, ["name"], {"next_turn": "turn"})
     whole = "OVER (PARTITION BY name ORDER BY turn)"
-    assert sorted(found.collect()) == sorted(rows.selectExpr("*", f"sum(amount) {whole}", f"lead(turn) {whole}").collect())
+    expected = rows.selectExpr("*", f"sum(amount) {whole}", f"lead(turn) {whole}")
+    assert sorted(found.collect()) == sorted(expected.collect())

@@ -46,6 +46,7 @@ STATED = [
     (cards.skipped_band_recipes, cards_sql.SKIPPED_BAND_RECIPES),
     (cards.render_band_images, cards_sql.RENDERED_BAND_COLOURS),
     (folders.folder_colour_coverage, folders_sql.FOLDER_COLOUR_COVERAGE),
+    (folders.subject_colour_coverage, folders_sql.SUBJECT_COLOUR_COVERAGE),
     (folders.folder_tree_rollup, folders_sql.FOLDER_TREE_ROLLUP),
     (folders.folder_signature_colours, folders_sql.FOLDER_SIGNATURE_COLOURS),
     (folders.folder_colour_outliers, folders_sql.FOLDER_COLOUR_OUTLIERS),

@@ -50,7 +50,8 @@ def test_a_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path)
         model.update(step)
         assert sorted(table.read().collect()) == sorted((name, amount) for name in model for amount in model[name])
     assert sorted(table.read(before=2).collect()) == [("", 4), ("a", 5), ("b", 3), ("c", 6)]
-    assert table.superseded() == [f"{tmp_path}/{part}" for part in ("full/batch=0", "changes/batch=1", "changes/batch=2")]
+    unneeded = ("full/batch=0", "changes/batch=1", "changes/batch=2")
+    assert table.superseded() == [f"{tmp_path}/{part}" for part in unneeded]
 
 
 def test_a_resumed_job_gives_the_rows_of_an_unbroken_one(spark, data_dir):
