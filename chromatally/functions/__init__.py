@@ -1 +1,4 @@
-"""Row-level building blocks. Like ``pyspark.sql.functions``, they take columns or their names and return columns."""
+"""Row-level building blocks. Like ``pyspark.sql.functions``, they take columns or their names and return columns.
+
+Every step of building a column is a call to the JVM, so long formulas that never vary are built once and cached.
+"""

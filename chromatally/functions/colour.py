@@ -3,6 +3,8 @@
 Jobs group and shuffle these four bytes and spell them out last. Packed colours sort as their hex forms do.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ EXACT = 1
 QUANTISED = 16
 STEPS = (1, 2, 4, 8, 16, 32, 64, 128)
 
+QUANTISED_COLOURS = (256 // QUANTISED) ** 3
+
 CHANNELS = ("red", "green", "blue")
 
 
@@ -72,6 +76,12 @@ def rgb_text(colour: ColumnOrName = "colour") -> Column:
     return F.concat(F.lit("("), red, F.lit(","), green, F.lit(","), blue, F.lit(")")).alias("rgb")
 
 
+@cache
+def colour_labels() -> tuple[Column, Column]:
+    """The columns ``hex_colour`` and ``rgb`` that result tables show in place of the packed ``colour``."""
+    return hex_colour(), rgb_text()
+
+
 def _spell_levels(colour: ColumnOrName, number_format: str) -> list[Column]:
     """The three levels as text. Looking them up in a constant array takes under half the time of formatting."""
     texts = F.split(F.lit(" ".join(format(level, number_format) for level in range(256))), " ")

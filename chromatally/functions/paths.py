@@ -2,7 +2,7 @@
 
 import operator
 import re
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +86,7 @@ def matches_any(name: ColumnOrName, *patterns: str) -> Column:
     return reduce(operator.or_, tests)
 
 
+@cache
 def is_listed(file_pattern: str = DEFAULT_PATTERN) -> Column:
     """Whether a run with ``file_pattern`` takes ``image_path``. As one test, it cannot list a file twice."""
     return matches_any(file_name(), file_pattern, *ALWAYS_LISTED)

@@ -1,5 +1,7 @@
 """The rules that decide which files, rasters and feed events can be used. The first fault that applies is named."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ LOSSLESS_FORMATS = ("png", "gif", "bmp")
 RASTER_COLUMNS = ("height", "width", "n_channels", "pixels")
 
 
+@cache
 def file_format() -> Column:
     """What ``image_bytes`` holds, judged by its content alone: a format, ``unreadable``, ``empty`` or ``unknown``."""
     content = F.col("image_bytes")
@@ -55,6 +58,7 @@ def is_valid_raster() -> Column:
     return F.expr("height > 0 AND width > 0 AND n_channels IN (1, 3, 4)") & raster_fault().isNull()
 
 
+@cache
 def event_fault() -> Column:
     """Why an event of the upload feed cannot be applied, or null."""
     event_type = F.col("event_type")

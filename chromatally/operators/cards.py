@@ -1,7 +1,7 @@
 """Test cards: images of horizontal colour bands, whose colour coverage is known in advance."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +29,29 @@ _PIXELS_PER_BATCH = 1 << 22
 
 def check_recipes(recipes: DataFrame) -> DataFrame:
     """The recipes with their defaults filled in, and a ``reason`` on those that cannot be drawn."""
-    default_bands = [
-        F.struct(F.lit(colour).alias("colour"), F.lit(share).alias("height_share")) for colour, share in DEFAULT_BANDS
-    ]
-    reason = (
+    return recipes.select(
+        "recipe_id",
+        F.coalesce("width", F.lit(DEFAULT_WIDTH)).alias("width"),
+        F.coalesce("height", F.lit(DEFAULT_HEIGHT)).alias("height"),
+        F.coalesce("bands", _default_bands()).alias("bands"),
+    ).withColumn("reason", _recipe_fault())
+
+
+@cache
+def _default_bands() -> Column:
+    return F.array(
+        [F.struct(F.lit(colour).alias("colour"), F.lit(share).alias("height_share")) for colour, share in DEFAULT_BANDS]
+    )
+
+
+@cache
+def _recipe_fault() -> Column:
+    return (
         F.when((F.least("width", "height") < 1) | (F.greatest("width", "height") > MAX_SIDE), "bad_size")
         .when(F.size("bands") == 0, "no_bands")
         .when(F.exists("bands.colour", lambda text: parse_colour(text).isNull()), "bad_colour")
         .when(F.exists("bands.height_share", lambda share: share.isNull() | ~share.between(0, 1)), "bad_share")
     )
-    return recipes.select(
-        "recipe_id",
-        F.coalesce("width", F.lit(DEFAULT_WIDTH)).alias("width"),
-        F.coalesce("height", F.lit(DEFAULT_HEIGHT)).alias("height"),
-        F.coalesce("bands", F.array(*default_bands)).alias("bands"),
-    ).withColumn("reason", reason)
 
 
 def skipped_recipes(recipes: DataFrame) -> DataFrame:
@@ -56,13 +64,31 @@ def lay_out(recipes: DataFrame) -> DataFrame:
 
     Bands stack from the top and are cut at the bottom. The last one also takes any rows that are left.
     """
-    height, edges = F.col("height"), F.col("edges")
+    return (
+        check_recipes(recipes)
+        .where(F.isnull("reason"))
+        .withColumn("edges", _band_edges())
+        .select("recipe_id", "width", "height", _placed_bands().alias("bands"))
+    )
+
+
+@cache
+def _band_edges() -> Column:
+    """The row at which each band starts."""
+    height = F.col("height")
+
+    def add_edge(edges: Column, share: Column) -> Column:
+        return F.array_append(edges, F.least(height, F.element_at(edges, -1) + F.floor(height * share).cast("int")))
 
-    def add_edge(found: Column, share: Column) -> Column:
-        return F.array_append(found, F.least(height, F.element_at(found, -1) + F.floor(height * share).cast("int")))
+    return F.aggregate("bands.height_share", F.array(F.lit(0)), add_edge)
+
+
+@cache
+def _placed_bands() -> Column:
+    edges = F.col("edges")
 
     def place(band: Column, position: Column) -> Column:
-        end = F.when(position == F.size("bands") - 1, height).otherwise(edges[position + 1])
+        end = F.when(position == F.size("bands") - 1, F.col("height")).otherwise(edges[position + 1])
         return F.struct(
             parse_colour(band.colour).alias("colour"),
             band.height_share.alias("share"),
@@ -70,12 +96,7 @@ def lay_out(recipes: DataFrame) -> DataFrame:
             (end - edges[position]).alias("band_rows"),
         )
 
-    return (
-        check_recipes(recipes)
-        .where(F.isnull("reason"))
-        .withColumn("edges", F.aggregate("bands.height_share", F.array(F.lit(0)), add_edge))
-        .select("recipe_id", "width", "height", F.transform("bands", place).alias("bands"))
-    )
+    return F.transform("bands", place)
 
 
 def band_table(cards: DataFrame) -> DataFrame:

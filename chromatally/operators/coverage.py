@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import hex_colour, rgb_text
+from chromatally.functions.colour import colour_labels, hex_colour, rgb_text
 from chromatally.functions.shares import percentage, percentage_text
 from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.histograms import colour_rows
@@ -44,7 +44,7 @@ def colour_tables(images: DataFrame, by: Sequence[str] = ()) -> ColourTables:
 
 def detailed_colours(images: DataFrame, *keep: str) -> DataFrame:
     """One row per image and colour in it."""
-    return colour_rows(images, *keep, "image_path").select(*keep, "image_path", hex_colour(), rgb_text(), "pixel_count")
+    return colour_rows(images, *keep, "image_path").select(*keep, "image_path", *colour_labels(), "pixel_count")
 
 
 def per_image_stats(images: DataFrame, *keep: str) -> DataFrame:
@@ -99,7 +99,7 @@ def labelled_coverage(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _spell_out(shares: DataFrame, by: Sequence[str]) -> DataFrame:
-    return shares.select(*by, hex_colour(), rgb_text(), "total_pixel_count", "coverage_percentage")
+    return shares.select(*by, *colour_labels(), "total_pixel_count", "coverage_percentage")
 
 
 def commonest_colour(colour: str, pixels: str) -> Column:
@@ -130,8 +130,7 @@ def colour_ranking(images: DataFrame) -> DataFrame:
     totals = ordered_slices(colour_totals(images), order)
     ranked = running_values(totals, order, sums={"colour_rank": F.lit(1), "running_pixels": "total_pixel_count"})
     return ranked.withColumn("all_pixels", totals.select(F.sum("total_pixel_count")).scalar()).select(
-        hex_colour(),
-        rgb_text(),
+        *colour_labels(),
         "total_pixel_count",
         percentage("total_pixel_count", "all_pixels").alias("coverage_percentage"),
         "colour_rank",

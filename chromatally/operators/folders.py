@@ -13,9 +13,9 @@ from chromatally.functions.paths import enclosing_directories
 from chromatally.functions.shares import falling, fraction_digits, percentage, reaches_percent
 from chromatally.operators.aggregates import with_overall
 from chromatally.operators.coverage import colour_totals, commonest_colour, global_colours
-from chromatally.operators.histograms import is_first_colour
+from chromatally.operators.histograms import colour_rows, is_first_colour
+from chromatally.operators.joins import ROWS_PER_SHARD, join_salted
 from chromatally.operators.ranking import top_per_group
-from chromatally.operators.skew import ROWS_PER_SHARD, join_salted
 
 
 def ranked_colours(images: DataFrame) -> DataFrame:
@@ -79,12 +79,13 @@ def colour_outliers(images: DataFrame, count: int = 3, rows_per_shard: int = ROW
     """
     pools = _pooled_colours(images).where(F.col("images") > 1)
     paired = join_salted(images, pools, "folder", "images", "image_path", rows_per_shard)
-    own_total, rest_total = F.col("total_pixels"), F.col("folder_pixels") - F.col("total_pixels")
-    overlaps = paired.withColumn("shared", _smaller_sides(own_total, rest_total)).select(
-        "folder",
-        "image_path",
-        (_product(F.col("shared.own"), rest_total) + _product(own_total, F.col("shared.rest"))).alias("numerator"),
-        _product(own_total, rest_total).alias("denominator"),
+    own, own_total = F.col("pixel_count"), F.col("total_pixels")
+    rest, rest_total = F.get("pool", grid_cell("colour")) - own, F.col("folder_pixels") - own_total
+    overlaps = (
+        colour_rows(paired, "folder", "image_path", "total_pixels", "folder_pixels", "pool")
+        .groupBy("folder", "image_path", "total_pixels", "folder_pixels")
+        .agg(F.sum(F.least(_product(own, rest_total), _product(own_total, rest))).alias("numerator"))
+        .withColumn("denominator", _product(own_total, rest_total))
     )
     by_overlap = fraction_digits("numerator", "denominator", denominator_bits=84)
     overlap = F.col("numerator").cast("double") / F.col("denominator").cast("double")
@@ -112,29 +113,6 @@ def _pooled_colours(images: DataFrame) -> DataFrame:
     return folders.withColumn("pool", F.flatten(F.transform("cells", after_unused_cells))).drop("cells")
 
 
-def _smaller_sides(own_total: Column, rest_total: Column) -> Column:
-    """``own``: an image's pixels of the colours where its share is the smaller; ``rest``: its folder's elsewhere."""
-
-    def add(sides: Column, colour: Column) -> Column:
-        # Decimals are only needed for the rare product that overflows 64 bits.
-        own_is_smaller = F.coalesce(
-            F.try_multiply(colour.own, rest_total) <= F.try_multiply(own_total, colour.rest),
-            _product(colour.own, rest_total) <= _product(own_total, colour.rest),
-        )
-        more_own, more_rest = _sides(sides.own + colour.own, sides.rest), _sides(sides.own, sides.rest + colour.rest)
-        return F.when(own_is_smaller, more_own).otherwise(more_rest)
-
-    colours = F.transform(
-        F.map_entries("histogram"), lambda entry: _sides(entry.value, F.get("pool", grid_cell(entry.key)) - entry.value)
-    )
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(colours, _sides(zero, zero), add)
-
-
-def _sides(own: Column, rest: Column) -> Column:
-    return F.struct(own.alias("own"), rest.alias("rest"))
-
-
 def _product(image_pixels: Column, folder_pixels: Column) -> Column:
     """The exact product of a count within one image and a count within a whole folder."""
     return image_pixels.cast("decimal(10,0)") * folder_pixels

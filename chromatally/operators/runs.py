@@ -1,7 +1,7 @@
 """Saved runs: the arguments of many analyses, served together in one pass over the archive.
 
 A run takes the files that lie directly in its folder and match its pattern or one of the endings that are always
-listed. The requests are joined on the folder without a hint, so Spark broadcasts them only while they are small.
+listed.
 """
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import QUANTISED, hex_colour, rgb_text
+from chromatally.functions.colour import QUANTISED, colour_labels
 from chromatally.functions.columns import quotient, sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.paths import ALWAYS_LISTED, DEFAULT_PATTERN, file_name, matches_any, shell_pattern_regex
@@ -18,6 +18,7 @@ from chromatally.functions.shares import percentage
 from chromatally.operators.aggregates import with_overall
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
 from chromatally.operators.histograms import count_colours, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.joins import join_lookup
 
 # The task count suggested for a run: one per ten files, and never fewer than eight.
 FILES_PER_PARTITION = 10
@@ -48,7 +49,8 @@ def _matches_own_pattern() -> Column:
 
 def _per_run(images: DataFrame, runs: DataFrame) -> DataFrame:
     """Each row of ``images`` once for every run that takes it."""
-    return images.join(runs, "folder").where(matches_any(file_name(), *ALWAYS_LISTED) | _matches_own_pattern())
+    in_folder = join_lookup(images, runs, "folder", spread_by="image_path")
+    return in_folder.where(matches_any(file_name(), *ALWAYS_LISTED) | _matches_own_pattern())
 
 
 def files_of_runs(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -109,8 +111,7 @@ def top_colours_of_runs(requests: DataFrame, rasters: DataFrame, max_folders: in
     return _leaders(totals).select(
         "run_id",
         "colour_rank",
-        hex_colour(),
-        rgb_text(),
+        *colour_labels(),
         "total_pixel_count",
         percentage("total_pixel_count", "run_pixels").alias("coverage_percentage"),
     )

@@ -8,16 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import QUANTISED
+from chromatally.functions.colour import QUANTISED, QUANTISED_COLOURS
 from chromatally.functions.columns import array_sum
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Tally, grid_cells, offsets_of
 from chromatally.functions.shares import falling, fraction_digits
 from chromatally.operators.histograms import colour_rows
+from chromatally.operators.joins import join_lookup
 from chromatally.operators.ranking import top_per_group
 from chromatally.workspace import materialise
 
-_CELLS = (256 // QUANTISED) ** 3
 _HASHES_PER_ORDERING = 4
 _HASH_BYTES = 2
 _SORT_KEY_BYTES = 32
@@ -33,8 +33,7 @@ _MATCHES_SCHEMA = "image_path string NOT NULL, matches array<struct<negated_over
 def closest_to_probes(images: DataFrame, probes: DataFrame, count: int = 10) -> DataFrame:
     """For each probe histogram, exactly the ``count`` images that overlap it most.
 
-    Only colours that a probe and an image share ever meet. The join has no hint, so Spark broadcasts the
-    probes while they are small and shuffles by colour beyond that.
+    Only colours that a probe and an image share ever meet. Each task keeps only its own best images.
     """
     wanted = probes.select(
         "probe_id", F.col("total_pixels").alias("probe_total"), F.explode("histogram").alias("colour", "probe_count")
@@ -43,8 +42,7 @@ def closest_to_probes(images: DataFrame, probes: DataFrame, count: int = 10) ->
     image_total, probe_total = (F.col(name).cast("bigint") for name in ("total_pixels", "probe_total"))
     smaller = F.least(F.col("pixel_count") * probe_total, F.col("probe_count") * image_total)
     pairs = (
-        colour_rows(images, "image_path", "total_pixels")
-        .join(wanted, "colour")
+        join_lookup(colour_rows(images, "image_path", "total_pixels"), wanted, "colour", spread_by="image_path")
         .groupBy("image_path", "total_pixels", "probe_id", "probe_total")
         .agg(F.sum(smaller).alias("shared"), F.count("*").cast("int").alias("shared_colours"))
     )
@@ -109,8 +107,8 @@ def _best_matches(lists: DataFrame, count: int) -> DataFrame:
 def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Consistent weighted samples of each image's colour shares (Ioffe, 2010), two bytes each."""
     random = np.random.default_rng(seed)
-    widths, scales = random.gamma(2, size=(2, hashes, _CELLS)).astype(np.float32)
-    draws = list(zip(widths, np.log(scales), random.random((hashes, _CELLS), np.float32)))
+    widths, scales = random.gamma(2, size=(2, hashes, QUANTISED_COLOURS)).astype(np.float32)
+    draws = list(zip(widths, np.log(scales), random.random((hashes, QUANTISED_COLOURS), np.float32)))
     for batch in batches:
         colours = Tally.from_arrow(batch["histogram"])
         cells, owners = grid_cells(colours.keys, QUANTISED), colours.owners()
@@ -151,14 +149,15 @@ def _overlaps_ahead(batch: pa.RecordBatch, reach: int) -> np.ndarray:
     for start in range(0, len(batch), _IMAGES_PER_BLOCK):
         block = Tally.from_arrow(batch["histogram"].slice(start, _IMAGES_PER_BLOCK + reach))
         owners, cells = block.owners(), grid_cells(block.keys, QUANTISED)
-        counts = np.zeros((_IMAGES_PER_BLOCK + reach) * _CELLS, np.int32)
-        counts[owners * _CELLS + cells] = block.counts
+        counts = np.zeros((_IMAGES_PER_BLOCK + reach) * QUANTISED_COLOURS, np.int32)
+        counts[owners * QUANTISED_COLOURS + cells] = block.counts
 
         size = min(_IMAGES_PER_BLOCK, block.images)
         own = slice(block.offsets[size])
-        rows, places = start + owners[own], owners[own] * _CELLS + cells[own]
+        rows, places = start + owners[own], owners[own] * QUANTISED_COLOURS + cells[own]
         for gap in range(1, reach + 1):
-            smaller = np.minimum(block.counts[own] * totals[rows + gap], counts[places + gap * _CELLS] * totals[rows])
+            theirs = counts[places + gap * QUANTISED_COLOURS]
+            smaller = np.minimum(block.counts[own] * totals[rows + gap], theirs * totals[rows])
             scale = totals[start : start + size] * totals[start + gap : start + gap + size]
             overlaps[start : start + size, gap - 1] = np.add.reduceat(smaller, block.offsets[:size]) / scale
     return overlaps

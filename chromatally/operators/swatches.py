@@ -29,6 +29,7 @@ from chromatally.functions.shares import percentage, reaches_percent, share_orde
 from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import colour_totals
 from chromatally.operators.histograms import colour_rows, drop_copies, image_histograms, measure_rasters, valid_rasters
+from chromatally.operators.joins import join_lookup
 from chromatally.operators.ranking import top_per_group
 
 MAX_IN_TASK = 256
@@ -156,27 +157,25 @@ def _count_matches(swatches: list[Row], tolerance: int, pixels: Pixels) -> list[
 def _matches_by_grid(images: DataFrame, usable: DataFrame, tolerance: int) -> DataFrame:
     """Count matching pixels by joining each exact colour to the swatches that reach into its cell."""
     in_reach = _cell_distances(usable).where(F.col("channel_gap") <= tolerance).select("cell", "swatch_id", "target")
+    entries = colour_rows(images, "image_path", "total_pixels").withColumn("cell", grid_cell("colour"))
     return (
-        colour_rows(images, "image_path", "total_pixels")
-        .withColumn("cell", grid_cell("colour"))
-        .join(in_reach, "cell")
+        join_lookup(entries, in_reach, "cell", spread_by="image_path")
         .where(F.greatest(*map(F.abs, channel_gaps("colour", "target"))) <= tolerance)
         .groupBy("image_path", "total_pixels", "swatch_id")
         .agg(F.sum("pixel_count").alias("pixels"))
     )
 
 
-def prominent_swatches(images: DataFrame, swatches: DataFrame, *keep: str, min_percent: int = 10) -> DataFrame:
-    """The swatches whose quantised colour covers ``min_percent`` of an image. This works on streams as well."""
+def prominent_swatches(puts: DataFrame, swatches: DataFrame, min_percent: int = 10) -> DataFrame:
+    """One row per put and swatch whose quantised colour covers ``min_percent`` of it. This works on streams as well."""
     targets = usable_swatches(swatches).select("swatch_id", quantise("target").alias("colour"))
-    return (
-        colour_rows(images, *keep, "total_pixels")
-        .where(reaches_percent("pixel_count", "total_pixels", min_percent))
-        .join(targets, "colour")
-        .select(
-            *keep,
-            "swatch_id",
-            F.col("pixel_count").cast("bigint"),
-            percentage("pixel_count", "total_pixels").alias("coverage_percentage"),
-        )
+    entries = colour_rows(puts, "event_id", "image_path", "event_time", "total_pixels")
+    prominent = entries.where(reaches_percent("pixel_count", "total_pixels", min_percent))
+    return join_lookup(prominent, targets, "colour", spread_by="event_id").select(
+        "event_id",
+        "swatch_id",
+        "image_path",
+        "event_time",
+        F.col("pixel_count").cast("bigint"),
+        percentage("pixel_count", "total_pixels").alias("coverage_percentage"),
     )

@@ -13,7 +13,7 @@ from chromatally.functions.validity import LOSSLESS_FORMATS, file_format
 from chromatally.operators import coverage
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, ColourTables
 from chromatally.operators.decoding import analyse_files, count_file_colours, file_outcomes, rgb_images
-from chromatally.operators.skew import join_salted
+from chromatally.operators.joins import join_salted, probably_among
 from chromatally.sources.files import list_images, read_files
 from chromatally.sources.results import read_stored, write_table, write_tables
 from chromatally.sources.tables import read_as, read_table, spread_over_cores, table_path, text_column
@@ -154,12 +154,12 @@ def analyse_path_lists(
 ) -> ColourTables:
     """Analyse lists of paths into a file table, with totals and shares per ``batch_id``.
 
-    A file is decoded once however many lists name it, and one that many lists name is shared out among tasks. A path
-    without a file fails with the reason ``missing``.
+    A file is decoded once, in the task that scans it, and only its histogram is joined to the lists that name it. A
+    path without a file fails with the reason ``missing``.
     """
     wanted = path_lists.select("batch_id", "image_path").where(F.isnotnull("image_path")).distinct()
     paths = wanted.groupBy("image_path").count()
-    analysed = analyse_found(files.join(paths, "image_path", "left_semi"), reduce_colours=reduce_colours)
+    analysed = analyse_found(probably_among(files, paths, "image_path"), reduce_colours=reduce_colours)
     outcomes = paths.join(analysed, "image_path", "left")
     images = join_salted(wanted, outcomes, "image_path", size="count", spread_by="batch_id").drop("count")
     reason = F.when(F.isnull("total_pixels"), F.coalesce("reason", F.lit("missing")))

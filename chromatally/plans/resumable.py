@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import quantising_step
 from chromatally.functions.histogram import HISTOGRAM_TYPE, counted_pixels
 from chromatally.operators import coverage
+from chromatally.operators.histograms import drop_copies
+from chromatally.operators.joins import probably_among
 from chromatally.plans.coverage import analyse_found, listed_files, store
 from chromatally.sources.batches import BatchLog, Milestones
 from chromatally.workspace import scratch_path
@@ -48,32 +50,40 @@ class ResumableCoverage:
         """
         if instalments < 1:
             raise ValueError(f"There must be at least one instalment, not {instalments}.")
-        ends = self._plan(files, instalments)
+        stretches = self._plan(files, instalments)
         batch = max(self._finished.batches(), default=0)
-        for done, (previous, end) in enumerate(pairwise([-1, *ends])):
+        for done, (first, last) in enumerate(stretches):
             if done == stop_after:
-                log.info("Stopping with %d of %d instalments left", len(ends) - done, len(ends))
+                log.info("Stopping with %d of %d instalments left", len(stretches) - done, len(stretches))
                 return False
             batch += 1
-            pending = self._unfinished(files, _turn().between(previous + 1, end))
+            pending = self._unfinished(files, _turn().between(first, last))
             self._finished.write(batch, analyse_found(pending, reduce_colours=self.reduce_colours))
         if batch and self._published.last() != batch:
             store(coverage.colour_tables(self._finished.read()), self.output_path)
             self._published.reach(batch)
         return True
 
-    def _plan(self, files: DataFrame, instalments: int) -> list[int]:
-        """The last turn of each instalment, such that they take about equal parts of the unfinished files."""
+    def _plan(self, files: DataFrame, instalments: int) -> list[tuple[int, int]]:
+        """The first and last turn of each instalment, such that they take about equal parts of the unfinished files."""
         paths = files.select("image_path").distinct().join(self._finished.read(), "image_path", "left_anti")
         parts = [part / instalments for part in range(1, instalments + 1)]
-        ends, last = paths.agg(F.percentile_approx(_turn(), parts), F.max(_turn())).first()
-        return sorted({*ends, last}) if ends else []
+        first, ends, last = paths.agg(F.min(_turn()), F.percentile_approx(_turn(), parts), F.max(_turn())).first()
+        if first is None:
+            return []
+        return [(previous + 1, end) for previous, end in pairwise(sorted({first - 1, *ends, last}))]
 
     def _unfinished(self, files: DataFrame, in_turn: Column) -> DataFrame:
-        """The unfinished files of one instalment. Unless the input has grown, this needs no join."""
+        """The unfinished files of one instalment.
+
+        Finished files lie among them only if the input has grown. Even then, little but the new files is shuffled.
+        """
         finished = self._finished.read().select("image_path").where(in_turn)
         files = files.where(in_turn)
-        return files if finished.isEmpty() else files.join(finished, "image_path", "left_anti")
+        if finished.isEmpty():
+            return files
+        new_paths = files.select("image_path").distinct().join(finished, "image_path", "left_anti")
+        return drop_copies(probably_among(files, new_paths, "image_path")).join(finished, "image_path", "left_anti")
 
     def statuses(self) -> DataFrame:
         """Every finished file, whether it was decoded, and the sum of its stored colour counts."""

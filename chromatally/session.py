@@ -16,6 +16,7 @@ SETTINGS = {
 def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """Start a session with those of ``SETTINGS`` that neither ``builder`` nor ``spark-submit`` has chosen."""
     builder = builder or SparkSession.builder.appName("chromatally").config("spark.ui.enabled", False)
-    spark = builder.getOrCreate()
+    # Recording the Python call site of every column doubles the time that building a plan takes.
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
     set_defaults(spark, SETTINGS)
     return spark

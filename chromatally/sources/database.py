@@ -59,8 +59,15 @@ class Database:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
 
+    def number(self, query: str) -> int:
+        """The one whole number that ``query`` selects."""
+        with self._transaction() as connection:
+            found = connection.createStatement().executeQuery(query)
+            found.next()
+            return found.getLong(1)
+
     def tables(self) -> set[str]:
-        """The lower-case names of the tables in the connection's schema."""
+        """The lower-case names of the tables and views in the connection's schema."""
         names = set()
         with self._transaction() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import hex_colour, rgb_text
+from chromatally.functions.colour import colour_labels
 from chromatally.functions.columns import sums
 from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
 from chromatally.operators import coverage
@@ -75,7 +75,7 @@ class GlobalColours(TableJob):
         return coverage.colour_totals(images, images=F.count("*"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.global_colours.write(batch, with_coverage(rows, "total_pixel_count").select("*", hex_colour(), rgb_text()))
+        self.global_colours.write(batch, with_coverage(rows, "total_pixel_count").select("*", *colour_labels()))
 
     def result(self) -> DataFrame:
         return self.global_colours.latest()

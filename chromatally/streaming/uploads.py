@@ -146,9 +146,7 @@ class SwatchAlerts(StreamJob):
         self.alerts_path = f"{output_path}/swatch_alerts"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = prominent_swatches(
-            put_histograms(stream), self.swatches, "event_id", "image_path", "event_time", min_percent=self.min_percent
-        )
+        alerts = prominent_swatches(put_histograms(stream), self.swatches, self.min_percent)
         # Repeats are dropped from the alerts, so the state remembers only the puts that raised one.
         once = alerts.dropDuplicates(["event_id", "swatch_id"])
         return once.writeStream.format("parquet").option("path", self.alerts_path)

@@ -26,10 +26,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark):
-    """Makes small inputs behave like large ones: many tasks, short Arrow batches and no free broadcasts."""
+    """Makes small inputs behave like large ones: many tasks, short Arrow batches and no optional broadcasts."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.chromatally.maxBroadcastBytes": "0",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
     }
     for name, value in settings.items():

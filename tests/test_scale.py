@@ -7,11 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from chromatally.operators import folders as folder_operators
+from chromatally.operators import joins, swatches
 from chromatally.operators import runs as run_operators
-from chromatally.operators import swatches
 from chromatally.operators.quarantine import first_deliveries
 from chromatally.operators.ranking import ordered_slices, running_values
-from chromatally.operators.skew import join_salted
 from chromatally.plans import (
     audit,
     colours,
@@ -124,10 +123,12 @@ def test_long_swatch_lists_are_joined_instead(spark, data_dir, operator, sql):
     assert_matches_sql(result, sql, data_dir)
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 20])
-def test_copies_are_dropped_with_and_without_a_broadcast(spark, awkward_dir, limit):
-    distinct = first_deliveries(read_table(spark, awkward_dir, "rasters"), limit)
-    assert any(step.startswith("Exchange") for step in executed_steps(distinct)) == (limit == 0)
+@pytest.mark.parametrize("fits", [False, True])
+def test_copies_are_dropped_with_and_without_a_broadcast(spark, awkward_dir, request, fits):
+    if not fits:
+        request.getfixturevalue("scattered")
+    distinct = first_deliveries(read_table(spark, awkward_dir, "rasters"))
+    assert any(step.startswith("Exchange") for step in executed_steps(distinct)) != fits
     assert_matches_sql(distinct, "SELECT DISTINCT * FROM rasters", awkward_dir)
 
 
@@ -154,12 +155,34 @@ def test_outliers_are_exact_where_products_overflow(spark):
 def test_a_hot_key_is_joined_in_many_tasks(spark, scattered):
     rows = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS name", "id")
     lookup = rows.groupBy("name").count()
-    joined = join_salted(rows, lookup, "name", "count", "id", rows_per_shard=50)
+    joined = joins.join_salted(rows, lookup, "name", "count", "id", rows_per_shard=50)
     tasks = joined.selectExpr("name", "id", "spark_partition_id() AS task").toPandas()
     assert sorted(tasks.id) == list(range(3000))
     assert tasks.task.value_counts().max() < 1000
 
 
+def test_a_lookup_too_large_to_broadcast_does_not_gather_a_hot_key(spark, scattered):
+    rows = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS name", "id")
+    joined = joins.join_lookup(rows, spark.range(6000).selectExpr("id div 2 AS name"), "name", spread_by="id")
+    tasks = joined.selectExpr("id", "spark_partition_id() AS task").toPandas()
+    assert sorted(tasks.id) == sorted([*range(3000)] * 2)
+    assert tasks.task.value_counts().max() < 2000
+
+
+@pytest.mark.parametrize("words, most", [(1, 10_000), (200, 1300), (1 << 22, 1000)])
+def test_a_bloom_filter_of_any_size_loses_no_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", words)
+    kept = {row.id for row in joins.probably_among(spark.range(10_000), spark.range(0, 10_000, 10), "id").collect()}
+    assert kept >= set(range(0, 10_000, 10))
+    assert len(kept) <= most
+
+
+def test_files_that_pass_the_filter_without_being_listed_are_not_reported(spark, awkward_dir, monkeypatch):
+    expected = sorted(coverage.path_list_job(spark, awkward_dir).collect())
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
+    assert sorted(coverage.path_list_job(spark, awkward_dir).collect()) == expected
+
+
 def test_running_values_cross_the_slices_of_a_hot_group(spark, scattered):
     rows = spark.range(900).selectExpr("IF(id % 3 = 0, id % 20, 7) AS name", "-id AS turn", "id % 5 AS amount")
     slices = ordered_slices(rows, ["turn"], by=["name"])
