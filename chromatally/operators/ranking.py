@@ -40,8 +40,9 @@ def running_values(
     ``sums`` and ``following`` map new column names to values: the former get the running sum within the group, the
     latter the value in the group's next row, which may be null only in a group's first row.
 
-    Each slice is windowed on its own and then corrected by what the group's other slices hold. At most two groups
-    reach out of any slice, so the corrections are at most two rows per slice and can be broadcast.
+    Each slice is windowed on its own and then corrected by what the group's other slices hold, which takes a window
+    over just one row per slice. At most two groups reach out of any slice, so the corrections are at most two rows per
+    slice and can be broadcast.
     """
     following = following or {}
     piece = [*by, "slice"]

@@ -9,26 +9,43 @@ from chromatally.workspace import scratch_path
 
 
 def file_format_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extensions against real formats, which shows misnamed files and images that the listing misses."""
+    """Extensions against real formats, which shows misnamed files and images that the listing misses.
+
+    One row per ``extension`` and ``file_format``, the latter judged by the first bytes: ``files``, ``listed_files``,
+    ``total_bytes`` and ``largest_bytes``. Nothing is decoded.
+    """
     return audit.format_inventory(read_table(spark, data_dir, "image_files"))
 
 
 def folder_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files seen, listed, decoded and failed, and pixels counted, per folder and in total."""
+    """Files seen, listed, decoded and failed, and pixels counted, per folder and in total.
+
+    The total has a null ``folder``. ``deliveries`` counts repeated rows too, the other figures distinct files. Every
+    listed file is either decoded or failed.
+    """
     return audit.folder_summary(spread_over_cores(read_table(spark, data_dir, "image_files")))
 
 
 def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, bytes, pixels and result rows by format and image size, for sizing executors and storage."""
+    """Files, bytes, pixels and result rows by format and image size, for sizing executors and storage.
+
+    One row per ``file_format`` and power of ten of the pixel count, over the listed files that decode.
+    """
     return audit.size_profile(listed_files(spark, data_dir))
 
 
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, failures, bytes and pixels per decoding task, for tuning the size of the scan's splits."""
+    """Files, failures, bytes and pixels per decoding task, for tuning the size of the scan's splits.
+
+    How the rows fall depends on the session; their sums do not.
+    """
     return audit.partition_summary(listed_files(spark, data_dir))
 
 
 def result_reconciliation(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run the coverage job, then check that its stored tables agree on every image and every colour."""
+    """Run the coverage job, then check that its stored tables agree on every image and every colour.
+
+    One row for images and one for colours, with how many were ``checked`` and how many are ``mismatches``.
+    """
     output_path = output_path or scratch_path(spark, "coverage")
     return audit.reconcile(run_coverage_job(spark, table_path(data_dir, "image_files"), output_path).tables)

@@ -69,25 +69,37 @@ def measure_cards(saved: DataFrame, *keep: str) -> DataFrame:
 
 
 def band_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and pixels of every band of every usable recipe. Skipped recipes are reported."""
+    """The rows and pixels of every band of every usable recipe. Skipped recipes are reported.
+
+    One row per band, numbered from the top, even if it is thinner than a row of pixels. Its colour is not quantised.
+    """
     recipes = read_table(spark, data_dir, "band_recipes")
     review(recipes)
     return cards.band_table(cards.lay_out(recipes))
 
 
 def skipped_band_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recipe that cannot be drawn, with the reason, so that it can be put right."""
+    """Every recipe that cannot be drawn, with the reason, so that it can be put right.
+
+    The reason is the first of ``bad_size``, ``no_bands``, ``bad_colour`` and ``bad_share`` that applies.
+    """
     return cards.skipped_recipes(read_table(spark, data_dir, "band_recipes"))
 
 
 def noisy_band_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Every card as RGB pixels, one percent of them random. The same seed gives the same bytes."""
+    """Every card as RGB pixels, one percent of them random. The same seed gives the same bytes.
+
+    ``noise_draws`` times, a random pixel is given a random colour; a pixel may be drawn more than once.
+    """
     drawn = draw_cards(read_table(spark, data_dir, "band_recipes"), NOISE_PERCENT, seed)
     return drawn.select("recipe_id", "width", "height", "noise_draws", "rgb_pixels")
 
 
 def render_band_images(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store every card as a PNG file and count the colours of those files: a check with a known answer."""
+    """Store every card as a PNG file and count the colours of those files: a check with a known answer.
+
+    One row per card and quantised colour, with its pixels and coverage. Bands that quantise alike add up.
+    """
     drawn = draw_cards(read_table(spark, data_dir, "band_recipes"))
     measured = measure_cards(save_cards(drawn, output_path or scratch_path(spark, "cards"), "png"), "recipe_id")
     return colour_rows(measured, "recipe_id", "total_pixels").select(
@@ -99,7 +111,11 @@ def render_band_images(spark: SparkSession, data_dir: str, output_path: str | No
 
 
 def jpeg_band_check(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = 0) -> DataFrame:
-    """Store noisy cards as JPEG files, analyse them, and set the measured coverage beside the ordered shares."""
+    """Store noisy cards as JPEG files, analyse them, and set the measured coverage beside the ordered shares.
+
+    This shows how far lossy files can move a coverage figure. One row per card and quantised band colour; see
+    :func:`~chromatally.operators.cards.compare_with_orders`.
+    """
     recipes = read_table(spark, data_dir, "band_recipes")
     saved = save_cards(draw_cards(recipes, NOISE_PERCENT, seed), output_path or scratch_path(spark, "cards"), "jpg")
     return cards.compare_with_orders(cards.lay_out(recipes), measure_cards(saved, "recipe_id", "bands"))

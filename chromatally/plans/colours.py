@@ -8,50 +8,87 @@ from chromatally.sources.tables import read_table
 
 
 def daily_colour_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each colour's coverage day by day, beside its coverage over the last seven days."""
+    """Each colour's coverage day by day, beside its coverage over the last seven days.
+
+    One row per UTC ``capture_day`` and quantised colour found on it. ``week_percentage`` smooths out single shoots.
+    """
     return trends.daily_trend(read_table(spark, data_dir, "rasters"))
 
 
 def colour_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widespread each colour is when all images weigh the same, so that large ones don't dominate."""
+    """How widespread each colour is when all images weigh the same, so that large ones don't dominate.
+
+    One row per quantised colour: the images that have it, its mean coverage over all images, and the image that it
+    covers most.
+    """
     return statistics.prevalence(archive_histograms(spark, data_dir))
 
 
 def colour_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which prominent colours appear together, and how much more often than by chance."""
+    """Which prominent colours appear together, and how much more often than by chance.
+
+    A colour is prominent where it covers a twentieth of an image. One row per pair that occurs, the smaller colour
+    first; a ``lift`` of 1 is what independent colours would give.
+    """
     return statistics.cooccurrence(archive_histograms(spark, data_dir))
 
 
 def quantisation_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantising steps compared by the colours they leave and the error they cause, to choose one."""
+    """Quantising steps compared by the colours they leave and the error they cause, to choose one.
+
+    One row per power of two from 1 to 128, with the size that the detailed table would have and the mean squared loss
+    per channel.
+    """
     return statistics.quantisation_sweep(read_table(spark, data_dir, "rasters"))
 
 
 def alpha_weighted_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual coverage, which ignores transparency, beside the coverage that a viewer sees."""
+    """The usual coverage, which ignores transparency, beside the coverage that a viewer sees.
+
+    One row per quantised colour. ``visible_percentage`` weighs each pixel by its opacity, which is full without an
+    alpha channel.
+    """
     return statistics.alpha_weighted_coverage(read_table(spark, data_dir, "rasters"))
 
 
 def global_palette_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's top ten colours, refined into a palette that fits its real pixels."""
+    """The archive's top ten colours, refined into a palette that fits its real pixels.
+
+    One row per ``centre`` after at most twenty k-means iterations, with its colour, pixels, coverage and squared
+    error.
+    """
     return palettes.global_palette(read_table(spark, data_dir, "rasters"))
 
 
 def approx_distinct_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many exact colours each folder and the archive hold, to size a run without quantising."""
+    """About how many exact colours each folder and the archive hold, to size a run without quantising.
+
+    The archive's row has a null ``folder``. Images and pixels are exact; ``estimated_colours`` has a standard error of
+    0.6%.
+    """
     return estimates.distinct_colours(read_table(spark, data_dir, "rasters"))
 
 
 def approx_heavy_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact colours that cover a thousandth of the archive, found without counting all the others."""
+    """The exact colours that cover a thousandth of the archive, found without counting all the others.
+
+    None with under half of that is reported, and ``estimated_pixels`` falls short by less than 0.05% of all pixels.
+    """
     return estimates.heavy_colours(read_table(spark, data_dir, "rasters"))
 
 
 def approx_coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of an image each colour typically and at most covers where it appears."""
+    """How much of an image each colour typically and at most covers where it appears.
+
+    One row per quantised colour with ``p50``, ``p90`` and ``p99``. Each is a real image's coverage, at most 0.1% off
+    in rank.
+    """
     return estimates.coverage_quantiles(archive_histograms(spark, data_dir))
 
 
 def sampled_colour_coverage(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """A preview of the global table from a repeatable random sample of all pixels."""
+    """A preview of the global table from a repeatable random sample of all pixels.
+
+    One row per quantised colour in the sample, with its sampled pixels, the estimate for all pixels and its coverage.
+    """
     return estimates.sampled_coverage(read_table(spark, data_dir, "rasters"), fraction, seed)

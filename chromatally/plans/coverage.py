@@ -173,7 +173,10 @@ def listed_files(spark: SparkSession, data_dir: str, file_pattern: str = DEFAULT
 
 
 def colour_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run the whole job over ``image_files``, log the top colours and return the stored global table."""
+    """Run the whole job over ``image_files``, log the top colours and return the stored global table.
+
+    See :func:`run_coverage_job` for the arguments and :class:`ColourTables` for what is stored.
+    """
     output_path = output_path or scratch_path(spark, "coverage")
     run = run_coverage_job(spark, table_path(data_dir, "image_files"), output_path)
     if log.isEnabledFor(logging.INFO):
@@ -187,24 +190,37 @@ def global_colours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_colours_report(spark: SparkSession, data_dir: str, top_colours: int = DEFAULT_TOP_COLOURS) -> DataFrame:
-    """The colours that cover most pixels of ``image_files``, without storing anything."""
+    """The colours that cover most pixels of ``image_files``, without storing anything.
+
+    Rows are ranked from 1, ties going to the smaller colour. ``coverage_text`` is the share as the report prints it.
+    """
     return coverage.top_colours_report(global_colours(spark, data_dir), top_colours)
 
 
 def detailed_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store and return how many pixels of each quantised colour every image file has."""
+    """Store and return how many pixels of each quantised colour every image file has.
+
+    A file's counts add up to its width times height. Failed files have no rows.
+    """
     rows = coverage.detailed_colours(analyse_files(listed_files(spark, data_dir)))
     return write_table(rows, output_path or scratch_path(spark, "coverage"), "detailed_colours")
 
 
 def per_image_stats(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store and return the number of pixels in every image file that decodes."""
+    """Store and return the number of pixels in every image file that decodes.
+
+    Each file is decoded in full, since a whole header does not show that the pixels are there.
+    """
     rows = coverage.per_image_stats(file_outcomes(listed_files(spark, data_dir))).distinct()
     return write_table(rows, output_path or scratch_path(spark, "coverage"), "per_image_stats")
 
 
 def failed_images(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store and return every listed file that cannot be read or decoded, with the reason."""
+    """Store and return every listed file that cannot be read or decoded, with the reason.
+
+    These are exactly the listed files that ``per_image_stats`` lacks. :mod:`chromatally.operators.decoding` explains
+    the reasons.
+    """
     rows = coverage.failed_images(file_outcomes(listed_files(spark, data_dir))).distinct()
     return write_table(rows, output_path or scratch_path(spark, "coverage"), "failed_images")
 
@@ -217,7 +233,11 @@ def lossless_exact_coverage(spark: SparkSession, data_dir: str, output_path: str
 
 
 def path_list_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store the result tables of every list in ``path_lists``, and tell of each path whether it was counted."""
+    """Store the result tables of every list in ``path_lists``, and tell of each path whether it was counted.
+
+    One row per list and distinct path. ``status`` is ``ok`` (with the file's pixels), ``failed`` or ``missing``. Paths
+    have to match exactly, and any name is accepted.
+    """
     tables = analyse_path_lists(
         read_table(spark, data_dir, "path_lists"),
         read_table(spark, data_dir, "image_files"),
@@ -230,5 +250,8 @@ def path_list_job(spark: SparkSession, data_dir: str, output_path: str | None =
 
 
 def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed file that decodes, as a uniform RGB raster for later analyses."""
+    """Every listed file that decodes, as a uniform RGB raster for later analyses.
+
+    ``rgb_pixels`` holds the rows from the top, three bytes per pixel, not quantised.
+    """
     return rgb_images(read_table(spark, data_dir, "image_files").where(is_listed()))

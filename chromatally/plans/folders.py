@@ -9,40 +9,67 @@ from chromatally.sources.tables import read_table
 
 
 def folder_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ranked colour table for every folder."""
+    """A ranked colour table for every folder.
+
+    One row per folder and quantised colour. Shares are of the folder's own pixels, without its subfolders.
+    """
     return folders.ranked_colours(archive_histograms(spark, data_dir, "folder"))
 
 
 def subject_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every folder's ranked colours without each photo's backdrop, which otherwise drowns the specimens."""
+    """Every folder's ranked colours without each photo's backdrop, which otherwise drowns the specimens.
+
+    The backdrop is the commonest quantised colour of an image's border. Shares are of the pixels that remain.
+    """
     return folders.ranked_colours(subject_histograms(read_table(spark, data_dir, "rasters"), "folder"))
 
 
 def folder_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Image, pixel and colour totals rolled up the directory tree."""
+    """Image, pixel and colour totals rolled up the directory tree.
+
+    One row per directory with images at or below it. ``own_images`` lie directly in it; the other figures include all
+    below.
+    """
     return folders.tree_rollup(archive_histograms(spark, data_dir, "folder"))
 
 
 def folder_signature_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five colours that most set each folder apart from the archive."""
+    """The five colours that most set each folder apart from the archive.
+
+    Colours that cover at least 1% of a folder are ranked by ``lift``, their share of the folder over their share of
+    the archive.
+    """
     return folders.signature_colours(archive_histograms(spark, data_dir, "folder"))
 
 
 def folder_colour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three images that fit each folder least, such as misfiled or badly lit shots."""
+    """The three images that fit each folder least, such as misfiled or badly lit shots.
+
+    ``overlap`` with the folder's other images runs from 0, no colour in common, to 1. A folder with one image has no
+    rows.
+    """
     return folders.colour_outliers(archive_histograms(spark, data_dir, "folder"))
 
 
 def folder_colour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each folder's colours shift from week to week, as when lighting or subjects change."""
+    """How each folder's colours shift from week to week, as when lighting or subjects change.
+
+    One row per folder and UTC week with images, and its ``overlap`` with the latest such week before it, if any.
+    """
     return trends.weekly_drift(read_table(spark, data_dir, "rasters"))
 
 
 def channel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each folder's red, green and blue levels, to judge exposure, clipping and colour cast."""
+    """Each folder's red, green and blue levels, to judge exposure, clipping and colour cast.
+
+    One row per folder, channel and level that occurs, with the share of pixels at or below that level.
+    """
     return tones.channel_histograms(read_table(spark, data_dir, "rasters"))
 
 
 def hue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each folder by twelve hue sectors and neutral tones, so that shades of one hue count together."""
+    """Each folder by twelve hue sectors and neutral tones, so that shades of one hue count together.
+
+    ``hue_start`` is where a sector of 30 degrees begins, or -1 for pixels whose channels differ by less than 16.
+    """
     return tones.hue_coverage(read_table(spark, data_dir, "rasters"))

@@ -7,25 +7,43 @@ from chromatally.sources.tables import read_table
 
 
 def image_top_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten dominant colours of every image, with their coverage."""
+    """The ten dominant colours of every image, with their coverage.
+
+    Colours are quantised and ranked from 1, ties going to the smaller one.
+    """
     return images.dominant_colours(read_table(spark, data_dir, "rasters"))
 
 
 def image_colour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every image's average colour, and how varied its colours are."""
+    """Every image's average colour, and how varied its colours are.
+
+    The means and ``exact_colours`` use exact levels. ``colours``, ``colours_for_90`` (the fewest that cover nine
+    tenths) and ``entropy_bits`` use quantised ones.
+    """
     return images.colour_summaries(read_table(spark, data_dir, "rasters"))
 
 
 def foreground_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every photo's backdrop, and the size and leading colour of its subject."""
+    """Every photo's backdrop, and the size and leading colour of its subject.
+
+    The backdrop is the commonest quantised colour of the border, and every other pixel is foreground. A one-colour
+    image has no ``subject_colour``.
+    """
     return images.foregrounds(read_table(spark, data_dir, "rasters"))
 
 
 def image_palette_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A five-colour palette for every image."""
+    """A five-colour palette for every image.
+
+    The image's leading quantised colours are refined by at most ten k-means iterations, which frees them from the bin
+    edges. One row per image and ``centre``.
+    """
     return palettes.image_palettes(read_table(spark, data_dir, "rasters"))
 
 
 def colour_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected regions of each colour in every image, to tell solid patches from speckle."""
+    """The connected regions of each colour in every image, to tell solid patches from speckle.
+
+    Pixels of one quantised colour connect sideways and vertically, not diagonally. One row per image and colour.
+    """
     return regions.colour_regions(read_table(spark, data_dir, "rasters"))

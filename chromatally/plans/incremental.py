@@ -170,13 +170,20 @@ def _follow_feed(
 
 
 def merge_image_changes(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store the detailed table of ``rasters``, merge the feed into it and return the merged table."""
+    """Store the detailed table of ``rasters``, merge the feed into it and return the merged table.
+
+    Each image's last usable event adds it, replaces all of its rows or removes it. Other images are not counted again,
+    and a second call with the same ``output_path`` changes nothing.
+    """
     archive, _ = _follow_feed(spark, data_dir, output_path, "detailed_colours")
     return archive.detailed_colours()
 
 
 def incremental_global_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store the global table of ``rasters``, update it from the feed and show how each colour changed."""
+    """Store the global table of ``rasters``, update it from the feed and show how each colour changed.
+
+    One row per colour present before or after. A colour that falls to zero is shown here but leaves the stored table.
+    """
     archive, _ = _follow_feed(spark, data_dir, output_path, "global_colours")
     before = archive.global_colours(0).select("hex_colour", F.col("total_pixel_count").alias("pixels_before"))
     after = archive.global_colours().select("hex_colour", F.col("total_pixel_count").alias("pixels_after"))
@@ -189,7 +196,10 @@ def incremental_global_colours(spark: SparkSession, data_dir: str, output_path:
 
 
 def refresh_changed_folders(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store a colour table per folder, replace those that the feed touches and sum up every folder."""
+    """Store a colour table per folder, replace those that the feed touches and sum up every folder.
+
+    One row per folder that had images or was ``touched``, with the colours and pixels of its table afterwards.
+    """
     archive, touched = _follow_feed(spark, data_dir, output_path, "folder_colours")
     return (
         archive.folder_colours()
@@ -205,6 +215,10 @@ def refresh_changed_folders(spark: SparkSession, data_dir: str, output_path: str
 
 
 def image_version_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store and return each image's versions, with their periods of validity, size and leading colour."""
+    """Store and return each image's versions, with their periods of validity, size and leading colour.
+
+    The archived image is a version without an event, and every put is another. ``valid_to`` is the time of the image's
+    next usable event, null for a current version.
+    """
     history = version_history(read_table(spark, data_dir, "rasters"), read_table(spark, data_dir, "raster_events"))
     return write_table(history, output_path or scratch_path(spark, "history"), "image_versions")

@@ -16,20 +16,32 @@ log = logging.getLogger(__name__)
 
 
 def variety_colour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The colour table of each graded variety, from the latest labels."""
+    """The colour table of each graded variety, from the latest labels.
+
+    One row per variety and quantised colour, across folders. Images without a label, or with a withdrawn one, are left
+    out.
+    """
     labels = read_table(spark, data_dir, "variety_labels")
     return varieties.colour_profiles(archive_histograms(spark, data_dir), labels)
 
 
 def image_colour_clusters(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Put every image into one of eight groups of similar look, and store the groups' means for new images."""
+    """Put every image into one of eight groups of similar look, and store the groups' means for new images.
+
+    One row per image, with its ``cluster_id`` and squared distance to the group's mean.
+    :func:`~chromatally.operators.looks.assign_clusters` places new images.
+    """
     clusters = looks.cluster_images(read_table(spark, data_dir, "rasters"))
     write_table(clusters.means, output_path or scratch_path(spark, "clusters"), "cluster_means")
     return clusters.members
 
 
 def colour_principal_components(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Find the five main directions in which images' colours differ, and store every image's coordinates."""
+    """Find the five main directions in which images' colours differ, and store every image's coordinates.
+
+    One row per ``component``, with the variance that it explains and its loadings on a grid of 64 colours. The
+    coordinates map the archive in a few dimensions.
+    """
     components = looks.principal_components(read_table(spark, data_dir, "rasters"))
     write_table(components.coordinates, output_path or scratch_path(spark, "components"), "image_coordinates")
     return components.axes

@@ -27,20 +27,31 @@ def archive_histograms(spark: SparkSession, data_dir: str, *keep: str, step: int
 
 
 def raster_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store the result tables of all decoded images and return the global one."""
+    """Store the result tables of all decoded images and return the global one.
+
+    The tables are those of the job over files. Rasters that do not match their declared size go to ``failed_images``.
+    """
     rasters = read_table(spark, data_dir, "rasters")
     return analyse_rasters(rasters, output_path or scratch_path(spark, "raster-coverage")).global_colours
 
 
 def raster_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store each raster once, under ``verdict=accepted`` or ``verdict=quarantined``, and list the latter."""
+    """Store each raster once, under ``verdict=accepted`` or ``verdict=quarantined``, and list the latter.
+
+    The ``reason`` is the first of ``missing``, ``undecoded``, ``bad_size``, ``bad_channels`` and ``bad_length`` that
+    applies.
+    """
     judged = with_verdict(first_deliveries(read_table(spark, data_dir, "rasters")))
     stored = write_table(judged, output_path or scratch_path(spark, "quarantine"), "rasters", "verdict")
     return stored.where(F.col("verdict") == "quarantined").select("image_path", "folder", "reason", "actual_bytes")
 
 
 def nested_colour_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every image's whole quantised histogram as one nested value."""
+    """Every image's whole quantised histogram as one nested value.
+
+    ``image_data`` holds the ``colours`` in ascending order and ``total_pixels``, for consumers that want one record
+    per image.
+    """
     return coverage.nested_results(archive_histograms(spark, data_dir))
 
 
@@ -51,5 +62,8 @@ def exact_detailed_colours(spark: SparkSession, data_dir: str, output_path: str
 
 
 def exact_colour_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exact colours of the archive in order, with their share and the running share of all pixels."""
+    """All exact colours of the archive in order, with their share and the running share of all pixels.
+
+    The running share tells how many colours a palette needs to reproduce a given part of the archive exactly.
+    """
     return coverage.colour_ranking(archive_histograms(spark, data_dir, step=EXACT))

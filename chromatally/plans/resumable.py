@@ -92,7 +92,11 @@ class ResumableCoverage:
 
 
 def resume_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Analyse ``image_files`` in two sittings, the second knowing only what the first has stored."""
+    """Analyse ``image_files`` in two sittings, the second knowing only what the first has stored.
+
+    One row per listed file, from the stored counts: ``ok`` with its pixels, or ``failed``. The rows are those of an
+    unbroken run.
+    """
     output_path = output_path or scratch_path(spark, "resumable")
     files = listed_files(spark, data_dir)
     ResumableCoverage(spark, output_path).run(files, instalments=2, stop_after=1)

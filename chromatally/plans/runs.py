@@ -14,21 +14,35 @@ def _requests_and(spark: SparkSession, data_dir: str, table: str) -> tuple[DataF
 
 
 def run_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that each saved run would analyse, by its folder, its pattern and the endings always added."""
+    """The files that each saved run would analyse, by its folder, its pattern and the endings always added.
+
+    One row per run and file. ``by_user_pattern`` tells whether the run's own pattern takes it.
+    """
     return runs.files_of_runs(*_requests_and(spark, data_dir, "image_files"))
 
 
 def run_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before any decoding: how much input each saved run has, and whether it would write."""
+    """Before any decoding: how much input each saved run has, and whether it would write.
+
+    One row per run. ``outcome`` is ``no_images``, ``report_only`` or ``write``, and ``target_partitions`` the tasks
+    that it calls for.
+    """
     return runs.check_inputs(*_requests_and(spark, data_dir, "image_files"))
 
 
 def requested_top_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top colours of all saved runs over the decoded images, each by its own arguments."""
+    """The top colours of all saved runs over the decoded images, each by its own arguments.
+
+    A null argument takes the default. Shares are of all pixels in the run, and a count below 1 gives no rows.
+    """
     return runs.top_colours_of_runs(*_requests_and(spark, data_dir, "rasters"))
 
 
 def combined_run_coverage(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store every run's detailed table, then combine the stored rows into one global table."""
+    """Store every run's detailed table, then combine the stored rows into one global table.
+
+    An image that several runs take counts once. Each colour comes with the number of ``images`` and ``runs`` that have
+    it.
+    """
     detailed = detailed_colours(runs.images_of_runs(*_requests_and(spark, data_dir, "rasters")), "run_id")
     return runs.combine_runs(write_table(detailed, output_path or scratch_path(spark, "runs"), "detailed_colours"))

@@ -9,23 +9,38 @@ from chromatally.sources.tables import read_table
 
 
 def swatch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's coverage in the named colours of each chart instead of fixed bins."""
+    """The archive's coverage in the named colours of each chart instead of fixed bins.
+
+    Within each chart, every pixel goes to the nearest swatch. One row per swatch that has a chart and a well-formed
+    colour.
+    """
     rasters = read_table(spark, data_dir, "rasters")
     return swatches.chart_coverage(rasters, read_table(spark, data_dir, "swatches"))
 
 
 def search_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each swatch, the ten images most covered by colours close to it."""
+    """For each swatch, the ten images most covered by colours close to it.
+
+    A pixel is close if each of its channels is within 16 levels of the swatch's. Ties go to the smaller path.
+    """
     rasters = read_table(spark, data_dir, "rasters")
     return swatches.best_covered_images(rasters, read_table(spark, data_dir, "swatches"))
 
 
 def search_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each example image, the ten archive images with the most similar colour distribution."""
+    """For each example image, the ten archive images with the most similar colour distribution.
+
+    ``overlap`` sums the smaller of the two pixel shares over all quantised colours, so size and layout play no role.
+    The ranking is exact.
+    """
     probes = valid_rasters(read_table(spark, data_dir, "probe_rasters"), key="probe_id")
     return similarity.closest_to_probes(archive_histograms(spark, data_dir), count_colours(probes, key="probe_id"))
 
 
 def approx_similar_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every image's five nearest neighbours by colour distribution, for browsing by look."""
+    """Every image's five nearest neighbours by colour distribution, for browsing by look.
+
+    The neighbours are found approximately, without comparing all pairs. Every reported ``overlap`` is the pair's true
+    one.
+    """
     return similarity.nearest_neighbours(archive_histograms(spark, data_dir))

@@ -82,12 +82,19 @@ class GlobalColours(TableJob):
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Analyse ``image_files`` as a stream and return the stored totals per folder."""
+    """Analyse ``image_files`` as a stream and return the stored totals per folder.
+
+    Each file is added once to the stored detailed or error table. With the same ``output_path``, a later call takes up
+    only what has arrived since.
+    """
     job = FileIngest(spark, output_path or scratch_path(spark, "file-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "image_files"))
 
 
 def stream_global_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Analyse ``rasters`` as a stream and return the stored global table."""
+    """Analyse ``rasters`` as a stream and return the stored global table.
+
+    The table is refreshed with every batch, and also tells how many ``images`` have each colour.
+    """
     job = GlobalColours(spark, output_path or scratch_path(spark, "global-colours"))
     return job.catch_up(stream_table(spark, data_dir, "rasters"))

@@ -56,6 +56,10 @@ class FeedHealth(TableJob):
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Validate ``raster_events`` as a stream and return the stored counts per hour."""
+    """Validate ``raster_events`` as a stream and return the stored counts per hour.
+
+    One row per UTC hour of arrival. ``deliveries`` includes repeats; ``events`` are distinct and split into ``puts``,
+    ``deletes`` and ``rejected``; ``late`` ones came over an hour after their time.
+    """
     job = FeedHealth(spark, output_path or scratch_path(spark, "feed-health"))
     return job.catch_up(stream_table(spark, data_dir, "raster_events"))

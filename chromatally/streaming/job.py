@@ -74,8 +74,10 @@ class TableJob(StreamJob):
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
+        """Compute the micro-batch before anything reads it, so that its state is updated once for all tables."""
         rows.persist()
         try:
+            rows.count()
             self.store(rows, batch)
         finally:
             rows.unpersist()

@@ -160,21 +160,33 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_top_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The top ten colours of a day's uploads, for every six hours of event time."""
+    """The top ten colours of a day's uploads, for every six hours of event time.
+
+    Every valid put counts in its four windows, even if it is late or its image is later replaced.
+    """
     return WindowColours(spark, output_path or scratch_path(spark, "windows")).catch_up(_feed(spark, data_dir))
 
 
 def stream_current_images(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The size and colours of the current version of every image that the feed has left in place."""
+    """The size and colours of the current version of every image that the feed has left in place.
+
+    An image's last event by event time decides, so an older put that arrives after a delete does not bring it back.
+    """
     return CurrentImages(spark, output_path or scratch_path(spark, "current")).catch_up(_feed(spark, data_dir))
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Each folder's sessions of upload activity, with their volume and leading colour."""
+    """Each folder's sessions of upload activity, with their volume and leading colour.
+
+    A pause of over 30 minutes ends a session. Open sessions are included, and a late put may join two.
+    """
     return UploadSessions(spark, output_path or scratch_path(spark, "sessions")).catch_up(_feed(spark, data_dir))
 
 
 def stream_swatch_alerts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """An alert for every upload of which a chart colour covers a tenth or more."""
+    """An alert for every upload of which a chart colour covers a tenth or more.
+
+    One row per put and swatch, compared as quantised colours. Alerts are appended once and never withdrawn.
+    """
     job = SwatchAlerts(spark, output_path or scratch_path(spark, "alerts"), read_table(spark, data_dir, "swatches"))
     return job.catch_up(_feed(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Writing small PNG, GIF and BMP files in every layout, without an imaging library."""
+"""Writing small image files in every layout, without an imaging library."""
 
 import struct
 import zlib
@@ -66,3 +66,30 @@ def bmp(samples, palette=None, top_down=False):
     layout = (width, -height if top_down else height, 1, 8 * bands, 0, len(rows), 0, 0, len(table) // 4, 0)
     start = 54 + len(table)
     return b"BM" + struct.pack("<IIIIiiHHIIiiII", start + len(rows), 0, start, 40, *layout) + table + rows
+
+
+def jpeg_segment(marker, data):
+    return bytes([0xFF, marker]) + struct.pack(">H", len(data) + 2) + data
+
+
+def cmyk_jpeg(inks):
+    """A flat 8 × 8 patch of cyan, magenta, yellow and black ``inks``, stored inverted as print software does."""
+    bits = ""
+    for ink in inks:
+        mean = 127 - ink
+        size = abs(mean).bit_length()
+        magnitude = f"{mean if mean > 0 else mean + 2**size - 1:0{size}b}" if size else ""
+        bits += f"{size:04b}{magnitude}0"
+    bits += "1" * (-len(bits) % 8)
+    components = range(1, 5)
+    segments = [
+        (0xEE, b"Adobe\0d\0\0\0\0\0"),
+        (0xDB, bytes([0] + [8] * 64)),
+        (0xC0, struct.pack(">BHHB", 8, 8, 8, 4) + b"".join(bytes([number, 0x11, 0]) for number in components)),
+        # A four-bit code for each size of the mean, and a one-bit code that ends a block.
+        (0xC4, bytes([0x00, 0, 0, 0, 9] + [0] * 12 + list(range(9)))),
+        (0xC4, bytes([0x10, 1] + [0] * 15 + [0])),
+        (0xDA, b"\4" + b"".join(bytes([number, 0]) for number in components) + bytes([0, 63, 0])),
+    ]
+    scan = int(bits, 2).to_bytes(len(bits) // 8, "big").replace(b"\xff", b"\xff\0")
+    return b"\xff\xd8" + b"".join(jpeg_segment(*segment) for segment in segments) + scan + b"\xff\xd9"

@@ -10,7 +10,7 @@ from chromatally.functions.colour import STEPS, step_mask
 from chromatally.operators.decoding import count_file_colours, decode_files
 from chromatally.plans import coverage
 from tests.support import decoders, tables
-from tests.support.encoders import bmp, gif, png, png_chunk
+from tests.support.encoders import bmp, cmyk_jpeg, gif, png, png_chunk
 
 RANDOM = np.random.default_rng(3)
 PALETTE = RANDOM.integers(256, size=(128, 3))
@@ -41,6 +41,18 @@ def encode(spark, levels, file_format):
     return image.select(encode_image(spark, "h", "w", "p", file_format)).first()[0]
 
 
+def as_jpeg(spark, content, progressive):
+    java, imageio = spark._jvm.java, spark._jvm.javax.imageio
+    writer, written = imageio.ImageIO.getImageWritersByFormatName("jpg").next(), java.io.ByteArrayOutputStream()
+    options, output = writer.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(written)
+    options.setProgressiveMode(int(progressive))
+    writer.setOutput(output)
+    image = imageio.ImageIO.read(java.io.ByteArrayInputStream(content))
+    writer.write(None, imageio.IIOImage(image, None, None), options)
+    output.close()
+    return written.toByteArray()
+
+
 @pytest.fixture(scope="module")
 def jpeg(spark):
     return encode(spark, noise(21, 26, 3), "jpg")
@@ -110,6 +122,26 @@ def test_small_and_large_files_are_counted_at_every_step(spark, step):
         assert row["histogram"] == sorted(tables.histogram(grid, step_mask(step)).items())
 
 
+def test_inks_take_light_away_in_proportion(spark):
+    colours = {
+        (0, 0, 0, 0): [255, 255, 255],
+        (0, 128, 255, 0): [255, 127, 0],
+        (50, 100, 150, 60): [157, 119, 80],
+        (0, 0, 0, 127): [128, 128, 128],
+        (0, 0, 0, 255): [0, 0, 0],
+    }
+    assert_decode_to(spark, [(cmyk_jpeg(inks), np.full((8, 8, 3), levels)) for inks, levels in colours.items()])
+
+
+def test_a_progressive_jpeg_equals_its_baseline_twin_and_needs_all_scans(spark):
+    picture = png(noise(21, 26, 3))
+    baseline, progressive = (as_jpeg(spark, picture, progressive) for progressive in (False, True))
+    assert b"\xff\xc2" in progressive
+    assert_decode_to(spark, [(progressive, levels_in(decode_all(spark, [baseline])[0]))])
+    pieces = decode_all(spark, [progressive[:length] for length in range(3, len(progressive) - 2)])
+    assert [row.image_path for row in pieces if row.reason != "damaged"] == []
+
+
 def test_an_embedded_colour_profile_is_not_applied(spark, jpeg):
     colour = spark._jvm.java.awt.color
     profile = b"ICC_PROFILE\0\1\1" + colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData()
