@@ -119,7 +119,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in
 
 def purpose(job: Job) -> str:
     """What a job is for, in one line."""
-    return inspect.getdoc(job).partition("\n")[0]
+    return inspect.getdoc(job).partition("\n")[0].replace("``", "")
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:

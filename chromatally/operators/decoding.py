@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chromatally.functions.codec import count_image, decode_image
 from chromatally.functions.colour import QUANTISED
 from chromatally.functions.validity import file_fault, file_format
-from chromatally.operators.histograms import drop_copies
+from chromatally.operators.copies import drop_copies
 
 
 def _apply_codec(files: DataFrame, keep: Sequence[str], call: Column, fields: Sequence[str]) -> DataFrame:
@@ -59,6 +59,5 @@ def file_outcomes(files: DataFrame, *keep: str) -> DataFrame:
 
 
 def rgb_images(files: DataFrame) -> DataFrame:
-    """Each distinct decodable file as an RGB raster. Copies are dropped while they are still compressed."""
-    distinct = drop_copies(files.select("image_path", "image_bytes"))
-    return decode_files(distinct, "file_format").where(F.isnull("reason")).drop("reason")
+    """Each decodable row of ``files`` as an RGB raster. Drop copies beforehand, while they are still compressed."""
+    return decode_files(files, "file_format").where(F.isnull("reason")).drop("reason")

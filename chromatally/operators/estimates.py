@@ -14,15 +14,9 @@ from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, Tally
 from chromatally.functions.shares import percentage
 from chromatally.operators.aggregates import with_coverage, with_overall
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import (
-    colour_rows,
-    count_colours,
-    drop_copies,
-    is_first_colour,
-    measure_rasters,
-    valid_rasters,
-)
+from chromatally.operators.histograms import colour_rows, count_colours, is_first_colour, measure_rasters, valid_rasters
 
 
 def distinct_colours(rasters: DataFrame, precision: int = 15) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import hex_colour
 from chromatally.functions.histogram import top_colour
 from chromatally.functions.validity import RASTER_COLUMNS, event_fault
-from chromatally.operators.histograms import count_colours, drop_copies, valid_rasters
+from chromatally.operators.copies import drop_copies
+from chromatally.operators.histograms import count_colours, valid_rasters
 from chromatally.operators.ranking import ordered_slices, running_values
 
 EVENT_ORDER = ("event_time", "event_id")

@@ -19,6 +19,7 @@ from chromatally.functions.columns import ColumnOrName
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, chunks_of
 from chromatally.functions.validity import RASTER_COLUMNS, is_valid_raster, raster_fault
+from chromatally.operators.copies import drop_copies, first_of_each
 
 Measure = Callable[[Pixels], Sequence[pa.Array | np.ndarray]]
 
@@ -68,11 +69,6 @@ def measure_rasters(rasters: DataFrame, measure: Measure, schema: str, key: str
     return rasters.mapInArrow(measure_batches, StructType([*kept, *added]))
 
 
-def first_of_each(keys: pa.Array) -> np.ndarray:
-    """The position at which each distinct key first occurs."""
-    return pc.index_in(keys.unique(), keys).to_numpy()
-
-
 def _uniform_chunks(batch: pa.RecordBatch, positions: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The rows at ``positions`` in chunks of one channel count, which is 0 for rows without pixels."""
     lengths = pc.binary_length(batch["pixels"]).fill_null(0).to_numpy()
@@ -91,17 +87,6 @@ def count_colours(rasters: DataFrame, step: int = QUANTISED, key: str = "image_p
     )
 
 
-def drop_copies(rows: DataFrame, key: str = "image_path") -> DataFrame:
-    """One row per ``key``, given that rows with the same key are copies.
-
-    Each task drops its own copies before the shuffle, so a much-repeated key is no hot spot. The other columns
-    travel as one value: every branch of a plan then asks for the same shuffle, and Spark runs it, and the
-    pixel work below it, only once.
-    """
-    others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(F.first(others).alias("copy")).select(key, "copy.*")
-
-
 def image_histograms(rasters: DataFrame, *keep: ColumnOrName, step: int = QUANTISED) -> DataFrame:
     """``image_path``, ``keep``, ``total_pixels`` and ``histogram`` of each distinct valid raster."""
     return drop_copies(count_colours(valid_rasters(rasters, *keep), step))

@@ -16,8 +16,9 @@ from chromatally.functions.histogram import (
 )
 from chromatally.functions.pixels import Pixels, Tally, channel_levels
 from chromatally.functions.shares import percentage
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS
-from chromatally.operators.histograms import count_colours, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.histograms import count_colours, measure_rasters, valid_rasters
 
 
 def dominant_colours(rasters: DataFrame, count: int = DEFAULT_TOP_COLOURS) -> DataFrame:

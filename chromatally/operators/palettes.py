@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import EXACT, QUANTISED, hex_colour, quantise
 from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_colours, pack_levels
 from chromatally.functions.shares import percentage
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import drop_copies, image_histograms, measure_rasters, valid_rasters
+from chromatally.operators.histograms import image_histograms, measure_rasters, valid_rasters
 from chromatally.operators.matrices import add_up
 from chromatally.workspace import materialise
 

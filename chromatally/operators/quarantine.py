@@ -4,29 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.validity import raster_fault
-from chromatally.operators.histograms import drop_copies
-from chromatally.operators.joins import broadcast_limit
-from chromatally.workspace import materialise_measured
-
-_ROW_OVERHEAD_BYTES = 64
-
-
-def first_deliveries(scan: DataFrame) -> DataFrame:
-    """One row per ``image_path`` of a Parquet ``scan``, if possible without shuffling its pixels.
-
-    A pass over the paths alone finds the repeated ones and where their first copy lies. If that list measures small
-    enough to broadcast, the scanning tasks use it to skip the other copies. Otherwise whole rows are shuffled.
-    """
-    placed = scan.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    paths = placed.groupBy("image_path").agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
-    row_bytes = F.octet_length("image_path") + F.octet_length("first_place.file_path") + _ROW_OVERHEAD_BYTES
-    repeated, size = materialise_measured(
-        paths.where(F.col("copies") > 1).drop("copies"), bytes=F.zeroifnull(F.sum(row_bytes))
-    )
-    if size["bytes"] > broadcast_limit(scan.sparkSession):
-        return drop_copies(scan)
-    is_first = F.isnull("first_place") | (F.col("first_place") == F.col("place"))
-    return placed.join(F.broadcast(repeated), "image_path", "left").where(is_first).drop("place", "first_place")
 
 
 def with_verdict(rasters: DataFrame) -> DataFrame:

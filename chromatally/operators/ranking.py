@@ -61,7 +61,8 @@ def running_values(
         *((F.sum(name).over(across_slices) - F.col(name)).alias(f"{name}_before") for name in sums),
         *(F.lead(name).over(across_slices).alias(f"{name}_after") for name in following),
     ).where("is_split")
-    local = slices.select(
+    # Hashing the slice numbers would leave some tasks several slices and others none.
+    local = slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), "slice").select(
         "*",
         *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
         *(F.lead(value).over(within_slice).alias(name) for name, value in following.items()),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import QUANTISED, hex_colour, step_mask
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels
-from chromatally.operators.histograms import colour_rows, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.copies import drop_copies
+from chromatally.operators.histograms import colour_rows, measure_rasters, valid_rasters
 
 _MEASURES = ("regions", "largest_region", "lone_pixels")
 

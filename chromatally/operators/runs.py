@@ -16,8 +16,9 @@ from chromatally.functions.paths import ALWAYS_LISTED, DEFAULT_PATTERN, file_nam
 from chromatally.functions.pixels import Pixels, Tally, offsets_of
 from chromatally.functions.shares import percentage
 from chromatally.operators.aggregates import with_overall
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
-from chromatally.operators.histograms import count_colours, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.histograms import count_colours, measure_rasters, valid_rasters
 from chromatally.operators.joins import join_lookup
 
 # The task count suggested for a run: one per ten files, and never fewer than eight.

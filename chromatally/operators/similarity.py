@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.colour import QUANTISED, QUANTISED_COLOURS
-from chromatally.functions.columns import array_sum
+from chromatally.functions.columns import array_sum, quotient
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Tally, grid_cells, offsets_of
 from chromatally.functions.shares import falling, fraction_digits
 from chromatally.operators.histograms import colour_rows
 from chromatally.operators.joins import join_lookup
-from chromatally.operators.ranking import top_per_group
+from chromatally.operators.ranking import ordered_slices, running_values, top_per_group
 from chromatally.workspace import materialise
 
 _HASHES_PER_ORDERING = 4
 _HASH_BYTES = 2
 _SORT_KEY_BYTES = 32
-_IMAGES_PER_BLOCK = 256
+_IMAGES_PER_BLOCK = 512
 
 # Min-hashes seldom agree below this overlap, so images without better matches get a second search.
 _FAINT_OVERLAP = 0.25
@@ -57,10 +57,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Approximately the ``count`` other images that overlap each image most. Reported overlaps are exact.
 
-    Images are sorted by weighted min-hashes, which two images share the more often the more they overlap, and
-    each is compared with the ``reach`` images on either side. This is done for several ``orderings``. The work
-    per image is constant, and a crowd of identical images is cut up by the range partitioning like any other
-    stretch. More orderings or a longer reach buy better matches.
+    Images are sorted by weighted min-hashes, which two images share the more often the more they overlap. The sorted
+    list is cut into blocks of a fixed size, in which each image is compared with the ``reach`` images on either side.
+    This is done for several ``orderings``. The work per image is constant, a crowd of identical images is cut up like
+    any other stretch, and partitioning plays no role. More orderings or a longer reach buy better matches.
 
     Images left with few or faint matches are also compared with those richest in their colours. An image
     therefore gets fewer than ``count`` matches only if fewer images share a colour with it.
@@ -70,19 +70,14 @@ def nearest_neighbours(
     signed = materialise(
         images.select("image_path", "total_pixels", "histogram").mapInArrow(sign, f"{schema}, hashes binary")
     )
-    # Each ordering starts at its own hashes and uses the following ones to break ties.
-    start = F.col("ordering") * (_HASHES_PER_ORDERING * _HASH_BYTES) + 1
-    place = ["ordering", "sort_key", "image_path"]
     nearby = (
-        signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-        .withColumn("sort_key", F.substring(F.concat("hashes", "hashes"), start, _SORT_KEY_BYTES))
-        .drop("hashes")
-        .repartitionByRange(*place)
-        .sortWithinPartitions(*place)
-        .drop("ordering", "sort_key")
-        .mapInArrow(partial(_compare_nearby, count=count, reach=reach), _MATCHES_SCHEMA)
+        _positions(signed, orderings)
+        .join(signed.drop("hashes").hint("merge"), "image_path")
+        .withColumn("block", quotient("position", _IMAGES_PER_BLOCK))
+        .groupBy("block")
+        .applyInArrow(lambda block: _compare_nearby(block, count, reach), _MATCHES_SCHEMA)
     )
-    found = _best_matches(nearby, count)
+    found = materialise(_best_matches(nearby, count))
     faintest = -F.array_max("matches.negated_overlap")
     lonely = found.where((F.size("matches") < count) | (faintest < _FAINT_OVERLAP)).select("image_path")
     further = _compare_with_richest(signed.drop("hashes"), lonely, count)
@@ -98,10 +93,22 @@ def nearest_neighbours(
     )
 
 
+def _positions(signed: DataFrame, orderings: int) -> DataFrame:
+    """Each image's ``position`` in every ordering, with the orderings laid end to end."""
+    # An ordering starts at its own hashes and uses the following ones to break ties.
+    start = F.col("ordering") * (_HASHES_PER_ORDERING * _HASH_BYTES) + 1
+    keys = signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).select(
+        "ordering", F.substring(F.concat("hashes", "hashes"), start, _SORT_KEY_BYTES).alias("sort_key"), "image_path"
+    )
+    numbered = running_values(ordered_slices(keys, keys.columns), keys.columns, sums={"position": F.lit(1)})
+    return numbered.select("image_path", "position")
+
+
 def _best_matches(lists: DataFrame, count: int) -> DataFrame:
     """Merge each image's lists of matches, of which there is a fixed number, into the best ``count``."""
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches"))))
-    return lists.groupBy("image_path").agg(F.slice(merged, 1, count).alias("matches"))
+    # An image's lists come from different tasks, so merging before the shuffle would only cost a sort.
+    return lists.repartition("image_path").groupBy("image_path").agg(F.slice(merged, 1, count).alias("matches"))
 
 
 def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -122,44 +129,44 @@ def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -
         yield batch.append_column("hashes", pa.array(map(bytes, samples), pa.binary()))
 
 
-def _compare_nearby(batches: Iterator[pa.RecordBatch], count: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Each row's best matches among the ``reach`` rows on either side."""
-    distances = np.concatenate([np.arange(1, reach + 1), -np.arange(1, reach + 1)])
-    for batch in batches:
-        ahead = _overlaps_ahead(batch, reach)
-        behind = np.column_stack([np.roll(ahead[:, gap - 1], gap) for gap in range(1, reach + 1)])
-        partners = np.clip(np.arange(len(batch))[:, None] + distances, 0, len(batch) - 1)
-        # Where one ordering ends and the next begins, an image may find itself close by.
-        image = batch["image_path"].dictionary_encode().indices.to_numpy()
-        overlaps = np.where(image[partners] == image[:, None], 0, np.hstack([ahead, behind]))
-        best = np.argsort(-overlaps, axis=1, kind="stable")[:, :count]
-        overlaps, partners = (np.take_along_axis(values, best, axis=1) for values in (overlaps, partners))
-        matched = overlaps > 0
-        matches = pa.StructArray.from_arrays(
-            [-overlaps[matched], batch["image_path"].take(partners[matched])], ["negated_overlap", "similar_path"]
-        )
-        lists = pa.ListArray.from_arrays(offsets_of(matched.sum(axis=1)), matches)
-        yield pa.record_batch({"image_path": batch["image_path"], "matches": lists})
-
-
-def _overlaps_ahead(batch: pa.RecordBatch, reach: int) -> np.ndarray:
-    """The overlap of each row with each of the next ``reach`` rows; zero past the end."""
-    overlaps = np.zeros((len(batch), reach))
-    totals = np.concatenate([batch["total_pixels"].to_numpy(), np.ones(reach, np.int64)])
-    for start in range(0, len(batch), _IMAGES_PER_BLOCK):
-        block = Tally.from_arrow(batch["histogram"].slice(start, _IMAGES_PER_BLOCK + reach))
-        owners, cells = block.owners(), grid_cells(block.keys, QUANTISED)
-        counts = np.zeros((_IMAGES_PER_BLOCK + reach) * QUANTISED_COLOURS, np.int32)
-        counts[owners * QUANTISED_COLOURS + cells] = block.counts
-
-        size = min(_IMAGES_PER_BLOCK, block.images)
-        own = slice(block.offsets[size])
-        rows, places = start + owners[own], owners[own] * QUANTISED_COLOURS + cells[own]
-        for gap in range(1, reach + 1):
-            theirs = counts[places + gap * QUANTISED_COLOURS]
-            smaller = np.minimum(block.counts[own] * totals[rows + gap], theirs * totals[rows])
-            scale = totals[start : start + size] * totals[start + gap : start + gap + size]
-            overlaps[start : start + size, gap - 1] = np.add.reduceat(smaller, block.offsets[:size]) / scale
+def _compare_nearby(block: pa.Table, count: int, reach: int) -> pa.Table:
+    """Each image's best matches among the ``reach`` images on either side of it in a block."""
+    (images,) = block.sort_by("position").combine_chunks().to_batches()
+    paths, gaps = images["image_path"], np.arange(1, reach + 1)
+    ahead = _overlaps_ahead(images, reach)
+    behind = np.column_stack([np.roll(ahead[:, gap - 1], gap) for gap in gaps])
+    partners = np.clip(np.arange(len(images))[:, None] + np.concatenate([gaps, -gaps]), 0, len(images) - 1)
+    # Where one ordering ends and the next begins, an image may find itself close by.
+    image = paths.dictionary_encode().indices.to_numpy()
+    overlaps = np.where(image[partners] == image[:, None], 0, np.hstack([ahead, behind]))
+
+    best = np.argsort(-overlaps, axis=1, kind="stable")[:, :count]
+    overlaps, partners = (np.take_along_axis(values, best, axis=1) for values in (overlaps, partners))
+    matched = overlaps > 0
+    matches = pa.StructArray.from_arrays(
+        [-overlaps[matched], paths.take(partners[matched])], ["negated_overlap", "similar_path"]
+    )
+    lists = pa.ListArray.from_arrays(offsets_of(matched.sum(axis=1)), matches)
+    return pa.table({"image_path": paths, "matches": lists})
+
+
+def _overlaps_ahead(images: pa.RecordBatch, reach: int) -> np.ndarray:
+    """The overlap of each image with each of the next ``reach`` images; zero past the end."""
+    colours, totals = Tally.from_arrow(images["histogram"]), images["total_pixels"].to_numpy().astype(np.int64)
+    owners = colours.owners()
+    # All counts in one matrix, with a row per image and a column per colour that any of them has.
+    present, columns = np.unique(colours.keys, return_inverse=True)
+    places = owners * len(present) + columns
+    matrix = np.zeros(len(images) * len(present), np.int32)
+    matrix[places] = colours.counts
+
+    overlaps, own_totals = np.zeros((len(images), reach)), totals[owners]
+    for gap in range(1, min(reach + 1, len(images))):
+        paired = slice(colours.offsets[-1 - gap])
+        own = colours.counts[paired] * totals[gap:][owners[paired]]
+        theirs = matrix[gap * len(present) :][places[paired]] * own_totals[paired]
+        shared = np.add.reduceat(np.minimum(own, theirs), colours.offsets[: -1 - gap])
+        overlaps[:-gap, gap - 1] = shared / (totals[:-gap] * totals[gap:])
     return overlaps
 
 

@@ -20,8 +20,9 @@ from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, Tally
 from chromatally.functions.shares import percentage, reaches_percent, share_order
 from chromatally.operators.aggregates import with_overall
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import colour_totals, commonest_colour
-from chromatally.operators.histograms import colour_rows, drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.histograms import colour_rows, measure_rasters, valid_rasters
 
 
 def _number_of(images: DataFrame) -> Column:

@@ -27,8 +27,9 @@ from chromatally.functions.columns import quotient, sums
 from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_colours
 from chromatally.functions.shares import percentage, reaches_percent, share_order
 from chromatally.operators.aggregates import with_coverage
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import colour_rows, drop_copies, image_histograms, measure_rasters, valid_rasters
+from chromatally.operators.histograms import colour_rows, image_histograms, measure_rasters, valid_rasters
 from chromatally.operators.joins import join_lookup
 from chromatally.operators.ranking import top_per_group
 

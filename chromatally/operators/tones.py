@@ -14,7 +14,8 @@ from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, Tally, channel_levels
 from chromatally.functions.shares import percentage
 from chromatally.operators.aggregates import with_coverage
-from chromatally.operators.histograms import drop_copies, measure_rasters, valid_rasters
+from chromatally.operators.copies import drop_copies
+from chromatally.operators.histograms import measure_rasters, valid_rasters
 
 HUE_SECTORS = 12
 

@@ -11,6 +11,7 @@ from chromatally.functions.colour import EXACT, quantising_step
 from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
 from chromatally.functions.validity import LOSSLESS_FORMATS, file_format
 from chromatally.operators import coverage
+from chromatally.operators.copies import first_deliveries
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, ColourTables
 from chromatally.operators.decoding import analyse_files, count_file_colours, file_outcomes, rgb_images
 from chromatally.operators.joins import join_salted, probably_among
@@ -51,6 +52,7 @@ def run_coverage_job(
         reduce_colours: whether to floor channels to multiples of 16, so that near shades count together.
         file_pattern: a shell pattern for names. PNG, GIF, BMP and ``.jpeg`` files are always taken.
     """
+    log.info("Analysing %s (pattern %s, step %d)", input_path, file_pattern, quantising_step(reduce_colours))
     images, found = materialise_measured(
         analyse_found(find_files(spark, input_path, file_pattern), reduce_colours=reduce_colours),
         files_found=F.count("*"),
@@ -64,6 +66,7 @@ def run_coverage_job(
         log.info("Found %(files_found)d images; %(files_failed)d failed; %(total_pixels)d pixels", found)
         if output_path:
             tables = store(tables, output_path)
+            log.info("Stored the result tables in %s", output_path)
     report = coverage.top_colours_report(tables.global_colours, top_colours)
     return CoverageRun(**found, tables=tables, top_colours=report)
 
@@ -254,4 +257,5 @@ def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rgb_pixels`` holds the rows from the top, three bytes per pixel, not quantised.
     """
-    return rgb_images(read_table(spark, data_dir, "image_files").where(is_listed()))
+    files = first_deliveries(read_table(spark, data_dir, "image_files").where(is_listed()))
+    return rgb_images(spread_over_cores(files))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from chromatally.functions.colour import EXACT, QUANTISED, quantising_step
 from chromatally.operators import coverage
+from chromatally.operators.copies import drop_copies, first_deliveries
 from chromatally.operators.coverage import ColourTables
-from chromatally.operators.histograms import checked_rasters, count_colours, drop_copies, image_histograms
-from chromatally.operators.quarantine import first_deliveries, with_verdict
+from chromatally.operators.histograms import checked_rasters, count_colours, image_histograms
+from chromatally.operators.quarantine import with_verdict
 from chromatally.plans.coverage import store
 from chromatally.sources.results import write_table
 from chromatally.sources.tables import read_table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import quantising_step
 from chromatally.functions.histogram import HISTOGRAM_TYPE, counted_pixels
 from chromatally.operators import coverage
-from chromatally.operators.histograms import drop_copies
+from chromatally.operators.copies import drop_copies
 from chromatally.operators.joins import probably_among
 from chromatally.plans.coverage import analyse_found, listed_files, store
 from chromatally.sources.batches import BatchLog, Milestones

@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from chromatally.functions.paths import DEFAULT_PATTERN, file_name, is_listed
 from chromatally.sources.hadoop import escape_glob, qualified
+from chromatally.sources.tables import batch_bytes
 from chromatally.workspace import materialise_measured
 
 _ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?P<host>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
@@ -156,7 +157,8 @@ def stream_directory(spark: SparkSession, directory: str) -> DataFrame:
     folder = qualified(spark, directory)
     # Without the recursive lookup, a path with brackets or stars has every batch of n files read n times.
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", escape_glob(directory) != directory)
-    files = reader.schema(_BINARY_FILE_SCHEMA).load(escape_glob(directory))
+    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark)).schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(escape_glob(directory))
     return files.where(F.col("path") == F.concat(F.lit(posixpath.join(folder, "")), file_name("path"))).select(
         F.col("path").alias("image_path"),
         F.lit(folder).alias("folder"),

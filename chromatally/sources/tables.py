@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromatally.sources.hadoop import escape_glob, estimate_row_groups
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 _RASTER = "height int, width int, n_channels int, pixels binary"
 
 SCHEMAS = {
@@ -57,11 +59,21 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if estimate_row_groups(scan) < cores else scan
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The input that one batch of a stream should take: enough to keep every core busy for some minutes."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up each of its Parquet files once."""
+    """Read an input table as a stream that picks up each of its Parquet files once.
+
+    A backlog is worked off in batches, by default sized for the cluster, so that a failure repeats only one of them.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     folder = escape_glob(data_dir)
     if folder != data_dir:
         # Under a path with brackets or stars, the usual lookup hands a batch of n files over n times.

@@ -10,12 +10,13 @@ from chromatally.functions.columns import sums
 from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
 from chromatally.operators import coverage
 from chromatally.operators.aggregates import with_coverage
+from chromatally.operators.copies import first_arrivals
 from chromatally.operators.coverage import DETAILED_SCHEMA, GLOBAL_SCHEMA
 from chromatally.operators.decoding import count_file_colours
 from chromatally.operators.histograms import count_colours, valid_rasters
 from chromatally.sources.batches import BatchLog, KeyedTable
 from chromatally.sources.tables import stream_table
-from chromatally.streaming.job import TableJob, first_arrivals
+from chromatally.streaming.job import TableJob
 from chromatally.workspace import run_together, scratch_path
 
 _FOLDER_SCHEMA = "folder string, files_decoded bigint, files_failed bigint, total_pixels bigint, newest_file timestamp"

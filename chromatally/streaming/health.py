@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chromatally.functions.columns import sums
 from chromatally.functions.times import HOUR, micros_between, period_start
 from chromatally.functions.validity import event_fault
+from chromatally.operators.copies import first_arrivals
 from chromatally.sources.batches import BatchLog, KeyedTable
 from chromatally.sources.tables import SCHEMAS, stream_table
-from chromatally.streaming.job import TableJob, first_arrivals
+from chromatally.streaming.job import TableJob
 from chromatally.workspace import run_together, scratch_path
 
 # An event is late if it is received more than this long after its event_time.

@@ -1,13 +1,10 @@
 """What all streaming jobs share: starting, resuming and dropping repeats."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chromatally.operators.histograms import first_of_each
 from chromatally.workspace import default_settings, is_local
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,13 +78,3 @@ class TableJob(StreamJob):
             self.store(rows, batch)
         finally:
             rows.unpersist()
-
-
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once. Tasks thin out their own repeats first, since the state store does no such thing."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(first_of_each(batch[key]))
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

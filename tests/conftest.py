@@ -10,15 +10,13 @@ from tests.support import tables
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, whose Python workers cannot import from the current folder.
 
-    No job can then lean on the time zone, or on executors having the package. The JVM keeps to its quick compiler,
-    which suits hundreds of tiny jobs.
+    No job can then lean on the time zone, or on executors having the package.
     """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.executorEnv.PYTHONSAFEPATH", 1)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.shuffle.partitions", 8)

@@ -127,3 +127,9 @@ def test_a_crowd_of_identical_images_hides_no_faint_match(spark, tmp_path):
     crowd = [raster(f"/crowd/{i}.png", [[RED, BLUE]]) for i in range(1500)]
     faint = [raster(f"/faint/{i}.png", [[0x101010 * i] * 400 + [0x00FF80]]) for i in range(3)]
     assert_close_to_exact_neighbours(spark, tables.write_tables(tmp_path, rasters=crowd + faint))
+
+
+def test_similar_images_do_not_depend_on_partitioning(spark, ordinary_dir, request):
+    first = sorted(search.approx_similar_images(spark, ordinary_dir).collect())
+    request.getfixturevalue("scattered")
+    assert sorted(search.approx_similar_images(spark, ordinary_dir).collect()) == first

@@ -9,7 +9,7 @@ import pytest
 from chromatally.operators import folders as folder_operators
 from chromatally.operators import joins, swatches
 from chromatally.operators import runs as run_operators
-from chromatally.operators.quarantine import first_deliveries
+from chromatally.operators.copies import first_deliveries
 from chromatally.operators.ranking import ordered_slices, running_values
 from chromatally.plans import (
     audit,
