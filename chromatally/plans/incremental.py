@@ -27,6 +27,7 @@ from chromatally.operators.events import (
     version_history,
 )
 from chromatally.operators.histograms import colour_rows, image_histograms
+from chromatally.sources import hadoop
 from chromatally.sources.batches import BatchLog, KeyedTable, Milestones
 from chromatally.sources.results import write_table
 from chromatally.sources.tables import read_table
@@ -39,7 +40,7 @@ _IMAGE_SCHEMA = f"image_path string, folder string, event_time timestamp, event_
 
 
 class StoredArchive:
-    """The colour ``tables`` of an archive under ``path``. Always open one with the tables it was loaded with.
+    """The colour ``tables`` of an archive under ``path``, which has to be opened with the tables it was loaded with.
 
     An update becomes visible in all tables at once, when its milestone is set. One that fails before that is
     overwritten by the next attempt.
@@ -55,6 +56,10 @@ class StoredArchive:
         self._folders = KeyedTable(spark, f"{path}/folder_colours", f"folder string, {GLOBAL_SCHEMA}", ["folder"])
         updates = dict(zip(TABLES, (self._update_detailed, self._update_global, self._update_folders)))
         self._updates = [updates[table] for table in tables]
+        if self.version() is not None:
+            loaded = [table for table in TABLES if hadoop.exists(spark, f"{path}/{table}")]
+            if set(loaded) != set(tables):
+                raise ValueError(f"The archive in {path} keeps {', '.join(loaded)}; other tables need another path.")
 
     def load(self, rasters: DataFrame) -> None:
         """Count the archive as version 0. This does nothing if it has been loaded before."""

@@ -12,6 +12,7 @@ from chromatally.operators import coverage
 from chromatally.operators.copies import drop_copies
 from chromatally.operators.joins import probably_among
 from chromatally.plans.coverage import analyse_found, listed_files, store
+from chromatally.sources import hadoop
 from chromatally.sources.batches import BatchLog, Milestones
 from chromatally.workspace import scratch_path
 
@@ -22,6 +23,10 @@ DEFAULT_INSTALMENTS = 4
 _FINISHED_SCHEMA = f"image_path string, reason string, total_pixels int, histogram {HISTOGRAM_TYPE}"
 
 
+def _progress_path(output_path: str, reduce_colours: bool) -> str:
+    return f"{output_path}/progress/step_{quantising_step(reduce_colours)}"
+
+
 def _turn() -> Column:
     """Files are worked off in the order of this non-negative number, which is short enough to be exact as a double."""
     return F.shiftrightunsigned(F.xxhash64("image_path"), 12)
@@ -38,7 +43,9 @@ class ResumableCoverage:
     def __init__(self, spark: SparkSession, output_path: str, reduce_colours: bool = True):
         self.output_path = output_path
         self.reduce_colours = reduce_colours
-        progress = f"{output_path}/progress/step_{quantising_step(reduce_colours)}"
+        if hadoop.exists(spark, _progress_path(output_path, not reduce_colours)):
+            raise ValueError(f"The run in {output_path} was started with reduce_colours={not reduce_colours}.")
+        progress = _progress_path(output_path, reduce_colours)
         self._finished = BatchLog(spark, f"{progress}/files", _FINISHED_SCHEMA)
         self._published = Milestones(spark, f"{progress}/published")
 
@@ -59,7 +66,9 @@ class ResumableCoverage:
             batch += 1
             pending = self._unfinished(files, _turn().between(first, last))
             self._finished.write(batch, analyse_found(pending, reduce_colours=self.reduce_colours))
-        if batch and self._published.last() != batch:
+        if not batch:
+            log.warning("No images found; nothing is written")
+        elif self._published.last() != batch:
             store(coverage.colour_tables(self._finished.read()), self.output_path)
             self._published.reach(batch)
         return True

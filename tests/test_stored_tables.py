@@ -118,3 +118,17 @@ def test_events_may_be_applied_in_any_order_twice_and_after_a_failure(spark, awk
     piecemeal.load(rasters)
     assert piecemeal.apply(events).count() == 0
     assert files_under(tmp_path / "piecemeal") == stored
+
+
+def test_a_run_cannot_be_resumed_with_other_quantising(spark, awkward_dir, tmp_path):
+    ResumableCoverage(spark, str(tmp_path)).run(listed_files(spark, awkward_dir), instalments=2, stop_after=1)
+    with pytest.raises(ValueError, match="reduce_colours=True"):
+        ResumableCoverage(spark, str(tmp_path), reduce_colours=False)
+
+
+@pytest.mark.parametrize("wanted", [["global_colours"], ["detailed_colours", "global_colours"], []])
+def test_an_archive_cannot_be_opened_with_other_tables(spark, awkward_dir, tmp_path, wanted):
+    StoredArchive(spark, str(tmp_path), ["detailed_colours"]).load(read_table(spark, awkward_dir, "rasters"))
+    assert StoredArchive(spark, str(tmp_path), ["detailed_colours"]).version() == 0
+    with pytest.raises(ValueError, match="keeps detailed_colours"):
+        StoredArchive(spark, str(tmp_path), wanted)
