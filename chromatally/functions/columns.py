@@ -1,5 +1,7 @@
 """General column helpers that ``pyspark.sql.functions`` lacks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where it is used in a lambda or a pushed filter."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """The whole part of ``dividend / divisor``, computed without floating point."""
     return F.call_function("div", dividend, F.lit(divisor))
