@@ -2,8 +2,10 @@
 
 import argparse
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,12 @@ from chromatally.plans.cards import draw_cards, sample_recipes, save_cards
 from chromatally.plans.coverage import find_files, format_report, load, run_coverage_job
 from chromatally.plans.resumable import DEFAULT_INSTALMENTS, ResumableCoverage
 from chromatally.session import start_session
-from chromatally.sources.files import stream_directory
-from chromatally.streaming.archive import FileIngest
+from chromatally.streaming.archive import DirectoryWatch, FileIngest
 
 Command = Callable[[SparkSession, Namespace], int]
 
 SUCCESS, FAILURE, UNFINISHED = 0, 1, 3
 
-_INPUT_HELP = "a directory of images, or a .parquet table of image files"
-
 
 def analyse(spark: SparkSession, options: Namespace) -> int:
     """Count the colours of a directory of images."""
@@ -35,6 +34,8 @@ def analyse(spark: SparkSession, options: Namespace) -> int:
         options.top_colours,
         options.reduce_colours,
         options.file_pattern,
+        options.wildcards,
+        options.read_tiff,
     )
     if not run.files_found:
         return FAILURE
@@ -47,19 +48,20 @@ def analyse(spark: SparkSession, options: Namespace) -> int:
 
 def resume(spark: SparkSession, options: Namespace) -> int:
     """Count colours in instalments, continuing where an earlier call stopped."""
-    files = find_files(spark, options.input_path, options.file_pattern)
+    files = find_files(spark, options.input_path, options.file_pattern, options.wildcards)
     job = ResumableCoverage(spark, options.output_path, options.reduce_colours)
-    return SUCCESS if job.run(files, options.instalments, options.stop_after) else UNFINISHED
+    return SUCCESS if job.run(files, options.instalments, options.stop_after, options.retry_unreadable) else UNFINISHED
 
 
 def watch(spark: SparkSession, options: Namespace) -> int:
     """Add the images that have arrived in a directory to the stored results."""
     job = FileIngest(spark, options.output_path, options.file_pattern)
-    arrivals = stream_directory(spark, options.directory)
-    if options.every:
-        job.start(arrivals, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(arrivals).show(truncate=False)
+    watcher = DirectoryWatch(options.directory, job)
+    watcher.look()
+    while options.every:
+        time.sleep(options.every)
+        watcher.look()
+    job.result().show(truncate=False)
     return SUCCESS
 
 
@@ -97,11 +99,22 @@ def _job_list() -> str:
     return "\n".join(lines)
 
 
+def interval(text: str) -> float:
+    """The seconds in a text such as ``1 minute`` or ``30 seconds``."""
+    number, unit = text.split()
+    return timedelta(**{unit.removesuffix("s") + "s": float(number)}).total_seconds()
+
+
+def _add_input(parser: ArgumentParser) -> None:
+    parser.add_argument("input_path", help="a directory of images, or a .parquet table of image files")
+    parser.add_argument("--wildcards", action="store_true", help="take input_path as a pattern for many directories")
+
+
 def _add_pattern(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--file-pattern",
         default=DEFAULT_PATTERN,
-        help="names to take besides .png, .jpeg, .gif and .bmp files (default: %(default)s)",
+        help="files to take besides .png, .jpeg, .gif and .bmp, such as '*/*.jpg' (default: %(default)s)",
     )
 
 
@@ -131,27 +144,29 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         return parser
 
     parser = add_command(analyse)
-    parser.add_argument("input_path", help=_INPUT_HELP)
+    _add_input(parser)
     parser.add_argument("output_path", nargs="?", help="where to write the result tables; without it, none is stored")
     parser.add_argument("--top-colours", type=int, default=DEFAULT_TOP_COLOURS, metavar="N", help="rows in the report")
     parser.add_argument("--list-images", action="store_true", help="also print each image's pixels, or why it failed")
+    parser.add_argument("--read-tiff", action="store_true", help="decode TIFF files too; list them by --file-pattern")
     _add_pattern(parser)
     _add_quantising(parser)
 
     parser = add_command(resume, f"The exit status is {UNFINISHED} while files are left.")
-    parser.add_argument("input_path", help=_INPUT_HELP)
+    _add_input(parser)
     parser.add_argument("output_path", help="where progress is kept and the result tables are written")
     parser.add_argument(
         "--instalments", type=int, default=DEFAULT_INSTALMENTS, metavar="N", help="parts to cut the remaining work into"
     )
     parser.add_argument("--stop-after", type=int, metavar="N", help="instalments to do in this call")
+    parser.add_argument("--retry-unreadable", action="store_true", help="try the unreadable files again")
     _add_pattern(parser)
     _add_quantising(parser)
 
     parser = add_command(watch)
     parser.add_argument("directory", help="where whole image files are moved to")
     parser.add_argument("output_path", help="where progress and results are kept")
-    parser.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
+    parser.add_argument("--every", type=interval, metavar="INTERVAL", help='keep looking, such as every "1 minute"')
     _add_pattern(parser)
 
     parser = add_command(verify)

@@ -20,37 +20,56 @@ from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.sources import hadoop
 from chromatally.workspace import scratch_path
 
+STRIP_SETTING = "spark.chromatally.maxStripBytes"
+
+# A codec starts over for every strip, so strips are as large as this and an eighth of the heap allow.
+DEFAULT_STRIP_BYTES = 1 << 30
+
+_VERDICT = "reason:string,cause:string"
+
 # Each SQL function's class within ImageCodec, and the type of its result.
 _FUNCTIONS = {
-    "chromatally_decode": ("Decode", "struct<height:int,width:int,rgb_pixels:binary>"),
-    "chromatally_count": ("Count", f"struct<total_pixels:int,histogram:{HISTOGRAM_TYPE}>"),
+    "chromatally_measure": ("Measure", f"struct<{_VERDICT},total_pixels:int>"),
+    "chromatally_decode": ("Decode", f"struct<{_VERDICT},height:int,width:int,rgb_pixels:binary>"),
+    "chromatally_count": ("Count", f"struct<{_VERDICT},total_pixels:int,histogram:{HISTOGRAM_TYPE}>"),
     "chromatally_encode": ("Encode", "binary"),
 }
 
 
+def measure_image(spark: SparkSession, content: ColumnOrName, file_format: ColumnOrName) -> Column:
+    """``(reason, cause, total_pixels)`` of the first frame, all of which is read. A good file has no reason."""
+    return _read_image(spark, "chromatally_measure", content, file_format)
+
+
 def decode_image(spark: SparkSession, content: ColumnOrName, file_format: ColumnOrName) -> Column:
-    """The first frame of a file as ``(height, width, rgb_pixels)``; null if the file is damaged."""
-    register_codecs(spark)
-    return F.call_udf("chromatally_decode", content, file_format)
+    """``(reason, cause, height, width, rgb_pixels)``. This raises for a whole image of more than 2 GB."""
+    return _read_image(spark, "chromatally_decode", content, file_format)
 
 
 def count_image(spark: SparkSession, content: ColumnOrName, file_format: ColumnOrName, step: int) -> Column:
-    """The first frame as ``(total_pixels, histogram)``, quantised by ``step``; null if the file is damaged."""
+    """``(reason, cause, total_pixels, histogram)``, with colours quantised by ``step``."""
+    return _read_image(spark, "chromatally_count", content, file_format, F.lit(check_step(step)))
+
+
+def _read_image(
+    spark: SparkSession, function: str, content: ColumnOrName, file_format: ColumnOrName, *options: Column
+) -> Column:
     register_codecs(spark)
-    return F.call_udf("chromatally_count", content, file_format, F.lit(check_step(step)))
+    strip_bytes = min(int(spark.conf.get(STRIP_SETTING, str(DEFAULT_STRIP_BYTES))), DEFAULT_STRIP_BYTES)
+    return F.call_udf(function, content, file_format, F.lit(strip_bytes), *options)
 
 
 def encode_image(
     spark: SparkSession, height: ColumnOrName, width: ColumnOrName, rgb_pixels: ColumnOrName, file_format: str
 ) -> Column:
-    """The bytes of a ``jpg``, ``png`` or ``bmp`` file. JPEG uses quality 75 with 4:2:0 chroma."""
+    """The bytes of a ``jpg``, ``png``, ``bmp`` or ``tiff`` file. JPEG uses quality 75 with 4:2:0 chroma."""
     register_codecs(spark)
     return F.call_udf("chromatally_encode", height, width, rgb_pixels, F.lit(file_format))
 
 
 @functools.cache
 def register_codecs(spark: SparkSession) -> None:
-    """Make ``chromatally_decode``, ``chromatally_count`` and ``chromatally_encode`` callable in the session."""
+    """Make the functions of ``ImageCodec.java`` callable in the session."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("ImageCodec.java").read_text("utf-8"))
     jar = scratch_path(spark, "image-codec") + ".jar"

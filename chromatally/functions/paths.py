@@ -1,6 +1,7 @@
 """File names, and the shell patterns that select them."""
 
 import operator
+import posixpath
 import re
 from functools import cache, reduce
 
@@ -90,3 +91,22 @@ def matches_any(name: ColumnOrName, *patterns: str) -> Column:
 def is_listed(file_pattern: str = DEFAULT_PATTERN) -> Column:
     """Whether a run with ``file_pattern`` takes ``image_path``. As one test, it cannot list a file twice."""
     return matches_any(file_name(), file_pattern, *ALWAYS_LISTED)
+
+
+def has_wildcards(pattern: str) -> bool:
+    """Whether a shell pattern can match anything but itself."""
+    return any(len(token) > 1 or token in "*?" for token in _TOKEN.findall(pattern))
+
+
+def is_listed_under(directories: str, file_pattern: str = DEFAULT_PATTERN) -> Column:
+    """Whether a run on the ``directories`` takes ``image_path``.
+
+    Both arguments may have wildcards and slashes. A wildcard never matches a slash or the leading dot of a name.
+    """
+    parts, tests = F.split("image_path", "/"), []
+    inner, own_names = posixpath.split(file_pattern)
+    for folder, names in [(posixpath.join(directories, inner), [own_names]), (directories, ALWAYS_LISTED)]:
+        levels = [*([level] for level in folder.rstrip("/").split("/")), names]
+        matches = (matches_any(F.get(parts, depth), *patterns) for depth, patterns in enumerate(levels))
+        tests.append(reduce(operator.and_, matches, F.size(parts) == len(levels)))
+    return reduce(operator.or_, tests)

@@ -14,30 +14,39 @@ SIGNATURES = {
     b"BM": "bmp",
 }
 
+# TIFF, in either byte order, is read only on request.
+TIFF_SIGNATURES = {b"II*\0": "tiff", b"MM\0*": "tiff"}
+
 LOSSLESS_FORMATS = ("png", "gif", "bmp")
 
 RASTER_COLUMNS = ("height", "width", "n_channels", "pixels")
 
 
 @cache
-def file_format() -> Column:
+def file_format(read_tiff: bool = False) -> Column:
     """What ``image_bytes`` holds, judged by its content alone: a format, ``unreadable``, ``empty`` or ``unknown``."""
     content = F.col("image_bytes")
     found = F.when(content.isNull(), "unreadable").when(F.length(content) == 0, "empty")
-    for signature, name in SIGNATURES.items():
+    for signature, name in (SIGNATURES | TIFF_SIGNATURES if read_tiff else SIGNATURES).items():
         found = found.when(content.substr(1, len(signature)) == signature, name)
     return found.otherwise("unknown")
 
 
 def file_fault() -> Column:
-    """Why a file of a given ``file_format`` is not worth decoding, or null. A PNG's 25th byte is its bit depth."""
+    """The ``reason`` and ``cause`` if a file of a given ``file_format`` is not worth decoding, or null.
+
+    A PNG's 25th byte is its bit depth.
+    """
     return F.expr(
         """CASE
-            WHEN file_format IN ('unreadable', 'empty') THEN file_format
-            WHEN file_format = 'unknown' THEN 'unknown_format'
-            WHEN file_format = 'png' AND substring(image_bytes, 25, 1) = X'10' THEN 'unsupported'
+            WHEN file_format = 'unreadable' THEN ('unreadable', 'The content is missing')
+            WHEN file_format = 'empty' THEN ('empty', 'The file has no bytes')
+            WHEN file_format = 'unknown'
+                THEN ('unknown_format', concat('No format in use starts with ', hex(substring(image_bytes, 1, 8))))
+            WHEN file_format = 'png' AND substring(image_bytes, 25, 1) = X'10'
+                THEN ('unsupported', 'The samples have 16 bits')
         END"""
-    )
+    ).cast("struct<reason:string,cause:string>")
 
 
 def raster_fault() -> Column:

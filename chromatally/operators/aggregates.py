@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chromatally.functions.columns import sums
 from chromatally.functions.shares import percentage
+from chromatally.operators.joins import join_salted
 
 
 def with_overall(totals: DataFrame, *measures: str) -> DataFrame:
@@ -18,12 +19,17 @@ def with_overall(totals: DataFrame, *measures: str) -> DataFrame:
     return totals.withColumn("overall", totals.select(F.struct(*sums(*measures))).scalar())
 
 
-def with_coverage(totals: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+def with_coverage(totals: DataFrame, count: str, by: Sequence[str] = (), spread_by: str | None = None) -> DataFrame:
     """Add ``coverage_percentage``: each row's share of ``count`` in its group ``by``, or in all rows.
 
-    ``totals`` is already summed per colour, so a group is no larger than the colour space, however many images went
-    into it.
+    ``totals`` is already summed per colour, so a group of quantised colours has at most 4096 rows, however many images
+    went into it. Groups of exact colours can have millions, and are split among tasks by the column ``spread_by``.
     """
+    if by and spread_by:
+        rows = totals.withColumn("group", F.struct(*by))
+        groups = rows.groupBy("group").agg(F.sum(count).alias("group_total"), F.count("*").alias("group_rows"))
+        joined = join_salted(rows, groups, "group", size="group_rows", spread_by=spread_by)
+        return joined.select(*totals.columns, percentage(count, "group_total").alias("coverage_percentage"))
     if by:
         return totals.withColumn("coverage_percentage", percentage(count, F.sum(count).over(Window.partitionBy(*by))))
     share = percentage(count, f"overall.{count}")

@@ -39,12 +39,12 @@ def folder_summary(files: DataFrame, file_pattern: str = DEFAULT_PATTERN) -> Dat
 
 
 def size_profile(files: DataFrame) -> DataFrame:
-    """Decodable files by format and size, with the bytes that they take and the detailed rows that they give.
+    """Distinct decodable files by format and size, with the bytes that they take and the detailed rows that they give.
 
     A size class runs from ``pixels_from``, a power of ten, up to the next one.
     """
     counted = count_file_colours(files, "file_format", "byte_length").where(F.isnull("reason"))
-    images = counted.withColumn("colours", F.size("histogram")).drop("histogram").distinct()
+    images = counted.withColumn("colours", F.size("histogram"))
     size_class = F.rpad(F.lit("1"), F.length(F.col("total_pixels").cast("string")), "0").cast("bigint")
     return images.groupBy("file_format", size_class.alias("pixels_from")).agg(
         F.count("*").alias("files"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.operators.joins import broadcast_limit
+from chromatally.sources.tables import leaves_cores_idle
 from chromatally.workspace import materialise_measured
 
 _ROW_OVERHEAD_BYTES = 64
@@ -43,6 +44,13 @@ def first_deliveries(scan: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(repeated), "image_path", "left").where(is_first).drop("place", "first_place")
 
 
+def distinct_files(scan: DataFrame) -> DataFrame:
+    """:func:`first_deliveries` on all cores. A table that has to be dealt out anyway drops copies on the way."""
+    if leaves_cores_idle(scan):
+        return drop_copies(scan).repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    return first_deliveries(scan)
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once. Tasks thin out their own repeats first, since the state store does no such thing."""
 

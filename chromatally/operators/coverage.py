@@ -32,10 +32,10 @@ class ColourTables(NamedTuple):
     failed_images: DataFrame
 
 
-def colour_tables(images: DataFrame, by: Sequence[str] = ()) -> ColourTables:
+def colour_tables(images: DataFrame, by: Sequence[str] = (), is_quantised: bool = True) -> ColourTables:
     """All result tables of analysed ``images``, with separate totals and shares for each group ``by``."""
     return ColourTables(
-        sorted_global_colours(images, by),
+        sorted_global_colours(images, by, is_quantised),
         per_image_stats(images, *by),
         detailed_colours(images, *by),
         failed_images(images, *by),
@@ -54,8 +54,9 @@ def per_image_stats(images: DataFrame, *keep: str) -> DataFrame:
 
 
 def failed_images(images: DataFrame, *keep: str) -> DataFrame:
-    """The images that could not be counted, and why."""
-    return images.where(F.isnotnull("reason")).select(*keep, "image_path", "reason")
+    """The images that could not be counted, with the ``reason`` and, for files, the ``cause``."""
+    why = (name for name in ("reason", "cause") if name in images.columns)
+    return images.where(F.isnotnull("reason")).select(*keep, "image_path", *why)
 
 
 def image_data() -> Column:
@@ -87,9 +88,9 @@ def global_colours(images: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return labelled_coverage(colour_totals(images, by), by)
 
 
-def sorted_global_colours(images: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sorted_global_colours(images: DataFrame, by: Sequence[str] = (), is_quantised: bool = True) -> DataFrame:
     """:func:`global_colours` in the order in which it is stored: by falling coverage, ties to the smaller colour."""
-    shares = with_coverage(colour_totals(images, by), "total_pixel_count", by)
+    shares = with_coverage(colour_totals(images, by), "total_pixel_count", by, None if is_quantised else "colour")
     return _spell_out(shares.orderBy(*by, F.desc("total_pixel_count"), "colour"), by)
 
 

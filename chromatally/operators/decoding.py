@@ -2,7 +2,7 @@
 
 Files are decoded by content, whatever their names. The first frame is taken, alpha is dropped, and grey and palettes
 are expanded. A failed file has one of the reasons ``unreadable``, ``empty``, ``unknown_format``, ``unsupported``
-(a 16-bit PNG) and ``damaged``.
+(16-bit samples, or more pixels than 32 bits count) and ``damaged``, and as its ``cause`` the error's own message.
 """
 
 from collections.abc import Sequence
@@ -10,54 +10,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.codec import count_image, decode_image
+from chromatally.functions.codec import count_image, decode_image, measure_image
 from chromatally.functions.colour import QUANTISED
 from chromatally.functions.validity import file_fault, file_format
-from chromatally.operators.copies import drop_copies
 
 
-def _apply_codec(files: DataFrame, keep: Sequence[str], call: Column, fields: Sequence[str]) -> DataFrame:
-    """``image_path``, ``keep``, ``reason`` and the ``fields`` of the struct that the codec ``call`` returns."""
-    reason = F.coalesce("fault", F.when(F.isnull(fields[0]), "damaged"))
+def _apply_codec(
+    files: DataFrame, keep: Sequence[str], call: Column, fields: Sequence[str], read_tiff: bool = False
+) -> DataFrame:
+    """``image_path``, ``keep``, ``reason``, ``cause`` and the ``fields`` that the codec ``call`` returns."""
+    read_error = [name for name in files.columns if name == "read_error"]
+    reason = F.coalesce("fault.reason", "reason").alias("reason")
+    cause = F.coalesce(*read_error, "fault.cause", "cause").alias("cause")
     return (
-        files.withColumn("file_format", file_format())
+        files.withColumn("file_format", file_format(read_tiff))
         .withColumn("fault", file_fault())
         # Filters cannot sink through a generator, so none of them can get a file decoded a second time.
-        .select("image_path", *keep, "fault", F.inline_outer(F.when(F.isnull("fault"), F.array(call))))
-        .select("image_path", *keep, reason.alias("reason"), *fields)
+        .select("image_path", *keep, *read_error, "fault", F.inline_outer(F.when(F.isnull("fault"), F.array(call))))
+        .select("image_path", *keep, reason, cause, *fields)
     )
 
 
-def decode_files(files: DataFrame, *keep: str) -> DataFrame:
-    """``image_path``, ``keep``, ``reason``, ``height``, ``width`` and ``rgb_pixels`` for each row of ``files``.
+def decode_files(files: DataFrame, *keep: str, read_tiff: bool = False) -> DataFrame:
+    """``image_path``, ``keep``, ``reason``, ``cause``, ``height``, ``width`` and ``rgb_pixels`` for each row.
 
     ``keep`` may name ``file_format``.
     """
     decoded = decode_image(files.sparkSession, "image_bytes", "file_format")
-    return _apply_codec(files, keep, decoded, ["height", "width", "rgb_pixels"])
+    return _apply_codec(files, keep, decoded, ["height", "width", "rgb_pixels"], read_tiff)
 
 
-def count_file_colours(files: DataFrame, *keep: str, step: int = QUANTISED) -> DataFrame:
-    """``image_path``, ``keep``, ``reason``, ``total_pixels`` and ``histogram`` for each row of ``files``.
+def count_file_colours(files: DataFrame, *keep: str, step: int = QUANTISED, read_tiff: bool = False) -> DataFrame:
+    """``image_path``, ``keep``, ``reason``, ``cause``, ``total_pixels`` and ``histogram`` for each row.
 
     Decoding and counting are one call within the scan's generated code, so the pixels, which are many times the size
     of their file, never become a column. This works on streams as well.
     """
     counted = count_image(files.sparkSession, "image_bytes", "file_format", step)
-    return _apply_codec(files, keep, counted, ["total_pixels", "histogram"])
-
-
-def analyse_files(files: DataFrame, *keep: str, step: int = QUANTISED) -> DataFrame:
-    """Like :func:`count_file_colours`, with one row for each distinct file."""
-    return drop_copies(count_file_colours(files, *keep, step=step))
+    return _apply_codec(files, keep, counted, ["total_pixels", "histogram"], read_tiff)
 
 
 def file_outcomes(files: DataFrame, *keep: str) -> DataFrame:
-    """``image_path``, ``keep``, ``reason`` and ``total_pixels`` per row, for jobs that need no colours."""
-    decoded = decode_files(files, *keep)
-    return decoded.select("image_path", *keep, "reason", (F.col("height") * F.col("width")).alias("total_pixels"))
+    """``image_path``, ``keep``, ``reason``, ``cause`` and ``total_pixels`` per row, for jobs that need no colours."""
+    measured = measure_image(files.sparkSession, "image_bytes", "file_format")
+    return _apply_codec(files, keep, measured, ["total_pixels"])
 
 
 def rgb_images(files: DataFrame) -> DataFrame:
     """Each decodable row of ``files`` as an RGB raster. Drop copies beforehand, while they are still compressed."""
-    return decode_files(files, "file_format").where(F.isnull("reason")).drop("reason")
+    return decode_files(files, "file_format").where(F.isnull("reason")).drop("reason", "cause")

@@ -18,8 +18,9 @@ _MAX_HOT_KEYS = 50_000
 
 _LOOKUP_SHARDS = 64
 
-# A Bloom filter has at most this many 64-bit words. With 20 million keys, it lets about 1% of other keys through.
-_BLOOM_WORDS = 1 << 22
+# With this many keys in each of its 64-bit words, a Bloom filter lets about 1% of other keys through.
+_KEYS_PER_BLOOM_WORD = 5
+_ROW_OVERHEAD_BYTES = 48
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -41,14 +42,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     return dealt.join(repeated.hint("merge"), [key, "shard"]).drop("shard")
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` is among ``keys``, and a few others, picked where they lie and without a shuffle.
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` whose text ``key`` is among the distinct ``keys``, moving as few of them as can be.
 
-    The keys are folded into a Bloom filter, a table whose size is bounded however many they are. An exact join has to
-    follow, best once the rows have been reduced to something small.
+    The keys are measured, and broadcast if they fit. Otherwise a Bloom filter keeps most other rows out of the shuffle
+    that an exact join then needs.
     """
+    limit, size = broadcast_limit(rows.sparkSession), F.octet_length(key) + _ROW_OVERHEAD_BYTES
+    keys, found = materialise_measured(keys.select(key), keys=F.count("*"), bytes=F.zeroifnull(F.sum(size)))
+    if found["bytes"] <= limit:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return thin_out(rows, keys, key, found["keys"]).join(keys.hint("merge"), key, "left_semi")
+
+
+def thin_out(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """:func:`probably_among` with a filter that is sized for the number of keys, as far as a broadcast allows."""
+    words = min(key_count // _KEYS_PER_BLOOM_WORD + 1, broadcast_limit(rows.sparkSession) // _ROW_OVERHEAD_BYTES)
+    return probably_among(rows, keys, key, words) if words else rows
+
+
+def probably_among(rows: DataFrame, keys: DataFrame, key: str, bloom_words: int) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``keys``, and some others, picked where they lie by a Bloom filter."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
-    word = F.shiftrightunsigned(hashed, 32) % _BLOOM_WORDS
+    word = F.shiftrightunsigned(hashed, 32) % bloom_words
     bits = (F.call_function("shiftleft", one, F.shiftright(hashed, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12))
     mask = reduce(lambda marked, bit: marked.bitwiseOR(bit), bits)
     words = keys.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))

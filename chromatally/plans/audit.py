@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chromatally.functions.paths import is_listed
 from chromatally.operators import audit
 from chromatally.plans.coverage import listed_files, run_coverage_job
 from chromatally.sources.tables import read_table, spread_over_cores, table_path
@@ -39,7 +40,7 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     How the rows fall depends on the session; their sums do not.
     """
-    return audit.partition_summary(listed_files(spark, data_dir))
+    return audit.partition_summary(spread_over_cores(read_table(spark, data_dir, "image_files")).where(is_listed()))
 
 
 def result_reconciliation(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The colour coverage job: from image files to the global, per-image and detailed tables."""
 
 import logging
+import sys
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -8,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromatally.functions.colour import EXACT, quantising_step
-from chromatally.functions.paths import DEFAULT_PATTERN, is_listed
+from chromatally.functions.paths import DEFAULT_PATTERN, is_listed, is_listed_under
 from chromatally.functions.validity import LOSSLESS_FORMATS, file_format
 from chromatally.operators import coverage
-from chromatally.operators.copies import first_deliveries
+from chromatally.operators.copies import distinct_files
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, ColourTables
-from chromatally.operators.decoding import analyse_files, count_file_colours, file_outcomes, rgb_images
-from chromatally.operators.joins import join_salted, probably_among
-from chromatally.sources.files import list_images, read_files
+from chromatally.operators.decoding import count_file_colours, file_outcomes, rgb_images
+from chromatally.operators.joins import among, join_salted
+from chromatally.sources.files import list_images, matching_directories, read_files
 from chromatally.sources.results import read_stored, write_table, write_tables
-from chromatally.sources.tables import read_as, read_table, spread_over_cores, table_path, text_column
+from chromatally.sources.tables import read_as, read_table, table_path, text_column
 from chromatally.workspace import materialise, materialise_measured, scratch_path
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,13 @@ class CoverageRun(NamedTuple):
     tables: ColourTables
     top_colours: DataFrame
 
+    def report(self) -> str:
+        """The number of files found and, if there are any, the top colours, as text."""
+        if not self.files_found:
+            return "No images found; nothing is written"
+        found = f"Found {self.files_found} images; {self.files_failed} failed; {self.total_pixels} pixels"
+        return f"{found}\n{format_report(self.top_colours)}"
+
 
 def run_coverage_job(
     spark: SparkSession,
@@ -40,28 +48,38 @@ def run_coverage_job(
     top_colours: int = DEFAULT_TOP_COLOURS,
     reduce_colours: bool = True,
     file_pattern: str = DEFAULT_PATTERN,
+    wildcards: bool = False,
+    read_tiff: bool = False,
 ) -> CoverageRun:
     """Count the colours of all images at ``input_path``, decoding each file once.
 
     Args:
-        input_path: a directory of images, whose subdirectories are not searched, or a ``.parquet`` table with
-            the columns of ``image_files``.
+        input_path: a directory of images, or a ``.parquet`` table with the columns of ``image_files``.
         output_path: where the tables are written, replacing those of an earlier run. Nothing is written
             without it, or when no file is found.
         top_colours: the length of the report.
         reduce_colours: whether to floor channels to multiples of 16, so that near shades count together.
-        file_pattern: a shell pattern for names. PNG, GIF, BMP and ``.jpeg`` files are always taken.
+        file_pattern: a shell pattern for names. PNG, GIF, BMP and ``.jpeg`` files are always taken. Subdirectories
+            are searched only as far as the pattern leads, as ``*/*.jpg`` does.
+        wildcards: whether ``input_path`` is a shell pattern for many directories. Otherwise it is taken literally.
+        read_tiff: whether to decode TIFF files. Otherwise they fail as being of unknown format.
     """
     log.info("Analysing %s (pattern %s, step %d)", input_path, file_pattern, quantising_step(reduce_colours))
+    files = find_files(spark, input_path, file_pattern, wildcards)
+    images = analyse_found(files, reduce_colours=reduce_colours, read_tiff=read_tiff)
+    return _finish_run(images, output_path, top_colours)
+
+
+def _finish_run(images: DataFrame, output_path: str | None, top_colours: int = DEFAULT_TOP_COLOURS) -> CoverageRun:
     images, found = materialise_measured(
-        analyse_found(find_files(spark, input_path, file_pattern), reduce_colours=reduce_colours),
+        images,
         files_found=F.count("*"),
         files_failed=F.count("reason"),
         total_pixels=F.zeroifnull(F.sum("total_pixels")),
     )
     tables = coverage.colour_tables(images)
     if not found["files_found"]:
-        log.warning("No images found in %s; nothing is written", input_path)
+        log.warning("No images found; nothing is written")
     else:
         log.info("Found %(files_found)d images; %(files_failed)d failed; %(total_pixels)d pixels", found)
         if output_path:
@@ -71,23 +89,20 @@ def run_coverage_job(
     return CoverageRun(**found, tables=tables, top_colours=report)
 
 
-def find_files(spark: SparkSession, input_path: str, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The files that a run takes: rows of a file table, with ``image_bytes``, or the listing of a directory."""
+def find_files(
+    spark: SparkSession, input_path: str, file_pattern: str = DEFAULT_PATTERN, wildcards: bool = False
+) -> DataFrame:
+    """The files that a run takes, each once: rows of a file table, with ``image_bytes``, or a listing."""
     if input_path.rstrip("/").endswith(".parquet"):
-        return spread_over_cores(read_as(spark, input_path, "image_files")).where(is_listed(file_pattern))
-    return list_images(text_column(spark, "location", [input_path]), file_pattern)
+        return distinct_files(read_as(spark, input_path, "image_files").where(is_listed(file_pattern)))
+    directories = matching_directories(spark, input_path) if wildcards else text_column(spark, "location", [input_path])
+    return list_images(directories, file_pattern)
 
 
-def analyse_found(files: DataFrame, *keep: str, reduce_colours: bool = True) -> DataFrame:
-    """One histogram or failure for each of ``files``.
-
-    Rows of a file table may repeat. A listing names each file once, so its content is read, decoded and counted in
-    one stage, without a shuffle.
-    """
-    step = quantising_step(reduce_colours)
-    if "image_bytes" in files.columns:
-        return analyse_files(files, *keep, step=step)
-    return count_file_colours(read_files(files), *keep, step=step)
+def analyse_found(files: DataFrame, *keep: str, reduce_colours: bool = True, read_tiff: bool = False) -> DataFrame:
+    """One histogram or failure for each of ``files``, which are read, decoded and counted in one stage."""
+    contents = files if "image_bytes" in files.columns else read_files(files)
+    return count_file_colours(contents, *keep, step=quantising_step(reduce_colours), read_tiff=read_tiff)
 
 
 def store(tables: ColourTables, output_path: str) -> ColourTables:
@@ -143,7 +158,7 @@ def analyse_directories(
     cores = directories.sparkSession.sparkContext.defaultParallelism
     listing = list_images(directories.repartition(cores, "location"), file_pattern)
     images = materialise(analyse_found(listing, "folder", reduce_colours=reduce_colours))
-    tables = coverage.colour_tables(images, by=["folder"])._asdict()
+    tables = coverage.colour_tables(images, ["folder"], reduce_colours)._asdict()
     empty = directories.join(images.select("folder").distinct(), "folder", "left_anti")
     stored = write_tables({**tables, "empty_directories": empty}, output_path)
     return ColourTables(*(stored[name] for name in tables))
@@ -157,39 +172,60 @@ def analyse_path_lists(
 ) -> ColourTables:
     """Analyse lists of paths into a file table, with totals and shares per ``batch_id``.
 
-    A file is decoded once, in the task that scans it, and only its histogram is joined to the lists that name it. A
-    path without a file fails with the reason ``missing``.
+    ``files`` is a Parquet scan. Only wanted files are decoded, each once, and only their histograms are joined to the
+    lists that name them. A path without a file fails with the reason ``missing``.
     """
     wanted = path_lists.select("batch_id", "image_path").where(F.isnotnull("image_path")).distinct()
     paths = wanted.groupBy("image_path").count()
-    analysed = analyse_found(probably_among(files, paths, "image_path"), reduce_colours=reduce_colours)
+    analysed = analyse_found(among(distinct_files(files), paths, "image_path"), reduce_colours=reduce_colours)
     outcomes = paths.join(analysed, "image_path", "left")
     images = join_salted(wanted, outcomes, "image_path", size="count", spread_by="batch_id").drop("count")
     reason = F.when(F.isnull("total_pixels"), F.coalesce("reason", F.lit("missing")))
-    tables = coverage.colour_tables(materialise(images.withColumn("reason", reason)), by=["batch_id"])
+    tables = coverage.colour_tables(materialise(images.withColumn("reason", reason)), ["batch_id"], reduce_colours)
     return store(tables, output_path) if output_path else tables
 
 
 def listed_files(spark: SparkSession, data_dir: str, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The rows of ``image_files`` that a run with ``file_pattern`` takes."""
+    """The distinct rows of ``image_files`` that a run with ``file_pattern`` takes."""
     return find_files(spark, table_path(data_dir, "image_files"), file_pattern)
 
 
 def colour_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run the whole job over ``image_files``, log the top colours and return the stored global table.
+    """Run the whole job over ``image_files``, report on it and return the stored global table.
 
-    See :func:`run_coverage_job` for the arguments and :class:`ColourTables` for what is stored.
+    The number of files and the top colours go to standard error. See :func:`run_coverage_job` for the arguments and
+    :class:`ColourTables` for what is stored.
     """
     output_path = output_path or scratch_path(spark, "coverage")
     run = run_coverage_job(spark, table_path(data_dir, "image_files"), output_path)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Top colours:\n%s", format_report(run.top_colours))
+    print(run.report(), file=sys.stderr)
     return run.tables.global_colours
 
 
+def wildcard_coverage_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    input_path: str = "/data/images/*/*",
+    file_pattern: str = "*/*.jpg",
+) -> DataFrame:
+    """Run the whole job once across the many directories of ``image_files`` that a path with wildcards names.
+
+    The table's paths are matched as ``run_coverage_job(..., wildcards=True)`` matches real directories, and the report
+    goes to standard error. One row per file taken, from the stored tables: ``ok`` with its pixels, or ``failed`` with
+    the ``cause``.
+    """
+    files = distinct_files(read_table(spark, data_dir, "image_files").where(is_listed_under(input_path, file_pattern)))
+    run = _finish_run(analyse_found(files), output_path or scratch_path(spark, "coverage"))
+    print(run.report(), file=sys.stderr)
+    counted = run.tables.per_image_stats.select("image_path", F.lit("ok").alias("status"), "pixel_count")
+    failed = run.tables.failed_images.select("image_path", F.lit("failed").alias("status"), "cause")
+    return counted.unionByName(failed, allowMissingColumns=True)
+
+
 def global_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quantised colour's pixels and share of all pixels in ``image_files``, without storing anything."""
-    return coverage.global_colours(analyse_files(listed_files(spark, data_dir)))
+    return coverage.global_colours(count_file_colours(listed_files(spark, data_dir)))
 
 
 def top_colours_report(spark: SparkSession, data_dir: str, top_colours: int = DEFAULT_TOP_COLOURS) -> DataFrame:
@@ -205,7 +241,7 @@ def detailed_colours(spark: SparkSession, data_dir: str, output_path: str | None
 
     A file's counts add up to its width times height. Failed files have no rows.
     """
-    rows = coverage.detailed_colours(analyse_files(listed_files(spark, data_dir)))
+    rows = coverage.detailed_colours(count_file_colours(listed_files(spark, data_dir)))
     return write_table(rows, output_path or scratch_path(spark, "coverage"), "detailed_colours")
 
 
@@ -214,7 +250,7 @@ def per_image_stats(spark: SparkSession, data_dir: str, output_path: str | None
 
     Each file is decoded in full, since a whole header does not show that the pixels are there.
     """
-    rows = coverage.per_image_stats(file_outcomes(listed_files(spark, data_dir))).distinct()
+    rows = coverage.per_image_stats(file_outcomes(listed_files(spark, data_dir)))
     return write_table(rows, output_path or scratch_path(spark, "coverage"), "per_image_stats")
 
 
@@ -222,16 +258,16 @@ def failed_images(spark: SparkSession, data_dir: str, output_path: str | None =
     """Store and return every listed file that cannot be read or decoded, with the reason.
 
     These are exactly the listed files that ``per_image_stats`` lacks. :mod:`chromatally.operators.decoding` explains
-    the reasons.
+    the reasons. The stored table also has the ``cause`` of each failure.
     """
-    rows = coverage.failed_images(file_outcomes(listed_files(spark, data_dir))).distinct()
-    return write_table(rows, output_path or scratch_path(spark, "coverage"), "failed_images")
+    rows = coverage.failed_images(file_outcomes(listed_files(spark, data_dir)))
+    return write_table(rows, output_path or scratch_path(spark, "coverage"), "failed_images").drop("cause")
 
 
 def lossless_exact_coverage(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store and return the global table of exact colours over PNG, GIF and BMP, whose levels are not lossy."""
-    images = analyse_files(listed_files(spark, data_dir).where(file_format().isin(*LOSSLESS_FORMATS)), step=EXACT)
-    colours = coverage.sorted_global_colours(images)
+    images = listed_files(spark, data_dir).where(file_format().isin(*LOSSLESS_FORMATS))
+    colours = coverage.sorted_global_colours(count_file_colours(images, step=EXACT))
     return write_table(colours, output_path or scratch_path(spark, "coverage"), "global_colours")
 
 
@@ -257,5 +293,4 @@ def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rgb_pixels`` holds the rows from the top, three bytes per pixel, not quantised.
     """
-    files = first_deliveries(read_table(spark, data_dir, "image_files").where(is_listed()))
-    return rgb_images(spread_over_cores(files))
+    return rgb_images(listed_files(spark, data_dir))

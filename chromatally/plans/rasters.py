@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chromatally.functions.colour import EXACT, QUANTISED, quantising_step
 from chromatally.operators import coverage
-from chromatally.operators.copies import drop_copies, first_deliveries
+from chromatally.operators.copies import first_deliveries
 from chromatally.operators.coverage import ColourTables
 from chromatally.operators.histograms import checked_rasters, count_colours, image_histograms
 from chromatally.operators.quarantine import with_verdict
@@ -16,8 +16,8 @@ from chromatally.workspace import materialise, scratch_path
 
 
 def analyse_rasters(rasters: DataFrame, output_path: str | None = None, reduce_colours: bool = True) -> ColourTables:
-    """Count the colours of decoded images, reading the pixels once. Invalid rasters become failed images."""
-    images = drop_copies(count_colours(checked_rasters(rasters), quantising_step(reduce_colours)))
+    """Count the colours of a Parquet scan of rasters, reading the pixels once. Invalid ones become failed images."""
+    images = count_colours(checked_rasters(first_deliveries(rasters)), quantising_step(reduce_colours))
     tables = coverage.colour_tables(materialise(images))
     return store(tables, output_path) if output_path else tables
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from chromatally.functions.colour import quantising_step
 from chromatally.functions.histogram import HISTOGRAM_TYPE, counted_pixels
 from chromatally.operators import coverage
-from chromatally.operators.copies import drop_copies
-from chromatally.operators.joins import probably_among
+from chromatally.operators.joins import among
 from chromatally.plans.coverage import analyse_found, listed_files, store
 from chromatally.sources import hadoop
 from chromatally.sources.batches import BatchLog, Milestones
@@ -20,7 +19,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INSTALMENTS = 4
 
-_FINISHED_SCHEMA = f"image_path string, reason string, total_pixels int, histogram {HISTOGRAM_TYPE}"
+_FINISHED_SCHEMA = f"image_path string, reason string, cause string, total_pixels int, histogram {HISTOGRAM_TYPE}"
 
 
 def _progress_path(output_path: str, reduce_colours: bool) -> str:
@@ -32,6 +31,28 @@ def _turn() -> Column:
     return F.shiftrightunsigned(F.xxhash64("image_path"), 12)
 
 
+def _is_unreadable() -> Column:
+    return F.col("reason").eqNullSafe("unreadable")
+
+
+def _plan(files: DataFrame, finished: DataFrame, instalments: int) -> list[tuple[int, int]]:
+    """The first and last turn of each instalment, such that they take about equal parts of the unfinished files."""
+    paths = files.select("image_path").join(finished, "image_path", "left_anti")
+    parts = [part / instalments for part in range(1, instalments + 1)]
+    first, ends, last = paths.agg(F.min(_turn()), F.percentile_approx(_turn(), parts), F.max(_turn())).first()
+    if first is None:
+        return []
+    return [(previous + 1, end) for previous, end in pairwise(sorted({first - 1, *ends, last}))]
+
+
+def _unfinished(files: DataFrame, finished: DataFrame, in_turn: Column) -> DataFrame:
+    """The unfinished files of one instalment. Finished ones lie among them only if the input has grown."""
+    files, finished = files.where(in_turn), finished.where(in_turn)
+    if finished.isEmpty():
+        return files
+    return among(files, files.select("image_path").join(finished, "image_path", "left_anti"), "image_path")
+
+
 class ResumableCoverage:
     """Analyses files in instalments. Each stores its files' colour counts and failures in one atomic batch.
 
@@ -49,55 +70,50 @@ class ResumableCoverage:
         self._finished = BatchLog(spark, f"{progress}/files", _FINISHED_SCHEMA)
         self._published = Milestones(spark, f"{progress}/published")
 
-    def run(self, files: DataFrame, instalments: int = DEFAULT_INSTALMENTS, stop_after: int | None = None) -> bool:
+    def run(
+        self,
+        files: DataFrame,
+        instalments: int = DEFAULT_INSTALMENTS,
+        stop_after: int | None = None,
+        retry_unreadable: bool = False,
+    ) -> bool:
         """Analyse those of ``files`` that are not finished yet, then write the result tables.
 
         ``files`` come from :func:`~chromatally.plans.coverage.find_files`. ``stop_after`` limits the instalments of
-        this call, to fit a time slot. Returns whether all is done.
+        this call, to fit a time slot. With ``retry_unreadable``, files that were missing or forbidden in an earlier
+        call count as unfinished. Returns whether all is done.
         """
         if instalments < 1:
             raise ValueError(f"There must be at least one instalment, not {instalments}.")
-        stretches = self._plan(files, instalments)
+        finished = self._finished.read()
+        finished = (finished.where(~_is_unreadable()) if retry_unreadable else finished).select("image_path")
+        stretches = _plan(files, finished, instalments)
         batch = max(self._finished.batches(), default=0)
         for done, (first, last) in enumerate(stretches):
             if done == stop_after:
                 log.info("Stopping with %d of %d instalments left", len(stretches) - done, len(stretches))
                 return False
             batch += 1
-            pending = self._unfinished(files, _turn().between(first, last))
+            pending = _unfinished(files, finished, _turn().between(first, last))
             self._finished.write(batch, analyse_found(pending, reduce_colours=self.reduce_colours))
         if not batch:
             log.warning("No images found; nothing is written")
         elif self._published.last() != batch:
-            store(coverage.colour_tables(self._finished.read()), self.output_path)
+            store(coverage.colour_tables(self._outcomes()), self.output_path)
             self._published.reach(batch)
         return True
 
-    def _plan(self, files: DataFrame, instalments: int) -> list[tuple[int, int]]:
-        """The first and last turn of each instalment, such that they take about equal parts of the unfinished files."""
-        paths = files.select("image_path").distinct().join(self._finished.read(), "image_path", "left_anti")
-        parts = [part / instalments for part in range(1, instalments + 1)]
-        first, ends, last = paths.agg(F.min(_turn()), F.percentile_approx(_turn(), parts), F.max(_turn())).first()
-        if first is None:
-            return []
-        return [(previous + 1, end) for previous, end in pairwise(sorted({first - 1, *ends, last}))]
-
-    def _unfinished(self, files: DataFrame, in_turn: Column) -> DataFrame:
-        """The unfinished files of one instalment.
-
-        Finished files lie among them only if the input has grown. Even then, little but the new files is shuffled.
-        """
-        finished = self._finished.read().select("image_path").where(in_turn)
-        files = files.where(in_turn)
-        if finished.isEmpty():
-            return files
-        new_paths = files.select("image_path").distinct().join(finished, "image_path", "left_anti")
-        return drop_copies(probably_among(files, new_paths, "image_path")).join(finished, "image_path", "left_anti")
+    def _outcomes(self) -> DataFrame:
+        """One row per finished file. Only a file that was unreadable can have been stored more than once."""
+        stored = self._finished.read()
+        was_read = stored.where(~_is_unreadable())
+        never_read = stored.where(_is_unreadable()).join(was_read.select("image_path"), "image_path", "left_anti")
+        return was_read.unionByName(never_read.dropDuplicates(["image_path"]))
 
     def statuses(self) -> DataFrame:
         """Every finished file, whether it was decoded, and the sum of its stored colour counts."""
         status = F.when(F.isnull("reason"), "ok").otherwise("failed")
-        return self._finished.read().select("image_path", status.alias("status"), counted_pixels().alias("pixel_count"))
+        return self._outcomes().select("image_path", status.alias("status"), counted_pixels().alias("pixel_count"))
 
 
 def resume_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

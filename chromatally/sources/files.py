@@ -1,30 +1,28 @@
 """Listing, reading and writing image files on the executors.
 
 Spark's file sources hold the whole listing in one process, and they pass over empty files and names that
-start with an underscore. Here paths are ordinary rows, so a listing can be as long as any table. A path is a
-mounted path or a ``file``, ``hdfs``, ``s3a``, ``gs`` or ``abfss`` address, and is never percent-encoded.
+start with an underscore. Here paths are ordinary rows, so a listing can be as long as any table.
 """
 
 import itertools
-import os
 import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from chromatally.functions.paths import DEFAULT_PATTERN, file_name, is_listed
-from chromatally.sources.hadoop import escape_glob, qualified
-from chromatally.sources.tables import batch_bytes
+from chromatally.functions.paths import ALWAYS_LISTED, DEFAULT_PATTERN, file_name, has_wildcards, matches_any
+from chromatally.sources.storage import Storage
+from chromatally.sources.tables import text_column
 from chromatally.workspace import materialise_measured
 
-_ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?P<host>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TIME = pa.timestamp("us", "UTC")
+_ENTRY = pa.schema({"image_path": "string", "is_directory": "bool", "byte_length": "int64", "modified_at": _TIME})
+_CONTENT = pa.schema({"image_bytes": "binary", "read_error": "string"})
+
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
@@ -34,76 +32,77 @@ _OPEN_COST = 32 << 10
 _TYPICAL_FILE = 2 << 20
 
 
-class _Storage(dict):
-    """The file systems that one task has opened, by address."""
-
-    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
-        self[root] = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-        return self[root]
-
-    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The file system that holds ``path``, and the path as that file system spells it."""
-        address = _ADDRESS.fullmatch(path)
-        if address is None or address["scheme"] == "file":
-            return self["file:///"][0], address["path"] if address else os.path.abspath(path)
-        file_system, root = self[f"{address['scheme']}:{address['host'] or '//'}/"]
-        return file_system, root.rstrip("/") + address["path"]
-
-    def list(self, folder: str) -> Iterator[tuple[str, int]]:
-        """The name and size of each file directly in ``folder``; nothing if there is no such folder."""
-        file_system, path = self.locate(folder)
-        if not isinstance(file_system, fs.LocalFileSystem):
-            found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield from ((entry.base_name, entry.size) for entry in found if entry.is_file)
-        elif os.path.isdir(path):
-            with os.scandir(path) as entries:
-                yield from ((entry.name, _size(entry)) for entry in entries if not entry.is_dir())
-
-    def read(self, path: str) -> bytes | None:
-        """The content of a file, or None if it cannot be read."""
-        file_system, path = self.locate(path)
-        try:
-            with file_system.open_input_file(path) as file:
-                return file.read()
-        except (OSError, pa.ArrowInvalid):
-            return None
-
-    def write(self, path: str, content: bytes) -> None:
-        """Create a file in one step, so that a task that dies or runs twice leaves no half of it."""
-        file_system, path = self.locate(path)
-        folder = posixpath.dirname(path)
-        file_system.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        with file_system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        file_system.move(draft, path)
-
-
-def _size(entry: os.DirEntry) -> int:
-    """The size of a file; 0 for a broken link or a file that has just gone, which then fails when read."""
-    try:
-        return entry.stat().st_size
-    except OSError:
-        return 0
+def _extended(rows: pa.RecordBatch, values: list[tuple], added: pa.Schema) -> pa.RecordBatch:
+    for field, column in zip(added, zip(*values)):
+        rows = rows.append_column(field, pa.array(column, field.type))
+    return rows
 
 
-def list_images(directories: DataFrame, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Replace each row's ``location`` by ``image_path`` and ``byte_length`` of every image file directly in it."""
+def _over_cores(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _entries(directories: DataFrame, *patterns: str) -> DataFrame:
+    """Replace each row's ``location`` by the files and directories directly in it whose names match."""
+    storage = Storage(directories.sparkSession)
 
     def list_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _Storage()
         for batch in batches:
             found = (
-                (row, posixpath.join(location, name), size)
+                (row, (posixpath.join(location, name), *details))
                 for row, location in enumerate(batch["location"].to_pylist())
-                for name, size in storage.list(location)
+                for name, *details in storage.entries(location)
             )
-            while entries := list(itertools.islice(found, _NAMES_PER_BATCH)):
-                rows, paths, sizes = map(pa.array, zip(*entries))
-                yield batch.take(rows).append_column("image_path", paths).append_column("byte_length", sizes)
+            while some := list(itertools.islice(found, _NAMES_PER_BATCH)):
+                rows, entries = zip(*some)
+                yield _extended(batch.take(list(rows)), entries, _ENTRY)
+
+    listed = directories.mapInArrow(list_directories, StructType([*directories.schema, *from_arrow_schema(_ENTRY)]))
+    return listed.where(matches_any(file_name(), *patterns)).drop("location")
+
+
+def _descend(directories: DataFrame, levels: list[str]) -> DataFrame:
+    """The directories that the patterns of ``levels`` lead to. Every level is listed by all cores."""
+    for level in filter(None, levels):
+        if has_wildcards(level):
+            inner = _entries(directories, level).where("is_directory").withColumn("location", F.col("image_path"))
+            directories = _over_cores(inner.select(*directories.columns), "location")
+        else:
+            directories = directories.withColumn("location", F.concat("location", F.lit(f"/{level}")))
+    return directories
+
+
+def matching_directories(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``location`` of every directory that a path with shell wildcards names."""
+    levels = pattern.split("/")
+    literal = len(list(itertools.takewhile(lambda level: not has_wildcards(level), levels)))
+    start = "/".join(levels[:literal]) or ("/" if literal else ".")
+    return _descend(text_column(spark, "location", [start]), levels[literal:])
+
 
-    schema = StructType([*directories.schema, *StructType.fromDDL("image_path string, byte_length bigint")])
-    return directories.mapInArrow(list_directories, schema).where(is_listed(file_pattern)).drop("location")
+def list_images(directories: DataFrame, file_pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Replace each row's ``location`` by ``image_path``, ``byte_length`` and ``modified_at`` of its image files.
+
+    These lie directly in it, unless ``file_pattern`` leads further down, as ``*/*.jpg`` does. The task that lists a
+    directory only streams its names. Asking for each file's size is left to all cores.
+    """
+    storage = Storage(directories.sparkSession)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = [
+                (path, False, *(storage.describe(path) if size is None else (size, time)))
+                for path, _, size, time in zip(*batch.select(_ENTRY.names).to_pydict().values())
+            ]
+            yield _extended(batch.drop_columns(_ENTRY.names), entries, _ENTRY)
+
+    *levels, names = file_pattern.split("/")
+    if levels := [level for level in levels if level not in ("", ".")]:
+        found = _entries(directories, *ALWAYS_LISTED).union(_entries(_descend(directories, levels), names))
+    else:
+        found = _entries(directories, names, *ALWAYS_LISTED)
+    files = _over_cores(found.where(~F.col("is_directory")), "image_path")
+    return files.mapInArrow(describe, files.schema).drop("is_directory")
 
 
 def balance(listing: DataFrame) -> DataFrame:
@@ -116,29 +115,27 @@ def balance(listing: DataFrame) -> DataFrame:
 
 
 def read_files(listing: DataFrame) -> DataFrame:
-    """Add ``image_bytes``, the content at each ``image_path``, or null if it cannot be read."""
+    """Add ``image_bytes``, the content at each ``image_path``, or null and the ``read_error`` if there can be none."""
+    storage = Storage(listing.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _Storage()
         for batch in batches:
-            contents, held = [], 0
+            outcomes, held = [], 0
             for done, path in enumerate(batch["image_path"].to_pylist(), start=1):
-                contents.append(storage.read(path))
-                held += len(contents[-1] or b"")
+                outcomes.append(storage.read(path))
+                held += len(outcomes[-1][0] or b"")
                 if held >= _BYTES_PER_BATCH or done == len(batch):
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("image_bytes", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+                    yield _extended(batch.slice(done - len(outcomes), len(outcomes)), outcomes, _CONTENT)
+                    outcomes, held = [], 0
 
-    schema = StructType([*listing.schema, StructField("image_bytes", BinaryType())])
-    return balance(listing).mapInArrow(read, schema)
+    return balance(listing).mapInArrow(read, StructType([*listing.schema, *from_arrow_schema(_CONTENT)]))
 
 
 def write_files(files: DataFrame) -> DataFrame:
     """Store ``image_bytes`` at each ``image_path`` as the result is computed; ``byte_length`` takes its place."""
+    storage = Storage(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _Storage()
         for batch in batches:
             for path, content in zip(batch["image_path"].to_pylist(), batch["image_bytes"]):
                 storage.write(path, content.as_buffer())
@@ -146,23 +143,3 @@ def write_files(files: DataFrame) -> DataFrame:
 
     sized = files.withColumn("byte_length", F.length("image_bytes").cast("bigint"))
     return sized.mapInArrow(write, sized.drop("image_bytes").schema)
-
-
-def stream_directory(spark: SparkSession, directory: str) -> DataFrame:
-    """The files directly in ``directory``, as they arrive, in the columns of ``image_files``.
-
-    This is Spark's own file stream, which remembers what it has seen. It reads a file once, so files have to be moved
-    in whole, and it passes over empty files and names that start with an underscore.
-    """
-    folder = qualified(spark, directory)
-    # Without the recursive lookup, a path with brackets or stars has every batch of n files read n times.
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", escape_glob(directory) != directory)
-    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark)).schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(escape_glob(directory))
-    return files.where(F.col("path") == F.concat(F.lit(posixpath.join(folder, "")), file_name("path"))).select(
-        F.col("path").alias("image_path"),
-        F.lit(folder).alias("folder"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("byte_length"),
-        F.col("content").alias("image_bytes"),
-    )

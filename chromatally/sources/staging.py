@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from chromatally.operators.joins import broadcast_limit
+from chromatally.operators.joins import broadcast_limit, thin_out
 from chromatally.sources.hadoop import escape_glob
 from chromatally.workspace import scratch_path
 
@@ -27,6 +27,12 @@ class Staged:
         """The rows as the smaller side of a join: broadcast if they measure small enough, and otherwise shuffled."""
         return F.broadcast(self.rows) if self.size <= broadcast_limit(self.rows.sparkSession) else self.rows
 
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bulky ``rows`` for a join with :attr:`lookup`; if that shuffles them, less most that have no match."""
+        if self.size <= broadcast_limit(rows.sparkSession):
+            return rows
+        return thin_out(rows, self.rows, key, self.count)
+
     @property
     def tasks(self) -> int:
         """How many tasks are worth starting for light work on this many rows."""

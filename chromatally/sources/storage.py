@@ -1,25 +1,33 @@
 """File access from within tasks.
 
-A path is a mounted path or a ``file``, ``hdfs``, ``s3a``, ``gs`` or ``abfss`` address, and is never percent-encoded.
+A path is a ``file``, ``hdfs``, ``s3a``, ``gs`` or ``abfss`` address, and is never percent-encoded. Without a scheme it
+lies on the session's default file system, as it does for Spark's own readers and writers.
 """
 
 import errno
 import os
 import posixpath
 import re
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from chromatally.sources.hadoop import qualified
 
 _ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?P<host>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
 _LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError, pa.ArrowInvalid)
 # Arrow gives no error number for a directory, nor when an object store refuses access.
 _LASTING_MESSAGE = re.compile(r"is a directory|not a regular file|access.denied|permission.denied", re.IGNORECASE)
+_PAUSE_SECONDS = (0.2, 1.0, 5.0)
 
 
-def is_lasting(error: Exception) -> bool:
+def _is_lasting(error: Exception) -> bool:
     """Whether a read that failed like this would fail again, unlike one that met a timeout or a broken connection."""
     return (
         isinstance(error, _LASTING_ERRORS)
@@ -28,40 +36,65 @@ def is_lasting(error: Exception) -> bool:
     )
 
 
-class Storage(dict):
-    """The file systems that one task has opened, by address."""
+def attempt(access: Callable[[], Any]) -> tuple[Any, str | None]:
+    """What ``access`` returns, or else the message of its lasting error.
+
+    A passing error is tried again, and in the end raised so that Spark repeats the task. It never becomes a result.
+    """
+    for pause in (*_PAUSE_SECONDS, None):
+        try:
+            return access(), None
+        except (OSError, pa.ArrowInvalid) as error:
+            if _is_lasting(error):
+                return None, str(error)
+            if pause is None:
+                raise
+            time.sleep(pause)
+
+
+class Storage:
+    """The file systems of a session, to be handed to tasks. Each task opens those that it needs."""
 
-    def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
-        self[root] = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-        return self[root]
+    def __init__(self, spark: SparkSession):
+        self._home = _ADDRESS.fullmatch(qualified(spark, ".")).groups()
+        self._opened = {}
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
         """The file system that holds ``path``, and the path as that file system spells it."""
-        address = _ADDRESS.fullmatch(path)
-        if address is None or address["scheme"] == "file":
-            return self["file:///"][0], address["path"] if address else os.path.abspath(path)
-        file_system, root = self[f"{address['scheme']}:{address['host'] or '//'}/"]
-        return file_system, root.rstrip("/") + address["path"]
-
-    def entries(self, folder: str) -> Iterator[tuple[str, bool, int | None]]:
-        """What is directly in ``folder``: each name, whether it is a directory, and its size if that comes free."""
+        if address := _ADDRESS.fullmatch(path):
+            scheme, host, path = address.groups()
+        else:
+            scheme, host, path = *self._home[:2], posixpath.join(self._home[2], path)
+        root = "file:///" if scheme == "file" else f"{re.sub('^s3[an]$', 's3', scheme)}:{host or '//'}/"
+        if root not in self._opened:
+            self._opened[root] = fs.FileSystem.from_uri(root)
+        file_system, top = self._opened[root]
+        return file_system, top.rstrip("/") + path
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool, int | None, datetime | None]]:
+        """Each name directly in ``folder``, whether it is a directory, and its size and time where they come free."""
         file_system, path = self.locate(folder)
         if not isinstance(file_system, fs.LocalFileSystem):
             found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield from ((entry.base_name, not entry.is_file, entry.size) for entry in found)
+            yield from ((entry.base_name, not entry.is_file, entry.size, entry.mtime) for entry in found)
         elif os.path.isdir(path):
             with os.scandir(path) as found:
-                yield from ((entry.name, entry.is_dir(), None) for entry in found)
+                yield from ((entry.name, entry.is_dir(), None, None) for entry in found)
 
-    def size(self, path: str) -> int:
-        """The size of a file; 0 for a broken link or a file that has just gone, which then fails when read."""
+    def describe(self, path: str) -> tuple[int, datetime | None]:
+        """A file's size and time of change; 0 and None for a broken link or a file that has just gone."""
         file_system, path = self.locate(path)
-        try:
-            return file_system.get_file_info(path).size or 0
-        except (OSError, pa.ArrowInvalid) as error:
-            if not is_lasting(error):
-                raise
-            return 0
+        found, _ = attempt(lambda: file_system.get_file_info(path))
+        return (found.size or 0, found.mtime) if found else (0, None)
+
+    def read(self, path: str) -> tuple[bytes | None, str | None]:
+        """The content of a file, or else the message of the lasting error that reading it met."""
+
+        def whole() -> bytes:
+            with self.open(path) as file:
+                return file.read()
+
+        return attempt(whole)
 
     def open(self, path: str) -> pa.NativeFile:
         """A file for reading, in order or by byte ranges."""

@@ -49,14 +49,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a Parquet ``scan`` has fewer row groups than there are cores. One task reads a whole row group."""
+    return estimate_row_groups(scan) < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Deal the rows of a Parquet ``scan`` out evenly if it has too few row groups to keep all cores busy.
 
-    One task reads a whole row group, and decoding a file costs far more than moving it. A table with enough row
-    groups, as any large one has, is not shuffled.
+    Decoding a file costs far more than moving it. A table with enough row groups, as any large one has, is not
+    shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimate_row_groups(scan) < cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def batch_bytes(spark: SparkSession) -> int:

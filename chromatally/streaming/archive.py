@@ -15,10 +15,13 @@ from chromatally.operators.coverage import DETAILED_SCHEMA, GLOBAL_SCHEMA
 from chromatally.operators.decoding import count_file_colours
 from chromatally.operators.histograms import count_colours, valid_rasters
 from chromatally.sources.batches import BatchLog, KeyedTable
-from chromatally.sources.tables import stream_table
+from chromatally.sources.files import list_images, read_files
+from chromatally.sources.hadoop import qualified
+from chromatally.sources.tables import stream_table, text_column
 from chromatally.streaming.job import TableJob
-from chromatally.workspace import run_together, scratch_path
+from chromatally.workspace import materialise, materialise_measured, run_together, scratch_path
 
+_FAILED_SCHEMA = "image_path string, reason string, cause string"
 _FOLDER_SCHEMA = "folder string, files_decoded bigint, files_failed bigint, total_pixels bigint, newest_file timestamp"
 
 
@@ -29,7 +32,7 @@ class FileIngest(TableJob):
         super().__init__(spark, output_path)
         self.file_pattern = file_pattern
         self.detailed_colours = BatchLog(spark, f"{output_path}/detailed_colours", DETAILED_SCHEMA)
-        self.failed_images = BatchLog(spark, f"{output_path}/failed_images", "image_path string, reason string")
+        self.failed_images = BatchLog(spark, f"{output_path}/failed_images", _FAILED_SCHEMA)
         self.folder_totals = KeyedTable(spark, f"{output_path}/folder_totals", _FOLDER_SCHEMA, ["folder"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,6 +65,35 @@ class FileIngest(TableJob):
         return self.folder_totals.read()
 
 
+class DirectoryWatch:
+    """Feeds the image files that arrive in a real directory into the tables of a :class:`FileIngest`.
+
+    Arrivals are what an analysis would list, less the paths taken before; Spark's own file stream would pass over empty
+    files and names like ``_DSC0001.jpg``. A file is read once, so it has to be moved in whole.
+    """
+
+    def __init__(self, directory: str, ingest: FileIngest):
+        self.directory = qualified(ingest.spark, directory)
+        self.ingest = ingest
+        self._taken = BatchLog(ingest.spark, f"{ingest.output_path}/taken_files", "image_path string")
+
+    def look(self) -> int:
+        """Add the files that are new since the last look, and return their number.
+
+        Their paths are recorded last. A look that fails before that is overwritten by the next one.
+        """
+        earlier = self._taken.batches()
+        listing = list_images(text_column(self.ingest.spark, "location", [self.directory]), self.ingest.file_pattern)
+        new_files = listing.join(self._taken.read(earlier), "image_path", "left_anti")
+        arrivals, found = materialise_measured(new_files, files=F.count("*"))
+        if found["files"]:
+            batch = max(earlier, default=-1) + 1
+            placed = arrivals.withColumn("folder", F.regexp_replace("image_path", r"/[^/]*\z", ""))
+            self.ingest.store(materialise(count_file_colours(read_files(placed), "folder", "modified_at")), batch)
+            self._taken.write(batch, arrivals)
+        return found["files"]
+
+
 class GlobalColours(TableJob):
     """Keeps the global table of a stream of rasters. Its at most 4096 rows are stored anew with every batch."""
 

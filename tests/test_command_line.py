@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from chromatally import catalogue, cli
+from chromatally.plans.coverage import run_coverage_job
+from chromatally.sources.batches import BatchLog
 from chromatally.streaming.archive import FileIngest
 from tests.support.commands import run
 from tests.support.tables import BLUE, RED, png_of
@@ -51,7 +53,44 @@ def test_a_watched_directory_gives_each_file_once(spark, photos, tmp_path):
 
     job = FileIngest(spark, str(output))
     assert job.result().drop("newest_file").collect() == [(f"file:{photos}", 7, 1, 30)]
-    assert job.failed_images.read().collect() == [(f"file:{photos}/broken.gif", "damaged")]
+    assert job.failed_images.read().drop("cause").collect() == [(f"file:{photos}/broken.gif", "damaged")]
+
+
+def test_watching_and_analysing_agree_even_after_a_failed_look(spark, photos, tmp_path, monkeypatch):
+    (photos / "_DSC0001.jpg").write_bytes(png_of([[RED]]))
+    (photos / "empty.jpg").write_bytes(b"")
+    write = BatchLog.write
+
+    def fail_to_record(log, *arguments):
+        if log.path.endswith("taken_files"):
+            raise RuntimeError("made-up failure")
+        write(log, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(BatchLog, "write", fail_to_record)
+        run(spark, "watch", photos, tmp_path / "out")
+    run(spark, "watch", photos, tmp_path / "out")
+    (watched,) = FileIngest(spark, str(tmp_path / "out")).result().collect()
+    assert run_coverage_job(spark, str(photos))[:3] == (8, 1, 28)
+    assert (watched.files_decoded, watched.files_failed, watched.total_pixels) == (7, 1, 28)
+    assert watched.newest_file.timestamp() == pytest.approx((photos / "empty.jpg").stat().st_mtime, abs=1)
+    assert cli.parse(["watch", "in", "out", "--every", "2 minutes"]).every == 120
+
+
+def test_an_unreadable_file_is_read_again_on_request(spark, photos, tmp_path):
+    output, target = tmp_path / "out", tmp_path / "elsewhere"
+    (photos / "back.png").symlink_to(target)
+    (photos / "gone.png").symlink_to(tmp_path / "nowhere")
+    run(spark, "resume", photos, output, "--instalments", 1)
+    target.write_bytes(png_of([[BLUE]]))
+    run(spark, "resume", photos, output, "--instalments", 1, "--retry-unreadable")
+    assert pixels_per_colour(output) == {"#f00000": 21, "#0000f0": 7}
+    assert pq.read_table(output / "failed_images")["image_path"].to_pylist() == [str(photos / "gone.png")]
+
+
+def test_a_pattern_may_lead_into_subdirectories(spark, photos, tmp_path):
+    assert run(spark, "analyse", tmp_path, tmp_path / "out", "--file-pattern", "*/[12].png") == cli.SUCCESS
+    assert pixels_per_colour(tmp_path / "out") == {"#f00000": 3, "#0000f0": 2}
 
 
 def test_tables_of_different_runs_do_not_pass_as_one_result(spark, photos, tmp_path, capsys):

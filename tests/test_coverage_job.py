@@ -1,5 +1,6 @@
 """The coverage job and its variants, from file tables and from real directories."""
 
+import glob
 import logging
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -164,7 +165,7 @@ def test_the_tables_of_one_run_reconcile(spark, data_dir, file_histograms):
 
 def test_reconciling_finds_lost_repeated_and_contradictory_rows(spark, photos):
     good = coverage.run_coverage_job(spark, str(photos)).tables
-    also_failed = good.per_image_stats.where("pixel_count = 3").selectExpr("image_path", "'damaged' AS reason")
+    also_failed = good.per_image_stats.where("pixel_count = 3").selectExpr("image_path", "'damaged'", "'made up'")
     spoilt = good._replace(
         global_colours=good.global_colours.where("hex_colour <> '#f0f0f0'"),
         failed_images=good.failed_images.union(also_failed).union(good.failed_images.where("reason = 'empty'")),
@@ -191,7 +192,8 @@ def test_a_directory_is_listed_like_a_shell_would(spark, photos, scheme):
     assert (run.files_found, run.files_failed, run.total_pixels) == (5, 3, 4)
     same(run.tables.global_colours, global_table(Counter({0xF00000: 3, 0xF0F0F0: 1})))
     same(run.tables.per_image_stats, [(f"{scheme}{photos}/a.jpg", 3), (f"{scheme}{photos}/_b [x]+%41#試.png", 1)])
-    reasons = {Path(path).name: reason for path, reason in rows(run.tables.failed_images)}
+    reasons = {Path(path).name: reason for path, reason, _ in rows(run.tables.failed_images)}
+    assert "No such file" in run.tables.failed_images.where("reason = 'unreadable'").first().cause
     assert reasons == {"empty.gif": "empty", "text.bmp": "unknown_format", "link.jpeg": "unreadable"}
 
 
@@ -216,7 +218,7 @@ def test_explicit_paths_are_taken_whatever_their_names(spark, photos):
     hidden, missing = str(photos / ".hidden.png"), str(photos / "missing.png")
     result = coverage.analyse_paths(spark, [hidden, hidden, missing, str(photos)])
     same(result.detailed_colours, [(hidden, "#00f000", "(0,240,0)", 1)])
-    same(result.failed_images, [(missing, "unreadable"), (str(photos), "unreadable")])
+    same(result.failed_images.drop("cause"), [(missing, "unreadable"), (str(photos), "unreadable")])
 
 
 def test_each_directory_gets_its_own_shares(spark, photos, tmp_path):
@@ -228,6 +230,41 @@ def test_each_directory_gets_its_own_shares(spark, photos, tmp_path):
     assert stored(tmp_path / "out" / "empty_directories") == [("none", str(tmp_path / "none"))]
 
 
+def test_the_job_reports_its_files_and_top_colours(spark, awkward_dir, capsys):
+    leader = coverage.colour_coverage_job(spark, awkward_dir).first()
+    found, heading, *leaders = capsys.readouterr().err.splitlines()
+    assert found.startswith(f"Found {len(listed_files(awkward_dir))} images")
+    assert len(leaders) == 10 and leaders[0].split()[:2] == ["1", leader.hex_colour]
+
+
+def test_exact_colours_get_their_shares_per_directory(spark, photos, tmp_path):
+    given = [(str(photos), "outer"), (str(photos / "inner.png"), None)]
+    directories = spark.createDataFrame(given, "location string, folder string")
+    result = coverage.analyse_directories(directories, str(tmp_path / "out"), reduce_colours=False)
+    expected = [("outer", "#ff0000", 50.0), ("outer", "#f10101", 25.0), ("outer", "#ffffff", 25.0)]
+    same(result.global_colours.drop("rgb", "total_pixel_count"), [*expected, (None, "#00ff00", 100.0)])
+
+
+@pytest.mark.parametrize("directories, pattern", [("*/*", "*/*.jpg"), ("[!b]/", "?/.*"), ("a", "b/*/x.*"), ("*", "*")])
+def test_wildcards_take_what_a_shell_takes_from_directories_and_tables(spark, tmp_path, directories, pattern):
+    root, content = tmp_path / "tree", png_of([[RED]])
+    folders = ["a", "a/b", "a/b/c", "a/b/c/d", "a/.b", "a/b/.c", "A/b", "b", "b/[1]/x.png.d"]
+    paths = [root / folder / name for folder in folders for name in ("x.jpg", "x.png", "x.JPG", ".x.jpg", "_y.gif")]
+    for path in paths:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"GIF89a" if path.suffix == ".gif" else content)
+    patterns = (f"{root}/{directories.rstrip('/')}/{names}" for names in (pattern, "*.png", "*.gif"))
+    taken = sorted({path for each in patterns for path in glob.glob(each) if Path(path).is_file()})
+
+    listing = coverage.find_files(spark, f"{root}/{directories}", pattern, wildcards=True)
+    assert sorted(row.image_path for row in listing.collect()) == taken != []
+    files = [tables.image_file(str(path), path.read_bytes()) for path in paths * 2]
+    data_dir = tables.write_tables(tmp_path / "data", image_files=files)
+    found = sorted(coverage.wildcard_coverage_job(spark, data_dir, None, f"{root}/{directories}", pattern).collect())
+    outcomes = [("failed", None, True) if path.endswith(".gif") else ("ok", 1, False) for path in taken]
+    assert [(path, (status, pixels, bool(cause))) for path, status, pixels, cause in found] == [*zip(taken, outcomes)]
+
+
 def test_the_raster_job_stores_agreeing_tables(spark, awkward_dir, tmp_path):
     result = rasters.analyse_rasters(read_table(spark, awkward_dir, "rasters"), str(tmp_path))
     images = tables.load_images(awkward_dir)

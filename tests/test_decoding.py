@@ -5,10 +5,11 @@ import struct
 import numpy as np
 import pytest
 
-from chromatally.functions.codec import encode_image
+from chromatally.functions.codec import STRIP_SETTING, encode_image
 from chromatally.functions.colour import STEPS, step_mask
 from chromatally.operators.decoding import count_file_colours, decode_files
 from chromatally.plans import coverage
+from chromatally.workspace import default_settings
 from tests.support import decoders, tables
 from tests.support.encoders import bmp, cmyk_jpeg, gif, png, png_chunk
 
@@ -21,19 +22,23 @@ def noise(*shape, below=256):
     return RANDOM.integers(below, size=shape)
 
 
-def decode_all(spark, contents):
+def decode_all(spark, contents, **options):
     files = spark.createDataFrame(list(enumerate(contents)), "image_path int, image_bytes binary")
-    return sorted(decode_files(files).collect())
+    return sorted(decode_files(files, **options).collect())
 
 
 def levels_in(row):
     return np.frombuffer(row.rgb_pixels, np.uint8).reshape(row.height, row.width, 3)
 
 
-def assert_decode_to(spark, cases):
-    for row, (_, expected) in zip(decode_all(spark, [content for content, _ in cases]), cases, strict=True):
-        assert row.reason is None, row.image_path
-        np.testing.assert_array_equal(levels_in(row), expected, str(row.image_path))
+def assert_decode_to(spark, cases, **options):
+    """Each file gives its pixels, whether it is read at once, a few rows at a time or row by row."""
+    for strip_bytes in (1 << 30, 100, 1):
+        with default_settings(spark, {STRIP_SETTING: str(strip_bytes)}):
+            rows = decode_all(spark, [content for content, _ in cases], **options)
+        for row, (_, expected) in zip(rows, cases, strict=True):
+            assert (row.reason, row.cause) == (None, None), (row.image_path, strip_bytes)
+            np.testing.assert_array_equal(levels_in(row), expected, f"{row.image_path} by {strip_bytes}")
 
 
 def encode(spark, levels, file_format):
@@ -110,6 +115,15 @@ def test_lossless_encoding_comes_back_unchanged(spark, file_format):
     assert_decode_to(spark, [(content, levels)])
 
 
+def test_tiff_is_decoded_only_on_request(spark):
+    levels = noise(40, 90, 3)
+    scan = encode(spark, levels, "tiff")
+    assert decode_all(spark, [scan])[0].reason == "unknown_format"
+    assert_decode_to(spark, [(scan, levels)], read_tiff=True)
+    pieces = decode_all(spark, [scan[:length] for length in range(4, len(scan), 97)], read_tiff=True)
+    assert {row.reason for row in pieces} == {"damaged"}
+
+
 @pytest.mark.parametrize("step", STEPS)
 def test_small_and_large_files_are_counted_at_every_step(spark, step):
     shades = np.array([0, 0xFFFFFF, *noise(3000, below=2**24)])
@@ -190,6 +204,7 @@ def test_random_corruption_never_stops_the_job(spark, jpeg):
         spoilt.append(content.tobytes())
     for row in decode_all(spark, spoilt):
         assert row.rgb_pixels is None if row.reason else len(row.rgb_pixels) == row.height * row.width * 3
+        assert bool(row.cause) == bool(row.reason)
 
 
 def test_decoded_images_equal_a_literal_decode(spark, data_dir):
