@@ -126,7 +126,8 @@ def _find_licenses(text: str, wordings: Sequence[_Wording]) -> list[dict]:
         for aligned in _alignments(words, wording):
             first, last = aligned[0][0], aligned[-1][0]
             unaligned = len(wording.words) + last + 1 - first - 2 * len(aligned)
-            contenders.append((unaligned - len(aligned), first, wording.license, last, len(aligned) / len(wording.words)))
+            coverage = len(aligned) / len(wording.words)
+            contenders.append((unaligned - len(aligned), first, wording.license, last, coverage))
     matches, claimed = {}, set()
     for _, first, name, last, coverage in sorted(contenders):
         if claimed.isdisjoint(range(first, last + 1)):

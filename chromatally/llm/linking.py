@@ -3,6 +3,9 @@
 The groups are those that verifying every pair in every bucket would give, but the pairs are never listed. Members meet
 one pivot per bucket first, which joins a group of copies of any size with one comparison each. After that only members
 of different groups have to meet, in tiles of bounded size, where a cheap test on sketches turns most of them away.
+
+No step gathers a bucket or a group in one task. Aggregates are partial before their shuffle, and a hot key occurs only
+on the many side of a plain join, which is broadcast to or split by Spark's adaptive skew handling.
 """
 
 import math
@@ -59,27 +62,29 @@ def connect_buckets(
         is_match: the test on two contents. Every link has passed it.
         tile: about how many members of a bucket one task compares with as many others.
     """
-    unsettled, renamings, pairs_left = members.rows.withColumn("component", F.col("node")), [], math.inf
-    member = F.struct("node", "component")
-    while members.count:
-        first = F.min_by(member, F.xxhash64("bucket", "node")).alias("pivot")
-        pivots = stage(unsettled.groupBy("bucket").agg(first).coalesce(members.tasks), "pivots")
-        # A pivot meets all of its bucket here, and so leaves it.
-        others = unsettled.join(pivots.lookup, "bucket").where(F.col("node") != F.col("pivot.node"))
-        strangers = others.where(F.col("component") != F.col("pivot.component"))
-        merges = contract(_verified(_distinct_pairs(strangers, member, F.col("pivot")), items, is_match))
-        renamings += merges
-        mixed = _mixed_buckets(rename(others.select("bucket", "node", "component"), "component", merges), members.tasks)
-        unsettled, pairs_before = mixed.rows, pairs_left
+    unsettled, renamings = members.rows.withColumn("component", F.col("node")), []
+    pairs_left = pairs_before = math.inf if members.count else 0
+    while _CHEAP_PAIRS_PER_MEMBER * members.count < pairs_left <= pairs_before / 2:
+        mixed, merges = _meet_pivots(unsettled, items, is_match, members.tasks)
+        unsettled, renamings, pairs_before = mixed.rows, renamings + merges, pairs_left
         pairs_left = unsettled.agg(F.sum(F.col("outsiders").cast("double"))).first()[0] if mixed.count else 0
-        if pairs_left <= _CHEAP_PAIRS_PER_MEMBER * members.count or 2 * pairs_left > pairs_before:
-            if pairs_left:
-                pairs = _pairs_across_components(unsettled.join(items.select("node", "sketch"), "node"), could_match, tile)
-                renamings += contract(_verified(pairs, items, is_match))
-            break
+    if pairs_left:
+        pairs = _pairs_across_components(unsettled.join(items.select("node", "sketch"), "node"), could_match, tile)
+        renamings += contract(_verified(pairs, items, is_match))
     return stage(rename(items.select("node", F.col("node").alias("component")), "component", renamings), "components")
 
 
+def _meet_pivots(members: DataFrame, items: DataFrame, is_match: PairTest, tasks: int) -> tuple[Staged, list[Staged]]:
+    """Compare each bucket with one of its members, which then leaves it. Gives the mixed buckets and the renamings."""
+    member = F.struct("node", "component")
+    first = F.min_by(member, F.xxhash64("bucket", "node")).alias("pivot")
+    pivots = stage(members.groupBy("bucket").agg(first).coalesce(tasks), "pivots")
+    others = members.join(pivots.lookup, "bucket").where(F.col("node") != F.col("pivot.node"))
+    strangers = others.where(F.col("component") != F.col("pivot.component"))
+    merges = contract(_verified(_distinct_pairs(strangers, member, F.col("pivot")), items, is_match))
+    return _mixed_buckets(rename(others.select("bucket", "node", "component"), "component", merges), tasks), merges
+
+
 def _distinct_pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ordered = F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
     return rows.where(one != other).select(*ordered).distinct()

@@ -99,8 +99,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     entries = originals.select(F.explode("buckets").alias("bucket"), "node", "doc_id")
     shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "shared-buckets")
     members = stage(entries.join(shared.lookup, "bucket", "left_semi"), "members")
-    candidates = stage(members.rows.select("doc_id").distinct().coalesce(members.tasks), "candidates")
-    bags = stage(_with_bags(texts.join(candidates.lookup, "doc_id", "left_semi"), likeness), "bags").rows
+    ids = stage(members.rows.select("doc_id").distinct().coalesce(members.tasks), "candidates")
+    candidates = ids.narrow(texts, "doc_id").join(ids.lookup, "doc_id", "left_semi")
+    bags = stage(_with_bags(candidates, likeness), "bags").rows
     components = connect_buckets(members, bags, likeness.could_match, likeness.is_match)
 
     labelled = distinct.rows.join(components.lookup, "node", "left")

@@ -91,7 +91,7 @@ class PpmModel:
         return cls(order, grams, predictions, stage(escapes.coalesce(grams.tasks), "escapes").rows)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the ``log10_probability`` of the whole text and its end, and its code length in ``bits_per_byte``.
+        """``doc_id``, the ``log10_probability`` of the whole text and its end, and its ``bits_per_byte``.
 
         A null or empty text is just its end. A model trained on nothing takes eight bits for every byte. Rows without a
         ``doc_id`` take no part and rows that share one count once. An empty table gives no rows.

@@ -47,13 +47,12 @@ def write_token_files(
     folder that has a manifest already is refused.
     """
     spark = docs.sparkSession
-    folder = hadoop.qualified(spark, folder)
     if hadoop.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds token files already.")
-    encoder = text_encoder(spark, tokenizer_path, end_id)
+    encoder, storage = text_encoder(spark, tokenizer_path, end_id), Storage(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, held, tokens = Storage(), [], 0
+        held, tokens = [], 0
         for batch in bounded(batches, "text", min(BATCH_BYTES, tokens_per_file)):
             offsets, ids = encoder.get().encode(batch["text"])
             stored_type = "<u2" if encoder.get().largest_id < 1 << 16 else "<u4"
@@ -100,10 +99,9 @@ def read_token_files(
 
     For a range of documents, other files are not opened and other ids are not read.
     """
-    folder = hadoop.qualified(spark, folder)
+    storage = Storage(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
         for batch in batches:
             for entry in batch.to_pylist():
                 with storage.open(f"{folder}/{entry['file']}") as file:

@@ -60,11 +60,10 @@ def write_archives(
     that share one count once. No pages give an empty index. A folder that has an index already is refused.
     """
     spark = pages.sparkSession
-    folder = hadoop.qualified(spark, folder)
+    storage = Storage(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
         rows = (page for batch in bounded(batches, "payload") for page in batch.to_pylist())
         while entries := _write_archive(storage, folder, rows, date, bytes_per_file):
             yield pa.RecordBatch.from_pylist(entries, _INDEX)
@@ -173,10 +172,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     Gives ``page_id``, ``url``, ``record_type``, ``refers_to``, ``digest`` and ``payload``, which is null in a revisit.
     A record that was damaged in storage fails its checksum and raises.
     """
-    folder = hadoop.qualified(selected.sparkSession, folder)
+    storage = Storage(selected.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
         for name, entries in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
             with storage.open(f"{folder}/{name}") as file:
                 for run in coalesce_ranges(map(itemgetter("offset", "length"), entries)):
