@@ -45,6 +45,7 @@ RULES = (
     Rule("too_many_symbols", lambda m: 4 * m["n_symbols"] > m["n_words"]),
     Rule("odd_word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(2, 15)),
     Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
+    Rule("repeated_words", lambda m: 2 * m["n_echoes"] > m["n_words"]),
     Rule("few_letters", lambda m: 2 * m["n_non_letters"] > m["word_chars"]),
     Rule("mostly_capitals", lambda m: 2 * m["n_capitals"] > m["word_chars"]),
 )
@@ -55,7 +56,8 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
 
     ``n_words``, and ``word_chars`` for the code points in them; of these, ``n_symbols`` (any of ``#*$%&|<>``),
     ``n_non_letters`` and ``n_capitals``; ``n_lines`` with a word and ``n_dup_lines`` of them that equal an earlier one;
-    ``n_repeat_words`` that lie in a window of eight words which the text has more than once.
+    ``n_repeat_words`` that lie in a window of eight words which the text has more than once; ``n_echoes`` that equal
+    the word before them.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
 
@@ -71,6 +73,7 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
         "n_lines": F.size(lines),
         "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeat_words(words),
+        "n_echoes": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     return {name: measure.cast("bigint") for name, measure in measures.items()}
 
@@ -97,7 +100,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return array_sum(F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(WINDOW_WORDS))))
+        whole = F.lit(WINDOW_WORDS)
+        return array_sum(F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, whole)))
 
     may_repeat = (windows > 1) & bind(F.transform(words, lambda word: F.xxhash64(word)), has_equal_hashes)
     exact = bind(bind(F.sort_array(F.transform(starts, spelt)), repeated_starts), covered)
