@@ -21,9 +21,14 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def day_number(instant: ColumnOrName) -> Column:
+    """The whole days from the epoch to the UTC day that holds ``instant``."""
+    return quotient(F.unix_micros(period_start(instant, DAY)), DAY)
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of ``instant``."""
-    return F.date_from_unix_date(quotient(F.unix_micros(period_start(instant, DAY)), DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def utc_week(instant: ColumnOrName) -> Column:

@@ -81,9 +81,7 @@ class StoredArchive:
         if self.version() is None:
             raise ValueError("The archive has to be loaded before events can be applied.")
         version = self.version() + 1
-        known = self._images.read(before=version).join(
-            events.select("image_path").distinct(), "image_path", "left_semi"
-        )
+        known = self._images.rows_of(events, before=version)
         old = known.select("image_path", F.struct("folder", "histogram", *EVENT_ORDER).alias("old"))
         effective = (
             last_events(event_histograms(events))
@@ -119,6 +117,12 @@ class StoredArchive:
         """A global table for each folder, by default in its current version."""
         return self._folders.read(before=self._end(version))
 
+    def touched_folders(self) -> DataFrame:
+        """The folders that the images' last events name, and those in which these images were first loaded."""
+        changed = self._images.read(before=self._end(None)).where(F.isnotnull("event_id"))
+        first_homes = self._images.read(before=1).join(changed.select("image_path"), "image_path", "left_semi")
+        return changed.select("folder").union(first_homes.select("folder")).distinct()
+
     def rejected_events(self) -> DataFrame:
         """The events that were set aside, each once."""
         return self._rejected.read()
@@ -142,7 +146,7 @@ class StoredArchive:
 
     def _update_folders(self, version: int, changes: DataFrame) -> None:
         touched = _touched_folders(changes)
-        stored = self._folders.read(before=version).join(touched, "folder", "left_semi")
+        stored = self._folders.rows_of(touched, before=version)
         self._folders.replace(version, _adjusted(stored, changes, by=["folder"]), cleared=touched)
 
 
@@ -166,12 +170,11 @@ def _adjusted(stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()) ->
     return coverage.labelled_coverage(totals.where(F.col("total_pixel_count") > 0), by)
 
 
-def _follow_feed(
-    spark: SparkSession, data_dir: str, output_path: str | None, table: str
-) -> tuple[StoredArchive, DataFrame]:
+def _follow_feed(spark: SparkSession, data_dir: str, output_path: str | None, table: str) -> StoredArchive:
     archive = StoredArchive(spark, output_path or scratch_path(spark, "archive"), [table])
     archive.load(read_table(spark, data_dir, "rasters"))
-    return archive, archive.apply(read_table(spark, data_dir, "raster_events"))
+    archive.apply(read_table(spark, data_dir, "raster_events"))
+    return archive
 
 
 def merge_image_changes(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -180,8 +183,7 @@ def merge_image_changes(spark: SparkSession, data_dir: str, output_path: str | N
     Each image's last usable event adds it, replaces all of its rows or removes it. Other images are not counted again,
     and a second call with the same ``output_path`` changes nothing.
     """
-    archive, _ = _follow_feed(spark, data_dir, output_path, "detailed_colours")
-    return archive.detailed_colours()
+    return _follow_feed(spark, data_dir, output_path, "detailed_colours").detailed_colours()
 
 
 def incremental_global_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -189,7 +191,7 @@ def incremental_global_colours(spark: SparkSession, data_dir: str, output_path:
 
     One row per colour present before or after. A colour that falls to zero is shown here but leaves the stored table.
     """
-    archive, _ = _follow_feed(spark, data_dir, output_path, "global_colours")
+    archive = _follow_feed(spark, data_dir, output_path, "global_colours")
     before = archive.global_colours(0).select("hex_colour", F.col("total_pixel_count").alias("pixels_before"))
     after = archive.global_colours().select("hex_colour", F.col("total_pixel_count").alias("pixels_after"))
     both = before.join(after, "hex_colour", "full").fillna(0)
@@ -205,11 +207,11 @@ def refresh_changed_folders(spark: SparkSession, data_dir: str, output_path: str
 
     One row per folder that had images or was ``touched``, with the colours and pixels of its table afterwards.
     """
-    archive, touched = _follow_feed(spark, data_dir, output_path, "folder_colours")
+    archive = _follow_feed(spark, data_dir, output_path, "folder_colours")
     return (
         archive.folder_colours()
         .unionByName(archive.folder_colours(0).select("folder"), allowMissingColumns=True)
-        .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        .unionByName(archive.touched_folders().withColumn("touched", F.lit(True)), allowMissingColumns=True)
         .groupBy("folder")
         .agg(
             (F.count("touched") > 0).alias("touched"),

@@ -6,13 +6,21 @@ write to a table.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Container, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chromatally.sources import hadoop
+from chromatally.workspace import materialise
+
+# A new table gets a bucket for each core, up to this many. Every read lists the folders of all buckets.
+MAX_BUCKETS = 256
+
+_LAYER = re.compile(r"batch=(\d+)/part=(-?\d+)/whole=(true|false)$")
 
 
 class BatchLog:
@@ -34,89 +42,136 @@ class BatchLog:
         """Where one batch lies."""
         return f"{self.path}/batch={batch}"
 
-    def write(self, batch: int, rows: DataFrame) -> None:
+    def write(self, batch: int, rows: DataFrame, *partition_by: str) -> None:
         """Store ``rows`` as the given batch."""
-        writer = rows.select(*self.columns).write.mode("overwrite")
+        writer = rows.select(*self.columns).write.mode("overwrite").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        batches = self.batches() if batches is None else batches
+        return self.read_folders([*map(self.folder, batches)]).drop("batch")
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with the number of its ``batch``."""
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of the table, each with the number of its ``batch``."""
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if not batches:
+        if not folders:
             # The limit tells the optimiser that there are no rows, so it drops any join with them.
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(hadoop.escape_glob, map(self.folder, batches)))
+        return reader.option("basePath", self.path).parquet(*map(hadoop.escape_glob, folders))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The last finished batch alone, for small tables that are written whole each time."""
         return self.read(self.batches(before)[-1:])
 
 
+class _Layer(NamedTuple):
+    """What one batch stored for one part: a ``whole`` copy of it, or changes."""
+
+    batch: int
+    part: int
+    whole: bool
+
+
 class KeyedTable:
     """A table in which a batch replaces all rows of some keys and leaves the files of the others alone.
 
-    A batch stores only the keys that it changes, and reading lays those changes over the last full copy.
-    After ``max_changes`` such batches the next one is a full copy again, which keeps reads short.
+    Keys are divided into parts, by the whole number ``part`` computed from them or else into hash buckets. A batch
+    stores only the keys that it changes, and reading lays those changes over the last whole copy of their part. A part
+    that has had ``max_changes`` is copied anew with its next change, which keeps reads short. An update neither reads
+    nor writes the parts that it does not touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        max_changes: int = 16,
+    ):
         self.key = list(key)
         self.max_changes = max_changes
-        self._full = BatchLog(spark, f"{path}/full", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean")
-
-    def _in_force(self, before: int | None = None) -> list[int]:
-        """The number of the last full copy, followed by those of the changes since."""
-        full = self._full.batches(before)[-1:]
-        return full + [batch for batch in self._changes.batches(before) if full and batch > full[0]]
-
-    def last_batch(self, before: int | None = None) -> int | None:
-        """The number of the last finished batch, if there is one."""
-        return max(self._in_force(before), default=None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a given batch."""
-        batches = self._in_force(before)
-        rows = self._full.read(batches[:1])
-        if len(batches) < 2:
-            return rows
-        changes = self._changes.read_numbered(batches[1:])
-        newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-        if len(batches) > 2:
-            changes = changes.join(newest, [*self.key, "batch"], "left_semi")
-        kept = rows.join(newest, self.key, "left_anti").select(*self._full.columns)
-        return kept.unionByName(changes.where(~F.col("removed")).drop("removed", "batch"))
+        self._given_part = part
+        self._log = BatchLog(spark, path, f"{schema}, removed boolean, part bigint, whole boolean")
+        self._columns = self._log.columns[:-3]
+
+    def _part(self) -> Column:
+        """A key's part. The number of buckets is chosen once and kept with the table."""
+        if self._given_part is not None:
+            return self._given_part
+        spark = self._log.spark
+        buckets = Milestones(spark, f"{self._log.path}/_buckets")
+        if buckets.last() is None:
+            buckets.reach(min(spark.sparkContext.defaultParallelism, MAX_BUCKETS))
+        return F.pmod(F.xxhash64(*self.key), buckets.last())
+
+    def _layers(self, before: int | None = None) -> list[_Layer]:
+        finished = set(self._log.batches(before))
+        folders = hadoop.glob(self._log.spark, f"{hadoop.escape_glob(self._log.path)}/batch=*/part=*/whole=*")
+        found = (_LAYER.search(folder).groups() for folder in folders)
+        layers = (_Layer(int(batch), int(part), whole == "true") for batch, part, whole in found)
+        return sorted(layer for layer in layers if layer.batch in finished)
+
+    def _in_force(self, before: int | None = None) -> dict[int, list[_Layer]]:
+        """For each part, its last whole copy followed by the changes since."""
+        parts = defaultdict(list)
+        for layer in self._layers(before):
+            parts[layer.part] = [layer] if layer.whole else [*parts[layer.part], layer]
+        return dict(parts)
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self._log.folder(layer.batch)}/part={layer.part}/whole={str(layer.whole).lower()}"
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which the keys of ``rows`` lie."""
+        return {row[0] for row in rows.select(self._part()).distinct().collect()}
+
+    def read(self, before: int | None = None, parts: Container[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` a given batch, by default of all ``parts``."""
+        chosen = [layers for part, layers in self._in_force(before).items() if parts is None or part in parts]
+        rows = self._log.read_folders([self._folder(layers[0]) for layers in chosen])
+        if changed := [self._folder(layer) for layers in chosen for layer in layers[1:]]:
+            changes = self._log.read_folders(changed)
+            newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+            if any(len(layers) > 2 for layers in chosen):
+                changes = changes.join(newest, [*self.key, "batch"], "left_semi")
+            rows = rows.join(newest, self.key, "left_anti").unionByName(changes)
+        return rows.where(~F.col("removed")).select(*self._columns)
+
+    def rows_of(self, keys: DataFrame, before: int) -> DataFrame:
+        """What the table held for some ``keys``, which may repeat, ``before`` a batch. Only their parts are read."""
+        if not self._log.batches(before):
+            return self.read(before)
+        return self.read(before, self.parts_of(keys)).join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def together_with(self, rows: DataFrame, before: int) -> DataFrame:
         """``rows``, and in the same columns what the table held for their keys ``before`` a batch."""
-        stored = self.read(before).join(rows.select(*self.key).distinct(), self.key, "left_semi")
-        return stored.select(*rows.columns).unionByName(rows)
+        return self.rows_of(rows, before).select(*rows.columns).unionByName(rows)
 
     def replace(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their old rows in any case."""
-        changes = rows.select(*self._full.columns, F.lit(False).alias("removed"))
-        if cleared is not None:
+        earlier, is_present = self._in_force(before=batch), F.lit(False).alias("removed")
+        changes = rows.select(*self._columns, is_present)
+        if earlier and cleared is not None:
+            # A whole copy keeps these markers too, so that a part which has lost all its rows still gets a folder.
             markers = cleared.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        earlier = self._in_force(before=batch)
-        if not earlier:
-            self._full.write(batch, rows)
-        elif len(earlier) <= self.max_changes:
-            self._changes.write(batch, changes)
-        else:
-            kept = self.read(before=batch).join(changes.select(*self.key).distinct(), self.key, "left_anti")
-            self._full.write(batch, kept.unionByName(rows.select(*self._full.columns)))
+        if due := {part for part, layers in earlier.items() if len(layers) > self.max_changes}:
+            changes = materialise(changes)
+            stored = self.read(batch, due & self.parts_of(changes))
+            kept = stored.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+            changes = changes.unionByName(kept.select("*", is_present))
+        placed = changes.withColumn("part", self._part())
+        self._log.write(batch, placed.withColumn("whole", ~F.col("part").isin(earlier.keys() - due)), "part", "whole")
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a retry of the last batch needs, for a retention job to remove."""
-        needed = self._in_force(before=self.last_batch())
-        if not needed:
-            return []
-        return [log.folder(batch) for log in (self._full, self._changes) for batch in log.batches(needed[0])]
+        last = max(self._log.batches(), default=0)
+        needed = self._in_force(before=last)
+        return [self._folder(layer) for layer in self._layers(last) if layer not in needed[layer.part]]
 
 
 class Milestones:

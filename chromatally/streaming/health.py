@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromatally.functions.columns import sums
-from chromatally.functions.times import HOUR, micros_between, period_start
+from chromatally.functions.times import HOUR, day_number, micros_between, period_start
 from chromatally.functions.validity import event_fault
 from chromatally.operators.copies import first_arrivals
 from chromatally.sources.batches import BatchLog, KeyedTable
@@ -26,7 +26,7 @@ class FeedHealth(TableJob):
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
         schema = "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _FIGURES)
-        self.hours = KeyedTable(spark, f"{output_path}/feed_health", schema, ["hour_start"])
+        self.hours = KeyedTable(spark, f"{output_path}/feed_health", schema, ["hour_start"], day_number("hour_start"))
         self.quarantine = BatchLog(spark, f"{output_path}/quarantine", f"{SCHEMAS['raster_events']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Following the feed of uploads and removals, whose events may be repeated, late and out of order."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chromatally.functions.colour import hex_colour
 from chromatally.functions.columns import sums
 from chromatally.functions.histogram import top_colour
-from chromatally.functions.times import HOUR, MINUTE, micros_between, period_start
+from chromatally.functions.times import DAY, HOUR, MINUTE, day_number, micros_between, period_start
 from chromatally.operators import sessions
 from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
@@ -33,7 +35,8 @@ _ALERT_SCHEMA = (
 class WindowColours(TableJob):
     """Ranks the colours of the puts in sliding windows of event time.
 
-    A window is stored with all of its colours, so a put of any age can correct it.
+    A window is stored with all of its colours, so a put of any age can correct it. A batch reads only the days of
+    the windows that its puts fall in.
     """
 
     def __init__(
@@ -50,7 +53,9 @@ class WindowColours(TableJob):
         self.hours = hours
         self.every_hours = every_hours
         self.top_colours = top_colours
-        self.windows = KeyedTable(spark, f"{output_path}/window_colours", _WINDOW_SCHEMA, ["window_start"])
+        self.windows = KeyedTable(
+            spark, f"{output_path}/window_colours", _WINDOW_SCHEMA, ["window_start"], day_number("window_start")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         step = period_start("event_time", self.every_hours * HOUR).alias("step")
@@ -107,15 +112,15 @@ class CurrentImages(TableJob):
 class UploadSessions(TableJob):
     """Groups each folder's puts into sessions, which a pause of more than ``gap_minutes`` ends.
 
-    A batch rewrites only the stored sessions that lie within reach of its puts.
+    Sessions are stored by the day on which they end. A batch reads no day before the reach of its earliest put, and
+    rewrites only the sessions within reach of its puts.
     """
 
     def __init__(self, spark: SparkSession, output_path: str, gap_minutes: int = 30):
         super().__init__(spark, output_path)
         self.gap = gap_minutes * MINUTE
-        self.sessions = KeyedTable(
-            spark, f"{output_path}/upload_sessions", sessions.SESSION_SCHEMA, ["folder", "session_start"]
-        )
+        path, key = f"{output_path}/upload_sessions", ["folder", "session_end"]
+        self.sessions = KeyedTable(spark, path, sessions.SESSION_SCHEMA, key, day_number("session_end"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return put_histograms(stream).drop("image_path").dropDuplicates(["event_id"])
@@ -123,8 +128,10 @@ class UploadSessions(TableJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         spans = rows.groupBy("folder").agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
         pauses = micros_between("session_end", "earliest"), micros_between("latest", "session_start")
+        earliest = rows.agg(F.unix_micros(F.min("event_time"))).first()[0]
+        days = () if earliest is None else range((earliest - self.gap) // DAY, sys.maxsize)
         reopened = (
-            self.sessions.read(before=batch)
+            self.sessions.read(before=batch, parts=days)
             .join(spans, "folder")
             .where(F.greatest(*pauses) <= self.gap)
             .drop("earliest", "latest")

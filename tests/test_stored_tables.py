@@ -1,11 +1,13 @@
 """Tables that are written in batches: resuming, merging and surviving failures."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from chromatally.plans import incremental_sql, resumable
+from chromatally.plans import incremental, incremental_sql, resumable
 from chromatally.plans.coverage import listed_files
 from chromatally.plans.incremental import StoredArchive
 from chromatally.plans.resumable import ResumableCoverage
@@ -41,7 +43,7 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_pa
 
 def test_a_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
     schema = "name string, amount int"
-    table, model = KeyedTable(spark, str(tmp_path), schema, ["name"], max_changes=2), {}
+    table, model = KeyedTable(spark, str(tmp_path), schema, ["name"], F.lit(0), max_changes=2), {}
     steps = [{"a": [1, 2], "b": [3], "": [4]}, {"a": [5], "c": [6]}, {"c": [], "b": []}, {"b": [7, 7], "a": []}, {}]
     for batch, step in enumerate(steps):
         rows = spark.createDataFrame([(name, amount) for name in step for amount in step[name]], schema)
@@ -50,10 +52,40 @@ def test_a_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path)
         model.update(step)
         assert sorted(table.read().collect()) == sorted((name, amount) for name in model for amount in model[name])
     assert sorted(table.read(before=2).collect()) == [("", 4), ("a", 5), ("b", 3), ("c", 6)]
-    unneeded = ("full/batch=0", "changes/batch=1", "changes/batch=2")
+    unneeded = ("batch=0/part=0/whole=true", "batch=1/part=0/whole=false", "batch=2/part=0/whole=false")
     assert table.superseded() == [f"{tmp_path}/{part}" for part in unneeded]
 
 
+def test_updates_of_one_key_read_and_write_only_its_bucket(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"])
+    table.replace(0, spark.range(200).selectExpr("id", "id AS amount"))
+    (part,) = table.parts_of(spark.range(7, 8))
+    loaded, opened, read_folders = files_under(tmp_path), [], BatchLog.read_folders
+    monkeypatch.setattr(BatchLog, "read_folders", lambda log, found: opened.extend(found) or read_folders(log, found))
+    for batch in range(1, 21):
+        both = table.together_with(spark.sql("SELECT 7L AS id, 1L AS amount"), before=batch)
+        table.replace(batch, both.groupBy("id").agg(F.sum("amount").alias("amount")))
+
+    written = files_under(tmp_path).items() - loaded.items()
+    assert set(re.findall(r"part=(\d+)", str([opened, written]))) == {str(part)}
+    assert dict(table.read().collect()) == {key: key + 20 * (key == 7) for key in range(200)}
+    assert len(table.superseded()) == 17
+    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+
+
+def test_a_part_that_is_copied_without_rows_stays_empty(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], F.col("id"), max_changes=0)
+    table.replace(0, spark.range(-1, 2))
+    table.replace(1, spark.range(0), cleared=spark.range(-1, 1))
+    assert table.read().collect() == [(1,)]
+
+
+def test_refreshing_again_names_the_same_touched_folders(spark, awkward_dir, tmp_path):
+    incremental.refresh_changed_folders(spark, awkward_dir, str(tmp_path))
+    again = incremental.refresh_changed_folders(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, incremental_sql.REFRESHED_FOLDERS, awkward_dir)
+
+
 def test_a_resumed_job_gives_the_rows_of_an_unbroken_one(spark, data_dir):
     assert sorted(resumable.resume_coverage_job(spark, data_dir).collect()) == expected_statuses(data_dir)
 
