@@ -5,26 +5,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.colour import QUANTISED, QUANTISED_COLOURS
 from chromatally.functions.columns import array_sum, quotient
-from chromatally.functions.histogram import HISTOGRAM_TYPE
-from chromatally.functions.pixels import Tally, grid_cells, offsets_of
+from chromatally.functions.pixels import Tally, chunks_of, grid_cells, offsets_of
 from chromatally.functions.shares import falling, fraction_digits
 from chromatally.operators.histograms import colour_rows
 from chromatally.operators.joins import join_lookup
+from chromatally.operators.matrices import share_matrix
 from chromatally.operators.ranking import ordered_slices, running_values, top_per_group
 from chromatally.workspace import materialise
 
 _HASHES_PER_ORDERING = 4
 _HASH_BYTES = 2
-_SORT_KEY_BYTES = 32
+_FIRST_ORDERINGS = 2
+_MOST_ORDERINGS_PER_PASS = 8
 _IMAGES_PER_BLOCK = 512
+_ENTRIES_PER_CHUNK = 4096
 
-# Min-hashes seldom agree below this overlap, so images without better matches get a second search.
-_FAINT_OVERLAP = 0.25
+# A match is good enough if it has this much of the overlap that the true match of its rank has.
+_GOOD_ENOUGH = 0.9
 
 # With the overlap negated, the plain order of these structs puts the best match first.
 _MATCHES_SCHEMA = "image_path string NOT NULL, matches array<struct<negated_overlap:double,similar_path:string>>"
@@ -53,55 +56,87 @@ def closest_to_probes(images: DataFrame, probes: DataFrame, count: int = 10) ->
 
 
 def nearest_neighbours(
-    images: DataFrame, count: int = 5, orderings: int = 10, reach: int = 16, seed: int = 0
+    images: DataFrame, count: int = 5, quality: float = 0.97, sample_images: int = 500, seed: int = 0
 ) -> DataFrame:
     """Approximately the ``count`` other images that overlap each image most. Reported overlaps are exact.
 
     Images are sorted by weighted min-hashes, which two images share the more often the more they overlap. The sorted
-    list is cut into blocks of a fixed size, in which each image is compared with the ``reach`` images on either side.
-    This is done for several ``orderings``. The work per image is constant, a crowd of identical images is cut up like
-    any other stretch, and partitioning plays no role. More orderings or a longer reach buy better matches.
+    list is cut into blocks of a fixed size, in which each image looks for its best matches. A crowd of identical images
+    is cut up like any other stretch, and partitioning plays no role.
 
-    Images left with few or faint matches are also compared with those richest in their colours. An image
-    therefore gets fewer than ``count`` matches only if fewer images share a colour with it.
+    The data decides how many such orderings are searched. The true matches of ``sample_images`` random images are
+    found among all images, and orderings are added until the share ``quality`` of these has a result with at least 0.9
+    of their overlap. The sample only measures; its true matches are not part of the result.
+
+    An image gets fewer than ``count`` matches only if fewer images share a colour with it.
     """
-    schema = f"image_path string NOT NULL, total_pixels int, histogram {HISTOGRAM_TYPE}"
-    sign = partial(_add_min_hashes, hashes=orderings * _HASHES_PER_ORDERING, seed=seed)
-    signed = materialise(
-        images.select("image_path", "total_pixels", "histogram").mapInArrow(sign, f"{schema}, hashes binary")
-    )
-    nearby = (
-        _positions(signed, orderings)
-        .join(signed.drop("hashes").hint("merge"), "image_path")
-        .withColumn("block", quotient("position", _IMAGES_PER_BLOCK))
-        .groupBy("block")
-        .applyInArrow(lambda block: _compare_nearby(block, count, reach), _MATCHES_SCHEMA)
-    )
-    found = materialise(_best_matches(nearby, count))
-    faintest = -F.array_max("matches.negated_overlap")
-    lonely = found.where((F.size("matches") < count) | (faintest < _FAINT_OVERLAP)).select("image_path")
-    further = _compare_with_richest(signed.drop("hashes"), lonely, count)
-    return (
-        _best_matches(found.unionByName(further), count)
-        .select("image_path", F.posexplode("matches").alias("position", "match"))
-        .select(
-            "image_path",
-            (F.col("position") + 1).alias("match_rank"),
-            "match.similar_path",
-            F.negate("match.negated_overlap").alias("overlap"),
-        )
+    images = materialise(images.select("image_path", "total_pixels", "histogram"))
+    truth = materialise(_true_overlaps(images, count, sample_images, seed))
+    found = materialise(_best_matches(_search_orderings(images, count, 0, seed), count))
+    lonely = found.where(F.size("matches") < count).select("image_path")
+    if not lonely.isEmpty():
+        found = materialise(_best_matches(found.unionByName(_compare_with_richest(images, lonely, count)), count))
+    passes = 1
+    while _share_good_enough(found, truth) < quality:
+        further = _search_orderings(images, count, passes, seed)
+        found, passes = materialise(_best_matches(found.unionByName(further), count)), passes + 1
+    return found.select("image_path", F.posexplode("matches").alias("position", "match")).select(
+        "image_path",
+        (F.col("position") + 1).alias("match_rank"),
+        "match.similar_path",
+        F.negate("match.negated_overlap").alias("overlap"),
     )
 
 
-def _positions(signed: DataFrame, orderings: int) -> DataFrame:
-    """Each image's ``position`` in every ordering, with the orderings laid end to end."""
+def _true_overlaps(images: DataFrame, count: int, sample_images: int, seed: int) -> DataFrame:
+    """The ``true_overlap`` at each ``match_rank`` for a sample, which every task compares with its own images."""
+    sample = images.orderBy(F.xxhash64("image_path", F.lit(seed))).limit(sample_images).toArrow()
+    paths, histograms = (sample[name].combine_chunks() for name in ("image_path", "histogram"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.ascontiguousarray(share_matrix(pa.record_batch({"histogram": histograms}), QUANTISED).T, np.float32)
+        best = np.zeros((count, len(paths)), np.float32)
+        for batch in batches:
+            for rows in filter(len, chunks_of(np.diff(batch["histogram"].offsets), _ENTRIES_PER_CHUNK)):
+                some = batch.take(rows)
+                colours = Tally.from_arrow(some["histogram"])
+                shares = _shares(some, colours)[:, None]
+                overlaps = np.add.reduceat(np.minimum(wanted[_cells(colours)], shares), colours.offsets[:-1])
+                own = pc.index_in(some["image_path"], paths).fill_null(-1).to_numpy()
+                overlaps[own >= 0, own[own >= 0]] = 0
+                best = np.partition(np.vstack([best, overlaps]), -count, axis=0)[-count:]
+        yield pa.record_batch([paths.take(np.nonzero(best)[1]), best[best > 0]], ["image_path", "true_overlap"])
+
+    best_of_tasks = images.mapInArrow(compare, "image_path string, true_overlap float")
+    return top_per_group(best_of_tasks, "image_path", [F.desc("true_overlap")], count, "match_rank")
+
+
+def _share_good_enough(found: DataFrame, truth: DataFrame) -> float:
+    overlap = -F.get("matches", F.col("match_rank") - 1)["negated_overlap"]
+    is_good = F.zeroifnull(overlap) >= _GOOD_ENOUGH * F.col("true_overlap")
+    # The truth has no more rows than the sample has matches.
+    share = found.join(F.broadcast(truth), "image_path").agg(F.avg(is_good.cast("int"))).first()[0]
+    return 1.0 if share is None else share
+
+
+def _search_orderings(images: DataFrame, count: int, earlier_passes: int, seed: int) -> DataFrame:
+    """Lists of matches from the blocks of new orderings. Each pass tries harder. Only short keys are sorted."""
+    orderings = min(_FIRST_ORDERINGS + earlier_passes, _MOST_ORDERINGS_PER_PASS)
+    shortlist = (3 + earlier_passes) * count
+    sign = partial(_min_hashes, hashes=orderings * _HASHES_PER_ORDERING, seed=[seed, earlier_passes])
+    signed = materialise(images.mapInArrow(sign, "image_path string NOT NULL, hashes binary"))
     # An ordering starts at its own hashes and uses the following ones to break ties.
     start = F.col("ordering") * (_HASHES_PER_ORDERING * _HASH_BYTES) + 1
-    keys = signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).select(
-        "ordering", F.substring(F.concat("hashes", "hashes"), start, _SORT_KEY_BYTES).alias("sort_key"), "image_path"
-    )
+    sort_key = F.substring(F.concat("hashes", "hashes"), start, 2 * _HASHES_PER_ORDERING * _HASH_BYTES)
+    repeated = signed.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
+    keys = repeated.select("ordering", sort_key.alias("sort_key"), "image_path")
     numbered = running_values(ordered_slices(keys, keys.columns), keys.columns, sums={"position": F.lit(1)})
-    return numbered.select("image_path", "position")
+    return (
+        numbered.select("image_path", "ordering", quotient("position", _IMAGES_PER_BLOCK).alias("block"))
+        .join(images.hint("merge"), "image_path")
+        .groupBy("ordering", "block")
+        .applyInArrow(lambda block: _search_block(block, count, shortlist), _MATCHES_SCHEMA)
+    )
 
 
 def _best_matches(lists: DataFrame, count: int) -> DataFrame:
@@ -111,38 +146,56 @@ def _best_matches(lists: DataFrame, count: int) -> DataFrame:
     return lists.repartition("image_path").groupBy("image_path").agg(F.slice(merged, 1, count).alias("matches"))
 
 
-def _add_min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _cells(colours: Tally) -> np.ndarray:
+    return grid_cells(colours.keys, QUANTISED)
+
+
+def _shares(images: pa.RecordBatch, colours: Tally) -> np.ndarray:
+    return (colours.counts / images["total_pixels"].to_numpy()[colours.owners()]).astype(np.float32)
+
+
+def _min_hashes(batches: Iterator[pa.RecordBatch], hashes: int, seed: list[int]) -> Iterator[pa.RecordBatch]:
     """Consistent weighted samples of each image's colour shares (Ioffe, 2010), two bytes each."""
     random = np.random.default_rng(seed)
     widths, scales = random.gamma(2, size=(2, hashes, QUANTISED_COLOURS)).astype(np.float32)
     draws = list(zip(widths, np.log(scales), random.random((hashes, QUANTISED_COLOURS), np.float32)))
     for batch in batches:
         colours = Tally.from_arrow(batch["histogram"])
-        cells, owners = grid_cells(colours.keys, QUANTISED), colours.owners()
-        log_shares = np.log(colours.counts / batch["total_pixels"].to_numpy()[owners]).astype(np.float32)
+        cells, owners, log_shares = _cells(colours), colours.owners(), np.log(_shares(batch, colours))
         samples = np.zeros((len(batch), hashes), ">u2")
         for sample, (width, log_scale, shift) in zip(samples.T, draws):
             level = np.floor(log_shares / width[cells] + shift[cells])
             score = log_scale[cells] - width[cells] * (level - shift[cells] + 1)
             winners = np.flatnonzero(score == np.minimum.reduceat(score, colours.offsets[:-1])[owners])
             sample[owners[winners]] = cells[winners] << 4 | level[winners].astype(np.int64) & 15
-        yield batch.append_column("hashes", pa.array(map(bytes, samples), pa.binary()))
+        yield batch.select(["image_path"]).append_column("hashes", pa.array(map(bytes, samples), pa.binary()))
 
 
-def _compare_nearby(block: pa.Table, count: int, reach: int) -> pa.Table:
-    """Each image's best matches among the ``reach`` images on either side of it in a block."""
-    (images,) = block.sort_by("position").combine_chunks().to_batches()
-    paths, gaps = images["image_path"], np.arange(1, reach + 1)
-    ahead = _overlaps_ahead(images, reach)
-    behind = np.column_stack([np.roll(ahead[:, gap - 1], gap) for gap in gaps])
-    partners = np.clip(np.arange(len(images))[:, None] + np.concatenate([gaps, -gaps]), 0, len(images) - 1)
-    # Where one ordering ends and the next begins, an image may find itself close by.
-    image = paths.dictionary_encode().indices.to_numpy()
-    overlaps = np.where(image[partners] == image[:, None], 0, np.hstack([ahead, behind]))
+def _search_block(block: pa.Table, count: int, shortlist: int) -> pa.Table:
+    """Each image's best ``count`` matches in a block.
 
+    The product of the square roots of two images' shares is an upper bound on their overlap, and one matrix product
+    gives it for the whole block. Only the ``shortlist`` with the highest bounds is compared exactly.
+    """
+    (images,) = block.sort_by("image_path").combine_chunks().to_batches()
+    colours, totals = Tally.from_arrow(images["histogram"]), images["total_pixels"].to_numpy().astype(np.int64)
+    owners = colours.owners()
+    # All counts in one matrix, with a row per image and a column per colour that any of them has.
+    present, columns = np.unique(colours.keys, return_inverse=True)
+    counts, roots = (np.zeros((len(images), len(present)), kind) for kind in (np.int32, np.float32))
+    # Whole numbers of this size add up exactly, in whatever order a processor takes them.
+    counts[owners, columns], roots[owners, columns] = colours.counts, np.ceil(2048 * np.sqrt(_shares(images, colours)))
+    bounds = roots @ roots.T
+    np.fill_diagonal(bounds, -1)
+    partners = np.argsort(-bounds, axis=1, kind="stable")[:, : min(shortlist, len(images) - 1)]
+
+    overlaps = np.zeros(partners.shape)
+    for overlap, partner in zip(overlaps.T, partners.T):
+        own, theirs = colours.counts * totals[partner][owners], counts[partner[owners], columns] * totals[owners]
+        overlap[:] = np.add.reduceat(np.minimum(own, theirs), colours.offsets[:-1]) / (totals * totals[partner])
     best = np.argsort(-overlaps, axis=1, kind="stable")[:, :count]
     overlaps, partners = (np.take_along_axis(values, best, axis=1) for values in (overlaps, partners))
-    matched = overlaps > 0
+    matched, paths = overlaps > 0, images["image_path"]
     matches = pa.StructArray.from_arrays(
         [-overlaps[matched], paths.take(partners[matched])], ["negated_overlap", "similar_path"]
     )
@@ -150,26 +203,6 @@ def _compare_nearby(block: pa.Table, count: int, reach: int) -> pa.Table:
     return pa.table({"image_path": paths, "matches": lists})
 
 
-def _overlaps_ahead(images: pa.RecordBatch, reach: int) -> np.ndarray:
-    """The overlap of each image with each of the next ``reach`` images; zero past the end."""
-    colours, totals = Tally.from_arrow(images["histogram"]), images["total_pixels"].to_numpy().astype(np.int64)
-    owners = colours.owners()
-    # All counts in one matrix, with a row per image and a column per colour that any of them has.
-    present, columns = np.unique(colours.keys, return_inverse=True)
-    places = owners * len(present) + columns
-    matrix = np.zeros(len(images) * len(present), np.int32)
-    matrix[places] = colours.counts
-
-    overlaps, own_totals = np.zeros((len(images), reach)), totals[owners]
-    for gap in range(1, min(reach + 1, len(images))):
-        paired = slice(colours.offsets[-1 - gap])
-        own = colours.counts[paired] * totals[gap:][owners[paired]]
-        theirs = matrix[gap * len(present) :][places[paired]] * own_totals[paired]
-        shared = np.add.reduceat(np.minimum(own, theirs), colours.offsets[: -1 - gap])
-        overlaps[:-gap, gap - 1] = shared / (totals[:-gap] * totals[gap:])
-    return overlaps
-
-
 def _compare_with_richest(images: DataFrame, lonely: DataFrame, count: int) -> DataFrame:
     """Matches for the ``lonely`` images among those with the greatest share of one of their colours."""
     share = F.col("pixel_count") / F.col("total_pixels")
