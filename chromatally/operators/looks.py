@@ -1,7 +1,8 @@
 """Models of an image's overall look: its pixel shares in a grid of 4 × 4 × 4 colours.
 
-The clustering does not use ``pyspark.ml.clustering.KMeans``, which cannot start from given centres. Picking the best
-of several starts on a sample first leaves only a few passes over all images.
+The clustering does not use ``pyspark.ml.clustering.KMeans``, which cannot start from given centres. It is seeded as
+in k-means|| (Bahmani et al., 2012): candidates are drawn from all images, in turns that favour those far from the
+candidates so far, and weighed by all images. Picking the best of several starts on them leaves only a few passes.
 """
 
 from functools import partial
@@ -19,8 +20,8 @@ from chromatally.workspace import materialise, materialise_measured
 LOOK_STEP = 64
 DIMENSIONS = (256 // LOOK_STEP) ** 3
 
-# Starting points are chosen on a weighted sample of looks; the clusters are then fitted to all images.
-_SEEDING_SAMPLE = 1024
+_SEEDING_TURNS = 3
+_CANDIDATES_PER_CLUSTER = 16
 _SEEDING_ATTEMPTS = 10
 _MAX_ITERATIONS = 100
 
@@ -47,12 +48,12 @@ def cluster_images(rasters: DataFrame, count: int = 8, seed: int = 0, tolerance:
     Passes over all images stop when at most the fraction ``tolerance`` of them would still change cluster.
     """
     images = materialise(image_histograms(rasters, step=LOOK_STEP))
-    looks, weights = _sample_looks(images, seed)
+    looks, weights = _seed_candidates(images, count * _CANDIDATES_PER_CLUSTER, seed)
     centres = means = np.zeros((0, DIMENSIONS))
     sizes = np.zeros(0)
     if len(looks):
         random = np.random.default_rng(seed)
-        attempts = [_fit_sample(looks, weights, min(count, len(looks)), random) for _ in range(_SEEDING_ATTEMPTS)]
+        attempts = [_fit_weighted(looks, weights, min(count, len(looks)), random) for _ in range(_SEEDING_ATTEMPTS)]
         centres = means = min(attempts, key=lambda attempt: weights @ _distances(looks, attempt))
         for iteration in range(_MAX_ITERATIONS):
             sums = add_up(images, partial(_sum_by_cluster, centres, means), np.zeros((len(means), DIMENSIONS + 2)))
@@ -80,20 +81,32 @@ def _look() -> Column:
     return F.xxhash64(F.map_keys("histogram"), shares).alias("look")
 
 
-def _sample_looks(images: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of distinct looks, each with the number of images that it stands for."""
-    looks = images.groupBy(_look()).agg(F.count("*").alias("images"), F.first("histogram").alias("histogram"))
-    chance = (F.shiftrightunsigned(F.xxhash64("look", F.lit(seed)), 11) + 1) / 2**53
-    ranked = looks.withColumn("priority", F.col("images") / chance).orderBy(F.desc("priority"))
-    sample = ranked.limit(_SEEDING_SAMPLE).toArrow().combine_chunks()
-    if not len(sample):
-        return np.zeros((0, DIMENSIONS)), np.zeros(0)
-    threshold = sample["priority"].to_numpy().min() if len(sample) == _SEEDING_SAMPLE else 0
-    return share_matrix(sample.to_batches()[0], LOOK_STEP), np.maximum(sample["images"].to_numpy(), threshold)
+def _seed_candidates(images: DataFrame, per_turn: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct looks that span all images, each with the number of images that are nearest to it."""
+    distinct = images.groupBy(_look()).agg(F.count("*").alias("images"), F.first("histogram").alias("histogram"))
+    distinct = materialise(distinct.withColumn("own_histogram", F.col("histogram")))
+    candidates = np.zeros((0, DIMENSIONS))
+    for turn in range(_SEEDING_TURNS):
+        if turn:
+            placed = score_images(distinct, partial(_membership, candidates, candidates), _MEMBER_SCHEMA)
+        else:
+            placed = distinct.withColumn("squared_distance", F.lit(1.0))
+        chance = (F.shiftrightunsigned(F.xxhash64("look", F.lit(seed), F.lit(turn)), 11) + 1) / 2**53
+        priority = F.col("images") * F.col("squared_distance") / chance
+        drawn = placed.where(priority > 0).orderBy(priority.desc()).limit(per_turn)
+        for batch in drawn.select(F.col("own_histogram").alias("histogram")).toArrow().to_batches():
+            candidates = np.vstack([candidates, share_matrix(batch, LOOK_STEP)])
+        if len(candidates) < (turn + 1) * per_turn:
+            break
+
+    def count_nearest(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(_nearest(share_matrix(batch, LOOK_STEP), candidates), minlength=len(candidates))
+
+    return candidates, add_up(images, count_nearest, np.zeros(len(candidates))) if len(candidates) else np.zeros(0)
 
 
-def _fit_sample(looks: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """One k-means++ run on the sample."""
+def _fit_weighted(looks: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """One k-means++ run on the candidates."""
     centres, odds = looks[:0], weights
     for _ in range(count):
         centres = np.vstack([centres, random.choice(looks, p=odds / odds.sum())])

@@ -1,18 +1,18 @@
 """The varieties that graders saw in images: their colour profiles, and a model that predicts them."""
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import hex_colour
+from chromatally.functions.colour import grid_cell, hex_colour
 from chromatally.functions.shares import percentage
 from chromatally.operators.aggregates import with_coverage
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import image_histograms
+from chromatally.operators.histograms import colour_rows, image_histograms
 from chromatally.operators.matrices import add_up, as_lists, score_images, share_matrix
 from chromatally.workspace import materialise
 
@@ -22,8 +22,8 @@ FEATURES = (256 // FEATURE_STEP) ** 3 + 1
 # One label in this many is held out of training, by its number.
 HELD_OUT_EVERY = 5
 
-# The model has a row of weights per variety and goes to every task, so their number has to be bounded.
-MAX_VARIETIES = 2_000
+# The model is a table of any length. Images are scored against this many of its rows, some 8 MB, at a time.
+VARIETIES_PER_PASS = 2_000
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
@@ -59,53 +59,66 @@ def _features(images: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([np.sqrt(share_matrix(images, FEATURE_STEP)), np.ones(len(images))])
 
 
+def _feature_sums(training: DataFrame) -> DataFrame:
+    """Each ``variety`` with the ``sums`` of its images' :func:`_features`."""
+    roots = colour_rows(training, "variety", "total_pixels").select(
+        "variety",
+        grid_cell("colour", FEATURE_STEP).alias("feature"),
+        F.sqrt(F.col("pixel_count") / F.col("total_pixels")).alias("value"),
+    )
+    values = roots.union(training.select("variety", F.lit(FEATURES - 1), F.lit(1.0)))
+    summed = values.groupBy("variety", "feature").agg(F.sum("value").alias("value"))
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("sums")
+    dense = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda at: F.zeroifnull(F.col("sums")[at]))
+    return summed.groupBy("variety").agg(by_feature).withColumn("sums", dense)
+
+
+def _best_variety(varieties: pa.Array, weights: np.ndarray, images: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
+    scores = np.einsum("if,vf->iv", _features(images), weights)
+    return [varieties.take(scores.argmax(axis=1)), -scores.max(axis=1)]
+
+
 class VarietyModel(NamedTuple):
-    """A ridge classifier on colour shares. It has a closed form, so training is a single pass."""
+    """A ridge classifier on colour shares, as a ``table`` with one row of ``weights`` per ``variety``."""
 
-    varieties: list[str]
-    weights: np.ndarray
+    table: DataFrame
 
     @classmethod
     def fit(cls, graded: DataFrame, penalty: float = 0.1) -> "VarietyModel":
-        """Learn from those of :func:`examples` that are meant for training."""
-        training = graded.where(F.col("image_role") == "train").select("variety", "histogram")
-        found = training.select("variety").distinct().orderBy("variety").limit(MAX_VARIETIES + 1).collect()
-        varieties = [row.variety for row in found]
-        if len(varieties) > MAX_VARIETIES:
-            raise ValueError(f"The labels name more than {MAX_VARIETIES} varieties.")
-
-        def normal_equations(images: pa.RecordBatch) -> np.ndarray:
-            features = _features(images)
-            variety = pc.index_in(images["variety"], pa.array(varieties)).to_numpy()
-            return np.vstack([features.T @ features, np.eye(len(varieties))[variety].T @ features])
+        """Learn from those of :func:`examples` that are meant for training.
 
-        sums = add_up(training, normal_equations, np.zeros((FEATURES + len(varieties), FEATURES)))
-        weights = np.linalg.solve(sums[:FEATURES] + penalty * np.eye(FEATURES), sums[FEATURES:].T).T
-        # The last digits depend on the order in which tasks were added up, and must not decide a tie.
-        return cls(varieties, np.ascontiguousarray(np.around(weights, 8)))
+        The solution has a closed form. One matrix of fixed size serves all varieties, so each is solved on its own.
+        """
+        training = graded.where(F.col("image_role") == "train")
 
-    @classmethod
-    def from_table(cls, stored: DataFrame) -> "VarietyModel":
-        """The model that :meth:`to_table` described."""
-        rows = stored.orderBy("variety").collect()
-        return cls([row.variety for row in rows], np.array([row.weights for row in rows]))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row of ``weights`` per ``variety``."""
-        columns = {"variety": pa.array(self.varieties, pa.string()), "weights": as_lists(self.weights)}
-        return spark.createDataFrame(pa.table(columns))
-
-    def predict(self, images: DataFrame) -> DataFrame:
-        """Replace histograms, quantised by ``FEATURE_STEP``, by ``predicted_variety``."""
-        varieties, weights = self
-
-        def best_variety(batch: pa.RecordBatch) -> list[pa.Array]:
-            if not varieties:
-                return [pa.nulls(len(batch), pa.string())]
-            scores = np.einsum("if,vf->iv", _features(batch), weights)
-            return [pa.array(varieties).take(scores.argmax(axis=1))]
-
-        return score_images(images, best_variety, "predicted_variety string")
+        def products(images: pa.RecordBatch) -> np.ndarray:
+            features = _features(images)
+            return features.T @ features
+
+        gram = add_up(training.select("histogram"), products, np.zeros((FEATURES, FEATURES)))
+        inverse = np.linalg.inv(gram + penalty * np.eye(FEATURES))
+
+        @F.arrow_udf("array<double>")
+        def solve(sums: pa.Array) -> pa.Array:
+            # The last digits depend on the order in which tasks were added up, and must not decide a tie.
+            return as_lists(np.around(sums.flatten().to_numpy().reshape(-1, FEATURES) @ inverse, 8))
+
+        return cls(materialise(_feature_sums(training).select("variety", solve("sums").alias("weights"))))
+
+    def predict(self, images: DataFrame, varieties_per_pass: int = VARIETIES_PER_PASS) -> DataFrame:
+        """Replace histograms, quantised by ``FEATURE_STEP``, by ``predicted_variety``. Ties go to the smaller name."""
+        kept = images.drop("total_pixels", "histogram")
+        passes, contenders = -(-self.table.count() // varieties_per_pass), []
+        for number in range(passes):
+            rows = self.table.where(F.pmod(F.xxhash64("variety"), passes) == number).toArrow().sort_by("variety")
+            if len(rows):
+                varieties, weights = (rows[name].combine_chunks() for name in ("variety", "weights"))
+                score = partial(_best_variety, varieties, weights.flatten().to_numpy().reshape(-1, FEATURES))
+                contenders.append(materialise(score_images(images, score, "contender string, negated_score double")))
+        if not contenders:
+            return kept.withColumn("predicted_variety", F.lit(None).cast("string"))
+        best = F.min(F.struct("negated_score", "contender"))["contender"].alias("predicted_variety")
+        return reduce(lambda one, other: one.union(other), contenders).groupBy(*kept.columns).agg(best)
 
     def predict_rasters(self, rasters: DataFrame) -> DataFrame:
         """``image_path`` and ``predicted_variety`` of new images."""

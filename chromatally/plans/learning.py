@@ -1,6 +1,6 @@
 """Jobs that learn from the colours of ``rasters`` and the grades in ``variety_labels``."""
 
-import logging
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,6 @@ from chromatally.sources.results import write_table
 from chromatally.sources.tables import read_table
 from chromatally.workspace import run_together, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def variety_colour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour table of each graded variety, from the latest labels.
@@ -50,7 +48,7 @@ def colour_principal_components(spark: SparkSession, data_dir: str, output_path:
 def variety_classifier(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Learn varieties from colours and predict one for every image.
 
-    The model, the predictions and the accuracy on held-out images are stored.
+    The model, the predictions and the accuracy on held-out images are stored; the accuracy also goes to standard error.
     """
     output_path = output_path or scratch_path(spark, "varieties")
     graded = varieties.examples(read_table(spark, data_dir, "rasters"), read_table(spark, data_dir, "variety_labels"))
@@ -58,9 +56,9 @@ def variety_classifier(spark: SparkSession, data_dir: str, output_path: str | No
     predictions, _ = run_together(
         spark,
         partial(write_table, model.predict(graded), output_path, "variety_predictions"),
-        partial(write_table, model.to_table(spark), output_path, "variety_model"),
+        partial(write_table, model.table, output_path, "variety_model"),
     )
     accuracy = write_table(varieties.held_out_accuracy(predictions), output_path, "variety_accuracy")
-    if log.isEnabledFor(logging.INFO) and (overall := accuracy.where(F.isnull("variety")).first()):
-        log.info("%d of %d held-out images were predicted correctly", overall.correct, overall.images)
+    if overall := accuracy.where(F.isnull("variety")).first():
+        print(f"{overall.correct} of {overall.images} held-out images were predicted correctly", file=sys.stderr)
     return predictions

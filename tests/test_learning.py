@@ -114,11 +114,26 @@ def test_the_classifier_tells_held_out_varieties(spark, large_dir, tmp_path):
     report = pd.read_parquet(tmp_path / "variety_accuracy")
     assert report[report.variety.isna()][["images", "correct"]].values.tolist() == [[len(held_out), correct]]
 
-    model = varieties.VarietyModel.from_table(spark.read.parquet(str(tmp_path / "variety_model")))
+    model = varieties.VarietyModel(spark.read.parquet(str(tmp_path / "variety_model")))
     scored = model.predict_rasters(read_table(spark, large_dir, "rasters"))
     assert dict(scored.collect()) == dict(zip(rows.image_path, rows.predicted_variety))
 
 
+def test_thousands_of_varieties_are_told_apart(spark, tmp_path):
+    colours = [0x200000 * (cell // 64) + 0x2000 * (cell // 8 % 8) + 0x20 * (cell % 8) for cell in range(512)]
+    images = [raster(f"/a/{n}", [[colours[n % 60], colours[60 + n // 60]]]) for n in range(2500)]
+    labels = [{"label_id": 5 * n + 1, "image_path": f"/a/{n}", "variety": f"kind {n}"} for n in range(2500)]
+    rows = learning.variety_classifier(spark, tables.write_tables(tmp_path, rasters=images, variety_labels=labels))
+    assert rows.where("variety = predicted_variety").count() == rows.count() == 2500
+
+
+def test_a_rare_look_among_thousands_of_near_ones_gets_its_cluster(spark, tmp_path):
+    near = [raster(f"/a/{n}", [[RED] * 2000 + [BLUE] * (n % 50) + [0] * (n // 50)]) for n in range(3000)]
+    data_dir = tables.write_tables(tmp_path, rasters=[*near, raster("/b", [[GREEN]])])
+    members = learning.image_colour_clusters(spark, data_dir).toPandas().set_index("image_path")
+    assert (members.cluster_id == members.cluster_id["/b"]).sum() == 1
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, ordinary_dir, tmp_path):
     given = {name: tables.load_table(ordinary_dir, name).to_pylist() for name in ("rasters", "variety_labels")}
     for label in given["variety_labels"]:
