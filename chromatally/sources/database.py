@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chromatally.workspace import is_local, scratch_path
 
@@ -66,6 +67,10 @@ class Database:
             found.next()
             return found.getLong(1)
 
+    def text_type(self) -> str:
+        """The SQL type for text of any length."""
+        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+
     def tables(self) -> set[str]:
         """The lower-case names of the tables and views in the connection's schema."""
         names = set()
@@ -76,8 +81,14 @@ class Database:
         return names
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table. A task that is run twice may add its rows twice."""
-        writer = rows.coalesce(self.connections).write.option("batchsize", 10_000)
+        """Add rows to a table. A task that is run twice may add its rows twice.
+
+        Only the writing is narrowed to the connections. A ``delivery`` column gets a new random mark in each attempt.
+        """
+        rows = rows.repartition(self.connections)
+        if "delivery" in rows.columns:
+            rows = rows.withColumn("delivery", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        writer = rows.write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, mode="append", properties=self.properties)
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
