@@ -28,6 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 TOPICS: dict[str, tuple[Job, ...]] = {
     "Coverage of image files": (
         coverage.colour_coverage_job,
+        coverage.wildcard_coverage_job,
         coverage.global_colours,
         coverage.top_colours_report,
         coverage.detailed_colours,
@@ -46,7 +47,13 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         rasters.exact_colour_ranking,
         export.database_export,
     ),
-    "Saved runs": (runs.run_file_listing, runs.run_input_check, runs.requested_top_colours, runs.combined_run_coverage),
+    "Saved runs": (
+        runs.run_file_listing,
+        runs.run_input_check,
+        runs.requested_top_colours,
+        runs.compare_run_colours,
+        runs.combined_run_coverage,
+    ),
     "Audits": (
         audit.file_format_inventory,
         audit.folder_run_summary,

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chromatally.functions.colour import QUANTISED, colour_labels
-from chromatally.functions.columns import quotient, sums
+from chromatally.functions.colour import QUANTISED, colour_labels, hex_colour
+from chromatally.functions.columns import array_sum, quotient, sums
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.paths import ALWAYS_LISTED, DEFAULT_PATTERN, file_name, matches_any, shell_pattern_regex
 from chromatally.functions.pixels import Pixels, Tally, offsets_of
@@ -20,6 +20,7 @@ from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import DEFAULT_TOP_COLOURS, colour_totals
 from chromatally.operators.histograms import count_colours, measure_rasters, valid_rasters
 from chromatally.operators.joins import join_lookup
+from chromatally.workspace import materialise
 
 # The task count suggested for a run: one per ten files, and never fewer than eight.
 FILES_PER_PARTITION = 10
@@ -76,37 +77,34 @@ def check_inputs(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _requested_rasters(rasters: DataFrame, runs: DataFrame, max_folders: int) -> DataFrame:
-    """The valid rasters that the runs may take, and in ``wants_exact`` whether one may need their exact colours.
+def _requested_rasters(rasters: DataFrame, runs: DataFrame) -> DataFrame:
+    """The valid rasters in the runs' folders, and in ``wants_exact`` whether a run there needs their exact colours.
 
-    Up to ``max_folders`` folders become a filter, which reaches the scan. With more, all rasters are counted. Either
-    way the runs are only joined to histograms, never to pixels.
+    The join decides which rasters are counted and how. A list of folders that is short enough is also handed to the
+    scan, which can then skip row groups.
     """
-    folders = runs.groupBy("folder").agg(F.bool_or("is_exact").alias("is_exact"))
-    wanted = folders.orderBy(F.desc("is_exact")).take(max_folders + 1)
-    if len(wanted) > max_folders:
-        wants_exact = F.lit(wanted[0].is_exact)
-    else:
-        rasters = rasters.where(F.col("folder").isin([row.folder for row in wanted]))
-        wants_exact = F.col("folder").isin([row.folder for row in wanted if row.is_exact])
-    return valid_rasters(rasters, "folder", wants_exact.alias("wants_exact"))
+    folders = materialise(runs.groupBy("folder").agg(F.bool_or("is_exact").alias("wants_exact")))
+    names = [row.folder for row in folders.take(MAX_FILTER_FOLDERS + 1)]
+    if len(names) <= MAX_FILTER_FOLDERS:
+        rasters = rasters.where(F.col("folder").isin(names))
+    return join_lookup(valid_rasters(rasters, "folder"), folders, "folder", spread_by="image_path")
 
 
-def images_of_runs(requests: DataFrame, rasters: DataFrame, max_folders: int = MAX_FILTER_FOLDERS) -> DataFrame:
+def images_of_runs(requests: DataFrame, rasters: DataFrame) -> DataFrame:
     """The quantised histogram of each image for each run that takes it. An image is counted only once."""
     runs = _resolve(requests)
-    images = drop_copies(count_colours(_requested_rasters(rasters, runs, max_folders).drop("wants_exact")))
+    images = drop_copies(count_colours(_requested_rasters(rasters, runs).drop("wants_exact")))
     return _per_run(images, runs).select("run_id", "image_path", "total_pixels", "histogram")
 
 
-def top_colours_of_runs(requests: DataFrame, rasters: DataFrame, max_folders: int = MAX_FILTER_FOLDERS) -> DataFrame:
+def top_colours_of_runs(requests: DataFrame, rasters: DataFrame) -> DataFrame:
     """Each run's top colours, by its own folder, pattern, quantising switch and count.
 
     An image is read once, and counted in exact colours only if a run on its folder wants them.
     """
     runs = _resolve(requests).where(F.col("top_colours") > 0)
     schema = f"quantised {HISTOGRAM_TYPE}, exact {HISTOGRAM_TYPE}"
-    images = drop_copies(measure_rasters(_requested_rasters(rasters, runs, max_folders), _count_as_wanted, schema))
+    images = drop_copies(measure_rasters(_requested_rasters(rasters, runs), _count_as_wanted, schema))
     histogram = F.when(F.col("is_exact"), F.col("exact")).otherwise(F.col("quantised"))
     totals = colour_totals(_per_run(images, runs).withColumn("histogram", histogram), ["run_id", "top_colours"])
     return _leaders(totals).select(
@@ -146,6 +144,36 @@ def _leaders(totals: DataFrame) -> DataFrame:
     )
 
 
+def compare_runs(images: DataFrame) -> DataFrame:
+    """For every two runs of :func:`images_of_runs`, how much their colours overlap and which one differs most.
+
+    A run is first reduced to one row with at most 4096 colours, so the pairs cost nothing that grows with the archive.
+    Shares are compared over a common denominator, in whole numbers.
+    """
+    exact = "decimal(38,0)"
+    colours = F.map_from_entries(F.collect_list(F.struct("colour", "total_pixel_count"))).alias("colours")
+    runs = colour_totals(images, ["run_id"]).groupBy("run_id").agg(colours, F.sum("total_pixel_count").alias("pixels"))
+    turn = F.row_number().over(Window.orderBy("run_id")).alias("turn")
+    numbered = materialise(runs.select(turn, F.struct("*").alias("run")))
+    earlier_turns = F.explode(F.sequence(F.lit(0), F.col("turn") - 1)).alias("turn")
+    pairs = numbered.toDF("turn", "a").join(numbered.select(earlier_turns, F.col("run").alias("b")), "turn")
+
+    def compared(colour: Column, in_a: Column, in_b: Column) -> Column:
+        a, b = F.zeroifnull(in_a).cast(exact) * F.col("b.pixels"), F.zeroifnull(in_b).cast(exact) * F.col("a.pixels")
+        fields = {"order": -F.abs(a - b), "colour": colour, "gap": a - b, "shared": F.least(a, b)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    entries = pairs.withColumn("entries", F.map_values(F.map_zip_with("a.colours", "b.colours", compared)))
+    widest, whole = F.array_min("entries"), F.col("a.pixels").cast("double") * F.col("b.pixels")
+    return entries.select(
+        F.col("a.run_id").alias("run_a"),
+        F.col("b.run_id").alias("run_b"),
+        (array_sum("entries.shared", exact) / whole).alias("overlap"),
+        hex_colour(widest["colour"]).alias("gap_colour"),
+        percentage(widest["gap"], whole).alias("gap_percentage"),
+    )
+
+
 def combine_runs(detailed: DataFrame) -> DataFrame:
     """One global table from the detailed rows of overlapping runs, counting no image twice."""
     images = (

@@ -1,16 +1,10 @@
 """Comparing pixels with the named colours of charts.
 
-A short list of swatches is sent to the scanning tasks, which reduce each image to one count per swatch. A list
-longer than ``max_in_task`` stays a table and is joined to the exact colours through a coarse colour grid. Both
-ways give the same result.
+Swatches stay a table of any length. They are joined to the images' exact colours through a coarse colour grid, so a
+colour meets only the swatches that can matter in its cell.
 """
 
-from functools import partial
-from itertools import groupby
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromatally.functions.colour import (
@@ -24,19 +18,15 @@ from chromatally.functions.colour import (
     squared_length,
 )
 from chromatally.functions.columns import quotient, sums
-from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_colours
 from chromatally.functions.shares import percentage, reaches_percent, share_order
 from chromatally.operators.aggregates import with_coverage
-from chromatally.operators.copies import drop_copies
+from chromatally.operators.copies import first_deliveries
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import colour_rows, image_histograms, measure_rasters, valid_rasters
+from chromatally.operators.histograms import colour_rows, count_colours, valid_rasters
 from chromatally.operators.joins import join_lookup
 from chromatally.operators.ranking import top_per_group
 
-MAX_IN_TASK = 256
-
 _GRID_SIDE = 256 // QUANTISED
-_COUNTS_SCHEMA = "counts map<bigint,int>"
 
 
 def usable_swatches(swatches: DataFrame) -> DataFrame:
@@ -45,41 +35,18 @@ def usable_swatches(swatches: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["chart", "target"])
 
 
-def _short_list(usable: DataFrame, limit: int) -> list[Row] | None:
-    """All swatches by chart and number, or None if there are more than ``limit``."""
-    rows = usable.orderBy("chart", "swatch_id").limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def _by_swatch(counts: list[np.ndarray], swatches: list[Row], images: int) -> list[pa.Array]:
-    """Columns of counts, one for each swatch, as a map per image that leaves out the zeros."""
-    found = Tally.from_dense(np.column_stack([np.zeros((images, 0), np.int64), *counts]))
-    ids = np.array([swatch.swatch_id for swatch in swatches], np.int64)
-    return [pa.MapArray.from_arrays(found.offsets, ids[found.keys], found.counts)]
-
-
-def chart_coverage(rasters: DataFrame, swatches: DataFrame, max_in_task: int = MAX_IN_TASK) -> DataFrame:
+def chart_coverage(rasters: DataFrame, swatches: DataFrame) -> DataFrame:
     """For every chart, the pixels nearest to each of its swatches. Ties go to the lowest ``swatch_id``."""
     usable = usable_swatches(swatches)
-    short_list = _short_list(usable, max_in_task)
-    if short_list is None:
-        assigned = _nearest_by_grid(colour_totals(image_histograms(rasters, step=EXACT)), usable)
-    else:
-        images = measure_rasters(valid_rasters(rasters), partial(_count_nearest, short_list), _COUNTS_SCHEMA)
-        assigned = drop_copies(images).select(F.explode("counts").alias("swatch_id", "pixels"))
+    assigned = _nearest_by_grid(colour_totals(_exact_histograms(rasters)), usable)
     totals = usable.join(assigned.groupBy("swatch_id").agg(*sums("pixels")), "swatch_id", "left")
     named = totals.select("swatch_id", "chart", "swatch_name", F.zeroifnull("pixels").alias("pixel_count"))
     return with_coverage(named, "pixel_count", ["chart"])
 
 
-def _count_nearest(swatches: list[Row], pixels: Pixels) -> list[pa.Array]:
-    colours = pixels.histogram(EXACT)
-    levels = channel_levels(colours.keys)
-    counts = []
-    for _, chart in groupby(swatches, key=lambda swatch: swatch.chart):
-        targets = channel_levels(np.array([swatch.target for swatch in chart], np.int32)).T
-        counts.append(colours.regroup(nearest_colours(levels, targets)[0], len(targets)))
-    return _by_swatch(counts, swatches, colours.images)
+def _exact_histograms(scan: DataFrame) -> DataFrame:
+    """These can be larger than the pixels, so copies are dropped beforehand and they are used where they are made."""
+    return count_colours(valid_rasters(first_deliveries(scan)), EXACT)
 
 
 def _cell_distances(usable: DataFrame) -> DataFrame:
@@ -121,18 +88,9 @@ def _nearest_by_grid(colours: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
-def best_covered_images(
-    rasters: DataFrame, swatches: DataFrame, count: int = 10, tolerance: int = 16, max_in_task: int = MAX_IN_TASK
-) -> DataFrame:
+def best_covered_images(rasters: DataFrame, swatches: DataFrame, count: int = 10, tolerance: int = 16) -> DataFrame:
     """For each swatch, the images with the greatest share of pixels within ``tolerance`` on every channel."""
-    usable = usable_swatches(swatches)
-    short_list = _short_list(usable, max_in_task)
-    if short_list is None:
-        matches = _matches_by_grid(image_histograms(rasters, step=EXACT), usable, tolerance)
-    else:
-        measure = partial(_count_matches, short_list, tolerance)
-        images = drop_copies(measure_rasters(valid_rasters(rasters), measure, _COUNTS_SCHEMA))
-        matches = images.select("image_path", "total_pixels", F.explode("counts").alias("swatch_id", "pixels"))
+    matches = _matches_by_grid(_exact_histograms(rasters), usable_swatches(swatches), tolerance)
     by_share = [share_order("pixels", "total_pixels").desc(), "image_path"]
     return top_per_group(matches, "swatch_id", by_share, count, "match_rank").select(
         "swatch_id",
@@ -143,18 +101,6 @@ def best_covered_images(
     )
 
 
-def _count_matches(swatches: list[Row], tolerance: int, pixels: Pixels) -> list[pa.Array]:
-    colours = pixels.histogram(EXACT)
-    levels = channel_levels(colours.keys).astype(np.int16)
-    owners = colours.owners()
-    counts = []
-    for swatch in swatches:
-        target = channel_levels(np.array([swatch.target])).astype(np.int16)
-        close = np.flatnonzero(np.abs(levels - target).max(axis=0) <= tolerance)
-        counts.append(np.bincount(owners[close], colours.counts[close], colours.images).astype(np.int64))
-    return _by_swatch(counts, swatches, colours.images)
-
-
 def _matches_by_grid(images: DataFrame, usable: DataFrame, tolerance: int) -> DataFrame:
     """Count matching pixels by joining each exact colour to the swatches that reach into its cell."""
     in_reach = _cell_distances(usable).where(F.col("channel_gap") <= tolerance).select("cell", "swatch_id", "target")

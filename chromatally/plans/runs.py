@@ -38,6 +38,16 @@ def requested_top_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.top_colours_of_runs(*_requests_and(spark, data_dir, "rasters"))
 
 
+def compare_run_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the colours of every two saved runs are, and which colour sets them apart most.
+
+    One row per pair of runs that both have images, ``run_a`` being the smaller id; colours are always quantised.
+    ``overlap`` sums the smaller share of each colour. ``gap_percentage`` is the share of ``gap_colour`` in the first
+    run less that in the second, and of equally wide gaps the smallest colour's is shown.
+    """
+    return runs.compare_runs(runs.images_of_runs(*_requests_and(spark, data_dir, "rasters")))
+
+
 def combined_run_coverage(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store every run's detailed table, then combine the stored rows into one global table.
 

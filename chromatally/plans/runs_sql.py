@@ -57,3 +57,21 @@ takers AS (
 SELECT {HEX} AS hex_colour, n AS total_pixel_count, n / sum(n) OVER () * 100 AS coverage_percentage, images, runs
 FROM totals JOIN takers USING (colour)
 """
+
+RUN_COLOUR_COMPARISON = f"""
+WITH {IMAGES}, {_RUNS},
+taken AS (SELECT run_id, image_path FROM runs JOIN images USING (folder) WHERE {_IS_TAKEN}),
+totals AS MATERIALIZED (
+    SELECT run_id, colour, sum(n) AS n FROM image_colours JOIN taken USING (image_path) GROUP BY ALL),
+sizes AS (SELECT run_id, sum(n) AS pixels FROM totals GROUP BY run_id),
+grid AS MATERIALIZED (
+    SELECT run_id, colour, pixels, coalesce(n, 0) AS n
+    FROM sizes CROSS JOIN (SELECT DISTINCT colour FROM totals) LEFT JOIN totals USING (run_id, colour)),
+gaps AS (
+    SELECT a.run_id AS run_a, b.run_id AS run_b, colour, least(a.n / a.pixels, b.n / b.pixels) AS shared,
+           a.n * b.pixels - b.n * a.pixels AS gap, a.pixels * b.pixels AS whole
+    FROM grid AS a JOIN grid AS b USING (colour) WHERE a.run_id < b.run_id AND a.n + b.n > 0)
+SELECT run_a, run_b, sum(shared) AS overlap, first({HEX} ORDER BY abs(gap) DESC, colour) AS gap_colour,
+       first(gap / whole * 100 ORDER BY abs(gap) DESC, colour) AS gap_percentage
+FROM gaps GROUP BY run_a, run_b
+"""

@@ -24,6 +24,7 @@ from chromatally.plans import (
     search_sql,
 )
 from chromatally.sources.tables import read_table, spread_over_cores
+from chromatally.workspace import default_settings
 from tests.support import tables
 from tests.support.compare import assert_matches_sql
 from tests.test_stated_results import STATED
@@ -95,10 +96,51 @@ def test_the_folders_of_saved_runs_reach_the_scan(spark, ordinary_dir, capsys):
     assert re.search(r"PushedFilters: .*In\(folder", capsys.readouterr().out)
 
 
-def test_runs_on_too_many_folders_for_a_filter_give_the_same(spark, data_dir):
+def test_runs_on_too_many_folders_for_a_filter_do_the_same_work(spark, data_dir):
     requests, images = (read_table(spark, data_dir, name) for name in ("run_requests", "rasters"))
-    result = run_operators.top_colours_of_runs(requests, images, max_folders=1)
-    assert_matches_sql(result, runs_sql.REQUESTED_TOP_COLOURS, data_dir)
+    numbers = spark.range(run_operators.MAX_FILTER_FOLDERS + 1)
+    idle = numbers.selectExpr("-id - 1 AS run_id", "'/none/' || id AS input_path")
+    many = requests.unionByName(idle, allowMissingColumns=True)
+    assert_matches_sql(run_operators.top_colours_of_runs(many, images), runs_sql.REQUESTED_TOP_COLOURS, data_dir)
+    resolved = map(run_operators._resolve, (requests, many))
+    with_few, with_many = (run_operators._requested_rasters(images, each) for each in resolved)
+    assert sorted(with_few.collect()) == sorted(with_many.collect())
+
+
+@pytest.mark.parametrize("job", [coverage.global_colours, coverage.top_colours_report])
+def test_neither_files_nor_histograms_are_sorted_or_shuffled(spark, tmp_path, job):
+    files = tables.awkward_tables()["image_files"]
+    cores = spark.sparkContext.defaultParallelism
+    for part in range(cores):
+        tables.add_file(tmp_path, "image_files", files[part::cores] + files[:1])
+    moving = [step for step in executed_steps(job(spark, str(tmp_path))) if step.startswith(("Exchange", "Sort"))]
+    assert moving and not any("image_path" in step for step in moving)
+    small = tables.write_tables(tmp_path / "small", image_files=files)
+    assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, small).collect())
+
+
+def test_path_lists_decode_each_wanted_file_once_and_on_all_cores(spark, ordinary_dir, monkeypatch):
+    decoded, analyse = [], coverage.analyse_found
+
+    def recording(files, **options):
+        decoded.extend(files.selectExpr("image_path", "spark_partition_id()").collect())
+        return analyse(files, **options)
+
+    monkeypatch.setattr(coverage, "analyse_found", recording)
+    statuses = coverage.path_list_job(spark, ordinary_dir).collect()
+    wanted = {row.image_path for row in statuses if row.status != "missing"}
+    paths, tasks = zip(*decoded)
+    assert sorted(paths) == sorted(wanted)
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
+def test_the_files_of_one_large_directory_are_described_by_many_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.jpg").write_bytes(bytes(number))
+    listing = coverage.find_files(spark, str(tmp_path))
+    sizes, tasks = zip(*listing.selectExpr("byte_length", "spark_partition_id()").collect())
+    assert sorted(sizes) == list(range(400))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
 
 
 def test_listing_does_not_read_content(spark, ordinary_dir):
@@ -118,8 +160,10 @@ def test_top_lists_are_cut_before_their_shuffle(spark, ordinary_dir, job):
     ],
     ids=["coverage", "search"],
 )
-def test_long_swatch_lists_are_joined_instead(spark, data_dir, operator, sql):
-    result = operator(read_table(spark, data_dir, "rasters"), read_table(spark, data_dir, "swatches"), max_in_task=2)
+def test_a_long_list_of_swatches(spark, tmp_path, operator, sql):
+    chart = [{"swatch_id": n, "chart": str(n % 2), "colour": f"#{n * 55_907 % 2**24:06x}"} for n in range(300)]
+    data_dir = tables.write_tables(tmp_path, rasters=tables.awkward_tables()["rasters"], swatches=chart)
+    result = operator(read_table(spark, data_dir, "rasters"), read_table(spark, data_dir, "swatches"))
     assert_matches_sql(result, sql, data_dir)
 
 
@@ -170,17 +214,18 @@ def test_a_lookup_too_large_to_broadcast_does_not_gather_a_hot_key(spark, scatte
 
 
 @pytest.mark.parametrize("words, most", [(1, 10_000), (200, 1300), (1 << 22, 1000)])
-def test_a_bloom_filter_of_any_size_loses_no_row(spark, monkeypatch, words, most):
-    monkeypatch.setattr(joins, "_BLOOM_WORDS", words)
-    kept = {row.id for row in joins.probably_among(spark.range(10_000), spark.range(0, 10_000, 10), "id").collect()}
+def test_a_bloom_filter_of_any_size_loses_no_row(spark, words, most):
+    passed = joins.probably_among(spark.range(10_000), spark.range(0, 10_000, 10), "id", words)
+    kept = {row.id for row in passed.collect()}
     assert kept >= set(range(0, 10_000, 10))
     assert len(kept) <= most
 
 
-def test_files_that_pass_the_filter_without_being_listed_are_not_reported(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("limit", ["0", "50"])
+def test_files_that_pass_the_filter_without_being_listed_are_not_reported(spark, awkward_dir, limit):
     expected = sorted(coverage.path_list_job(spark, awkward_dir).collect())
-    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
-    assert sorted(coverage.path_list_job(spark, awkward_dir).collect()) == expected
+    with default_settings(spark, {joins.BROADCAST_SETTING: limit}):
+        assert sorted(coverage.path_list_job(spark, awkward_dir).collect()) == expected
 
 
 def test_running_values_cross_the_slices_of_a_hot_group(spark, scattered):

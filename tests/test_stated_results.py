@@ -36,6 +36,7 @@ STATED = [
     (runs.run_file_listing, runs_sql.RUN_FILE_LISTING),
     (runs.run_input_check, runs_sql.RUN_INPUT_CHECK),
     (runs.requested_top_colours, runs_sql.REQUESTED_TOP_COLOURS),
+    (runs.compare_run_colours, runs_sql.RUN_COLOUR_COMPARISON),
     (runs.combined_run_coverage, runs_sql.COMBINED_RUN_COVERAGE),
     (audit.file_format_inventory, audit_sql.FILE_FORMAT_INVENTORY),
     (incremental.merge_image_changes, incremental_sql.MERGED_DETAILED_COLOURS),
