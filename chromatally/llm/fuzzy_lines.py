@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.columns import array_sum, bind
-from chromatally.llm.linking import connect_buckets
-from chromatally.llm.tables import digest, one_per_id
+from chromatally.llm.linking import PairTest, connect_buckets
+from chromatally.llm.tables import one_per_id
 from chromatally.sources.staging import Staged, stage
 
 MIN_SIMILARITY = 0.8
@@ -29,9 +29,10 @@ MAX_DIFFERING_BITS = 3
 LETTER_OR_DIGIT = r"[\p{L}\p{N}\p{M}]"
 
 _BITS = 64
+_NODE = ("line_hash", "fingerprint")
 # Keys are made so wide that a line shares each with at most about this many others by chance.
 _CHANCE_NEIGHBOURS = 64
-_WORDS_PER_STRETCH = 128
+_WORDS_PER_STRETCH = (12, 128)
 
 
 def remove_repeated_lines(
@@ -64,44 +65,52 @@ def _with_kept_lines(
 ) -> tuple[DataFrame, Column, list[Column]]:
     """``docs`` joined to the places of their first occurrences; the lines that stay; and the columns joined on."""
     docs = one_per_id(docs)
-    firsts = _by_document(_first_occurrences(docs.select("doc_id", "text"), min_similarity, max_differing_bits)).lookup
+    places = _first_occurrences(docs.select("doc_id", "text"), min_similarity, max_differing_bits)
+    firsts = _by_document(places, F.col("place.line_number")).lookup
 
     def staying(lines: Column) -> Column:
         wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(LETTER_OR_DIGIT), number))
-        numbers = F.concat(F.array_compact(wordless), F.coalesce(firsts["line_numbers"], F.array()))
+        numbers = F.concat(F.array_compact(wordless), F.coalesce(firsts["lines"], F.array()))
         return F.transform(F.sort_array(numbers), lambda number: lines[number])
 
     joined = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left")
-    return joined, bind(_lines(), staying), [firsts["doc_id"], firsts["line_numbers"]]
+    return joined, bind(_lines(), staying), [firsts["doc_id"], firsts["lines"]]
 
 
 def _first_occurrences(docs: DataFrame, min_similarity: float, max_differing_bits: int) -> DataFrame:
-    """The ``place`` of the first line in every group."""
+    """The ``place`` of the first line in every group. A line is known by its hash and its fingerprint together."""
 
     def is_close(one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= max_differing_bits
 
     first = F.min(F.struct("doc_id", "line_number")).alias("place")
-    lines = stage(line_fingerprints(docs).groupBy("node", "fingerprint").agg(first), "lines")
-    members = stage(_with_close_neighbour(lines, max_differing_bits, is_close), "members")
-
-    nodes = stage(members.rows.select("node").distinct().coalesce(members.tasks), "candidates")
-    candidates = lines.rows.join(nodes.lookup, "node", "left_semi")
-    texts = bind(_lines(), lambda all_lines: F.transform("line_numbers", lambda number: all_lines[number]))
-    fetched = docs.join(_by_document(candidates).lookup, "doc_id").select(F.explode(texts).alias("line"))
-    contents = fetched.select(F.array_join(_words(F.col("line")), " ").alias("content"))
-    sketches = candidates.select("node", F.col("fingerprint").alias("sketch"))
-    items = stage(contents.withColumn("node", digest(F.col("content"))).join(sketches, "node"), "candidate-lines").rows
+    distinct = stage(line_fingerprints(docs).groupBy(*_NODE).agg(first), "lines")
+    members = stage(_with_close_neighbour(distinct, max_differing_bits, is_close), "members")
+
+    lines = distinct.rows.select(F.struct(*_NODE).alias("node"), "place")
+    items = stage(_fetch(docs, lines.join(members.lookup.select("node"), "node", "left_semi")), "candidate-lines").rows
     components = connect_buckets(members, items, is_close, lambda one, other: is_similar(one, other, min_similarity))
 
-    alone = lines.rows.join(components.lookup, "node", "left_anti")
-    grouped = lines.rows.join(components.lookup, "node").groupBy("component").agg(F.min("place").alias("place"))
+    alone = lines.join(components.lookup, "node", "left_anti")
+    grouped = lines.join(components.lookup, "node").groupBy("component").agg(F.min("place").alias("place"))
     return alone.select("place").union(grouped.select("place"))
 
 
-def _by_document(places: DataFrame) -> Staged:
-    numbers = F.collect_list("place.line_number").alias("line_numbers")
-    return stage(places.groupBy(F.col("place.doc_id").alias("doc_id")).agg(numbers), "line-numbers")
+def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node``, the normalised ``content`` and the fingerprint as ``sketch`` of some lines."""
+    wanted = _by_document(lines, F.struct("node", "place.line_number"))
+
+    def picked(all_lines: Column) -> Column:
+        return F.transform("lines", lambda line: line.withField("text", all_lines[line["line_number"]]))
+
+    fetched = wanted.narrow(docs, "doc_id").join(wanted.lookup, "doc_id").select(F.inline(bind(_lines(), picked)))
+    content = F.array_join(_words(F.col("text")), " ")
+    return fetched.select("node", content.alias("content"), F.col("node.fingerprint").alias("sketch"))
+
+
+def _by_document(places: DataFrame, line: Column) -> Staged:
+    documents = places.groupBy(F.col("place.doc_id").alias("doc_id"))
+    return stage(documents.agg(F.collect_list(line).alias("lines")), "lines-by-document")
 
 
 def _lines() -> Column:
@@ -113,25 +122,25 @@ def _words(line: Column) -> Column:
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_number``, the digest ``node`` and the ``fingerprint`` of every line that has a word.
+    """``doc_id``, ``line_number``, ``line_hash`` and ``fingerprint`` of every line that has a word.
 
     Each distinct word votes on every bit with that bit of its hash. Two counters share one sum, which no line can
     overflow, and the votes are added up in the scanning task, so no word is shuffled.
     """
     half = _BITS // 2
+    both = 1 << half | 1
     lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_number", "line"))
     # Outer generators, because Spark would guard the others with a filter that splits each line a second time.
-    worded = lines.select("doc_id", "line_number", F.explode_outer(F.array(_words(F.col("line")))).alias("words"))
-    named = worded.withColumn("node", digest(F.array_join("words", " ")))
-    votes = named.select("doc_id", "line_number", "node", F.explode_outer(F.array_distinct("words")).alias("word"))
-    hashed = votes.where(F.isnotnull("word")).withColumn("hash", F.xxhash64("word"))
-    counters = (F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1}) AS votes_{bit}") for bit in range(half))
-    counted = hashed.groupBy("doc_id", "line_number", "node").agg(F.count("*").alias("voters"), *counters)
-    majorities = (
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit % half}, {bit - bit % half}) & {(1 << half) - 1}) > voters), {bit})"
-        for bit in range(_BITS)
-    )
-    return counted.select("doc_id", "line_number", "node", F.expr(" | ".join(majorities)).alias("fingerprint"))
+    worded = lines.select("doc_id", "line_number", _words(F.col("line")).alias("words"))
+    named = worded.withColumn("line_hash", F.xxhash64("words"))
+    votes = named.withColumn("word", F.explode_outer(F.array_distinct("words"))).where(F.isnotnull("word"))
+    counters = (F.expr(f"sum(shiftright(vote, {bit}) & {both}) AS votes_{bit}") for bit in range(half))
+    # With this head start, a counter reaches 2 ** 30 exactly if it has the majority.
+    head_start = F.expr(f"({2**30 - 1} - shiftright(count(*), 1)) * {both} AS head_start")
+    line = ("doc_id", "line_number", "line_hash")
+    counted = votes.withColumn("vote", F.xxhash64("word")).groupBy(*line).agg(head_start, *counters)
+    majorities = (f"shiftleft(shiftright(votes_{bit} + head_start, 30) & {both}, {bit})" for bit in range(half))
+    return counted.select(*line, F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
 def block_masks(lines: int, max_differing_bits: int) -> list[int]:
@@ -146,15 +155,15 @@ def block_masks(lines: int, max_differing_bits: int) -> list[int]:
     return [reduce(operator.or_, chosen) for chosen in combinations(single, blocks - max_differing_bits)]
 
 
-def _with_close_neighbour(lines: Staged, max_differing_bits: int, is_close) -> DataFrame:
+def _with_close_neighbour(lines: Staged, max_differing_bits: int, is_close: PairTest) -> DataFrame:
     """``bucket`` and ``node`` wherever a line shares blocks with another close one. The join stops at the first."""
     signed_masks = (mask - (mask >> _BITS - 1 << _BITS) for mask in block_masks(lines.count, max_differing_bits))
     buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks)
-    entries = lines.rows.select(F.explode(F.array(*buckets)).alias("bucket"), "node", "fingerprint")
-    others = entries.toDF("other_bucket", "other_node", "other_fingerprint")
-    is_neighbour = is_close(F.col("fingerprint"), F.col("other_fingerprint")) & (F.col("node") != F.col("other_node"))
-    met = entries.join(others.hint("merge"), (F.col("bucket") == F.col("other_bucket")) & is_neighbour, "left_semi")
-    return met.select("bucket", "node")
+    entries = lines.rows.select(F.explode(F.array(*buckets)).alias("bucket"), *_NODE)
+    is_other = F.expr("own.bucket = other.bucket AND own.line_hash <> other.line_hash")
+    is_neighbour = is_close(F.col("own.fingerprint"), F.col("other.fingerprint")) & is_other
+    met = entries.alias("own").join(entries.alias("other").hint("merge"), is_neighbour, "left_semi")
+    return met.select("bucket", F.struct(*_NODE).alias("node"))
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -166,13 +175,17 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
 
     def is_within_reach(cores: Column) -> Column:
-        def stretch_distance(start: Column) -> Column:
-            return F.levenshtein(*(_spelt(F.slice(cores[side], start, _WORDS_PER_STRETCH)) for side in (0, 1)))
-
         longer = F.greatest(F.size(cores[0]), F.size(cores[1]), F.lit(1))
-        upper_bound = array_sum(F.transform(F.sequence(F.lit(1), longer, F.lit(_WORDS_PER_STRETCH)), stretch_distance))
-        exact = F.call_function("levenshtein", _spelt(cores[0]), _spelt(cores[1]), allowed)
-        return (upper_bound <= allowed) | ((longer > _WORDS_PER_STRETCH) & (exact >= 0))
+
+        def upper_bound(words: int) -> Column:
+            def distance(start: Column) -> Column:
+                return F.levenshtein(*(_spelt(F.slice(cores[side], start, words)) for side in (0, 1)))
+
+            return array_sum(F.transform(F.sequence(F.lit(1), longer, F.lit(words)), distance))
+
+        short, long = _WORDS_PER_STRETCH
+        is_close = F.call_function("levenshtein", _spelt(cores[0]), _spelt(cores[1]), allowed) >= 0
+        return (upper_bound(short) <= allowed) | ((longer > long) & (upper_bound(long) <= allowed)) | is_close
 
     both = F.array(F.split(one, " "), F.split(other, " "))
     cores = bind(bind(both, _reversed_without_common_start), _reversed_without_common_start)
