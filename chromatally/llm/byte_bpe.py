@@ -124,22 +124,25 @@ class Vocabulary:
         return parts
 
     def decode(self, encoded: pa.Array) -> pa.Array:
-        """The bytes that each binary run of ids stands for; null if it is null or has an id without a token."""
-        offsets, content = bytes_of(encoded)
+        """The bytes that each binary run of ids stands for; null if it is null, cut, or has an id without a token."""
+        is_whole = pc.binary_length(encoded).fill_null(1).to_numpy() % ID_BYTES == 0
+        offsets, content = bytes_of(encoded.filter(is_whole))
         ids = content.view(ID_TYPE)
         tokens = self.tokens.take(pa.array(ids, mask=ids >= len(self.tokens)))
-        return pc.if_else(encoded.is_valid(), pc.binary_join(as_lists(offsets // ID_BYTES, tokens), b""), None)
+        decoded = pc.binary_join(as_lists(offsets // ID_BYTES, tokens), b"")
+        return decoded.take(pa.array(np.cumsum(is_whole) - 1, mask=~is_whole))
 
 
 def _pair(left, right):
     return left << 24 | right
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the binary ``ids`` of each row's whole ``text``, without special tokens.
 
     Every row gives one row, also with a null or repeated ``doc_id``. A null or empty text has no ids. Nothing is
-    shuffled, and a worker merges each distinct piece once.
+    shuffled, and a worker merges each distinct piece once. With ``round_trip``, the same task adds what
+    :func:`decode_ids` would, which saves a second worker on every core.
     """
     vocabulary = PerWorker(docs.sparkSession, ranks_path, Vocabulary)
     splitter = regex.compile(pattern)
@@ -150,9 +153,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
         for batch in bounded(batches, "text"):
             pieces = [pa.array(splitter.findall(text), pa.string()) for text in batch["text"].to_pylist()]
             texts = as_lists(offsets_of([*map(len, pieces)]), pa.concat_arrays(pieces))
-            yield batch.select(["doc_id"]).append_column("ids", ids_to_binary(*vocabulary.get().cache.encode(texts)))
+            ids = ids_to_binary(*vocabulary.get().cache.encode(texts))
+            encoded = batch.select(["doc_id"]).append_column("ids", ids)
+            yield encoded.append_column("decoded", vocabulary.get().decode(ids)) if round_trip else encoded
 
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(encode, "doc_id bigint, ids binary")
+    schema = "doc_id bigint, ids binary" + (", decoded binary" if round_trip else "")
+    return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -161,8 +167,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "ids"):
-            is_whole = pc.equal(pc.bit_wise_and(pc.binary_length(batch["ids"]), ID_BYTES - 1), 0)
-            yield batch.append_column("decoded", vocabulary.get().decode(pc.if_else(is_whole, batch["ids"], None)))
+            yield batch.append_column("decoded", vocabulary.get().decode(batch["ids"]))
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

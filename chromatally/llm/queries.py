@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chromatally.functions.columns import quotient
 from chromatally.llm import warc
 from chromatally.llm.arrays import ID_BYTES
-from chromatally.llm.byte_bpe import decode_ids, encode_texts
+from chromatally.llm.byte_bpe import encode_texts
 from chromatally.llm.fuzzy_lines import remove_repeated_lines
 from chromatally.llm.licenses import scan_licenses
 from chromatally.llm.near_duplicates import near_duplicate_classes
@@ -63,8 +63,7 @@ def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    ranks = vocabulary_path(BYTE_VOCABULARY)
-    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir), ranks), ranks)
+    decoded = encode_texts(read_corpus(spark, data_dir), vocabulary_path(BYTE_VOCABULARY), round_trip=True)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return decoded.select("doc_id", _n_tokens(), *digests)
 
