@@ -32,6 +32,7 @@ _BITS = 64
 _NODE = ("line_hash", "fingerprint")
 # Keys are made so wide that a line shares each with at most about this many others by chance.
 _CHANCE_NEIGHBOURS = 64
+_CROWD = 32 * _CHANCE_NEIGHBOURS
 _WORDS_PER_STRETCH = (12, 128)
 
 
@@ -130,9 +131,9 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     half = _BITS // 2
     both = 1 << half | 1
     lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_number", "line"))
-    # Outer generators, because Spark would guard the others with a filter that splits each line a second time.
     worded = lines.select("doc_id", "line_number", _words(F.col("line")).alias("words"))
     named = worded.withColumn("line_hash", F.xxhash64("words"))
+    # An outer generator, because Spark would guard another with a filter that splits each line a second time.
     votes = named.withColumn("word", F.explode_outer(F.array_distinct("words"))).where(F.isnotnull("word"))
     counters = (F.expr(f"sum(shiftright(vote, {bit}) & {both}) AS votes_{bit}") for bit in range(half))
     # With this head start, a counter reaches 2 ** 30 exactly if it has the majority.
@@ -156,14 +157,21 @@ def block_masks(lines: int, max_differing_bits: int) -> list[int]:
 
 
 def _with_close_neighbour(lines: Staged, max_differing_bits: int, is_close: PairTest) -> DataFrame:
-    """``bucket`` and ``node`` wherever a line shares blocks with another close one. The join stops at the first."""
+    """``bucket`` and ``node`` wherever a line shares blocks with another close one.
+
+    This join stops at the first neighbour, and serves only to leave out the lines that share blocks by chance. Crowded
+    buckets, which it would gather in one task, pass it whole.
+    """
     signed_masks = (mask - (mask >> _BITS - 1 << _BITS) for mask in block_masks(lines.count, max_differing_bits))
     buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks)
     entries = lines.rows.select(F.explode(F.array(*buckets)).alias("bucket"), *_NODE)
+    sizes = entries.groupBy("bucket").count().coalesce(lines.tasks)
+    crowded = stage(sizes.where(F.col("count") > _CROWD).select("bucket"), "crowded-buckets").lookup
+    rest = entries.join(crowded, "bucket", "left_anti")
     is_other = F.expr("own.bucket = other.bucket AND own.line_hash <> other.line_hash")
     is_neighbour = is_close(F.col("own.fingerprint"), F.col("other.fingerprint")) & is_other
-    met = entries.alias("own").join(entries.alias("other").hint("merge"), is_neighbour, "left_semi")
-    return met.select("bucket", F.struct(*_NODE).alias("node"))
+    met = rest.alias("own").join(rest.alias("other").hint("merge"), is_neighbour, "left_semi")
+    return met.union(entries.join(crowded, "bucket", "left_semi")).select("bucket", F.struct(*_NODE).alias("node"))
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
