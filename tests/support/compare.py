@@ -2,17 +2,19 @@
 
 import datetime
 import math
+import re
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from chromatally.sources.tables import SCHEMAS
 from tests.support.tables import load_table
 
 
 def run_sql(sql, data_dir):
+    present = {table.stem for table in Path(data_dir).iterdir() if table.suffix == ".parquet"}
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in present.intersection(re.findall(r"\w+", sql)):
             connection.register("loaded", load_table(data_dir, name))
             connection.execute(f"CREATE TABLE {name} AS FROM loaded")
         return pa.table(connection.sql(sql))
