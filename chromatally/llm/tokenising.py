@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -17,16 +18,23 @@ from tokenizers import Tokenizer
 from chromatally.llm.arrays import as_lists, bounded, ids_to_binary, offsets_of
 from chromatally.llm.tables import whole_text
 
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 
-_WORDS_PER_CALL = 1000
-_WHITE_SPACE = " \t\n\v\f\r"
-# Normalising steps that treat a word alike wherever it stands.
-_LOCAL_STEPS = [
+_PIECES_PER_CALL = 1000
+
+# The steps before merging in the public word-level vocabularies. Under them, white space separates tokens and is
+# dropped, case plays no role, and punctuation is split from the letters before it.
+_WORD_LEVEL_STEPS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
 
@@ -63,11 +71,10 @@ class PieceCache:
         """The offsets and the concatenated ids of texts that are given as lists of pieces."""
         known = len(self._pieces)
         # A dictionary numbers values as they first appear, so the known pieces keep their places.
-        coded = pa.concat_arrays([self._pieces, texts.flatten().cast(pa.string())]).dictionary_encode()
+        coded = pa.concat_arrays([self._pieces, texts.flatten()]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
         self._pieces, self._ids = self._within_capacity(coded.dictionary, ids)
-        found = ids.take(coded.indices[known:])
-        return offsets_of(found.value_lengths())[offsets_of(texts.value_lengths())], found.flatten().to_numpy()
+        return _joined(ids.take(coded.indices[known:]), texts)
 
     def _within_capacity(self, pieces: pa.Array, ids: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
         """A long piece counts as several, so that memory is bounded for texts without spaces too."""
@@ -77,44 +84,69 @@ class PieceCache:
 
 
 class TextEncoder:
-    """Encodes texts as the library does without special tokens, whose spellings count as ordinary text."""
+    """Encodes texts as the library does without special tokens, whose spellings count as ordinary text.
+
+    With a word-level vocabulary a text's ids are those of its words, so these are looked up. Any other vocabulary gets
+    whole texts.
+    """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._cache = PieceCache(self._encode_pieces) if _is_word_level(json.loads(definition)) else None
         self._end_id = end_id
-        self._words = PieceCache(self._encode_words) if self._words_are_independent(json.loads(definition)) else None
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the concatenated ids of ``texts``, each closed by the end id."""
-        if self._words:
-            offsets, ids = self._words.encode(pc.ascii_split_whitespace(texts))
+        if self._cache:
+            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            coded = words.flatten().dictionary_encode()
+            ids_of_words = as_lists(*self._cache.encode(_stems_and_endings(coded.dictionary)))
+            offsets, ids = _joined(ids_of_words.take(coded.indices), words)
         else:
             encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             offsets, ids = offsets_of([*map(len, encoded)]), np.fromiter(chain.from_iterable(encoded), np.int32)
         return offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], self._end_id)
 
-    def _words_are_independent(self, definition: dict) -> bool:
-        """Whether the vocabulary splits at white space and drops it, so that a text's ids are those of its words."""
-        normaliser, splitter = definition["normalizer"], self._tokenizer.pre_tokenizer
-        steps = normaliser.get("normalizers", [normaliser]) if normaliser else []
-        if splitter is None or any(step not in _LOCAL_STEPS for step in steps):
-            return False
-        split = ([piece for piece, _ in splitter.pre_tokenize_str(gap.join(" aa11.. "))] for gap in _WHITE_SPACE)
-        only_special = all(token["special"] for token in definition["added_tokens"])
-        return only_special and all(pieces == list("aa11..") for pieces in split)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return as_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The steps before merging would leave a run of the letters a to z as it is, so these runs skip them."""
+        is_plain = pc.ascii_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        others = _encode_each(self._tokenizer, pieces.filter(~is_plain))
+        merged = map(self._tokenizer.model.tokenize, pieces.filter(is_plain).to_numpy(zero_copy_only=False))
+        plain = pa.array(([token.id for token in tokens] for tokens in merged), others.type, size=int(is_plain.sum()))
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _is_word_level(definition: dict) -> bool:
+    normaliser, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    steps = normaliser.get("normalizers", []) + splitter.get("pretokenizers", [])
+    return steps == _WORD_LEVEL_STEPS and all(token["special"] for token in definition["added_tokens"])
+
+
+def _stems_and_endings(words: pa.Array) -> pa.ListArray:
+    """Split ``Word,`` into ``word`` and ``,``, so that its spellings share one piece. Other words stay whole."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(stems), pc.ascii_ltrim(words, string.ascii_letters), " ")
+    return pc.ascii_split_whitespace(pc.if_else(pc.ascii_is_alpha(stems), spaced, words))
+
+
+def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
+    ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for start in range(0, len(pieces), _PIECES_PER_CALL):
+        some = pieces[start : start + _PIECES_PER_CALL].to_pylist()
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoded.ids, np.int32))
+        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+    return as_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+
+
+def _joined(ids_of_pieces: pa.ListArray, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and concatenated ids of ``texts``, given the ids of all their pieces in a row."""
+    offsets = offsets_of(ids_of_pieces.value_lengths())[offsets_of(texts.value_lengths())]
+    return offsets, ids_of_pieces.flatten().to_numpy()
 
 
 def text_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> PerWorker:
