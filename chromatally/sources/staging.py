@@ -8,11 +8,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from chromatally.operators.joins import broadcast_limit, thin_out
 from chromatally.sources.hadoop import escape_glob
-from chromatally.workspace import scratch_path
+from chromatally.workspace import default_settings, scratch_path
 
 _ROW_OVERHEAD_BYTES = 48
 _ROWS_PER_TASK = 100_000
 
+# Spark's usual 64 MB for a batch on its way to Python are held several times over, and outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -45,7 +48,8 @@ def stage(rows: DataFrame, label: str) -> Staged:
     path = scratch_path(spark, label)
     row_bytes = _bytes_of(F.struct("*"), rows.schema) + _ROW_OVERHEAD_BYTES
     observed = rows.observe(measured, F.count("*").alias("count"), F.zeroifnull(F.sum(row_bytes)).alias("size"))
-    observed.write.parquet(path, compression="zstd")
+    with default_settings(spark, _SMALL_BATCHES):
+        observed.write.parquet(path, compression="zstd")
     return Staged(spark.read.schema(rows.schema).parquet(escape_glob(path)), **measured.get)
 
 
