@@ -29,8 +29,9 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, stop - start)
-            # Arrow's allocator would otherwise hold on to a batch's peak for as long as the worker lives.
+            # The allocators would otherwise hold on to a batch's peak for as long as the worker lives.
             pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | pa.Array) -> np.ndarray:

@@ -21,7 +21,7 @@ PairTest = Callable[[Column, Column], Column]
 
 MEMBERS_PER_TILE = 256
 
-# Another round of pivots is not worth its jobs once so few pairs of sketches per member are left to compare.
+# Another set of pivots is not worth its jobs once so few pairs of sketches per member are left to compare.
 _CHEAP_PAIRS_PER_MEMBER = 32
 
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from chromatally.llm.arrays import as_lists, bounded, ids_to_binary, offsets_of
 from chromatally.llm.tables import whole_text
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 
 _PIECES_PER_CALL = 1000
 
