@@ -1,7 +1,7 @@
 """From rasters to one compact row per image: the step that every analysis starts with.
 
 Pixels are reduced in the task that scans them, so they never cross a shuffle. Repeated deliveries of an image
-are dropped afterwards, from the reduced rows.
+are skipped by their place in the table, or dropped afterwards from the reduced rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,7 +19,7 @@ from chromatally.functions.columns import ColumnOrName
 from chromatally.functions.histogram import HISTOGRAM_TYPE
 from chromatally.functions.pixels import Pixels, chunks_of
 from chromatally.functions.validity import RASTER_COLUMNS, is_valid_raster, raster_fault
-from chromatally.operators.copies import drop_copies, first_of_each
+from chromatally.operators.copies import drop_copies, first_deliveries, first_of_each
 
 Measure = Callable[[Pixels], Sequence[pa.Array | np.ndarray]]
 
@@ -92,6 +92,11 @@ def image_histograms(rasters: DataFrame, *keep: ColumnOrName, step: int = QUANTI
     return drop_copies(count_colours(valid_rasters(rasters, *keep), step))
 
 
+def scanned_histograms(scan: DataFrame, *keep: ColumnOrName, step: int = QUANTISED) -> DataFrame:
+    """:func:`image_histograms` of a Parquet ``scan``, without a shuffle. Each branch of a plan would count anew."""
+    return count_colours(valid_rasters(first_deliveries(scan), *keep), step)
+
+
 def colour_rows(images: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """One row of ``keep``, ``position``, ``colour`` and ``pixel_count`` per histogram entry."""
     return images.select(*keep, F.posexplode("histogram").alias("position", "colour", "pixel_count"))

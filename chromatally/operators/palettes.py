@@ -16,7 +16,7 @@ from chromatally.functions.pixels import Pixels, Tally, channel_levels, nearest_
 from chromatally.functions.shares import percentage
 from chromatally.operators.copies import drop_copies
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import image_histograms, measure_rasters, valid_rasters
+from chromatally.operators.histograms import measure_rasters, scanned_histograms, valid_rasters
 from chromatally.operators.matrices import add_up
 from chromatally.workspace import materialise
 
@@ -31,13 +31,13 @@ def _move(centres: np.ndarray, level_sums: np.ndarray, pixels: np.ndarray) -> np
 
 
 def global_palette(rasters: DataFrame, size: int = 10, max_iterations: int = 20) -> DataFrame:
-    """One palette for the whole archive, with each entry's pixels, coverage and squared error.
+    """One palette for a whole Parquet scan of ``rasters``, with each entry's pixels, coverage and squared error.
 
     The pixels are read once. The iterations go over the archive's exact colour totals, which are at most 16.7
     million however large it is, packed in one block of at most 4096 per quantised colour.
     """
     blocks = materialise(
-        colour_totals(image_histograms(rasters, step=EXACT))
+        colour_totals(scanned_histograms(rasters, step=EXACT))
         .groupBy(quantise("colour").alias("block"))
         .agg(
             F.sum("total_pixel_count").alias("pixels"),

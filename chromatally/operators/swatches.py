@@ -20,9 +20,8 @@ from chromatally.functions.colour import (
 from chromatally.functions.columns import quotient, sums
 from chromatally.functions.shares import percentage, reaches_percent, share_order
 from chromatally.operators.aggregates import with_coverage
-from chromatally.operators.copies import first_deliveries
 from chromatally.operators.coverage import colour_totals
-from chromatally.operators.histograms import colour_rows, count_colours, valid_rasters
+from chromatally.operators.histograms import colour_rows, scanned_histograms
 from chromatally.operators.joins import join_lookup
 from chromatally.operators.ranking import top_per_group
 
@@ -46,7 +45,7 @@ def chart_coverage(rasters: DataFrame, swatches: DataFrame) -> DataFrame:
 
 def _exact_histograms(scan: DataFrame) -> DataFrame:
     """These can be larger than the pixels, so copies are dropped beforehand and they are used where they are made."""
-    return count_colours(valid_rasters(first_deliveries(scan)), EXACT)
+    return scanned_histograms(scan, step=EXACT)
 
 
 def _cell_distances(usable: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromatally.operators import folders, tones, trends
 from chromatally.operators.images import subject_histograms
-from chromatally.plans.rasters import archive_histograms
+from chromatally.plans.rasters import archive_histograms, unshuffled_histograms
 from chromatally.sources.tables import read_table
 
 
@@ -13,7 +13,7 @@ def folder_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per folder and quantised colour. Shares are of the folder's own pixels, without its subfolders.
     """
-    return folders.ranked_colours(archive_histograms(spark, data_dir, "folder"))
+    return folders.ranked_colours(unshuffled_histograms(spark, data_dir, "folder"))
 
 
 def subject_colour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

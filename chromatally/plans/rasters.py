@@ -7,7 +7,7 @@ from chromatally.functions.colour import EXACT, QUANTISED, quantising_step
 from chromatally.operators import coverage
 from chromatally.operators.copies import first_deliveries
 from chromatally.operators.coverage import ColourTables
-from chromatally.operators.histograms import checked_rasters, count_colours, image_histograms
+from chromatally.operators.histograms import checked_rasters, count_colours, image_histograms, scanned_histograms
 from chromatally.operators.quarantine import with_verdict
 from chromatally.plans.coverage import store
 from chromatally.sources.results import write_table
@@ -23,10 +23,15 @@ def analyse_rasters(rasters: DataFrame, output_path: str | None = None, reduce_c
 
 
 def archive_histograms(spark: SparkSession, data_dir: str, *keep: str, step: int = QUANTISED) -> DataFrame:
-    """One histogram for each distinct valid image of ``rasters``."""
+    """One histogram per distinct valid image of ``rasters``, behind a shuffle that all branches of a plan share."""
     return image_histograms(read_table(spark, data_dir, "rasters"), *keep, step=step)
 
 
+def unshuffled_histograms(spark: SparkSession, data_dir: str, *keep: str, step: int = QUANTISED) -> DataFrame:
+    """:func:`archive_histograms` for a plan that reads them once. They stay in the task that scanned their pixels."""
+    return scanned_histograms(read_table(spark, data_dir, "rasters"), *keep, step=step)
+
+
 def raster_coverage_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the result tables of all decoded images and return the global one.
 
@@ -53,12 +58,12 @@ def nested_colour_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ``image_data`` holds the ``colours`` in ascending order and ``total_pixels``, for consumers that want one record
     per image.
     """
-    return coverage.nested_results(archive_histograms(spark, data_dir))
+    return coverage.nested_results(unshuffled_histograms(spark, data_dir))
 
 
 def exact_detailed_colours(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store and return the detailed table without quantising, where an image can have a row per pixel."""
-    rows = coverage.detailed_colours(archive_histograms(spark, data_dir, step=EXACT))
+    rows = coverage.detailed_colours(unshuffled_histograms(spark, data_dir, step=EXACT))
     return write_table(rows, output_path or scratch_path(spark, "exact-colours"), "detailed_colours")
 
 
@@ -67,4 +72,4 @@ def exact_colour_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running share tells how many colours a palette needs to reproduce a given part of the archive exactly.
     """
-    return coverage.colour_ranking(archive_histograms(spark, data_dir, step=EXACT))
+    return coverage.colour_ranking(unshuffled_histograms(spark, data_dir, step=EXACT))

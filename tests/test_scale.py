@@ -119,6 +119,13 @@ def test_neither_files_nor_histograms_are_sorted_or_shuffled(spark, tmp_path, jo
     assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, small).collect())
 
 
+@pytest.mark.parametrize("job", [rasters.nested_colour_results, folders.folder_colour_coverage])
+def test_histograms_of_rasters_that_are_read_once_are_not_sorted_or_shuffled(spark, ordinary_dir, job):
+    steps = executed_steps(job(spark, ordinary_dir))
+    assert sum(step.startswith("MapInArrow") for step in steps) == 1
+    assert not any("image_path" in step for step in steps if step.startswith(("Exchange", "Sort")))
+
+
 def test_path_lists_decode_each_wanted_file_once_and_on_all_cores(spark, ordinary_dir, monkeypatch):
     decoded, analyse = [], coverage.analyse_found
 
