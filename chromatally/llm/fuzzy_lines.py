@@ -34,6 +34,9 @@ _NODE = ("line_hash", "fingerprint")
 _CHANCE_NEIGHBOURS = 64
 _CROWD = 32 * _CHANCE_NEIGHBOURS
 _WORDS_PER_STRETCH = (12, 128)
+_LONGEST_COMPARED_STRETCH = 4096
+_PHRASE_WORDS = 4
+_PHRASES_PER_CUT = 32
 
 
 def remove_repeated_lines(
@@ -179,27 +182,67 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
     The distance takes time in the square of the length, so it is the last resort. Equal words at both ends do not
     change it and are left out, and the distances of short stretches, side by side, add up to an upper bound on it.
+    Long lines are also cut at phrases that they share, so that an inserted passage does not shift all later stretches.
     """
     allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
 
     def is_within_reach(cores: Column) -> Column:
         longer = F.greatest(F.size(cores[0]), F.size(cores[1]), F.lit(1))
 
-        def upper_bound(words: int) -> Column:
-            def distance(start: Column) -> Column:
-                return F.levenshtein(*(_spelt(F.slice(cores[side], start, words)) for side in (0, 1)))
+        def every(words: int) -> Column:
+            return F.array_repeat(F.sequence(F.lit(1), longer + words, F.lit(words)), 2)
 
-            return array_sum(F.transform(F.sequence(F.lit(1), longer, F.lit(words)), distance))
+        def fits(cuts: Column) -> Column:
+            return bind(cuts, lambda places: _upper_bound(cores, places)) <= allowed
 
         short, long = _WORDS_PER_STRETCH
         is_close = F.call_function("levenshtein", _spelt(cores[0]), _spelt(cores[1]), allowed) >= 0
-        return (upper_bound(short) <= allowed) | ((longer > long) & (upper_bound(long) <= allowed)) | is_close
+        fits_shifted = (longer > long) & (fits(_cuts_at_shared_phrases(cores)) | fits(every(long)))
+        return fits(every(short)) | fits_shifted | is_close
 
     both = F.array(F.split(one, " "), F.split(other, " "))
     cores = bind(bind(both, _reversed_without_common_start), _reversed_without_common_start)
     return (F.abs(F.length(one) - F.length(other)) <= allowed) & bind(cores, is_within_reach)
 
 
+def _upper_bound(both: Column, cuts: Column) -> Column:
+    """The edits that turn one line into the other stretch by stretch. Each has equally many ascending ``cuts``."""
+
+    def stretch(side: int, at: Column) -> Column:
+        return _spelt(F.slice(both[side], cuts[side][at], cuts[side][at + 1] - cuts[side][at]))
+
+    def edits(pair: Column) -> Column:
+        lengths = F.length(pair[0]), F.length(pair[1])
+        is_long = F.least(*lengths) > _LONGEST_COMPARED_STRETCH
+        unless_compared = F.when(pair[0] == pair[1], 0).when(is_long, F.greatest(*lengths))
+        return unless_compared.otherwise(F.levenshtein(pair[0], pair[1]))
+
+    numbers = F.sequence(F.lit(0), F.size(cuts[0]) - 2)
+    return array_sum(F.transform(numbers, lambda at: bind(F.array(stretch(0, at), stretch(1, at)), edits)))
+
+
+def _cuts_at_shared_phrases(both: Column) -> Column:
+    """For each line, its ends and where it first has each phrase that a hash picks and that both lines hold."""
+
+    def picked(words: Column) -> Column:
+        def phrase(_: Column, at: Column) -> Column:
+            return F.struct(F.xxhash64(F.slice(words, at + 1, _PHRASE_WORDS)).alias("hash"), (at + 1).alias("start"))
+
+        phrases = F.filter(F.transform(words, phrase), lambda found: found["hash"] % _PHRASES_PER_CUT == 0)
+        return bind(phrases, lambda found: F.struct(found["hash"].alias("hashes"), found["start"].alias("starts")))
+
+    def cuts(phrases: Column) -> Column:
+        shared = F.array_intersect(phrases[0]["hashes"], phrases[1]["hashes"])
+
+        def of_line(own: Column, words: Column) -> Column:
+            starts = F.transform(shared, lambda phrase: own["starts"][F.array_position(own["hashes"], phrase) - 1])
+            return F.concat(F.array(F.lit(1)), F.sort_array(starts), F.array(F.size(words) + 1))
+
+        return F.zip_with(phrases, both, of_line)
+
+    return bind(F.transform(both, picked), cuts)
+
+
 def _reversed_without_common_start(both: Column) -> Column:
     agreement = F.zip_with(both[0], both[1], lambda word, twin: word.eqNullSafe(twin))
     start = F.array_position(F.array_append(agreement, False), False).cast("int")
