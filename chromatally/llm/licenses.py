@@ -29,6 +29,7 @@ MIN_COVERAGE = 0.8
 
 _WORD = re.compile(r"[^\W_]+")
 _PASSAGE_STRETCH = 1.5
+_END_WORDS = 3
 
 _MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _SCANNED = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
@@ -101,18 +102,25 @@ def _passages(words: list[str], wording: _Wording, width: int) -> list[tuple[int
 
 
 def _alignments(words: list[str], wording: _Wording) -> Iterator[Alignment]:
-    """The alignments of a template that cover enough of it. Passages that reach into a verbatim one are skipped."""
-    width, verbatim = math.ceil(len(wording.words) * _PASSAGE_STRETCH), set()
+    """The alignments of a template that cover enough of it. Passages that reach into a whole one are skipped."""
+    width, settled = math.ceil(len(wording.words) * _PASSAGE_STRETCH), set()
     for _, start in _passages(words, wording, width):
-        if start in verbatim or start + width - len(wording.words) in verbatim:
+        if start in settled or start + width - len(wording.words) in settled:
             continue
         aligned = [(start + at, twin) for at, twin in patience_alignment(words[start : start + width], wording.words)]
         if len(aligned) >= wording.least_aligned and {words[at] for at, _ in aligned}.issuperset(wording.key_words):
-            if len(aligned) == len(wording.words) == aligned[-1][0] - aligned[0][0] + 1:
-                verbatim.update(at for at, _ in aligned)
+            span = range(aligned[0][0], aligned[-1][0] + 1)
+            if _is_whole(words[span.start : span.stop], wording.words):
+                settled.update(span)
             yield aligned
 
 
+def _is_whole(found: list[str], template: list[str]) -> bool:
+    """Whether ``found`` opens and closes as the template does, and has no second opening or close to choose from."""
+    same_ends = found[:_END_WORDS] == template[:_END_WORDS] and found[-_END_WORDS:] == template[-_END_WORDS:]
+    return same_ends and all(found.count(word) <= template.count(word) for word in (template[0], template[-1]))
+
+
 def _find_licenses(text: str, wordings: Sequence[_Wording]) -> list[dict]:
     """The best match of each license. Where matches overlap, the one with most aligned less unaligned words wins."""
     folded = text.casefold()
