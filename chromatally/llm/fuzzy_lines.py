@@ -12,14 +12,14 @@ found more often the longer they are.
 
 import math
 import operator
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.columns import array_sum, bind
-from chromatally.llm.linking import PairTest, connect_buckets
+from chromatally.llm.linking import connect_buckets
 from chromatally.llm.tables import one_per_id
 from chromatally.sources.staging import Staged, stage
 
@@ -32,7 +32,8 @@ _BITS = 64
 _NODE = ("line_hash", "fingerprint")
 # Keys are made so wide that a line shares each with at most about this many others by chance.
 _CHANCE_NEIGHBOURS = 64
-_CROWD = 32 * _CHANCE_NEIGHBOURS
+# Blocks are cut for this many lines in every corpus, so that its size has no say in which lines meet.
+_PLANNED_LINES = 10**9
 _WORDS_PER_STRETCH = (12, 128)
 _LONGEST_COMPARED_STRETCH = 4096
 _PHRASE_WORDS = 4
@@ -83,17 +84,14 @@ def _with_kept_lines(
 
 def _first_occurrences(docs: DataFrame, min_similarity: float, max_differing_bits: int) -> DataFrame:
     """The ``place`` of the first line in every group. A line is known by its hash and its fingerprint together."""
-
-    def is_close(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other)) <= max_differing_bits
-
     first = F.min(F.struct("doc_id", "line_number")).alias("place")
     distinct = stage(line_fingerprints(docs).groupBy(*_NODE).agg(first), "lines")
-    members = stage(_with_close_neighbour(distinct, max_differing_bits, is_close), "members")
-
     lines = distinct.rows.select(F.struct(*_NODE).alias("node"), "place")
+    members = stage(_in_shared_buckets(_block_buckets(lines, max_differing_bits)), "members")
+
     items = stage(_fetch(docs, lines.join(members.lookup.select("node"), "node", "left_semi")), "candidate-lines").rows
-    components = connect_buckets(members, items, is_close, lambda one, other: is_similar(one, other, min_similarity))
+    tests = (partial(test, min_similarity=min_similarity) for test in (_lengths_allow, is_similar))
+    components = connect_buckets(members, items, *tests)
 
     alone = lines.join(components.lookup, "node", "left_anti")
     grouped = lines.join(components.lookup, "node").groupBy("component").agg(F.min("place").alias("place"))
@@ -101,7 +99,7 @@ def _first_occurrences(docs: DataFrame, min_similarity: float, max_differing_bit
 
 
 def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``node``, the normalised ``content`` and the fingerprint as ``sketch`` of some lines."""
+    """``node``, the normalised ``content`` and its length as ``sketch`` of some lines."""
     wanted = _by_document(lines, F.struct("node", "place.line_number"))
 
     def picked(all_lines: Column) -> Column:
@@ -109,7 +107,7 @@ def _fetch(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     fetched = wanted.narrow(docs, "doc_id").join(wanted.lookup, "doc_id").select(F.inline(bind(_lines(), picked)))
     content = F.array_join(_words(F.col("text")), " ")
-    return fetched.select("node", content.alias("content"), F.col("node.fingerprint").alias("sketch"))
+    return fetched.select("node", content.alias("content")).withColumn("sketch", F.length("content"))
 
 
 def _by_document(places: DataFrame, line: Column) -> Staged:
@@ -159,22 +157,26 @@ def block_masks(lines: int, max_differing_bits: int) -> list[int]:
     return [reduce(operator.or_, chosen) for chosen in combinations(single, blocks - max_differing_bits)]
 
 
-def _with_close_neighbour(lines: Staged, max_differing_bits: int, is_close: PairTest) -> DataFrame:
-    """``bucket`` and ``node`` wherever a line shares blocks with another close one.
+def _block_buckets(lines: DataFrame, max_differing_bits: int) -> DataFrame:
+    """``bucket`` and ``node`` for each choice of blocks of a line's fingerprint."""
+    signed_masks = (mask - (mask >> _BITS - 1 << _BITS) for mask in block_masks(_PLANNED_LINES, max_differing_bits))
+    buckets = (F.xxhash64(F.lit(mask), F.col("node.fingerprint").bitwiseAND(mask)) for mask in signed_masks)
+    return lines.select(F.explode(F.array(*buckets)).alias("bucket"), "node")
 
-    This join stops at the first neighbour, and serves only to leave out the lines that share blocks by chance. Crowded
-    buckets, which it would gather in one task, pass it whole.
-    """
-    signed_masks = (mask - (mask >> _BITS - 1 << _BITS) for mask in block_masks(lines.count, max_differing_bits))
-    buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks)
-    entries = lines.rows.select(F.explode(F.array(*buckets)).alias("bucket"), *_NODE)
-    sizes = entries.groupBy("bucket").count().coalesce(lines.tasks)
-    crowded = stage(sizes.where(F.col("count") > _CROWD).select("bucket"), "crowded-buckets").lookup
-    rest = entries.join(crowded, "bucket", "left_anti")
-    is_other = F.expr("own.bucket = other.bucket AND own.line_hash <> other.line_hash")
-    is_neighbour = is_close(F.col("own.fingerprint"), F.col("other.fingerprint")) & is_other
-    met = rest.alias("own").join(rest.alias("other").hint("merge"), is_neighbour, "left_semi")
-    return met.union(entries.join(crowded, "bucket", "left_semi")).select("bucket", F.struct(*_NODE).alias("node"))
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``entries`` that are not alone in their ``bucket``."""
+    shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "shared-buckets")
+    return shared.narrow(entries, "bucket").join(shared.lookup, "bucket", "left_semi")
+
+
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def _lengths_allow(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether lines of these two lengths can be similar. Each character that one has more costs an edit."""
+    return F.abs(one - other) <= _allowed_edits(F.greatest(one, other), min_similarity)
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -184,7 +186,7 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     change it and are left out, and the distances of short stretches, side by side, add up to an upper bound on it.
     Long lines are also cut at phrases that they share, so that an inserted passage does not shift all later stretches.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
 
     def is_within_reach(cores: Column) -> Column:
         longer = F.greatest(F.size(cores[0]), F.size(cores[1]), F.lit(1))
