@@ -2,12 +2,12 @@
 
 A line is normalised to its lower-cased runs of letters and digits, and gets a 64-bit SimHash of these words. Lines with
 equal words are folded. Fingerprints that differ in few bits must agree in most of their blocks, so a join on blocks
-finds them all. A link needs the edit similarity of the normalised lines as well, and of every connected group only the
-first occurrence stays, by ``doc_id`` and place.
+finds them all. A single changed word can move a fingerprint further than that, so lines also meet by their spelling, in
+the buckets of :mod:`chromatally.llm.edit_buckets`. Two lines are linked if they share any bucket and their edit
+similarity is high enough, and of every connected group only the first occurrence stays, by ``doc_id`` and place.
 
-Any two similar lines within ``max_differing_bits`` end in one group. That always covers changes of case, spacing and
-punctuation. A changed word moves the fingerprint of a short line further than that of a long one, so such lines are
-found more often the longer they are.
+Similar lines are sure to meet if they are within ``max_differing_bits`` or very short. Others meet with a probability
+that grows with their shared n-grams. It is lowest for lines that are barely similar through typos in most words.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromatally.functions.columns import array_sum, bind
+from chromatally.llm.edit_buckets import allowed_edits, deletion_buckets, gram_buckets
 from chromatally.llm.linking import connect_buckets
 from chromatally.llm.tables import one_per_id
 from chromatally.sources.staging import Staged, stage
@@ -34,6 +35,7 @@ _NODE = ("line_hash", "fingerprint")
 _CHANCE_NEIGHBOURS = 64
 # Blocks are cut for this many lines in every corpus, so that its size has no say in which lines meet.
 _PLANNED_LINES = 10**9
+_LONGEST_PLAINLY_COMPARED = 256
 _WORDS_PER_STRETCH = (12, 128)
 _LONGEST_COMPARED_STRETCH = 4096
 _PHRASE_WORDS = 4
@@ -87,9 +89,13 @@ def _first_occurrences(docs: DataFrame, min_similarity: float, max_differing_bit
     first = F.min(F.struct("doc_id", "line_number")).alias("place")
     distinct = stage(line_fingerprints(docs).groupBy(*_NODE).agg(first), "lines")
     lines = distinct.rows.select(F.struct(*_NODE).alias("node"), "place")
-    members = stage(_in_shared_buckets(_block_buckets(lines, max_differing_bits)), "members")
+    texts = stage(_fetch(docs, lines), "line-texts").rows
+    by_spelling = (buckets(texts, min_similarity) for buckets in (gram_buckets, deletion_buckets))
+    entries = reduce(DataFrame.union, by_spelling, _block_buckets(lines, max_differing_bits))
+    members = stage(_in_shared_buckets(entries), "members")
 
-    items = stage(_fetch(docs, lines.join(members.lookup.select("node"), "node", "left_semi")), "candidate-lines").rows
+    candidates = stage(members.rows.select("node").distinct(), "candidates")
+    items = stage(texts.join(candidates.lookup, "node", "left_semi"), "candidate-lines").rows
     tests = (partial(test, min_similarity=min_similarity) for test in (_lengths_allow, is_similar))
     components = connect_buckets(members, items, *tests)
 
@@ -170,23 +176,19 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return shared.narrow(entries, "bucket").join(shared.lookup, "bucket", "left_semi")
 
 
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
-
-
 def _lengths_allow(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether lines of these two lengths can be similar. Each character that one has more costs an edit."""
-    return F.abs(one - other) <= _allowed_edits(F.greatest(one, other), min_similarity)
+    return F.abs(one - other) <= allowed_edits(F.greatest(one, other), min_similarity)
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether 1 - edit distance / greater length reaches ``min_similarity``, for two normalised lines.
 
-    The distance takes time in the square of the length, so it is the last resort. Equal words at both ends do not
-    change it and are left out, and the distances of short stretches, side by side, add up to an upper bound on it.
-    Long lines are also cut at phrases that they share, so that an inserted passage does not shift all later stretches.
+    The distance takes time in the square of the length, so for long lines it is the last resort. Equal words at both
+    ends do not change it and are left out, and the distances of short stretches, side by side, add up to an upper bound
+    on it. They are also cut at phrases that they share, so that an inserted passage does not shift all later stretches.
     """
-    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
+    allowed = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
 
     def is_within_reach(cores: Column) -> Column:
         longer = F.greatest(F.size(cores[0]), F.size(cores[1]), F.lit(1))
@@ -204,7 +206,9 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
     both = F.array(F.split(one, " "), F.split(other, " "))
     cores = bind(bind(both, _reversed_without_common_start), _reversed_without_common_start)
-    return (F.abs(F.length(one) - F.length(other)) <= allowed) & bind(cores, is_within_reach)
+    is_short = F.length(one) <= _LONGEST_PLAINLY_COMPARED
+    if_short = F.when(is_short, F.call_function("levenshtein", one, other, allowed) >= 0)
+    return (F.abs(F.length(one) - F.length(other)) <= allowed) & if_short.otherwise(bind(cores, is_within_reach))
 
 
 def _upper_bound(both: Column, cuts: Column) -> Column:
