@@ -4,7 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that shows a ``license``. A match has to include all ``key_words``, which tell it from its relatives."""
+    """A text that shows a ``license``.
+
+    ``key_words`` are only for a wording that related licenses share: the name, variant or version that says which of
+    them is meant. A match has to include them all. A wording that is a license's own has none.
+    """
 
     license: str
     key_words: str
@@ -18,13 +22,14 @@ def _gnu(license_id: str, name: str, version: str) -> list[Template]:
         "later version."
     )
     notice = f"under the GNU {name} License, version {version}"
-    return [Template(license_id, f"GNU {name} {version}", text) for text in (header, notice)]
+    variant = name.removesuffix("General Public")
+    return [Template(license_id, f"{variant} {version}", text) for text in (header, notice)]
 
 
 def _creative_commons(code: str, name: str) -> list[Template]:
     return [
         Template(f"CC-{code}-4.0", f"CC {code} 4.0", f"under CC {code} 4.0"),
-        Template(f"CC-{code}-4.0", f"Commons {name} 4.0", f"Creative Commons {name} 4.0 International License"),
+        Template(f"CC-{code}-4.0", f"{name} 4.0", f"Creative Commons {name} 4.0 International License"),
     ]
 
 
@@ -38,10 +43,10 @@ _BSD_TERMS = (
 
 # The granting passages and standard headers of public licenses, and their short notices, under their SPDX names.
 TEMPLATES = (
-    Template("MIT", "MIT License", "under the MIT License"),
+    Template("MIT", "MIT", "under the MIT License"),
     Template(
         "MIT",
-        "sublicense restriction",
+        "",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -50,33 +55,33 @@ TEMPLATES = (
         "substantial portions of the Software.",
     ),
     Template("Apache-2.0", "Apache 2.0", "under the Apache License, Version 2.0"),
-    Template("Apache-2.0", "Apache 2.0 2004", "Apache License, Version 2.0, January 2004"),
+    Template("Apache-2.0", "Apache 2.0", "Apache License, Version 2.0, January 2004"),
     Template(
         "Apache-2.0",
         "Apache 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    Template("BSD-2-Clause", "Redistributions binary", _BSD_TERMS),
+    Template("BSD-2-Clause", "", _BSD_TERMS),
     Template(
         "BSD-3-Clause",
-        "Redistributions endorse",
+        "",
         f"{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission.",
     ),
     Template(
         "ISC",
-        "Permission fee",
+        "",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     Template(
         "MPL-2.0",
-        "Mozilla 2.0",
+        "2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ),
-    Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", "", "This is free and unencumbered software released into the public domain."),
     *_gnu("GPL-2.0", "General Public", "2"),
     *_gnu("GPL-3.0", "General Public", "3"),
     *_gnu("LGPL-2.1", "Lesser General Public", "2.1"),
@@ -89,5 +94,5 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     Template("CC0-1.0", "CC0", "CC0 1.0 Universal"),
-    Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
+    Template("LicenseRef-All-Rights-Reserved", "", "All rights reserved."),
 )

@@ -4,8 +4,8 @@ Words that occur once in both a template and a passage are anchors. The longest
 is kept, and the gaps between them are aligned in the same way, where more words have become unique. Coverage is the
 share of the template's words that were aligned. Case, punctuation, comment marks and line breaks play no role.
 
-A passage is at most half as long again as its template. That keeps scattered words from adding up to a match, and
-keeps words unique in a document that has a notice twice.
+A passage is at most half as long again as its template, but may always have eight words to spare. That keeps scattered
+words from adding up to a match, and keeps words unique in a document that has a notice twice.
 """
 
 import math
@@ -29,6 +29,7 @@ MIN_COVERAGE = 0.8
 
 _WORD = re.compile(r"[^\W_]+")
 _PASSAGE_STRETCH = 1.5
+_LEAST_SPARE_WORDS = 8
 _END_WORDS = 3
 
 _MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
@@ -41,6 +42,7 @@ class _Wording(NamedTuple):
     license: str
     key_words: list[str]
     words: list[str]
+    counts: Counter[str]
     least_aligned: int
 
 
@@ -86,7 +88,7 @@ def _longest_increasing(pairs: Alignment) -> Alignment:
 
 def _passages(words: list[str], wording: _Wording, width: int) -> list[tuple[int, int]]:
     """How many of the template's words a passage holds, and where it starts, for all that hold enough; best first."""
-    lacking = Counter(wording.words)
+    lacking = wording.counts.copy()
     hits = [at for at, word in enumerate(words) if word in lacking]
     found, held, entered = [], 0, 0
     for start in hits:
@@ -102,8 +104,18 @@ def _passages(words: list[str], wording: _Wording, width: int) -> list[tuple[int
 
 
 def _alignments(words: list[str], wording: _Wording) -> Iterator[Alignment]:
-    """The alignments of a template that cover enough of it. Passages that reach into a whole one are skipped."""
-    width, settled = math.ceil(len(wording.words) * _PASSAGE_STRETCH), set()
+    """The alignments of a template that cover enough of it.
+
+    A short template is tried in tight passages as well as roomy ones, where a repeated word can cost it an anchor.
+    """
+    tight = math.ceil(len(wording.words) * _PASSAGE_STRETCH)
+    for width in {tight, max(tight, len(wording.words) + _LEAST_SPARE_WORDS)}:
+        yield from _alignments_within(words, wording, width)
+
+
+def _alignments_within(words: list[str], wording: _Wording, width: int) -> Iterator[Alignment]:
+    """The alignments in passages of ``width`` words. Passages that reach into a whole one are skipped."""
+    settled = set()
     for _, start in _passages(words, wording, width):
         if start in settled or start + width - len(wording.words) in settled:
             continue
@@ -121,15 +133,19 @@ def _is_whole(found: list[str], template: list[str]) -> bool:
     return same_ends and all(found.count(word) <= template.count(word) for word in (template[0], template[-1]))
 
 
+def _could_cover(present: set[str], wording: _Wording) -> bool:
+    """Whether enough of a template's words are ``present`` in a text at all."""
+    return sum(wording.counts[word] for word in present.intersection(wording.counts)) >= wording.least_aligned
+
+
 def _find_licenses(text: str, wordings: Sequence[_Wording]) -> list[dict]:
     """The best match of each license. Where matches overlap, the one with most aligned less unaligned words wins."""
-    folded = text.casefold()
-    present = {word for word in {key for wording in wordings for key in wording.key_words[:1]} if word in folded}
-    possible = [wording for wording in wordings if present.issuperset(wording.key_words[:1])]
+    words = _folded_words(text)
+    present = set(words)
+    possible = [wording for wording in wordings if _could_cover(present, wording)]
     if not possible:
         return []
-    spans = list(_WORD.finditer(text))
-    words, contenders = [span[0].casefold() for span in spans], []
+    spans, contenders = list(_WORD.finditer(text)), []
     for wording in possible:
         for aligned in _alignments(words, wording):
             first, last = aligned[0][0], aligned[-1][0]
@@ -162,8 +178,7 @@ def scan_licenses(
     for template in templates:
         words, key_words = _folded_words(template.text), _folded_words(template.key_words)
         least = max(math.ceil(min_coverage * len(words) - 1e-9), 1)
-        # A text without the longest key word cannot match, so it need not even be split into words.
-        wordings.append(_Wording(template.license, sorted(key_words, key=len, reverse=True), words, least))
+        wordings.append(_Wording(template.license, key_words, words, Counter(words), least))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):

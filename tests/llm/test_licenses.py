@@ -82,6 +82,23 @@ def test_scattered_shuffled_and_partial_wording_is_no_match(spark):
     assert [row.matches for row in scan(spark, texts)] == [[]] * len(texts)
 
 
+def test_a_short_notice_may_hold_some_more_words(spark):
+    notices = ["under the terms of the MIT License", "under the terms and conditions of the MIT License"]
+    texts = [f"It is distributed {notice}. See the file." for notice in notices]
+    rows = scan(spark, [*texts, "under the MIT open license, see license file"])
+    assert [(row.license, row.coverage) for row in rows] == [("MIT", 1.0)] * 3
+    assert [text[row.matches[0].start : row.matches[0].end] for row, text in zip(rows, texts)] == notices
+
+
+def test_no_single_word_of_a_licenses_own_text_is_indispensable(spark):
+    # License texts that are corrupted on purpose, made up for the test.
+    cases = [("MIT", MIT_TEXT.replace("sublicense", spelling)) for spelling in ("sub license", "sublicence")]
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense"):
+        words = max((template.text for template in TEMPLATES if template.license == name), key=len).split()
+        cases += [(name, " ".join("other" if word == lost else word for word in words)) for lost in sorted(set(words))]
+    assert [row.license for row in scan(spark, [text for _, text in cases])] == [name for name, _ in cases]
+
+
 def test_own_templates_and_coverage(spark):
     rows = scan(spark, ["one two four"], templates=[Template("Own", "", "one two three four")], min_coverage=0.7)
     assert rows[0][1:3] == ("Own", 0.75)
