@@ -1,14 +1,14 @@
 """Components, and buckets that end as if every pair in them had been verified."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from chromatally.llm import linking
-from chromatally.sources.staging import stage
+from chromatally.sources.staging import Staged, stage
 from tests.llm.support import least_connected
 
 
@@ -58,3 +58,37 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
     values = {node: node % 2 for node in range(3000)}
     assert set(connect(spark, [(0, node) for node in values], values).values()) == {0}
     assert sum(compared) == len(values) - 1
+
+
+def connect_loosely(spark, members, values, **options):
+    """As ``connect``, by the way for loose buckets."""
+    items = spark.createDataFrame([*values.items()], "node long, content long").selectExpr("*", "content AS sketch")
+    sizes = Counter(bucket for bucket, _ in members)
+    sized = spark.createDataFrame([(*row, sizes[row[0]]) for row in members], "bucket long, node long, size long")
+    tests = (lambda one, other: F.abs(one - other) <= 3), (lambda one, other: F.abs(one - other) <= 1)
+    linked = linking.connect_loose_buckets(stage(sized, "members"), stage(items, "items"), *tests, **options)
+    return least_of_each(({node: node for node in values} | dict(linked.rows.collect())).items())
+
+
+def test_no_link_is_lost_between_passes_or_between_small_and_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(Staged, "passes", lambda *_: 2)
+    pick = random.Random(4)
+    values = {node: 0 if node < 20 else pick.randrange(150) for node in range(120)}
+    members = [(bucket, node) for node in values for bucket in (node % 2, *pick.sample(range(2, 40), 3))]
+    pairs = ((a, b) for (one, a), (other, b) in combinations(members, 2) if one == other)
+    expected = least_connected(values, ((a, b) for a, b in pairs if abs(values[a] - values[b]) <= 1))
+    assert connect_loosely(spark, members, values, tile=16) == expected
+
+
+def test_near_copies_that_share_many_buckets_cost_one_comparison_each(spark, monkeypatch):
+    compared, verified = [], linking._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(linking, "_verified", counting)
+    values = {node: node % 2 for node in range(40)}
+    members = [(bucket, node) for bucket in range(50) for node in values]
+    assert set(connect_loosely(spark, members, values).values()) == {0}
+    assert sum(compared) == len(values) - 1
