@@ -1,9 +1,12 @@
 """The n-grams that order MinHash picks from made-up texts."""
 
+import math
+
 import xxhash
 
 from chromatally.llm import edit_buckets
 from chromatally.sources.staging import stage
+from chromatally.workspace import default_settings
 from tests.llm.support import prose
 
 
@@ -25,3 +28,16 @@ def test_picks_are_the_least_hashes_and_need_no_interpreted_lambda(spark, plans)
     sized = [(node, size, text) for node, text in enumerate(gram_sizes) for size in gram_sizes[text]]
     assert found == [(node, size, *plain_picks(text, size)) for node, size, text in sized]
     assert "lambdafunction" not in plans()
+
+
+def test_picking_takes_one_row_for_eight_grams_and_cannot_overflow(spark):
+    contents = [prose(length)[:length] for length in range(100, 109)]
+    texts = spark.createDataFrame([*enumerate(contents)], "node long, content string")
+    with default_settings(spark, {"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.enabled": "false"}):
+        picks = edit_buckets._picks(texts, 0.8)
+        found = sorted(map(tuple, picks.collect()))
+    assert found == [(node, 4, *plain_picks(text, 4)) for node, text in enumerate(contents)]
+    step = picks._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.longMetric("numOutputRows").value() == sum(math.ceil((len(text) + 3) / 8) for text in contents)
