@@ -92,3 +92,16 @@ def test_near_copies_that_share_many_buckets_cost_one_comparison_each(spark, mon
     members = [(bucket, node) for bucket in range(50) for node in values]
     assert set(connect_loosely(spark, members, values).values()) == {0}
     assert sum(compared) == len(values) - 1
+
+
+def test_a_crowd_of_strangers_meets_only_one_pivot(spark, monkeypatch):
+    compared, verified = [], linking._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(linking, "_verified", counting)
+    values = {node: 10 * node for node in range(100)}
+    assert connect_loosely(spark, [(0, node) for node in values], values, tile=16) == {node: node for node in values}
+    assert sum(compared) == len(values) - 1
