@@ -105,3 +105,9 @@ def test_a_crowd_of_strangers_meets_only_one_pivot(spark, monkeypatch):
     values = {node: 10 * node for node in range(100)}
     assert connect_loosely(spark, [(0, node) for node in values], values, tile=16) == {node: node for node in values}
     assert sum(compared) == len(values) - 1
+
+
+def test_few_links_contract_without_a_shuffle(spark, plans):
+    links = [(n, n + 1) for n in range(20)]
+    renamings = linking.contract(spark.createDataFrame(links, "left long, right long"))
+    assert len(renamings) > 1 and "hashpartitioning" not in plans()
